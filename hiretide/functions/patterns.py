@@ -61,6 +61,12 @@ class Pattern:
     words: tuple[str, ...] = ()
     searches: tuple[Search, ...] = ()
 
+    @property
+    def regex(self) -> str:
+        """The whole pattern in Java's dialect, for finding where it matches."""
+        whole_words = [rf"(?<!\w){word}(?!\w)" for word in self.words]
+        return "|".join([*whole_words, *(search.regex for search in self.searches)])
+
 
 def prepare(pattern: str) -> Pattern:
     """Divide a pattern's alternatives into whole words and guarded searches."""

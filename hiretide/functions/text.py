@@ -40,3 +40,13 @@ def words(text: str) -> str:
     """The words of a text, in order. Names such as `c++`, `c#` and `node.js` stay whole."""
     word = r"[\p{L}\p{N}]++(?:[.'_-][\p{L}\p{N}]++)*+[+#]*+"
     return f"regexp_extract_all({text}, {quoted(word)}, 0)"
+
+
+def phrases(word_list: str, longest: int) -> str:
+    """The distinct runs of up to `longest` neighbouring words in a column of `words`."""
+    runs = [word_list]
+    for length in range(2, longest + 1):
+        members = ", ".join(f"{word_list}[i + {offset}]" for offset in range(length))
+        run_ends = f"slice({word_list}, {length}, array_size({word_list}))"
+        runs.append(f"transform({run_ends}, (run_end, i) -> concat_ws(' ', {members}))")
+    return f"array_distinct(concat({', '.join(runs)}))"

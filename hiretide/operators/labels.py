@@ -28,9 +28,10 @@ def latest_labels(reviews: DataFrame) -> DataFrame:
 
 
 def matched_descriptions(payloads: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Every stored version that has a description, with the sorted `matched_skills` found in it."""
-    tagged = tag_skills(version_descriptions(payloads), taxonomy, {DESCRIPTION: "matches"})
-    return tagged.selectExpr("* EXCEPT (matches)", skill_names("matches") + " AS matched_skills")
+    """Every stored version that has a description, with its `matches` and `matched_skills`."""
+    descriptions = version_descriptions(payloads)
+    tagged = tag_skills(descriptions, taxonomy, {DESCRIPTION: "matches"}, ("skill", "regex"))
+    return tagged.selectExpr("*", skill_names("matches") + " AS matched_skills")
 
 
 def labelling_sample(

@@ -21,30 +21,33 @@ from hiretide.sources.small import in_slices
 log = logging.getLogger(__name__)
 
 RULES_PER_PASS = 2000
-MATCHES_TYPE = "ARRAY<STRUCT<skill: STRING, skill_category: STRING, match_confidence: STRING>>"
+FACT_FIELDS = ("skill", "skill_category", "match_confidence")
 
 
 def tag_skills(
     rows: DataFrame,
     taxonomy: DataFrame,
     columns: Mapping[str, str],
+    fields: Sequence[str] = FACT_FIELDS,
     rules_per_pass: int = RULES_PER_PASS,
 ) -> DataFrame:
     """For each text column, add a column with one struct per taxonomy row that matches it.
 
-    `columns` maps the names of the texts to those of the results. A taxonomy too long for one
-    expression is applied in several passes.
+    `columns` maps the names of the texts to those of the results. `fields` can also name `regex`,
+    to locate a match afterwards. A taxonomy too long for one expression takes several passes.
     """
+    result_type = f"ARRAY<STRUCT<{', '.join(f'{field}: STRING' for field in fields)}>>"
     tagged = rows.selectExpr(
         "*",
         *(f"{lowered(text)} AS lower_{text}" for text in columns),
-        *(f"{constant([], MATCHES_TYPE)} AS {found}" for found in columns.values()),
+        *(f"{constant([], result_type)} AS {found}" for found in columns.values()),
     )
     for number, rules in enumerate(in_slices(taxonomy, rules_per_pass)):
         patterns = [usable_pattern(rows.sparkSession, rule) for rule in rules]
+        labels = constant(list(map(_label, rules, patterns)), result_type)
         tagged = (materialize(tagged) if number else tagged).withColumns(
             {
-                found: F.expr(f"concat({found}, {_matches(f'lower_{text}', rules, patterns)})")
+                found: F.expr(f"concat({found}, {_matches(f'lower_{text}', patterns, labels)})")
                 for text, found in columns.items()
             }
         )
@@ -70,7 +73,16 @@ def usable_pattern(spark: SparkSession, rule: Row) -> Pattern:
     return pattern
 
 
-def _matches(text: str, rules: Sequence[Row], patterns: Sequence[Pattern]) -> str:
+def _label(rule: Row, pattern: Pattern) -> dict[str, str | None]:
+    return {
+        "skill": rule.skill,
+        "skill_category": rule.category,
+        "match_confidence": rule.confidence,
+        "regex": pattern.regex,
+    }
+
+
+def _matches(text: str, patterns: Sequence[Pattern], labels: str) -> str:
     rules_by_word, searched = defaultdict(list), []
     for index, pattern in enumerate(patterns):
         for word in pattern.words:
@@ -87,10 +99,6 @@ def _matches(text: str, rules: Sequence[Row], patterns: Sequence[Pattern]) -> st
         word -> {constant(rules_by_word, "MAP<STRING, ARRAY<INT>>")}[word]
     ))"""
     by_search = f"array_remove(array({', '.join(['-1', *searched])}), -1)"
-    labels = [
-        {"skill": rule.skill, "skill_category": rule.category, "match_confidence": rule.confidence}
-        for rule in rules
-    ]
     return f"""IF({text} IS NULL, array(), transform(
-        array_union({by_word}, {by_search}), rule -> {constant(labels, MATCHES_TYPE)}[rule]
+        array_union({by_word}, {by_search}), rule -> {labels}[rule]
     ))"""

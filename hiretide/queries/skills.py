@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiretide.operators import demand, labels, marts, skill_mix
+from hiretide.functions.sql import date_literal
+from hiretide.operators import demand, labels, marts, similarity, skill_mix
 from hiretide.operators.skill_lists import all_skill_lists, postings_with_skills
 from hiretide.queries.common import stored_history
 from hiretide.sources.inputs import Inputs
@@ -30,6 +31,13 @@ def frequent_skill_stacks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return skill_mix.frequent_stacks(skill_mix.role_skill_sets(postings))
 
 
+def similar_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each posting, up to five openings at other companies that ask for much the same skills."""
+    history = stored_history(spark, sf_dir, skills=True)
+    is_open = f"last_seen_date = {date_literal(history.latest_date)} AS is_open"
+    return similarity.similar_postings(postings_with_skills(history).selectExpr("*", is_open))
+
+
 def review_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The open postings to label next, spread over the job families."""
     today = stored_history(spark, sf_dir, descriptions=True).latest_day()
