@@ -12,7 +12,7 @@ on descriptions that hold its longest literal part.
 import re
 from dataclasses import dataclass
 
-from hiretide.functions.sql import matches
+from hiretide.functions.sql import matches, quoted
 
 _QUANTIFIER = r"(?:[?*+]|\{\d+(?:,\d*)?\})\??"
 _TOKEN = re.compile(
@@ -23,7 +23,9 @@ _TOKEN = re.compile(
        | .""",
     re.VERBOSE | re.DOTALL,
 )
-_LITERAL = re.compile(r"\\(\W)|([^\\.^$|?*+()\[])", re.DOTALL)
+_LITERAL = re.compile(r"\\\W|[^\\.^$|?*+()\[]")
+# Java can look behind only for a bounded number of 16-bit characters.
+_FIT_FOR_LOOKBEHIND = re.compile(r"(?:\\[bsdw]|\[(?!\^)[ -Z_-~]+\]|[\w ,/^|()-])+", re.ASCII)
 _WHOLE_WORD = re.compile(r"\\b(\w+)\\b", re.ASCII)
 _CHANGES_MEANING = re.compile(r"\(\?[a-zA-Z-]|\\Q")
 
@@ -41,17 +43,17 @@ _IN_JAVA_CLASS = {r"\s": _IN_JAVA[r"\s"], r"\S": _IN_JAVA[r"\S"], "[": r"\[", "&
 
 @dataclass(frozen=True)
 class Search:
-    """A Java regular expression, and a text (possibly empty) that each of its matches holds."""
+    """A Java regular expression, with two shortcuts for asking whether it matches at all.
+
+    Each match holds the `literal`, and `probe` is found in exactly the same texts as `regex`.
+    """
 
     regex: str
     literal: str
+    probe: str
 
     def found_in(self, text: str) -> str:
-        """Whether the expression matches anywhere in a text."""
-        if not self.literal:
-            return matches(text, self.regex)
-        # Java looks for a purely literal pattern by Boyer-Moore, which beats `contains`.
-        return f"({matches(text, re.escape(self.literal))} AND {matches(text, self.regex)})"
+        return f"(contains({text}, {quoted(self.literal)}) AND {matches(text, self.probe)})"
 
 
 @dataclass(frozen=True)
@@ -75,13 +77,13 @@ def prepare(pattern: str) -> Pattern:
         # Java would read an unescaped `c++` as "any run of c" and tag almost every posting.
         raise ValueError("a quantifier follows another")
     if _CHANGES_MEANING.search(pattern):
-        return Pattern(searches=(Search(_in_java(tokens), ""),))
+        return Pattern(searches=(Search(_in_java(tokens), "", _in_java(tokens)),))
     words, searches = [], []
     for alternative in _alternatives(tokens):
         if word := _WHOLE_WORD.fullmatch("".join(alternative)):
             words.append(word[1])
         else:
-            searches.append(Search(_in_java(alternative), _longest_literal(alternative)))
+            searches.append(_search(alternative))
     return Pattern(tuple(words), tuple(searches))
 
 
@@ -104,16 +106,27 @@ def _alternatives(tokens: list[str]) -> list[list[str]]:
     return alternatives
 
 
-def _longest_literal(tokens: list[str]) -> str:
-    runs, depth = [""], 0
-    for token, following in zip(tokens, [*tokens[1:], ""]):
+def _search(tokens: list[str]) -> Search:
+    start, end = _longest_literal(tokens)
+    literal = "".join(token[-1] for token in tokens[start:end])
+    regex = probe = _in_java(tokens)
+    if literal and _FIT_FOR_LOOKBEHIND.fullmatch("".join(tokens[:start])):
+        # Java tries a pattern at every position, and gives up soonest on one that starts literally.
+        lead, up_to_end = _in_java(tokens[start:end]), _in_java(tokens[:end])
+        probe = f"{lead}(?<={up_to_end}){_in_java(tokens[end:])}"
+    return Search(regex, literal, probe)
+
+
+def _longest_literal(tokens: list[str]) -> tuple[int, int]:
+    """The start and end of the longest run of plain characters that no match can do without."""
+    runs, start, depth = [(0, 0)], 0, 0
+    for end, (token, following) in enumerate(zip(tokens, [*tokens[1:], ""]), start=1):
         depth += _nesting(token)
-        literal = _LITERAL.fullmatch(token)
-        if literal and depth == 0 and not _repeats(following):
-            runs[-1] += literal[1] or literal[2]
+        if _LITERAL.fullmatch(token) and depth == 0 and not _repeats(following):
+            runs.append((start, end))
         else:
-            runs.append("")
-    return max(runs, key=len)
+            start = end
+    return max(runs, key=lambda run: run[1] - run[0])
 
 
 def _in_java(tokens: list[str]) -> str:

@@ -6,7 +6,7 @@ reliably the labels name that skill where the phrase occurs. Training and scorin
 
 from pyspark.sql import DataFrame
 
-from hiretide.functions.sql import exprs
+from hiretide.functions.sql import exprs, once
 from hiretide.functions.text import lowered, phrases, words
 from hiretide.learning.training import IS_TEST, IS_TRAIN, Scored, report_quality, split_by_digest
 from hiretide.operators.grouping import join_summary
@@ -57,7 +57,9 @@ def infer_implied_skills(
 
 def learn_cues(train: DataFrame) -> DataFrame:
     """The phrases that mostly come with a label which no pattern matched."""
-    seen = _phrase_rows(train.selectExpr("*", "array_except(labels, matched_skills) AS missed"))
+    seen = _with_words(train).selectExpr(
+        "array_except(labels, matched_skills) AS missed", f"explode({phrases('words', 2)}) AS phrase"
+    )
     hits = seen.selectExpr("phrase", "explode(missed) AS skill").groupBy("phrase", "skill").count()
     uses = seen.groupBy("phrase").agg(*exprs("count(*) AS uses"))
     return (
@@ -70,7 +72,9 @@ def learn_cues(train: DataFrame) -> DataFrame:
 def apply_cues(versions: DataFrame, cues: DataFrame) -> DataFrame:
     """Add `predicted_skills` to versions that have a description and `matched_skills`."""
     implied = (
-        _phrase_rows(versions)
+        _with_words(versions)
+        .selectExpr("*", "posexplode(words) AS (i, word)")
+        .selectExpr(*VERSION_KEY, "stack(2, word, word || ' ' || get(words, i + 1)) AS phrase")
         .join(cues, "phrase")
         .groupBy(*VERSION_KEY)
         .agg(*exprs("collect_set(skill) AS implied"))
@@ -81,6 +85,5 @@ def apply_cues(versions: DataFrame, cues: DataFrame) -> DataFrame:
     )
 
 
-def _phrase_rows(versions: DataFrame) -> DataFrame:
-    split = versions.selectExpr("*", words(lowered(DESCRIPTION)) + " AS words")
-    return split.selectExpr("*", f"explode({phrases('words', 2)}) AS phrase")
+def _with_words(versions: DataFrame) -> DataFrame:
+    return versions.selectExpr("*", once(words(lowered(DESCRIPTION))) + " AS words")

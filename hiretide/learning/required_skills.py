@@ -4,7 +4,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
-from hiretide.functions.text import lowered, words
+from hiretide.functions.sql import substitute
+from hiretide.functions.text import lowered
 from hiretide.learning.training import (
     IS_TEST,
     IS_TRAIN,
@@ -38,6 +39,7 @@ def infer_required_skills(
         matched_descriptions(payloads, taxonomy)
         .join(latest_labels(reviews), VERSION_KEY, "left")
         .selectExpr(f"* EXCEPT ({DESCRIPTION}, labels)", lowered(DESCRIPTION) + " AS text")
+        .transform(_with_word_positions)
     )
     mentions = (
         versions.selectExpr("*", "explode(matched_skills) AS skill")
@@ -73,20 +75,31 @@ def infer_required_skills(
     return Scored(scored, report_quality(measures, folder))
 
 
+def _with_word_positions(versions: DataFrame) -> DataFrame:
+    """Replace the text by its hashed `words`, and each match's regex by the number of its word."""
+    # Each separator becomes one space, so the spaces before a character count the words before it.
+    spaced = substitute("text", r"[^\p{L}\p{N}]", " ")
+    before = "left(spaced, regexp_instr(text, found.regex) - 1)"
+    position = f"transform(array({before}), head -> length(head) - length(replace(head, ' ')))[0]"
+    return versions.selectExpr("*", f"{spaced} AS spaced").selectExpr(
+        "* EXCEPT (text, spaced, matches)",
+        "transform(split(spaced, ' '), word -> hash(word)) AS words",
+        f"transform(matches, found -> struct(found.skill, {position} AS position)) AS matches",
+    )
+
+
 def _with_surroundings(mentions: DataFrame) -> DataFrame:
-    first_match = """array_min(transform(
-        filter(matches, found -> found.skill = skill), found -> regexp_instr(text, found.regex)
-    ))"""
+    first = "array_min(filter(matches, found -> found.skill = skill).position)"
     terms = ", ".join(
         f"transform({near}, word -> hash({distance}, word))"
         for distance, near in enumerate(_SURROUNDINGS)
     )
     return (
-        mentions.selectExpr("*", f"greatest({first_match}, 1) AS start")
+        mentions.selectExpr("*", f"{first} AS position")
         .selectExpr(
             "*",
-            f"reverse({words('substr(text, 1, start - 1)')}) AS before",
-            words("substr(text, start)") + " AS after",
+            "reverse(array_remove(slice(words, 1, position), hash(''))) AS before",
+            "array_remove(slice(words, position + 1, array_size(words)), hash('')) AS after",
         )
         .selectExpr("*", f"concat({terms}) AS terms")
     )

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hiretide.sources.exports import write_json_lines
+from hiretide.sources.scratch import materialize_counting
 
 log = logging.getLogger(__name__)
 
 IS_TRAIN = "split = 'train'"
 IS_TEST = "split = 'test'"
+_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,11 @@ def fit_and_reload(
     features: list[Transformer], learner: Estimator, train: DataFrame, folder: str
 ) -> PipelineModel:
     """Fit a model, save it below a folder, and return the saved one, as a later job would get it."""
-    fitted = learner.fit(PipelineModel(features).transform(train))
+    vectors, rows = materialize_counting(
+        PipelineModel(features).transform(train).selectExpr("features", "label")
+    )
+    # Every iteration costs a task per partition, so few rows shouldn't be spread thin.
+    fitted = learner.fit(vectors.coalesce(rows // _ROWS_PER_TASK + 1))
     PipelineModel([*features, fitted]).write().overwrite().save(f"{folder}/model")
     return PipelineModel.load(f"{folder}/model")
 

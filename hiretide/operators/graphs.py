@@ -12,30 +12,24 @@ from hiretide.sources.scratch import materialize_counting
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """For a forest given as (node, parent), each node's `root` and its `depth` below it.
 
-    Each pass replaces a node's ancestor by that ancestor's own, doubling the distance covered.
-    Roots have no row.
+    Each pass replaces a node's ancestor by that ancestor's own, twice, which triples the distance
+    covered. Roots have no row. `links` is read several times, so it should be cheap to compute.
     """
-    paths, unfinished = materialize_counting(
-        links.selectExpr("node", "parent AS root", "1 AS depth", "false AS finished"), "NOT finished"
-    )
-    while unfinished:
+    paths = links.selectExpr("node", "parent AS root", "1 AS depth", "false AS finished")
+    while True:
         onward = paths.selectExpr(
             "node AS root", "root AS next_root", "depth AS further", "finished AS next_finished"
         )
-        longer = (
-            paths.where("NOT finished")
-            .join(onward, "root", "left")
-            .selectExpr(
+        for _ in range(2):
+            paths = paths.join(onward, "root", "left").selectExpr(
                 "node",
                 "nvl(next_root, root) AS root",
                 "depth + nvl(further, 0) AS depth",
                 "nvl(next_finished, true) AS finished",
             )
-        )
-        paths, unfinished = materialize_counting(
-            paths.where("finished").union(longer), "NOT finished"
-        )
-    return paths.drop("finished")
+        paths, unfinished = materialize_counting(paths, "NOT finished")
+        if not unfinished:
+            return paths.drop("finished")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

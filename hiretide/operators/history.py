@@ -10,10 +10,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiretide.functions.sql import date_literal, exprs
+from hiretide.functions.sql import date_literal, exprs, quoted
 from hiretide.operators.grouping import join_summary
-from hiretide.operators.staging import DESCRIPTION, TITLE_COLUMNS, choose_vendor, parse_versions
-from hiretide.operators.vendors import IS_SUPPORTED, VENDORS
+from hiretide.operators.staging import DESCRIPTION, SHORT_FIELDS, choose_vendor, parse_versions
+from hiretide.operators.vendors import IS_SUPPORTED
 from hiretide.schemas import VERSION_KEY
 from hiretide.sources.scratch import materialize
 from hiretide.sources.store import Store
@@ -35,17 +35,17 @@ class History:
         snapshots: DataFrame,
         payloads: DataFrame,
         taxonomy: DataFrame | None = None,
-        descriptions: bool = False,
+        fields: Collection[str] = SHORT_FIELDS,
     ) -> History:
-        """A history whose postings have `matches` given a taxonomy, and descriptions on request."""
-        return cls(snapshots, payloads, parse_versions(payloads, taxonomy, descriptions), taxonomy)
+        """A history whose postings have the given fields and, given a taxonomy, `matches`."""
+        return cls(snapshots, payloads, parse_versions(payloads, taxonomy, fields), taxonomy)
 
     @classmethod
     def in_store(
-        cls, store: Store, taxonomy: DataFrame | None = None, descriptions: bool = False
+        cls, store: Store, taxonomy: DataFrame | None = None, fields: Collection[str] = SHORT_FIELDS
     ) -> History:
         """Like `of`, for the tables of a store."""
-        versions = parse_versions(store.payloads.read_for_parsing(), taxonomy, descriptions)
+        versions = parse_versions(store.payloads.read_for_parsing(), taxonomy, fields)
         return cls(store.snapshots.read(), store.payloads.read(), versions, taxonomy)
 
     @classmethod
@@ -57,17 +57,15 @@ class History:
         needed = payloads.join(named, VERSION_KEY, "left_semi")
         return cls(snapshots, needed, parse_versions(needed, taxonomy), taxonomy)
 
-    def parsed_once(self, columns: Collection[str] | None = None) -> History:
-        """The same history with its versions computed now, for callers that use it repeatedly.
+    def parsed_once(self) -> History:
+        """The same history with its versions computed now, for callers that use it repeatedly."""
+        if self.is_materialized:
+            return self
+        return replace(self, versions=materialize(self.versions), is_materialized=True)
 
-        `columns` limits what is kept besides the title and its labels.
-        """
-        versions = self.versions
-        if columns is not None:
-            wanted = {f"{vendor.name}_{column}" for vendor in VENDORS for column in columns}
-            kept = [name for name in versions.columns if name in wanted]
-            versions = versions.selectExpr(*VERSION_KEY, *TITLE_COLUMNS, *kept)
-        return replace(self, versions=materialize(versions), is_materialized=True)
+    def with_snapshots(self, snapshots: DataFrame) -> History:
+        """Other snapshot rows, such as those of one batch, over the same payloads."""
+        return replace(self, snapshots=snapshots)
 
     def with_digests(self) -> History:
         """The same history with a digest for each description, to compare them but shuffle none."""
@@ -77,23 +75,26 @@ class History:
 
     def until(self, day: date | None) -> History:
         """The history as it stood on a date."""
-        return replace(self, snapshots=self.snapshots.where(f"snapshot_date <= {date_literal(day)}"))
+        return self.with_snapshots(self.snapshots.where(f"snapshot_date <= {date_literal(day)}"))
 
     def latest_day(self) -> History:
         """The latest date alone. Its postings are the open ones, with their current attributes."""
         on_day = self.snapshots.where(f"snapshot_date = {date_literal(self.latest_date)}")
-        day = replace(self, snapshots=on_day)
+        day = self.with_snapshots(on_day)
         vars(day)["latest_date"] = self.latest_date
         return day
 
     @cached_property
     def latest_date(self) -> date | None:
         """The latest date of `sightings`, or None if there are none."""
-        # The newest day almost always has a payload, which spares joining all the others.
-        newest = _greatest_date(self.listed())
-        on_day = self.snapshots.where(f"snapshot_date = {date_literal(newest)}")
-        confirmed = _greatest_date(replace(self, snapshots=on_day).sightings())
-        return confirmed or _greatest_date(self.sightings())
+        # A row of the newest day almost always has its payload, which settles it without a join.
+        newest = _greatest_date(self.snapshots)
+        on_day = self.listed().where(f"snapshot_date = {date_literal(newest)}")
+        for payload_hash, key in on_day.selectExpr(*VERSION_KEY).orderBy("payload_hash").take(1):
+            named = f"payload_hash = {quoted(payload_hash)} AND posting_key = {quoted(key)}"
+            if self.payloads.where(named).count():
+                return newest
+        return _greatest_date(self.sightings())
 
     def listed(self) -> DataFrame:
         """The snapshot rows that have a posting key and a supported vendor."""

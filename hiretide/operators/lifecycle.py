@@ -112,7 +112,8 @@ def role_reposts(postings: DataFrame) -> DataFrame:
 def repost_chains(postings: DataFrame) -> DataFrame:
     """For every posting, the first listing in its chain of reposts and the days since then."""
     spans = _spans(postings)
-    roots = follow_to_roots(_reposts(spans).selectExpr("posting_key node", "previous_key parent"))
+    links = _reposts(spans).selectExpr("posting_key AS node", "previous_key AS parent")
+    roots = follow_to_roots(materialize(links))
     starts = spans.selectExpr("posting_key AS root", "first_seen_date AS root_date")
     chains = roots.join(starts, "root").withColumnRenamed("node", "posting_key")
     started = "nvl(root_date, first_seen_date)"

@@ -5,12 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hiretide.functions.dates import utc_date
+from hiretide.functions.dates import utc_date, week_start
 from hiretide.functions.numbers import percentage, rounded_ratio
 from hiretide.functions.sql import date_literal, exprs
 from hiretide.operators.grouping import join_summary
 from hiretide.operators.history import History
-from hiretide.schemas import DIM_POSTING_COLUMNS
+from hiretide.schemas import DIM_POSTING_COLUMNS, VERSION_KEY
 
 # The payload fields that `listings` needs besides the title.
 LISTING_FIELDS = ("is_remote", "compensation_summary")
@@ -20,72 +20,72 @@ _HAS_DISCLOSED_PAY = "compensation_summary IS NOT NULL AS has_disclosed_pay"
 def posting_states(history: History) -> DataFrame:
     """One row per posting: its latest sighting with that version's attributes, and `seen_dates`.
 
-    The days are reduced while the rows are still thin; attributes are joined once per posting.
-    A posting has at most one entry in `seen_dates` per calendar day, however many rows it has.
+    The snapshots are reduced before their first shuffle, so repeated rows can't overload a task.
     """
-    per_posting = (
-        history.sightings()
-        .groupBy("posting_key")
+    weekly = (
+        history.listed()
+        .selectExpr("*", week_start("snapshot_date") + " AS week")
+        .groupBy(*VERSION_KEY, "week")
         .agg(
             *exprs(
                 """max(struct(
-                    snapshot_date AS last_seen_date, fetched_at, payload_hash,
+                    snapshot_date AS last_seen_date, fetched_at,
                     ats, company_token, company_name, segment, posting_id
                 )) AS latest""",
-                "min(snapshot_date) AS first_seen_date",
-                "collect_set(snapshot_date) AS seen_dates",
+                "sort_array(collect_set(snapshot_date)) AS seen_dates",
             )
         )
     )
-    return history.describe(per_posting.selectExpr("* EXCEPT (latest)", "latest.*"))
+    described = history.describe(weekly.selectExpr(*VERSION_KEY, "latest.*", "seen_dates"))
+    return merge_posting_states(described.drop("matches"))
 
 
-def merge_posting_states(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine two results of `posting_states` into that of both histories together.
+def merge_posting_states(states: DataFrame) -> DataFrame:
+    """Combine all rows of `posting_states` that describe the same posting.
 
-    The operation is commutative and idempotent, so backfills and replays need no special care.
+    Order and repeats don't matter, so backfills and replays need no special care. A week has only
+    127 sets of dates, so the calendar bounds what is collected for a posting.
     """
-    attributes = [
-        name for name in batch.columns if name not in ("posting_key", "first_seen_date", "seen_dates")
-    ]
-    both = stored.selectExpr(*batch.columns).union(batch)
-    merged = both.groupBy("posting_key").agg(
+    merged = ("posting_key", "first_seen_date", "seen_dates")
+    attributes = ", ".join(name for name in states.columns if name not in merged)
+    postings = states.groupBy("posting_key").agg(
         *exprs(
-            f"""max_by(
-                struct({", ".join(attributes)}), struct(last_seen_date, fetched_at, payload_hash)
-            ) AS latest""",
-            "min(first_seen_date) AS first_seen_date",
-            "array_distinct(flatten(collect_list(seen_dates))) AS seen_dates",
+            f"max_by(struct({attributes}), struct(last_seen_date, fetched_at, payload_hash)) latest",
+            "array_distinct(flatten(collect_set(seen_dates))) AS seen_dates",
         )
     )
-    return merged.selectExpr("* EXCEPT (latest)", "latest.*")
+    return postings.selectExpr(
+        "posting_key", "latest.*", "seen_dates", "array_min(seen_dates) AS first_seen_date"
+    )
 
 
-def with_lifecycle(states: DataFrame, latest_date: date | None) -> DataFrame:
-    """Add the derived columns of the posting dimension to `posting_states`.
+def with_open_state(states: DataFrame, latest_date: date | None) -> DataFrame:
+    """Add `is_open` and `days_observed_open` to `posting_states`.
 
     A posting is open if it was seen on the latest date of all, so a board that is missing on that
     date closes its postings.
     """
     is_open = f"last_seen_date = {date_literal(latest_date)}"
+    span = "bigint(datediff(last_seen_date, first_seen_date))"
     return states.selectExpr(
+        "*", f"{is_open} AS is_open", f"IF({is_open}, NULL, {span}) AS days_observed_open"
+    )
+
+
+def with_lifecycle(states: DataFrame, latest_date: date | None) -> DataFrame:
+    """Add all derived columns of the posting dimension to `posting_states`."""
+    return with_open_state(states, latest_date).selectExpr(
         "*",
         _HAS_DISCLOSED_PAY,
         "bigint(array_size(seen_dates)) AS snapshots_observed",
-        f"{is_open} AS is_open",
         f"bigint(datediff(last_seen_date, {utc_date('published_at')})) AS days_since_published",
-        f"IF({is_open}, NULL, bigint(datediff(last_seen_date, first_seen_date))) "
-        "AS days_observed_open",
     )
 
 
-def dim_posting(history: History, *extra_columns: str) -> DataFrame:
-    """One row per posting ever seen, with its latest attributes and its lifecycle.
-
-    `extra_columns` can name further attributes of the latest version, such as its description.
-    """
+def dim_posting(history: History) -> DataFrame:
+    """One row per posting ever seen, with its latest attributes and its lifecycle."""
     postings = with_lifecycle(posting_states(history), history.latest_date)
-    return postings.selectExpr(*DIM_POSTING_COLUMNS, *extra_columns)
+    return postings.selectExpr(*DIM_POSTING_COLUMNS)
 
 
 def dim_company(history: History) -> DataFrame:
@@ -140,8 +140,10 @@ def listings(unified: DataFrame) -> DataFrame:
 def fct_posting_snapshot(listed: DataFrame) -> DataFrame:
     """`listings` with weights, so that a role listed in many places sums to 1 on each day."""
     role_day = ["snapshot_date", "requisition_key"]
-    weights = listed.groupBy(*role_day).agg(*exprs("1D / count(*) AS requisition_weight"))
-    return join_summary(listed, weights, role_day).selectExpr(*listed.columns, "requisition_weight")
+    shared = listed.groupBy(*role_day).count().where("count > 1")
+    return join_summary(listed, shared, role_day, "left").selectExpr(
+        *listed.columns, "1D / nvl(count, 1) AS requisition_weight"
+    )
 
 
 def fct_posting_skill(unified: DataFrame) -> DataFrame:

@@ -71,8 +71,9 @@ def run_searches(
     return reduce(DataFrame.union, passes)
 
 
-def first_pages(matches: DataFrame, rows: int = PAGE_ROWS) -> DataFrame:
+def first_pages(feed: DataFrame, searches: DataFrame, rows: int = PAGE_ROWS) -> DataFrame:
     """The first page of each search in its own sort order, with the uncapped number of matches."""
+    matches = run_searches(materialize(feed), searches)
     cases = " ".join(f"WHEN '{column}' THEN {column}" for column in TEXT_SORT_COLUMNS)
     shown = ["posting_key", *TEXT_SORT_COLUMNS, "age"]
     sortable = matches.selectExpr(

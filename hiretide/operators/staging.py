@@ -21,24 +21,27 @@ from hiretide.operators.vendors import IS_SUPPORTED, VENDORS, Vendor
 from hiretide.schemas import UNIFIED_COLUMNS, VERSION_KEY
 
 DESCRIPTION = "description_text"
-TITLE_COLUMNS = ["title", "role_title", "seniority_band", "is_people_leadership", "job_family"]
+# The common columns that are read from a payload besides its title, with and without the long one.
+ALL_FIELDS = tuple(dict.fromkeys(column for vendor in VENDORS for column in vendor.paths))
+SHORT_FIELDS = tuple(column for column in ALL_FIELDS if column != DESCRIPTION)
 
 
 def parse_versions(
-    payloads: DataFrame, taxonomy: DataFrame | None = None, descriptions: bool = False
+    payloads: DataFrame, taxonomy: DataFrame | None = None, fields: Collection[str] = SHORT_FIELDS
 ) -> DataFrame:
-    """One row per payload row, with its title's labels and each vendor's reading of the rest.
+    """One row per payload row, with its title's labels and each vendor's reading of the fields.
 
-    Descriptions are long, so they are only kept on request. With a taxonomy the skills found in
-    them are added, and become the column `matches` after `choose_vendor`.
+    With a taxonomy, the skills found in the description are added. They become the column `matches`
+    after `choose_vendor`.
     """
     versions = payloads
-    for step in _parsing_steps(descriptions or taxonomy is not None):
+    for step in _parsing_steps(fields if taxonomy is None else {*fields, DESCRIPTION}):
         versions = versions.selectExpr(*step)
+    if taxonomy is None:
+        return versions
     texts = {f"{vendor.name}_{DESCRIPTION}": f"{vendor.name}_matches" for vendor in VENDORS}
-    if taxonomy is not None:
-        versions = tag_skills(versions, taxonomy, texts)
-    return versions if descriptions else versions.drop(*texts)
+    tagged = tag_skills(versions, taxonomy, texts)
+    return tagged if DESCRIPTION in fields else tagged.drop(*texts)
 
 
 def choose_vendor(joined: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def choose_vendor(joined: DataFrame) -> DataFrame:
 def unified_view_sql(snapshots: str, payloads: str) -> str:
     """The unified postings as a query over two named tables, for use in a view."""
     versions = payloads
-    for step in _parsing_steps(descriptions=True):
+    for step in _parsing_steps(ALL_FIELDS):
         versions = f"(SELECT {', '.join(step)} FROM {versions})"
     vendor_columns = [f"{vendor.name}_{column}" for vendor in VENDORS for column in vendor.paths]
     return f"""SELECT {", ".join(UNIFIED_COLUMNS)} FROM (
@@ -108,14 +111,9 @@ _TITLE_LABELS = [
 ]
 
 
-def _parsing_steps(descriptions: bool) -> list[list[str]]:
+def _parsing_steps(columns: Collection[str]) -> list[list[str]]:
     """Successive projections; a costly value gets a step of its own so that it is computed once."""
-    wanted = [
-        (vendor, column)
-        for vendor in VENDORS
-        for column in vendor.paths
-        if descriptions or column != DESCRIPTION
-    ]
+    wanted = [(vendor, name) for vendor in VENDORS for name in vendor.paths if name in columns]
     fields = ["title", *(_split_path(vendor.paths[column])[0] for vendor, column in wanted)]
     names = [f"{vendor.name}_{column}" for vendor, column in wanted]
     return [

@@ -52,8 +52,7 @@ def write_marts(history: History, release: Release, names: Collection[str] = mar
         if name == "skills":
             release.write(name, parsed.taxonomy)
         elif name == "dim_posting":
-            states = marts.posting_states(parsed).drop("matches")
-            write_posting_dimension(release, states, parsed.latest_date)
+            write_posting_dimension(release, marts.posting_states(parsed), parsed.latest_date)
         else:
             by_date = "snapshot_date" if name in marts.FACTS else None
             release.write(name, marts.MARTS[name](parsed), by_date)

@@ -7,48 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.errors import RefusedQueryError
 from hiretide.functions.sql import quoted
+from hiretide.operators.history import History
 from hiretide.operators.marts import MARTS
-from hiretide.operators.staging import unified_view_sql
+from hiretide.operators.staging import ALL_FIELDS, unified_view_sql
+from hiretide.operators.storage import raw_postings
 from hiretide.operators.vendors import VENDORS
-from hiretide.schemas import RAW_COLUMNS, STAGED_COLUMNS, VERSION_KEY
+from hiretide.schemas import RAW_COLUMNS, STAGED_COLUMNS, UNIFIED_COLUMNS, VERSION_KEY
 from hiretide.sources.exports import write_csv
 from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.store import Store
 from hiretide.sources.warehouse import Release
 
 
-def register_marts(release: Release, prefix: str = "") -> dict[str, str]:
-    """Point the tables of the namespace `<prefix>marts` at a release. Returns their full names."""
-    marts = _namespace(release, prefix + "marts")
-    names = {name: f"{marts}.{name}" for name in MARTS if name in release.entries}
-    for name, full_name in names.items():
-        _register_table(release.table(name), full_name)
-    return names
-
+def register_warehouse(release: Release, store: Store, prefix: str = "") -> dict[str, dict[str, str]]:
+    """Define the namespaces `<prefix>raw`, `<prefix>staging` and `<prefix>marts`, or update them.
 
-def register_raw(release: Release, store: Store, prefix: str = "") -> dict[str, str]:
-    """Define the namespace `<prefix>raw`. Its postings are a view over the store's own files."""
-    raw = _namespace(release, prefix + "raw")
-    _register_table(store.snapshots, f"{raw}.snapshots")
-    _register_table(store.payloads, f"{raw}.payloads")
-    _register_table(release.table("skills"), f"{raw}.skills")
-    release.spark.sql(
-        f"""CREATE OR REPLACE VIEW {raw}.postings AS SELECT {", ".join(RAW_COLUMNS)}
-        FROM {raw}.snapshots JOIN {raw}.payloads USING ({", ".join(VERSION_KEY)})"""
-    )
-    return {"raw_postings": f"{raw}.postings", "skills": f"{raw}.skills"}
-
-
-def register_staging(release: Release, prefix: str = "") -> dict[str, str]:
-    """Define the views of the namespace `<prefix>staging`, after `register_raw`."""
-    raw, staging = _namespace(release, prefix + "raw"), _namespace(release, prefix + "staging")
-    views = {"unified_postings": unified_view_sql(f"{raw}.snapshots", f"{raw}.payloads")}
-    for vendor in VENDORS:
-        views[f"stg_{vendor.name}_postings"] = f"""SELECT {", ".join(STAGED_COLUMNS)}
-            FROM {staging}.unified_postings WHERE ats = {quoted(vendor.name)}"""
-    for name, query in views.items():
-        release.spark.sql(f"CREATE OR REPLACE VIEW {staging}.{name} AS {query}")
-    return {name: f"{staging}.{name}" for name in views}
+    The marts are tables over the release's files. The raw and staged postings are views over the
+    store's own files, so they copy no text. Returns the objects' full names per layer.
+    """
+    return {
+        "raw": _register_raw(release, store, prefix),
+        "staging": _register_staging(release, prefix),
+        "marts": _register_marts(release, prefix),
+    }
+
+
+def named_tables(release: Release, store: Store) -> dict[str, DataFrame]:
+    """The same objects by their bare names, for `run_query` where there is no shared catalog."""
+    history = History.in_store(store, fields=ALL_FIELDS)
+    unified = history.unified().selectExpr(*UNIFIED_COLUMNS)
+    staged = unified.selectExpr(*STAGED_COLUMNS)
+    return {
+        "raw_postings": raw_postings(history.snapshots, history.payloads),
+        **{f"stg_{v.name}_postings": staged.where(f"ats = {quoted(v.name)}") for v in VENDORS},
+        "unified_postings": unified,
+        **release.read_all(),
+    }
 
 
 def run_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,6 +75,37 @@ def export_query(
     return result
 
 
+def _register_marts(release: Release, prefix: str) -> dict[str, str]:
+    marts = _namespace(release, prefix + "marts")
+    names = {name: f"{marts}.{name}" for name in MARTS if name in release.entries}
+    for name, full_name in names.items():
+        _register_table(release.table(name), full_name)
+    return names
+
+
+def _register_raw(release: Release, store: Store, prefix: str) -> dict[str, str]:
+    raw = _namespace(release, prefix + "raw")
+    _register_table(store.snapshots, f"{raw}.snapshots")
+    _register_table(store.payloads, f"{raw}.payloads")
+    _register_table(release.table("skills"), f"{raw}.skills")
+    release.spark.sql(
+        f"""CREATE OR REPLACE VIEW {raw}.postings AS SELECT {", ".join(RAW_COLUMNS)}
+        FROM {raw}.snapshots JOIN {raw}.payloads USING ({", ".join(VERSION_KEY)})"""
+    )
+    return {"raw_postings": f"{raw}.postings", "skills": f"{raw}.skills"}
+
+
+def _register_staging(release: Release, prefix: str) -> dict[str, str]:
+    raw, staging = _namespace(release, prefix + "raw"), _namespace(release, prefix + "staging")
+    views = {"unified_postings": unified_view_sql(f"{raw}.snapshots", f"{raw}.payloads")}
+    for vendor in VENDORS:
+        views[f"stg_{vendor.name}_postings"] = f"""SELECT {", ".join(STAGED_COLUMNS)}
+            FROM {staging}.unified_postings WHERE ats = {quoted(vendor.name)}"""
+    for name, query in views.items():
+        release.spark.sql(f"CREATE OR REPLACE VIEW {staging}.{name} AS {query}")
+    return {name: f"{staging}.{name}" for name in views}
+
+
 def _namespace(release: Release, name: str) -> str:
     location = quoted(f"{release.root}/namespaces/{name}")
     release.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` LOCATION {location}")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hiretide import schemas
-from hiretide.errors import InconsistentStoreError
+from hiretide.errors import HiretideError, InconsistentStoreError
 from hiretide.functions.sql import exprs
 from hiretide.operators import envelopes, storage
 from hiretide.operators.grouping import join_summary
@@ -32,6 +32,9 @@ def repair_store(snapshots: DataFrame, payloads: DataFrame, files: DataFrame, ro
     version. Snapshot rows that still have none go to `quarantine` below the folder.
     """
     spark = snapshots.sparkSession
+    store = Store.at(spark, root)
+    if store.snapshots.exists() or store.payloads.exists():
+        raise HiretideError(f"there is a store at {root} already; repair into a new folder")
     stored = (
         payloads.where("posting_key IS NOT NULL")
         .groupBy(*VERSION_KEY)
@@ -52,12 +55,11 @@ def repair_store(snapshots: DataFrame, payloads: DataFrame, files: DataFrame, ro
         "CASE WHEN posting_key IS NULL THEN 'no id' WHEN lost THEN 'payload lost' END AS reason",
     )
 
-    store = Store.at(spark, root)
     quarantine = ParquetTable(spark, f"{root}/quarantine", f"{schemas.SNAPSHOTS}, reason STRING")
     run_together(
         spark,
-        lambda: store.fill(judged.where("reason IS NULL").drop("reason"), stored.unionByName(restored)),
-        lambda: quarantine.replace(judged.where("reason IS NOT NULL")),
+        lambda: store.add(judged.where("reason IS NULL").drop("reason"), stored.unionByName(restored)),
+        lambda: quarantine.append(judged.where("reason IS NOT NULL")),
     )
     if unresolved := storage.unresolved_rows(store.snapshots.read(), store.payloads.read()):
         raise InconsistentStoreError(f"{unresolved} rows of the repaired store don't reconcile")

@@ -3,3 +3,22 @@
 Each takes `(spark, sf_dir)` and returns a DataFrame. Those that run a job do so in a fresh scratch
 folder and return what the job wrote, read back; the input tables are never changed.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query in this package, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            if parameters[:2] == ["spark", "sf_dir"] and not name.startswith("_"):
+                found[name] = function
+    return found

@@ -1,25 +1,34 @@
 """What the queries share."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.functions.sql import exprs
 from hiretide.operators.history import History
-from hiretide.operators.marts import MARTS
+from hiretide.operators.marts import MARTS, posting_states, with_open_state
+from hiretide.operators.staging import SHORT_FIELDS
 from hiretide.plans.build import checked_raw_postings
 from hiretide.sources.inputs import Inputs
 from hiretide.sources.scratch import scratch_folder
 from hiretide.sources.workspace import Workspace
 
+# For queries that need no field of a payload but its title.
+TITLE_ONLY = ()
+
 
 def stored_history(
-    spark: SparkSession, folder: str, skills: bool = False, descriptions: bool = False
+    spark: SparkSession, folder: str, fields: Collection[str] = SHORT_FIELDS, skills: bool = False
 ) -> History:
     """The history in a folder of input tables, tagged with its taxonomy if `skills` is set."""
     inputs = Inputs(spark, folder)
-    return History.in_store(inputs.store(), inputs.read("skills") if skills else None, descriptions)
+    return History.in_store(inputs.store(), inputs.read("skills") if skills else None, fields)
+
+
+def postings_of(history: History) -> DataFrame:
+    """Every posting with its open state and the fields that the history has."""
+    return with_open_state(posting_states(history), history.latest_date)
 
 
 def warehouse_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -40,7 +49,7 @@ def fresh_workspace(spark: SparkSession) -> Workspace:
 def workspace_with_store(inputs: Inputs) -> Workspace:
     """A fresh workspace whose store is a copy of the input history."""
     workspace = fresh_workspace(inputs.spark)
-    workspace.store.fill(inputs.read("store_snapshots"), inputs.read("store_payloads"))
+    workspace.store.add(inputs.read("store_snapshots"), inputs.read("store_payloads"))
     return workspace
 
 

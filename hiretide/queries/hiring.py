@@ -3,25 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.operators import demand, lifecycle, marts, summaries
-from hiretide.queries.common import stored_history
-from hiretide.queries.postings import dim_posting, fct_posting_snapshot
+from hiretide.queries.common import TITLE_ONLY, postings_of, stored_history
+from hiretide.queries.postings import fct_posting_snapshot
 from hiretide.sources.inputs import Inputs
 from hiretide.sources.scratch import materialize
 
 
 def role_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily listings and roles per job family."""
-    return demand.role_demand(marts.listings(stored_history(spark, sf_dir).unified()))
+    history = stored_history(spark, sf_dir, marts.LISTING_FIELDS)
+    return demand.role_demand(marts.listings(history.unified()))
 
 
 def role_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many listings and places each role is spread over, per day."""
-    return demand.role_fanout(stored_history(spark, sf_dir).unified())
+    return demand.role_fanout(stored_history(spark, sf_dir, ["location_raw", "is_remote"]).unified())
 
 
 def company_hiring_momentum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each company's open roles per day, against its recent average and the market."""
-    return demand.company_momentum(stored_history(spark, sf_dir).unified())
+    return demand.company_momentum(stored_history(spark, sf_dir, TITLE_ONLY).unified())
 
 
 def weekly_hiring_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,37 +32,40 @@ def weekly_hiring_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pay_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Published pay by currency, family and seniority."""
-    return demand.pay_bands(marts.posting_states(stored_history(spark, sf_dir)))
+    history = stored_history(spark, sf_dir, ["compensation_summary"])
+    return demand.pay_bands(marts.posting_states(history))
 
 
 def time_to_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long closed postings stayed open, per job family."""
-    return lifecycle.time_to_fill(dim_posting(spark, sf_dir))
+    return lifecycle.time_to_fill(postings_of(stored_history(spark, sf_dir, TITLE_ONLY)))
 
 
 def posting_survival(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of postings still open after each number of days, per job family."""
-    return lifecycle.survival_curves(dim_posting(spark, sf_dir))
+    return lifecycle.survival_curves(postings_of(stored_history(spark, sf_dir, TITLE_ONLY)))
 
 
 def posting_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each edit of a live posting, with the fields that changed."""
-    return lifecycle.posting_edits(stored_history(spark, sf_dir, descriptions=True))
+    return lifecycle.posting_edits(stored_history(spark, sf_dir, lifecycle.WATCHED_FIELDS))
 
 
 def role_reposts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The postings that list a recently closed role again."""
-    return lifecycle.role_reposts(marts.posting_states(stored_history(spark, sf_dir)))
+    history = stored_history(spark, sf_dir, ["location_raw"])
+    return lifecycle.role_reposts(marts.posting_states(history))
 
 
 def repost_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long each posting's role has really been searched for."""
-    return lifecycle.repost_chains(marts.posting_states(stored_history(spark, sf_dir)))
+    history = stored_history(spark, sf_dir, ["location_raw"])
+    return lifecycle.repost_chains(marts.posting_states(history))
 
 
 def role_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Postings grouped into one role across edits of their titles."""
-    return lifecycle.role_lineage(stored_history(spark, sf_dir))
+    return lifecycle.role_lineage(stored_history(spark, sf_dir, TITLE_ONLY))
 
 
 def approx_distinct_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,9 +76,9 @@ def approx_distinct_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_posting_age_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How old the listed postings are, per week and job family."""
-    return summaries.age_quantiles(stored_history(spark, sf_dir).unified())
+    return summaries.age_quantiles(stored_history(spark, sf_dir, ["published_at"]).unified())
 
 
 def approx_frequent_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The titles that take up the most listings across the market."""
-    return summaries.frequent_titles(stored_history(spark, sf_dir))
+    return summaries.frequent_titles(stored_history(spark, sf_dir, TITLE_ONLY))

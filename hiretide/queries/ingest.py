@@ -28,6 +28,8 @@ def daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
         [asdict(result) for result in results],
         "snapshot_date DATE, boards BIGINT, postings BIGINT, outcome STRING, payloads_added BIGINT",
     )
+    if not workspace.warehouse.exists():
+        return days.selectExpr("*", "0L AS published_rows", "0L AS published_skill_rows")
     release = workspace.warehouse.current()
     published = [
         tally(release.read(fact), "snapshot_date", f"count(*) AS {name}")

@@ -15,7 +15,7 @@ from hiretide.learning import (
 )
 from hiretide.learning.skill_communities import divide_skills
 from hiretide.operators.marts import posting_states
-from hiretide.queries.common import stored_history
+from hiretide.queries.common import TITLE_ONLY, stored_history
 from hiretide.queries.skills import skill_cooccurrence
 from hiretide.sources.inputs import Inputs
 from hiretide.sources.scratch import scratch_folder
@@ -23,7 +23,7 @@ from hiretide.sources.scratch import scratch_folder
 
 def infer_job_family(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each posting's job family as predicted from its description alone."""
-    postings = posting_states(stored_history(spark, sf_dir, descriptions=True))
+    postings = posting_states(stored_history(spark, sf_dir, ["description_text"]))
     return job_family.infer_job_family(postings, scratch_folder(spark, "model")).rows
 
 
@@ -52,7 +52,7 @@ def estimate_undisclosed_pay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_company_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Companies grouped by their mix of job families."""
-    return company_clusters.cluster_companies(posting_states(stored_history(spark, sf_dir)))
+    return company_clusters.cluster_companies(posting_states(stored_history(spark, sf_dir, TITLE_ONLY)))
 
 
 def skill_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,13 +69,13 @@ def discover_missing_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forecast_skill_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each skill's and job family's share of open roles in the next four weeks, with 90% ranges."""
-    history = stored_history(spark, sf_dir, skills=True)
+    history = stored_history(spark, sf_dir, TITLE_ONLY, skills=True)
     return forecast.forecast_shares(forecast.weekly_shares(history))
 
 
 def canonical_job_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every current title with the common occupation that it stands for."""
-    return occupations.title_occupations(posting_states(stored_history(spark, sf_dir)))
+    return occupations.title_occupations(posting_states(stored_history(spark, sf_dir, TITLE_ONLY)))
 
 
 def _labelled_inputs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -21,7 +21,7 @@ def stg_ashby_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unified_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All supported vendors' postings per day, with role key, seniority, leadership and family."""
-    return stored_history(spark, sf_dir, descriptions=True).unified().selectExpr(*UNIFIED_COLUMNS)
+    return stored_history(spark, sf_dir, staging.ALL_FIELDS).unified().selectExpr(*UNIFIED_COLUMNS)
 
 
 def html_to_text(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,13 +56,14 @@ def dim_company(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fct_posting_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per titled posting and day, weighted so that each role counts once."""
-    history = stored_history(spark, sf_dir).parsed_once(marts.LISTING_FIELDS)
+    history = stored_history(spark, sf_dir, marts.LISTING_FIELDS).parsed_once()
     return marts.fct_posting_snapshot(marts.listings(history.unified()))
 
 
 def fct_posting_skill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per posting, day and skill that the description names."""
-    return marts.fct_posting_skill(stored_history(spark, sf_dir, skills=True).unified())
+    history = stored_history(spark, sf_dir, ["is_remote"], skills=True)
+    return marts.fct_posting_skill(history.unified())
 
 
 def _vendor_postings(spark: SparkSession, sf_dir: str, vendor: str) -> DataFrame:

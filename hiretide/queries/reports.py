@@ -6,10 +6,10 @@ from hiretide.operators import marts, reports, search
 from hiretide.operators.skill_lists import Scope, all_skill_lists, tallies_of_history
 from hiretide.plans.build import build_marts
 from hiretide.plans.report import FEED_SCHEMA, PANEL_SCHEMA, export_feed, export_report
-from hiretide.queries.common import fresh_workspace, stored_history
+from hiretide.queries.common import TITLE_ONLY, fresh_workspace, postings_of, stored_history
 from hiretide.sources.exports import read_json_lines
 from hiretide.sources.inputs import Inputs
-from hiretide.sources.scratch import materialize, scratch_folder
+from hiretide.sources.scratch import scratch_folder
 
 
 def build_report_site(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def export_feed_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def posting_skill_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each posting's sorted skills, over its whole history and as last seen."""
-    return all_skill_lists(stored_history(spark, sf_dir, skills=True)).drop("last_seen_date")
+    return all_skill_lists(stored_history(spark, sf_dir, TITLE_ONLY, skills=True)).drop("last_seen_date")
 
 
 def open_posting_feed(spark: SparkSession, sf_dir: str, scope: Scope = "history") -> DataFrame:
@@ -56,17 +56,17 @@ def market_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def family_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Open postings per job family, largest first."""
-    return reports.family_counts(marts.dim_posting(stored_history(spark, sf_dir).latest_day()))
+    return reports.family_counts(postings_of(stored_history(spark, sf_dir, TITLE_ONLY).latest_day()))
 
 
 def seniority_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seniority bands among open postings, in career order."""
-    return reports.seniority_levels(marts.dim_posting(stored_history(spark, sf_dir).latest_day()))
+    return reports.seniority_levels(postings_of(stored_history(spark, sf_dir, TITLE_ONLY).latest_day()))
 
 
 def skill_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Demand per skill, over the whole history and today."""
-    history = stored_history(spark, sf_dir, skills=True)
+    history = stored_history(spark, sf_dir, TITLE_ONLY, skills=True)
     return reports.skill_counts(tallies_of_history(history), history.latest_date)
 
 
@@ -95,5 +95,4 @@ def posting_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 def search_result_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first page of every saved search, with its true number of matches."""
     searches = Inputs(spark, sf_dir).read("saved_searches")
-    feed = materialize(open_posting_feed(spark, sf_dir))
-    return search.first_pages(search.run_searches(feed, searches))
+    return search.first_pages(open_posting_feed(spark, sf_dir), searches)

@@ -2,45 +2,44 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiretide.functions.sql import date_literal
 from hiretide.operators import demand, labels, marts, similarity, skill_mix
 from hiretide.operators.skill_lists import all_skill_lists, postings_with_skills
-from hiretide.queries.common import stored_history
+from hiretide.queries.common import TITLE_ONLY, stored_history
 from hiretide.sources.inputs import Inputs
 
 
 def skill_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each skill's daily share of postings, and its change since the previous snapshot."""
-    return demand.skill_trend(stored_history(spark, sf_dir, skills=True))
+    return demand.skill_trend(stored_history(spark, sf_dir, TITLE_ONLY, skills=True))
 
 
 def family_skill_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The skills that each job family's open postings ask for most."""
-    today = stored_history(spark, sf_dir, skills=True).latest_day()
+    today = stored_history(spark, sf_dir, TITLE_ONLY, skills=True).latest_day()
     return skill_mix.family_profiles(postings_with_skills(today))
 
 
 def skill_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which skills are asked for together."""
-    return skill_mix.cooccurrence(all_skill_lists(stored_history(spark, sf_dir, skills=True)))
+    return skill_mix.cooccurrence(all_skill_lists(stored_history(spark, sf_dir, TITLE_ONLY, skills=True)))
 
 
 def frequent_skill_stacks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The combinations of skills that many roles ask for."""
-    postings = postings_with_skills(stored_history(spark, sf_dir, skills=True))
+    postings = postings_with_skills(stored_history(spark, sf_dir, TITLE_ONLY, skills=True))
     return skill_mix.frequent_stacks(skill_mix.role_skill_sets(postings))
 
 
 def similar_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each posting, up to five openings at other companies that ask for much the same skills."""
-    history = stored_history(spark, sf_dir, skills=True)
-    is_open = f"last_seen_date = {date_literal(history.latest_date)} AS is_open"
-    return similarity.similar_postings(postings_with_skills(history).selectExpr("*", is_open))
+    history = stored_history(spark, sf_dir, TITLE_ONLY, skills=True)
+    postings = marts.with_open_state(postings_with_skills(history), history.latest_date)
+    return similarity.similar_postings(postings)
 
 
 def review_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The open postings to label next, spread over the job families."""
-    today = stored_history(spark, sf_dir, descriptions=True).latest_day()
+    today = stored_history(spark, sf_dir, ["description_text"]).latest_day()
     reviews = Inputs(spark, sf_dir).read("skill_reviews")
     return labels.labelling_sample(marts.posting_states(today.with_digests()), reviews)
 

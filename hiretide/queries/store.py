@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.operators import presence, storage
 from hiretide.plans import load, repair
-from hiretide.queries.common import side_by_side, tally
+from hiretide.queries.common import fresh_workspace, side_by_side, tally
 from hiretide.schemas import VERSION_KEY
 from hiretide.sources.inputs import Inputs
 from hiretide.sources.scratch import scratch_folder
@@ -12,8 +12,9 @@ from hiretide.sources.scratch import scratch_folder
 
 def load_raw_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the raw postings table: its rows, with each payload's digest and size."""
-    loaded = load.load_raw_postings(*_tables(spark, sf_dir), scratch_folder(spark, "raw_postings"))
-    return loaded.table.read().selectExpr(
+    table = fresh_workspace(spark).raw_postings
+    load.load_raw_postings(*_tables(spark, sf_dir), table)
+    return table.read().selectExpr(
         "* EXCEPT (payload)",
         "md5(payload) AS payload_md5",
         "bigint(octet_length(payload)) AS payload_bytes",

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.functions.sql import exprs
 from hiretide.operators.grouping import join_summary
-from hiretide.queries.common import fresh_workspace, stored_history
+from hiretide.operators.marts import LISTING_FIELDS
+from hiretide.queries.common import TITLE_ONLY, fresh_workspace, stored_history
 from hiretide.schemas import SNAPSHOT_COLUMNS, VERSION_KEY
 from hiretide.sources.inputs import Inputs
 from hiretide.sources.scratch import scratch_folder
-from hiretide.streaming.alerts import SearchAlerts
+from hiretide.streaming.alerts import SEARCHED_FIELDS, SearchAlerts
 from hiretide.streaming.boards import BoardStatus
 from hiretide.streaming.ingest import EnvelopePersister, RawPostingLoader
 from hiretide.streaming.postings import PostingLifecycle, SkillDemand, SnapshotFact
@@ -19,7 +20,7 @@ def stream_persist_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the landed files into an empty store: its snapshot rows and their stored payloads."""
     workspace = fresh_workspace(spark)
     store = workspace.store
-    job = EnvelopePersister(store, workspace.landing.quarantine, f"{workspace.root}/stream")
+    job = EnvelopePersister(store, workspace.landing.quarantine, workspace.stream("persist"))
     replay(job.writer, Inputs(spark, sf_dir).read_for_parsing("landing_files"))
     stored = store.payloads.read().groupBy(*VERSION_KEY).count()
     return join_summary(store.snapshots.read(), stored, VERSION_KEY, "left").selectExpr(
@@ -62,7 +63,7 @@ def stream_posting_lifecycle(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_snapshot_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the snapshots: the weighted daily fact table."""
-    history = stored_history(spark, sf_dir)
+    history = stored_history(spark, sf_dir, LISTING_FIELDS)
     job = SnapshotFact(history, scratch_folder(spark, "snapshot_fact"))
     replay(job.writer, history.snapshots)
     return job.read()
@@ -70,7 +71,7 @@ def stream_snapshot_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_skill_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the snapshots: weekly demand per skill."""
-    history = stored_history(spark, sf_dir, skills=True)
+    history = stored_history(spark, sf_dir, TITLE_ONLY, skills=True)
     job = SkillDemand(history, scratch_folder(spark, "skill_demand"))
     replay(job.writer, history.snapshots)
     return job.read()
@@ -78,7 +79,7 @@ def stream_skill_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_search_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the snapshots: one alert per saved search and posting that comes to match it."""
-    history = stored_history(spark, sf_dir, skills=True)
+    history = stored_history(spark, sf_dir, SEARCHED_FIELDS, skills=True)
     searches = Inputs(spark, sf_dir).read("saved_searches")
     job = SearchAlerts(history, searches, scratch_folder(spark, "alerts"))
     replay(job.writer, history.snapshots)

@@ -40,9 +40,10 @@ GROUP BY company_name, title, compensation_summary
 
 def load_skill_taxonomy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the taxonomy as the CSV file that people edit, and load that file into a table."""
-    folder = scratch_folder(spark, "taxonomy")
-    write_csv(Inputs(spark, sf_dir).read("skills"), f"{folder}/csv")
-    return load_taxonomy(spark, f"{folder}/csv", f"{folder}/table").table.read()
+    workspace = fresh_workspace(spark)
+    write_csv(Inputs(spark, sf_dir).read("skills"), f"{workspace.root}/skills.csv")
+    load_taxonomy(f"{workspace.root}/skills.csv", workspace.taxonomy)
+    return workspace.taxonomy.read()
 
 
 def build_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,12 +51,7 @@ def build_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = stored_history(spark, sf_dir, skills=True)
     release = build_marts(history, fresh_workspace(spark).warehouse)
     prefix = f"hiretide_{uuid4().hex[:8]}_"
-    store = Inputs(spark, sf_dir).store()
-    catalog.register_raw(release, store, prefix)
-    layers = {
-        "staging": catalog.register_staging(release, prefix),
-        "marts": catalog.register_marts(release, prefix),
-    }
+    layers = catalog.register_warehouse(release, Inputs(spark, sf_dir).store(), prefix)
 
     def measure(layer: str, name: str) -> DataFrame:
         rows = spark.table(layers[layer][name])
@@ -69,7 +65,7 @@ def build_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
             "count(DISTINCT company_token) AS companies",
         )
 
-    objects = [measure(layer, name) for layer, names in layers.items() for name in names]
+    objects = [measure(layer, name) for layer in ("staging", "marts") for name in layers[layer]]
     return reduce(DataFrame.union, objects)
 
 

@@ -9,6 +9,7 @@ class Location:
     """A file or folder, addressed as Spark addresses it (`hdfs://`, `s3a://`, a plain path)."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,14 +41,19 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
-        pending = self._path.suffix(f".{uuid4().hex}.pending")
-        stream = self._files.create(pending, False)
+        pending = Location(self._spark, f"{self.absolute()}.{uuid4().hex}.pending")
+        stream = self._files.create(pending._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(pending, self._path):
-            raise FileExistsError(self._path.toString())
+        pending.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a path that doesn't exist yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(target.absolute())
 
     def create_temporary_folder(self) -> None:
         """Make a new folder that goes away when the application ends."""

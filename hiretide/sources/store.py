@@ -41,11 +41,11 @@ class Store:
             ),
         )
 
-    def fill(self, snapshots: DataFrame, payloads: DataFrame) -> Self:
-        """Make the store hold exactly this history, for instance to import one kept elsewhere."""
+    def add(self, snapshots: DataFrame, payloads: DataFrame) -> Self:
+        """Append rows to both tables as they are, to start a store from a history kept elsewhere."""
         run_together(
             self.snapshots.spark,
-            lambda: self.snapshots.replace(snapshots),
-            lambda: self.payloads.replace(payloads),
+            lambda: self.snapshots.append(snapshots),
+            lambda: self.payloads.append(payloads),
         )
         return self

@@ -1,18 +1,33 @@
 """The standard layout of everything that the jobs keep, below one folder on shared storage."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from hiretide import schemas
+from hiretide.errors import MissingInputError
 from hiretide.sources.landing import LandingFolder
+from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.store import Store
 from hiretide.sources.warehouse import Warehouse
 
 
 class Workspace:
-    """The landing folder, the store, the warehouse and the report's data."""
+    """The landing folder, the store, the taxonomy, the warehouse and the report's data."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.landing = LandingFolder(spark, f"{root}/landing")
         self.store = Store.at(spark, f"{root}/store")
+        self.taxonomy = ParquetTable(spark, f"{root}/taxonomy", schemas.TAXONOMY)
+        self.raw_postings = ParquetTable(spark, f"{root}/raw_postings", schemas.RAW_POSTINGS)
         self.warehouse = Warehouse(spark, f"{root}/warehouse")
         self.site = f"{root}/site"
+
+    def skills(self) -> DataFrame:
+        """The loaded taxonomy. Building without one would publish an empty skill fact."""
+        if not self.taxonomy.exists():
+            raise MissingInputError(f"no taxonomy has been loaded into {self.root}")
+        return self.taxonomy.read()
+
+    def stream(self, name: str) -> str:
+        """The folder for a streaming job's checkpoint and tables."""
+        return f"{self.root}/streams/{name}"

@@ -1,7 +1,5 @@
 """Alerts for postings that come to match a saved search."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +10,7 @@ from hiretide.schemas import VERSION_KEY
 from hiretide.streaming.sinks import BatchLog, each_batch, hold
 from hiretide.streaming.state import track_keys
 
-_SEARCHED_FIELDS = ["location_raw", "is_remote", "compensation_summary", "matches"]
+SEARCHED_FIELDS = ("location_raw", "is_remote", "compensation_summary")
 _ALERT = ["search_id", "posting_key"]
 
 
@@ -24,7 +22,7 @@ class SearchAlerts:
     """
 
     def __init__(self, history: History, searches: DataFrame, root: str):
-        self._history = history.parsed_once(_SEARCHED_FIELDS)
+        self._history = history.parsed_once()
         self._searches, self._root = searches, root
         self._alerts = BatchLog(
             searches.sparkSession,
@@ -34,7 +32,7 @@ class SearchAlerts:
 
     def writer(self, snapshots: DataFrame) -> DataStreamWriter:
         versions = track_keys(
-            replace(self._history, snapshots=snapshots).listed(),
+            self._history.with_snapshots(snapshots).listed(),
             [*VERSION_KEY, "ats", "company_token", "company_name"],
             "min(snapshot_date) AS snapshot_date",
         )

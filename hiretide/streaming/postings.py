@@ -1,7 +1,5 @@
 """Tables about postings, kept current from a stream of snapshot rows."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -78,7 +76,7 @@ class SnapshotFact:
 
     def __init__(self, history: History, root: str):
         spark = history.snapshots.sparkSession
-        self._history, self._root = history.parsed_once(marts.LISTING_FIELDS), root
+        self._history, self._root = history.parsed_once(), root
         self._listings = BatchLog(spark, f"{root}/listings", schemas.LISTINGS)
         self._fact = ParquetTable(spark, f"{root}/fact", schemas.SNAPSHOT_FACT, "snapshot_date")
 
@@ -89,7 +87,7 @@ class SnapshotFact:
         return self._fact.read()
 
     def _update(self, snapshots: DataFrame, batch_id: int) -> None:
-        unified = replace(self._history, snapshots=snapshots).unified()
+        unified = self._history.with_snapshots(snapshots).unified()
         dates = distinct_dates(self._listings.write(batch_id, marts.listings(unified)))
         listed = self._listings.read().where(F.col("snapshot_date").isin(dates)).drop("batch")
         self._fact.replace_dates(marts.fct_posting_snapshot(listed), dates)
@@ -106,7 +104,7 @@ class SkillDemand:
 
     def __init__(self, history: History, root: str):
         spark = history.snapshots.sparkSession
-        self._history, self._root = history.parsed_once(["matches"]), root
+        self._history, self._root = history.parsed_once(), root
         self._mentions = BatchLog(
             spark,
             f"{root}/mentions",
@@ -127,7 +125,7 @@ class SkillDemand:
 
     def _update(self, snapshots: DataFrame, batch_id: int) -> None:
         arrived = (
-            replace(self._history, snapshots=snapshots)
+            self._history.with_snapshots(snapshots)
             .unified()
             .selectExpr("*", week_start("snapshot_date") + " AS week_start", "inline(matches)")
             .groupBy(*self._MENTION)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from hiretide.sources.files import Location
 from hiretide.sources.scratch import scratch_folder
 from hiretide.streaming.sinks import drain
 
@@ -20,11 +21,16 @@ def replay(
     stopped after every delivery and restarted from its checkpoint for the next.
     """
     spark = tables[0].sparkSession
-    inboxes = [scratch_folder(spark, "inbox") for _ in tables]
+    folders = [scratch_folder(spark, "replay") for _ in tables]
+    for table, folder in zip(tables, folders):
+        dealt = table.selectExpr("*", f"pmod(xxhash64(*), {deliveries}) AS delivery")
+        dealt.write.parquet(f"{folder}/waiting", partitionBy="delivery")
+
     for delivery in range(deliveries):
         streams = []
-        for table, inbox in zip(tables, inboxes):
-            share = table.where(f"pmod(xxhash64(*), {deliveries}) = {delivery}")
-            share.write.parquet(inbox, mode="append")
-            streams.append(spark.readStream.schema(table.schema).parquet(inbox))
+        for table, folder in zip(tables, folders):
+            waiting = Location(spark, f"{folder}/waiting/delivery={delivery}")
+            if waiting.exists():
+                waiting.move_to(Location(spark, f"{folder}/inbox/{delivery}"))
+            streams.append(spark.readStream.schema(table.schema).parquet(f"{folder}/inbox/*"))
         drain(job(*streams))

@@ -51,6 +51,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def tuples_of(table: pa.Table) -> list[tuple]:
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def name(data_type: pa.DataType) -> str:
         return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)

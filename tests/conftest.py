@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hiretide.session import tune
+from hiretide.sources.workspace import Workspace
+from tests.building import Market, frame
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +29,24 @@ def spark(tmp_path_factory):
 def data_dir():
     """The folder that holds the sample tables at several scales."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def market(spark):
+    return Market(spark)
+
+
+@pytest.fixture
+def workspace(spark, tmp_path):
+    return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture
+def evaluate(spark):
+    """Apply an SQL expression over the column `x` to some texts, keeping their order."""
+
+    def apply(expression, values):
+        rows = frame(spark, "n INT, x STRING", enumerate(values)).repartition(2)
+        return [result for _, result in rows.selectExpr("n", expression).orderBy("n").collect()]
+
+    return apply
