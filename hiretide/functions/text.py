@@ -38,7 +38,7 @@ def without_markup(html: str) -> str:
 
 def words(text: str) -> str:
     """The words of a text, in order. Names such as `c++`, `c#` and `node.js` stay whole."""
-    word = r"[\p{L}\p{N}]++(?:[.'_-][\p{L}\p{N}]++)*+[+#]*+"
+    word = r"[\p{L}\p{N}]++(?:[.'&_-][\p{L}\p{N}]++)*+[+#]*+"
     return f"regexp_extract_all({text}, {quoted(word)}, 0)"
 
 

@@ -46,7 +46,7 @@ def cluster_companies(postings: DataFrame, clusters: int = CLUSTERS) -> DataFram
     ordered = sorted(groups.collect(), key=lambda group: (-group.members, group.least))
     numbers = constant([group.prediction for group in ordered], "ARRAY<INT>")
     centres = constant([group.centre for group in ordered], "ARRAY<ARRAY<DOUBLE>>")
-    squares = f"zip_with(profile, {centres}[cluster], (own, mean) -> pow(own - mean, 2))"
+    squares = f"zip_with(profile, get({centres}, cluster), (own, mean) -> pow(own - mean, 2))"
     return assigned.selectExpr(
         "*", f"int(array_position({numbers}, prediction) - 1) AS cluster"
     ).selectExpr(

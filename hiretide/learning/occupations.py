@@ -33,6 +33,7 @@ _REWRITES = (
     (r"\bbi\b", "business intelligence"),
     (r"\bbizops\b", "business operations"),
     (r"\binfosec\b", "security"),
+    (r"\b(solution|system)\b", "$1s"),
     (r"\bmgr\b", "manager"),
     (r"\brep\b", "representative"),
 )

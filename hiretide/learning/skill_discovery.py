@@ -7,7 +7,7 @@ term that keeps turning up in such places, at several companies, is probably a s
 
 from pyspark.sql import DataFrame
 
-from hiretide.functions.sql import exprs, matches, substitute
+from hiretide.functions.sql import exprs, matches, once, substitute
 from hiretide.functions.text import lowered, words
 from hiretide.operators.grouping import join_summary
 from hiretide.operators.labels import matched_descriptions
@@ -69,13 +69,12 @@ def discover_skills(payloads: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def _word_uses(descriptions: DataFrame) -> DataFrame:
     """How often each word stands between each context and next word."""
-    masked = f"""aggregate(
-        matches, {lowered(DESCRIPTION)},
-        (text, found) -> regexp_replace(text, '(?:' || found.regex || ')[a-z]*', ' {_KNOWN} ')
-    )"""
+    any_match = "'(?:' || array_join(array_append(matches.regex, '(?!)'), '|') || ')[a-z]*'"
+    masked = f"regexp_replace({lowered(DESCRIPTION)}, {any_match}, ' {_KNOWN} ')"
     return (
         descriptions.selectExpr(
-            "substring_index(posting_key, ':', 1) AS company", f"explode(array({words(masked)})) words"
+            "xxhash64(substring_index(posting_key, ':', 1)) AS company",
+            once(words(masked)) + " AS words",
         )
         .selectExpr("*", "posexplode(words) AS (i, word)")
         .selectExpr(
@@ -88,8 +87,8 @@ def _word_uses(descriptions: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "count(*) AS mentions",
-                "min(xxhash64(company)) AS first_company",
-                "max(xxhash64(company)) AS last_company",
+                "min(company) AS first_company",
+                "max(company) AS last_company",
             )
         )
     )

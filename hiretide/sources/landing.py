@@ -4,14 +4,12 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hiretide import schemas
 from hiretide.sources.files import Location
 from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.small import small_frame
 
-_ON_DISK = "value STRING, day STRING, name STRING"
 _SKIPPED = "snapshot_date DATE, ats STRING, token STRING, fetched_at TIMESTAMP, reason STRING"
 _QUARANTINE = "file_path STRING, reason STRING, file_text STRING"
 
@@ -46,13 +44,12 @@ class LandingFolder:
         folders = [folder for folder in folders if Location(self.spark, folder).exists()]
         if not folders:
             return small_frame(self.spark, [], schemas.LANDING_FILES)
-        reader = self.spark.read.schema(_ON_DISK).option("basePath", self.path)
-        return _as_files(reader.text(folders, wholetext=True))
+        return _as_files(self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True))
 
     def stream(self, files_per_batch: int = 100_000) -> DataFrame:
         """The files as they land. A file that is landed again arrives again."""
-        reader = self.spark.readStream.schema(_ON_DISK).option("maxFilesPerTrigger", files_per_batch)
-        return _as_files(reader.text(self.path, wholetext=True))
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return _as_files(reader.text(f"{self.path}/day=*", wholetext=True, recursiveFileLookup=True))
 
 
 def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -63,15 +60,21 @@ def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
 def read_plain_files(spark: SparkSession, root: str) -> DataFrame:
     """Envelopes that another program wrote directly as `<root>/<date>/<name>.json`."""
     files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    name = "substring_index(_metadata.file_path, '/', -2)"
-    return files.selectExpr(
-        f"url_decode(replace({name}, '+', '%2B')) AS file_path", "value AS file_text"
-    )
+    name = _unescaped("substring_index(_metadata.file_path, '/', -2)")
+    return files.selectExpr(f"{name} AS file_path", "value AS file_text")
 
 
 def _as_files(on_disk: DataFrame) -> DataFrame:
-    # The text writer ends every file with a line feed of its own.
-    return on_disk.select(
-        F.expr("concat_ws('/', day, coalesce(name, '')) AS file_path"),
-        F.expr("left(value, length(value) - 1) AS file_text"),
+    """Names are read off the paths by the tasks; discovering a partition per file would be slow."""
+    folders = "regexp_replace(_metadata.file_path, '^.*/day=([^/]*)/name=([^/]*)/[^/]*$', '$1/$2')"
+    name = f"regexp_replace({folders}, '^__HIVE_DEFAULT_PARTITION__/', '')"
+    return on_disk.selectExpr(
+        # A name is escaped once as a partition value and once more as part of a URI.
+        f"{_unescaped(_unescaped(name))} AS file_path",
+        # The text writer ends every file with a line feed of its own.
+        "left(value, length(value) - 1) AS file_text",
     )
+
+
+def _unescaped(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"

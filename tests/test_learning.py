@@ -100,7 +100,7 @@ def test_pay_is_estimated_much_better_than_by_the_median(spark, folder, sql):
 # The role key of "Recruiter" falls in the held-out quarter, which leaves nothing to learn from.
 @pytest.mark.parametrize(
     "title, family, midpoint",
-    [("Talent Partner", "people", 15), ("Recruiter", None, None), (None, None, 15)],
+    [("People Partner", "people", 15), ("Recruiter", None, None), (None, None, 15)],
 )
 def test_one_posting_is_enough_to_run(market, tmp_path, title, family, midpoint):
     market.lists(job(1, title, compensation={"compensationTierSummary": "$10K-$20K"}), [0])
