@@ -40,7 +40,7 @@ def infer_implied_skills(
     model = ParquetTable(
         payloads.sparkSession, f"{folder}/model", "phrase STRING, skill STRING, reliability DOUBLE"
     )
-    model.replace(learn_cues(versions.where(IS_TRAIN)))
+    model.append(learn_cues(versions.where(IS_TRAIN)))
     scored = materialize(apply_cues(versions, model.read()).drop(DESCRIPTION))
 
     def f1(names: str) -> str:

@@ -35,13 +35,13 @@ def split_by_digest(digest: str, is_labelled: str) -> str:
 def fit_and_reload(
     features: list[Transformer], learner: Estimator, train: DataFrame, folder: str
 ) -> PipelineModel:
-    """Fit a model, save it below a folder, and return the saved one, as a later job would get it."""
+    """Fit a model, save it in a new folder, and return the saved one, as a later job would get it."""
     vectors, rows = materialize_counting(
         PipelineModel(features).transform(train).selectExpr("features", "label")
     )
     # Every iteration costs a task per partition, so few rows shouldn't be spread thin.
     fitted = learner.fit(vectors.coalesce(rows // _ROWS_PER_TASK + 1))
-    PipelineModel([*features, fitted]).write().overwrite().save(f"{folder}/model")
+    PipelineModel([*features, fitted]).save(f"{folder}/model")
     return PipelineModel.load(f"{folder}/model")
 
 

@@ -19,7 +19,7 @@ from hiretide.sources.scratch import materialize
 from hiretide.sources.store import Store
 
 
-@dataclass(frozen=True)
+@dataclass
 class History:
     """Snapshots, their payloads, and the parsed `versions` of those payloads."""
 
@@ -81,7 +81,7 @@ class History:
         """The latest date alone. Its postings are the open ones, with their current attributes."""
         on_day = self.snapshots.where(f"snapshot_date = {date_literal(self.latest_date)}")
         day = self.with_snapshots(on_day)
-        vars(day)["latest_date"] = self.latest_date
+        day.latest_date = self.latest_date
         return day
 
     @cached_property

@@ -1,52 +1,54 @@
 """Each posting's nearest open postings at other companies, by Jaccard similarity of skills.
 
-The answer is exact, yet postings are never compared pair by pair:
+The answer is exact, yet no join gives a row more than a fixed number of partners:
 
 1. Postings with the same skills and company ask once. Of the open postings with the same skills,
-   a shortlist that is sure to hold every asker's best few stands in for all.
-2. Sets that are equal after each has dropped at most one skill meet on that common core. Again
-   a shortlist per core suffices, so the work per asker is constant. An asker with `n` skills whose
-   neighbours all reach `n / (n + 2)` is finished, since no other set can be closer. The more
-   postings there are, the more askers end here.
-3. The rest meet other sets on three of their rarest skills (prefix filtering), taking only as many
-   rare skills as are needed to beat the neighbours that they already have.
+   a shortlist that is sure to hold every asker's best few is offered in place of all.
+2. Sets that are equal after each has dropped at most one skill meet on that common core, again
+   through a shortlist. An asker with `n` skills whose neighbours all reach `n / (n + 2)` is
+   finished, since no other set can be closer. The more postings there are, the more end here.
+3. The rest meet other sets on the three rarest skills that they share (prefix filtering). Where
+   too many offers have the same three, a shortlist serves the askers that share nothing else with
+   them, and the group is split by the fourth shared skill, then the fifth, and so on.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from hiretide.functions.sql import constant, once
 from hiretide.operators.grouping import first_per_group, join_summary
-from hiretide.sources.scratch import materialize
+from hiretide.sources.scratch import materialize, materialize_counting
 from hiretide.sources.small import collect_at_most
 
 NEIGHBOURS = 5
 MIN_SKILLS = 3
 MIN_SIMILARITY = 0.5
+SPLIT_ABOVE_OFFERS = 1000
 MAX_DISTINCT_SKILLS = 100_000
 
 _ASKER = ["skills", "company_token"]
 
 
-def similar_postings(postings: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+def similar_postings(
+    postings: DataFrame, count: int = NEIGHBOURS, split_above: int = SPLIT_ABOVE_OFFERS
+) -> DataFrame:
     """Up to `count` neighbours per row of posting_key, company_token, is_open and skill_set."""
+    eligible = postings.where(f"array_size(skill_set) >= {MIN_SKILLS}")
     coded = _rarest_skills_first(
-        materialize(
-            postings.where(f"array_size(skill_set) >= {MIN_SKILLS}").selectExpr(
-                "posting_key", "company_token", "is_open", "skill_set"
-            )
-        )
+        materialize(eligible.selectExpr("posting_key", "company_token", "is_open", "skill_set"))
     )
     askers = coded.selectExpr(*_ASKER).distinct()
     open_postings = coded.where("is_open").selectExpr(
         "skills AS offered", "posting_key AS similar_key", "company_token AS offered_by"
     )
-    offers = materialize(_shortlist(open_postings, ["offered"], "similar_key", count))
+    offers = materialize(_shortlist(open_postings, ["offered"], count))
 
     near = materialize(_best(_meet_on_cores(askers, offers, count), count))
-    far = _meet_on_rare_skills(_unfinished(askers, near, count), offers)
-    neighbours = _best(near.drop("position").unionByName(far), count)
+    far = _meet_on_rare_skills(_unfinished(askers, near, count), offers, count, split_above)
+    neighbours = _best(reduce(DataFrame.union, far, near.drop("position")), count)
     return join_summary(coded, neighbours, _ASKER).selectExpr(
         "posting_key", "position", "similar_key", "similarity"
     )
@@ -58,11 +60,15 @@ def _rarest_skills_first(postings: DataFrame) -> DataFrame:
     skills = collect_at_most(counted.orderBy("count", "skill"), MAX_DISTINCT_SKILLS, "skills")
     ranking = constant([row.skill for row in skills], "ARRAY<STRING>")
     ranks = f"sort_array(transform(skill_set, skill -> int(array_position({ranking}, skill))))"
-    return postings.selectExpr("* EXCEPT (skill_set)", f"{ranks} AS skills")
+    return postings.selectExpr("* EXCEPT (skill_set)", f"{once(ranks)} AS skills")
+
 
+def _shortlist(offers: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """So few offers per group that its best `count` remain whichever company is left out.
 
-def _shortlist(offers: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
-    """So few offers per group that the first `count` remain whichever company is left out."""
+    Among the sets that share the same skills with an asker, the smallest are the most similar.
+    """
+    order = "array_size(offered), similar_key"
     per_company = first_per_group(offers, [*keys, "offered_by"], order, count)
     return first_per_group(per_company, keys, order, 2 * count).drop("position")
 
@@ -70,13 +76,10 @@ def _shortlist(offers: DataFrame, keys: Sequence[str], order: str, count: int) -
 def _meet_on_cores(askers: DataFrame, offers: DataFrame, count: int) -> DataFrame:
     def cores(skills: str) -> str:
         # Ranks start at 1, so dropping 0 gives the whole set.
-        return f"explode(transform(array_append({skills}, 0), s -> array_remove({skills}, s))) core"
+        return f"explode(transform(array_append({skills}, 0), s -> array_remove({skills}, s)))"
 
-    # Among the sets that share just the core with an asker, the smallest are the most similar.
-    by_core = _shortlist(
-        offers.selectExpr("*", cores("offered")), ["core"], "array_size(offered), similar_key", count
-    )
-    asking = askers.selectExpr("*", f"{MIN_SIMILARITY}D AS needed", cores("skills"))
+    by_core = _shortlist(offers.selectExpr("*", cores("offered") + " AS core"), ["core"], count)
+    asking = askers.selectExpr("*", f"{MIN_SIMILARITY}D AS needed", cores("skills") + " AS core")
     return _scored(join_summary(asking, by_core, ["core"]))
 
 
@@ -90,44 +93,64 @@ def _unfinished(askers: DataFrame, near: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _meet_on_rare_skills(askers: DataFrame, offers: DataFrame) -> DataFrame:
+def _meet_on_rare_skills(
+    askers: DataFrame, offers: DataFrame, count: int, split_above: int
+) -> Iterator[DataFrame]:
     """Neighbours that share only two skills have three each, and have already met on a core."""
-    joined = _rare_triples(askers, "skills", "needed").join(
-        _rare_triples(offers, "offered", f"{MIN_SIMILARITY}D"), ["first", "second", "third"]
-    )
-    most_shared = "(3 + least(skills_left, offered_left))"
-    reachable = f"{most_shared} / (array_size(skills) + array_size(offered) - {most_shared})"
-    return _scored(joined.where(f"{reachable} >= needed"))
-
-
-def _rare_triples(rows: DataFrame, skills: str, similarity: str) -> DataFrame:
-    """Every three skills that can be the rarest ones shared with a set of the given similarity."""
-    size = f"array_size({skills})"
-    shared = f"greatest(3, int(ceil({size} * {similarity} - 1e-12)))"
+    no_skills = "CAST(array() AS ARRAY<INT>) AS rarest"
+    askers = askers.selectExpr("*", no_skills, "array_size(skills) AS skills_left")
+    offers = offers.selectExpr("*", no_skills, "array_size(offered) AS offered_left")
+    for shared in itertools.count(1):
+        askers = _with_next_skill(askers, "skills", "needed")
+        offers = _with_next_skill(offers, "offered", f"{MIN_SIMILARITY}D")
+        if shared < 3:
+            continue
+        sizes = offers.groupBy("rarest").count()
+        crowded, any_crowded = materialize_counting(sizes.where(f"count > {split_above}"))
+        if not any_crowded:
+            yield _scored_if_reachable(askers.join(offers, "rarest"))
+            return
+        in_crowds = materialize(offers.join(crowded, "rarest", "left_semi"))
+        few = offers.join(crowded, "rarest", "left_anti")
+        partners = few.unionByName(_shortlist(in_crowds, ["rarest"], count))
+        yield _scored_if_reachable(askers.join(partners, "rarest"))
+        askers, offers = materialize(askers.join(crowded, "rarest", "left_semi")), in_crowds
+
+
+def _with_next_skill(rows: DataFrame, skills: str, similarity: str) -> DataFrame:
+    """Extend `rarest` by each later skill that leaves enough others to reach the similarity."""
+    size, left = f"array_size({skills})", f"{skills}_left"
+    to_share = f"int(ceil({size} * {similarity} - 1e-12))"
     return (
-        rows.selectExpr("*", f"slice({skills}, 1, {size} - {shared} + 3) AS rare")
-        .selectExpr("*", "posexplode(rare) AS (k, third)")
-        .selectExpr("*", "posexplode(slice(rare, 1, k)) AS (j, second)")
+        rows.selectExpr("*", f"posexplode(slice({skills}, {size} - {left} + 1, {left})) AS (i, next)")
+        .where(f"array_size(rarest) + {left} - i >= {to_share}")
         .selectExpr(
-            *rows.columns,
-            "explode(slice(rare, 1, j)) AS first",
-            "second",
-            "third",
-            f"{size} - k - 1 AS {skills}_left",
+            f"* EXCEPT (rarest, {left}, i, next)",
+            "array_append(rarest, next) AS rarest",
+            f"{left} - i - 1 AS {left}",
         )
     )
 
 
+def _scored_if_reachable(pairs: DataFrame) -> DataFrame:
+    at_most = _similarity("array_size(rarest) + least(skills_left, offered_left)")
+    return _scored(pairs.where(f"{at_most} >= needed"))
+
+
 def _scored(pairs: DataFrame) -> DataFrame:
     return (
         pairs.where("company_token != offered_by")
         .selectExpr("*", once("array_size(array_intersect(skills, offered))") + " AS shared")
-        .selectExpr("*", "shared / (array_size(skills) + array_size(offered) - shared) similarity")
+        .selectExpr("*", _similarity("shared") + " AS similarity")
         .where("similarity >= needed")
         .selectExpr(*_ASKER, "similar_key", "similarity")
     )
 
 
+def _similarity(shared: str) -> str:
+    return f"({shared}) / (array_size(skills) + array_size(offered) - ({shared}))"
+
+
 def _best(scored: DataFrame, count: int) -> DataFrame:
     """A pair can meet more than once. Dense ranks let each task trim its rows all the same."""
     position = f"""dense_rank() OVER (

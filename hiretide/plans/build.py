@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from hiretide.plans.load import check_store
 from hiretide.plans.report import export_report
 from hiretide.schemas import DIM_POSTING_COLUMNS
 from hiretide.session import run_together
+from hiretide.sources.editions import ReplaceableFolder
 from hiretide.sources.warehouse import Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,7 +59,7 @@ def write_marts(history: History, release: Release, names: Collection[str] = mar
             by_date = "snapshot_date" if name in marts.FACTS else None
             release.write(name, marts.MARTS[name](parsed), by_date)
 
-    run_together(release.spark, *(lambda name=name: write(name) for name in (*names, "skills")))
+    run_together(release.spark, *(partial(write, name) for name in (*names, "skills")))
 
 
 def build_marts(
@@ -103,7 +105,7 @@ def build_if_checks_pass(
 
 
 def rebuild(
-    history: History, warehouse: Warehouse, site: str, warn_only: Collection[str] = ()
+    history: History, warehouse: Warehouse, site: ReplaceableFolder, warn_only: Collection[str] = ()
 ) -> RebuildResult:
     """Load, build, check and export in one run, stopping at the first stage that fails."""
     if check_store(history.snapshots, history.payloads):

@@ -14,6 +14,7 @@ from hiretide.operators.storage import raw_postings
 from hiretide.operators.vendors import VENDORS
 from hiretide.schemas import RAW_COLUMNS, STAGED_COLUMNS, UNIFIED_COLUMNS, VERSION_KEY
 from hiretide.sources.exports import write_csv
+from hiretide.sources.files import Location
 from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.store import Store
 from hiretide.sources.warehouse import Release
@@ -107,7 +108,8 @@ def _register_staging(release: Release, prefix: str) -> dict[str, str]:
 
 
 def _namespace(release: Release, name: str) -> str:
-    location = quoted(f"{release.root}/namespaces/{name}")
+    folder = Location(release.spark, f"{release.warehouse.root}/namespaces/{name}")
+    location = quoted(folder.absolute())
     release.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` LOCATION {location}")
     return f"`{name}`"
 
@@ -118,7 +120,7 @@ def _register_table(table: ParquetTable, name: str) -> None:
     table.spark.sql(f"DROP TABLE IF EXISTS {name}")
     table.spark.sql(
         f"""CREATE TABLE {name} ({table.schema}) USING parquet {partitioning}
-        LOCATION {quoted(table.location())}"""
+        LOCATION {quoted(Location(table.spark, table.path).absolute())}"""
     )
     if partitioning:
         table.spark.catalog.recoverPartitions(name)

@@ -12,7 +12,7 @@ from hiretide.queries.common import fresh_workspace, side_by_side, tally, worksp
 from hiretide.schemas import SNAPSHOT_COLUMNS
 from hiretide.sources.inputs import Inputs
 from hiretide.sources.scratch import materialize
-from hiretide.sources.small import small_frame
+from hiretide.sources.small import distinct_dates, small_frame
 
 REFETCHED_VENDOR = "ashby"
 
@@ -78,6 +78,21 @@ def ingest_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     return boards.fetch_health(days, companies.count())
 
 
+def skipped_boards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every tracked board that gave no envelope on a fetched date, with the reason."""
+    inputs = Inputs(spark, sf_dir)
+    companies = inputs.read("companies")
+    days = boards.board_days(inputs.read_for_parsing("board_responses"), companies)
+    return boards.skipped_boards(days, companies, distinct_dates(inputs.read("board_responses")))
+
+
+def board_registry_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which tracked boards are live, empty, moved or silent, and which live ones aren't tracked."""
+    inputs = Inputs(spark, sf_dir)
+    responses = inputs.read_for_parsing("board_responses")
+    return boards.audit_registry(responses, inputs.read("companies"))
+
+
 def scan_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell valid landed files from broken ones, which are copied to a quarantine."""
     parsed = _parsed_files(Inputs(spark, sf_dir))

@@ -7,6 +7,7 @@ from hiretide.operators.skill_lists import Scope, all_skill_lists, tallies_of_hi
 from hiretide.plans.build import build_marts
 from hiretide.plans.report import FEED_SCHEMA, PANEL_SCHEMA, export_feed, export_report
 from hiretide.queries.common import TITLE_ONLY, fresh_workspace, postings_of, stored_history
+from hiretide.sources.editions import ReplaceableFolder
 from hiretide.sources.exports import read_json_lines
 from hiretide.sources.inputs import Inputs
 from hiretide.sources.scratch import scratch_folder
@@ -17,14 +18,14 @@ def build_report_site(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = fresh_workspace(spark)
     build_marts(stored_history(spark, sf_dir, skills=True), workspace.warehouse)
     export_report(workspace.warehouse, workspace.site)
-    return read_json_lines(spark, f"{workspace.site}/panels", PANEL_SCHEMA).drop("is_safe")
+    return read_json_lines(spark, f"{workspace.site.current()}/panels", PANEL_SCHEMA).drop("is_safe")
 
 
 def export_feed_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the feed as JSON lines: their decoded values, and whether each is safe to embed."""
-    path = scratch_folder(spark, "feed")
-    export_feed(open_posting_feed(spark, sf_dir), path)
-    return read_json_lines(spark, path, FEED_SCHEMA)
+    target = ReplaceableFolder(spark, scratch_folder(spark, "feed"))
+    export_feed(open_posting_feed(spark, sf_dir), target)
+    return read_json_lines(spark, target.current(), FEED_SCHEMA)
 
 
 def posting_skill_lists(spark: SparkSession, sf_dir: str) -> DataFrame:

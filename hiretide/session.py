@@ -14,7 +14,7 @@ SETTINGS = {
     # Split a hot join key even when that costs a later aggregation one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Postings compress more than tenfold, so few stored bytes can mean much work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     "spark.sql.files.openCostInBytes": "256k",
     # The JVM's own case tables are enough, and ICU's take seconds to load on every executor.
     "spark.sql.icu.caseMappings.enabled": "false",

@@ -55,6 +55,10 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(target.absolute())
 
+    def remove(self) -> None:
+        """Only for a folder with a random name that the running job has made itself."""
+        self._files.delete(self._path, True)
+
     def create_temporary_folder(self) -> None:
         """Make a new folder that goes away when the application ends."""
         if self.exists():

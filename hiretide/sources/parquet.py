@@ -27,10 +27,6 @@ class ParquetTable:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
-    def location(self) -> str:
-        """The absolute path, with its file system."""
-        return Location(self.spark, self.path).absolute()
-
     def read(self) -> DataFrame:
         """The rows, with the columns in declared order. A table not yet written is empty."""
         if not self.exists():
@@ -47,10 +43,6 @@ class ParquetTable:
             return rows.repartition(self.spark.sparkContext.defaultParallelism)
         return rows
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows."""
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").save(self.path)
-
     def append(self, rows: DataFrame) -> None:
         self._writer(rows, "append").save(self.path)
 

@@ -1,9 +1,12 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from hiretide.sources.files import Location
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path not used before, below `spark.checkpoint.dir`, valid until the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or _fallback_folder(spark)
-    return f"{_own_folder(shared, spark.sparkContext.applicationId)}/{label}-{uuid4().hex}"
+    return f"{_own_folder(spark.sparkContext, shared)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,10 +27,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is chosen over a cache or an RDD checkpoint because later scans prune its columns, and
     because Spark then knows the true size when it picks a join strategy.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
@@ -37,6 +37,19 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return written, counted.get.get("found", 0)
 
 
+@contextmanager
+def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running job doesn't pile up files."""
+    path = scratch_folder(rows.sparkSession, "batch")
+    yield _written(rows, path)
+    Location(rows.sparkSession, path).remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _fallback_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -47,7 +60,7 @@ def _fallback_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(shared: str, application_id: str) -> str:
-    folder = f"{shared.rstrip('/')}/hiretide-{application_id}-{uuid4().hex}"
+def _own_folder(context: SparkContext, shared: str) -> str:
+    folder = f"{shared.rstrip('/')}/hiretide-{context.applicationId}-{uuid4().hex}"
     Location(SparkSession.active(), folder).create_temporary_folder()
     return folder

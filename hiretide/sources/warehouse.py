@@ -1,35 +1,46 @@
-"""The warehouse: sets of tables that are published together or not at all.
+"""The warehouse: sets of tables that are published together or not at all."""
 
-Tables are written to new folders, where no reader looks. Publishing then adds one small numbered
-file that names those folders, and readers follow the highest number. A build that stops or fails
-its checks therefore leaves the published tables as they were.
-"""
+from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hiretide.errors import MissingInputError
-from hiretide.sources.files import Location
+from hiretide.sources.editions import Editions
 from hiretide.sources.parquet import ParquetTable
 
 
+class Warehouse(Editions):
+    """A folder of releases. A build that stops or fails its checks leaves the current one in use."""
+
+    def current(self) -> Release:
+        return Release(self, *self.latest())
+
+    def draft(self) -> Release:
+        """The next release, without any tables yet."""
+        return Release(self, self.latest_number() + 1, {})
+
+    def revision(self) -> Release:
+        """The next release, starting with the current one's tables if there is one."""
+        number, entries = self.latest() if self.exists() else (0, {})
+        return Release(self, number + 1, entries)
+
+
 class Release:
-    """One state of the warehouse's tables."""
+    """One state of the warehouse: the folder, schema and partitioning of each table."""
 
-    def __init__(self, spark: SparkSession, root: str, number: int, entries: dict[str, dict]):
-        self.spark = spark
-        self.root = root
+    def __init__(self, warehouse: Warehouse, number: int, entries: dict[str, dict]):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
         self.number = number
         self.entries = entries
 
     def table(self, name: str) -> ParquetTable:
         if name not in self.entries:
-            raise MissingInputError(f"the warehouse at {self.root} has no table {name}")
+            raise MissingInputError(f"the warehouse at {self.warehouse.root} has no table {name}")
         entry = self.entries[name]
-        path = f"{self.root}/{entry['folder']}"
+        path = f"{self.warehouse.root}/{entry['folder']}"
         return ParquetTable(self.spark, path, entry["schema"], entry["date_column"])
 
     def read(self, name: str) -> DataFrame:
@@ -41,7 +52,7 @@ class Release:
     def write(self, name: str, rows: DataFrame, date_column: str | None = None) -> None:
         """Write a table to a new folder; it takes the place of any of that name in this release."""
         self.entries[name] = {
-            "folder": f"tables/{name}/{self.number:08d}-{uuid4().hex[:8]}",
+            "folder": f"tables/{name}/{self.warehouse.unused_name(self.number)}",
             "schema": _schema_of(rows),
             "date_column": date_column,
         }
@@ -54,47 +65,7 @@ class Release:
 
     def publish(self) -> None:
         """Make this the current release. Fails if another job has published in the meantime."""
-        listing = json.dumps(self.entries, indent=2, sort_keys=True)
-        Location(self.spark, _release_file(self.root, self.number)).create_text(listing)
-
-
-class Warehouse:
-    """A folder of releases."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def exists(self) -> bool:
-        """Whether anything has been published."""
-        return self._latest_number() > 0
-
-    def current(self) -> Release:
-        number = self._latest_number()
-        if not number:
-            raise MissingInputError(f"no warehouse has been published at {self.root}")
-        listing = Location(self.spark, _release_file(self.root, number)).read_text()
-        return Release(self.spark, self.root, number, json.loads(listing))
-
-    def draft(self) -> Release:
-        """The next release, without any tables yet."""
-        return Release(self.spark, self.root, self._latest_number() + 1, {})
-
-    def revision(self) -> Release:
-        """The next release, starting with the current one's tables if there is one."""
-        if not self.exists():
-            return self.draft()
-        current = self.current()
-        return Release(self.spark, self.root, current.number + 1, current.entries)
-
-    def _latest_number(self) -> int:
-        names = Location(self.spark, f"{self.root}/releases").names()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return max(numbers, default=0)
-
-
-def _release_file(root: str, number: int) -> str:
-    return f"{root}/releases/{number:08d}.json"
+        self.warehouse.publish(self.number, self.entries)
 
 
 def _schema_of(rows: DataFrame) -> str:

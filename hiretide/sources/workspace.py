@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiretide import schemas
 from hiretide.errors import MissingInputError
+from hiretide.sources.editions import ReplaceableFolder, ReplaceableTable
 from hiretide.sources.landing import LandingFolder
-from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.store import Store
 from hiretide.sources.warehouse import Warehouse
 
@@ -17,10 +17,10 @@ class Workspace:
         self.root = root
         self.landing = LandingFolder(spark, f"{root}/landing")
         self.store = Store.at(spark, f"{root}/store")
-        self.taxonomy = ParquetTable(spark, f"{root}/taxonomy", schemas.TAXONOMY)
-        self.raw_postings = ParquetTable(spark, f"{root}/raw_postings", schemas.RAW_POSTINGS)
+        self.taxonomy = ReplaceableTable(spark, f"{root}/taxonomy", schemas.TAXONOMY)
+        self.raw_postings = ReplaceableTable(spark, f"{root}/raw_postings", schemas.RAW_POSTINGS)
         self.warehouse = Warehouse(spark, f"{root}/warehouse")
-        self.site = f"{root}/site"
+        self.site = ReplaceableFolder(spark, f"{root}/site")
 
     def skills(self) -> DataFrame:
         """The loaded taxonomy. Building without one would publish an empty skill fact."""

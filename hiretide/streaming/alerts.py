@@ -7,7 +7,8 @@ from hiretide.functions.sql import exprs
 from hiretide.operators.history import History
 from hiretide.operators.search import run_searches
 from hiretide.schemas import VERSION_KEY
-from hiretide.streaming.sinks import BatchLog, each_batch, hold
+from hiretide.sources.scratch import materialized_briefly
+from hiretide.streaming.sinks import BatchLog, each_batch
 from hiretide.streaming.state import track_keys
 
 SEARCHED_FIELDS = ("location_raw", "is_remote", "compensation_summary")
@@ -42,7 +43,12 @@ class SearchAlerts:
         return self._alerts.read().drop("batch")
 
     def _alert(self, versions: DataFrame, batch_id: int) -> None:
-        postings = self._history.expand(hold(versions, self._root)).selectExpr(
+        sent = self._alerts.read().where(f"batch < {batch_id}")
+        with materialized_briefly(versions) as arrived:
+            self._alerts.write(batch_id, self._matches(arrived).join(sent, _ALERT, "left_anti"))
+
+    def _matches(self, versions: DataFrame) -> DataFrame:
+        postings = self._history.expand(versions).selectExpr(
             "posting_key",
             "snapshot_date",
             "company_name AS company",
@@ -55,6 +61,4 @@ class SearchAlerts:
             "matches.skill AS skills",
         )
         matched = run_searches(postings, self._searches).groupBy(*_ALERT)
-        sent = self._alerts.read().where(f"batch < {batch_id}")
-        alerts = matched.agg(*exprs("min(snapshot_date) AS matched_on"))
-        self._alerts.write(batch_id, alerts.join(sent, _ALERT, "left_anti"))
+        return matched.agg(*exprs("min(snapshot_date) AS matched_on"))

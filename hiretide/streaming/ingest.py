@@ -1,5 +1,7 @@
 """Filling the store, and the raw postings, from streams."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,9 +13,10 @@ from hiretide.operators.grouping import join_summary
 from hiretide.schemas import SNAPSHOT_COLUMNS, VERSION_KEY
 from hiretide.session import run_together
 from hiretide.sources.parquet import ParquetTable
+from hiretide.sources.scratch import materialized_briefly
 from hiretide.sources.small import distinct_dates
 from hiretide.sources.store import Store
-from hiretide.streaming.sinks import BatchLog, each_batch, hold
+from hiretide.streaming.sinks import BatchLog, each_batch
 
 
 class EnvelopePersister:
@@ -36,7 +39,16 @@ class EnvelopePersister:
         return each_batch(unpacked, self._root, self._persist)
 
     def _persist(self, unpacked: DataFrame, batch_id: int) -> None:
-        unpacked = hold(unpacked, self._root)
+        with materialized_briefly(unpacked) as arrived:
+            dates = self._record(arrived, batch_id)
+        arrivals = self._arrivals.read().where(F.col("snapshot_date").isin(dates))
+        newest = arrivals.groupBy("file_path").agg(*exprs("max(batch) AS batch"))
+        current = join_summary(arrivals, newest, ["file_path", "batch"], "left_semi")
+        snapshots = envelopes.observations(current).selectExpr(*SNAPSHOT_COLUMNS)
+        self._store.snapshots.replace_dates(snapshots, dates)
+
+    def _record(self, unpacked: DataFrame, batch_id: int) -> list[date]:
+        """Write everything but the snapshots, and return the dates that the batch touches."""
         valid, payloads = unpacked.where("problem IS NULL"), self._store.payloads
         unseen = envelopes.unseen_versions(envelopes.observations(valid), payloads.read())
         thin = valid.selectExpr("file_path", "is_job", *SNAPSHOT_COLUMNS)
@@ -47,11 +59,7 @@ class EnvelopePersister:
             lambda: self._arrivals.write(batch_id, thin),
             lambda: distinct_dates(valid),
         )
-        arrivals = self._arrivals.read().where(F.col("snapshot_date").isin(dates))
-        newest = arrivals.groupBy("file_path").agg(*exprs("max(batch) AS batch"))
-        current = join_summary(arrivals, newest, ["file_path", "batch"], "left_semi")
-        snapshots = envelopes.observations(current).selectExpr(*SNAPSHOT_COLUMNS)
-        self._store.snapshots.replace_dates(snapshots, dates)
+        return dates
 
 
 class RawPostingLoader:

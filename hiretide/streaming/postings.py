@@ -32,8 +32,9 @@ class PostingLifecycle:
         )
 
     def writer(self, snapshots: DataFrame) -> DataStreamWriter:
+        # Jobs without an id are no postings, but they do move the latest date. One entry serves all.
         versions = track_keys(
-            snapshots.where("posting_key IS NOT NULL"),
+            snapshots.withColumn("payload_hash", F.expr("nvl2(posting_key, payload_hash, '')")),
             schemas.VERSION_KEY,
             "collect_set(snapshot_date) AS dates",
             "max(struct(snapshot_date, fetched_at, payload_hash)) AS latest",
@@ -44,14 +45,15 @@ class PostingLifecycle:
     def read(self) -> DataFrame:
         postings = self._table.read()
         latest_date = postings.selectExpr("max(latest.snapshot_date)").scalar()
-        return postings.selectExpr(
+        summarised = postings.where("posting_key IS NOT NULL").selectExpr(
             "posting_key",
             "array_min(dates) AS first_seen_date",
             "latest.snapshot_date AS last_seen_date",
             "bigint(array_size(dates)) AS snapshots_observed",
             "versions",
             "latest.payload_hash AS latest_hash",
-        ).withColumn("is_open", F.col("last_seen_date") == latest_date)
+        )
+        return summarised.withColumn("is_open", F.col("last_seen_date") == latest_date)
 
     def _upsert(self, changes: DataFrame, batch_id: int) -> None:
         def merged(stored: DataFrame) -> DataFrame:

@@ -1,63 +1,61 @@
-"""Plain Parquet tables that a micro-batch can write twice without harm."""
+"""Parquet tables that take each micro-batch once, however often Spark replays it."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hiretide.sources.editions import ReplaceableTable
 from hiretide.sources.files import Location
 from hiretide.sources.parquet import ParquetTable
 
 
 class BatchLog:
-    """An append-only table with a partition per micro-batch, which a replay overwrites."""
+    """An append-only table with a partition per micro-batch, which appears once it is complete."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, schema
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self._spark, self._root, self._schema = spark, root, schema
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Write a batch, and read it back by its own path so that Spark knows how small it is."""
-        partition = ParquetTable(self._spark, f"{self._path}/batch={batch_id}", self._schema)
-        partition.replace(rows)
+        """Add a batch, and read it back by its own path so that Spark knows how small it is."""
+        partition = ParquetTable(self._spark, f"{self._root}/rows/batch={batch_id}", self._schema)
+        if partition.exists():
+            _consume(rows)
+        else:
+            pending = f"{self._root}/pending/{uuid4().hex}"
+            ParquetTable(self._spark, pending, self._schema).append(rows)
+            Location(self._spark, pending).move_to(Location(self._spark, partition.path))
         return partition.read()
 
     def read(self) -> DataFrame:
         """The rows of all batches, with their `batch` number."""
-        return ParquetTable(self._spark, self._path, f"{self._schema}, batch BIGINT").read()
+        schema = f"{self._schema}, batch BIGINT"
+        return ParquetTable(self._spark, f"{self._root}/rows", schema).read()
 
 
-class RollingTable:
+class RollingTable(ReplaceableTable):
     """A table that every micro-batch derives from its previous state.
 
-    States take turns in three folders and count once their marker is written. A reader thus always
-    finds a complete state, a replayed batch finds the one before it, and storage doesn't grow.
+    Of the states that one run of a job has written, it keeps the newest few for slow readers.
     """
 
-    _SLOTS = 3
+    KEPT_STATES = 3
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, schema
-
-    def read(self) -> DataFrame:
-        return self._slot(len(self._markers())).read()
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        super().__init__(spark, root, schema)
+        self._written_in_this_run: list[Location] = []
 
     def advance(self, batch_id: int, step: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the state by `step(state)`, unless this batch has done so already."""
-        markers, marker = self._markers(), f"{batch_id:012d}.done"
-        if marker in markers:
-            # Spark commits a stateful operator's own state only if the batch is consumed.
-            step(self.read()).write.format("noop").mode("append").save()
+        following = step(self.read())
+        if self.exists() and self.latest()[1]["batch"] == batch_id:
+            _consume(following)
             return
-        self._slot(len(markers) + 1).replace(step(self.read()))
-        Location(self._spark, f"{self._path}/batches/{marker}").create_text("")
-
-    def _markers(self) -> list[str]:
-        names = Location(self._spark, f"{self._path}/batches").names()
-        return [name for name in names if name.endswith(".done")]
-
-    def _slot(self, states: int) -> ParquetTable:
-        name = f"state-{states % self._SLOTS}" if states else "no-state"
-        return ParquetTable(self._spark, f"{self._path}/{name}", self._schema)
+        path = self.replace(following, batch=batch_id)
+        self._written_in_this_run.append(Location(self.spark, path))
+        if len(self._written_in_this_run) > self.KEPT_STATES:
+            self._written_in_this_run.pop(0).remove()
 
 
 def each_batch(
@@ -73,8 +71,6 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def hold(batch: DataFrame, root: str) -> DataFrame:
-    """Compute a micro-batch once for several uses. The next batch reuses the space."""
-    path = f"{root}/current_batch"
-    batch.write.parquet(path, mode="overwrite")
-    return batch.sparkSession.read.schema(batch.schema).parquet(path)
+def _consume(rows: DataFrame) -> None:
+    """Spark commits a stateful operator's own state only if the replayed batch is computed."""
+    rows.write.format("noop").mode("append").save()

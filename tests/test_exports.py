@@ -59,12 +59,20 @@ def test_a_malformed_taxonomy_leaves_the_previous_one(workspace, tmp_path, text)
     assert rows_of(workspace.skills(), "skill") == [("Go",)]
 
 
-def test_the_feed_is_ordered_compact_and_safe_to_embed(spark, tmp_path):
+def test_an_export_never_takes_the_place_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(PySparkException):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_the_feed_is_ordered_compact_and_safe_to_embed(spark, workspace):
     rows = [(str(n), "ba"[n % 2], title) for n, title in enumerate(AWKWARD)]
     feed = frame(spark, "posting_key STRING, company STRING, title STRING", rows)
-    for _ in range(2):
-        export_feed(feed.repartition(4), str(tmp_path / "feed"))
-    text = "".join(part.read_text() for part in sorted(Path(tmp_path, "feed").glob("part-*")))
+    export_feed(feed.limit(1), workspace.site)
+    export_feed(feed.repartition(4), workspace.site)
+    parts = sorted(Path(workspace.site.current()).glob("part-*"))
+    text = "".join(part.read_text() for part in parts)
     assert not set(text) & {"<", "\u2028", "\u2029"}
     assert '{"company":"b","title":null}' in text
     lines = [tuple(json.loads(line).values()) for line in text.splitlines()]

@@ -99,6 +99,20 @@ def test_a_rerun_replaces_only_the_selected_boards_that_answer(land, workspace):
     assert workspace.landing.files([day(1), day(7)]).count() == 2
 
 
+def test_the_registry_is_compared_with_who_answers(spark):
+    tokens = ["empty", "live", "moved", "silent", "untracked"]
+    companies = frame(spark, schemas.COMPANIES, [(t, t, "ashby", None) for t in tokens[:4]])
+    responses = [
+        *(response(0, token, [job(1)]) for token in tokens if token != "silent"),
+        response(1, "empty", []),
+        response(1, "live", [], status=500),
+        response(1, "moved", [job(1)], ats="greenhouse"),
+        response(1, "silent", [], status=404),
+    ]
+    audit = boards.audit_registry(frame(spark, schemas.RESPONSES, responses), companies)
+    assert rows_of(audit, "token", "finding") == list(zip(tokens, tokens))
+
+
 def test_files_keep_their_names_and_text(spark, workspace):
     files = [
         ("2025-01-06/a b%20=+é:.json", "two\r\nlines\n"),

@@ -76,12 +76,12 @@ def test_later_rows_never_change_a_closure_probability(market, tmp_path):
         title = "Recruiter" if number % 3 else "Staff Engineer"
         market.lists(job(number, title), range(number, number + (10 if number % 3 else 35)))
 
-    def predicted():
-        return rows_of(closure.predict_closure(market.history(), day(30), str(tmp_path)))
+    def predicted(run):
+        return rows_of(closure.predict_closure(market.history(), day(30), str(tmp_path / run)))
 
-    before = predicted()
+    before = predicted("before")
     market.lists(job(1), [31, 32]).lists(job(29, "Intern"), [31], hour=9).lists(job("new"), [33])
-    assert predicted() == before
+    assert predicted("after") == before
     assert dict(before)["acme:29"] > 0.5 > dict(before)["acme:27"]
 
 

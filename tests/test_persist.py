@@ -142,5 +142,5 @@ def test_the_daily_job_commits_only_good_days_and_can_be_repeated(spark, workspa
         (1, 2, "committed", 1),
     ]
     assert postings == [("acme:1", True), ("acme:2", False), ("acme:3", True), ("bolt:1", False)]
-    assert spark.read.text(f"{workspace.site}/feed").count() == 2
+    assert spark.read.text(f"{workspace.site.current()}/feed").count() == 2
     assert run()[1:] == (store, postings)

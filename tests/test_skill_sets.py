@@ -29,11 +29,14 @@ def random_postings(count, skills, longest):
     ]
 
 
-@pytest.mark.parametrize("shape", [(600, 9, 6), (500, 24, 16), (40, 12, 7)])
-def test_similar_postings_are_the_exact_nearest(spark, shape):
+@pytest.mark.parametrize(
+    "shape, split_above", [((600, 9, 6), 1000), ((500, 24, 16), 15), ((150, 12, 8), 2)]
+)
+def test_similar_postings_are_the_exact_nearest(spark, shape, split_above):
     postings = random_postings(*shape)
+    nearest = similarity.similar_postings(frame(spark, POSTINGS, postings), 5, split_above)
     found = defaultdict(list)
-    for row in sorted(similarity.similar_postings(frame(spark, POSTINGS, postings)).collect()):
+    for row in sorted(nearest.collect()):
         found[row.posting_key].append(row)
 
     for key, company, _, skills in postings:
@@ -48,6 +51,17 @@ def test_similar_postings_are_the_exact_nearest(spark, shape):
         assert neighbours == sorted({(-closeness[other], other) for _, other in neighbours})
 
 
+@pytest.mark.parametrize("shared", ["abcde", "abcdefg"])
+def test_a_close_neighbour_is_found_behind_a_crowd_of_smaller_sets(spark, shared):
+    # The closed postings make every skill commoner than a, b and c, on which the crowd gathers.
+    postings = [(f"closed{n}", "asking", False, [*"defgwxyz"]) for n in range(30)]
+    postings += [(f"crowd{n}", f"c{n}", True, [*"abc"]) for n in range(20)]
+    postings += [("asker", "asking", False, [*shared, *"wx"]), ("near", "b", True, [*shared, *"yz"])]
+    nearest = similarity.similar_postings(frame(spark, POSTINGS, postings), 1, split_above=1)
+    (found,) = nearest.where("posting_key = 'asker'").collect()
+    assert found.similarity == len(shared) / (len(shared) + 4)
+
+
 def test_frequent_stacks_are_all_found(spark):
     postings = random_postings(900, 14, 8)
     counts = Counter(s for *_, skills in postings for n in range(2, 6) for s in combinations(skills, n))

@@ -11,7 +11,7 @@ from hiretide.streaming.alerts import SearchAlerts
 from hiretide.streaming.boards import BoardStatus
 from hiretide.streaming.ingest import EnvelopePersister, RawPostingLoader
 from hiretide.streaming.postings import PostingLifecycle, SkillDemand, SnapshotFact
-from hiretide.streaming.sinks import drain
+from hiretide.streaming.sinks import RollingTable, drain
 from tests.building import TAXONOMY, compact, day, digest, envelope, frame, job, moment, response
 from tests.comparing import assert_same_rows, rows_of
 
@@ -75,6 +75,22 @@ def test_lifecycle(spark, workspace, snapshots_arrive):
     ]
 
 
+def test_a_later_job_without_an_id_closes_the_others(spark, market, workspace, deliver):
+    market.lists(job(1), [0]).lists(job(None), [1])
+    lifecycle = PostingLifecycle(spark, workspace.stream("job"))
+    deliver(lifecycle, [schemas.SNAPSHOTS], [[market.snapshot_rows]])
+    assert rows_of(lifecycle.read(), "posting_key", "is_open") == [("acme:1", False)]
+
+
+def test_a_rolling_table_takes_each_batch_once_and_drops_only_its_own_states(spark, tmp_path):
+    for batches in ([0], [0, 1, 2, 2, 3, 4, 5]):
+        table = RollingTable(spark, str(tmp_path), "id BIGINT")
+        for batch_id in batches:
+            table.advance(batch_id, spark.range(batch_id, batch_id + 1).union)
+    assert rows_of(table.read()) == [(number,) for number in range(6)]
+    assert sorted(int(state.name[:8]) for state in tmp_path.glob("0*")) == [1, 4, 5, 6]
+
+
 def test_snapshot_fact(market, workspace, snapshots_arrive):
     fact = SnapshotFact(market.history(), workspace.stream("job"))
     snapshots_arrive(fact)

@@ -71,9 +71,9 @@ def test_a_rebuild_names_the_stage_that_stops_it(sound, workspace):
 
     sound.lists(job(5), [0], token="gone")
     assert failed_stage() == "checks"
-    assert not workspace.warehouse.exists() and not Path(workspace.site).exists()
+    assert not workspace.warehouse.exists() and not workspace.site.exists()
     assert failed_stage(build.COMPANY_CHECKS) is None
-    exported = {part.name for part in Path(workspace.site).iterdir()}
+    exported = {part.name for part in Path(workspace.site.current()).iterdir()}
     assert exported == {"feed", "summary", "skills", "seniority_levels", "panels"}
     sound.lists(job("lost"), [2], copies=0).lists(job("doubled"), [2], copies=2)
     assert failed_stage(build.COMPANY_CHECKS) == "load"
