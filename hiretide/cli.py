@@ -30,6 +30,7 @@ from hiretide.sources.small import small_frame
 from hiretide.sources.warehouse import Warehouse
 from hiretide.sources.workspace import Workspace
 from hiretide.streaming.ingest import EnvelopePersister
+from hiretide.streaming.jobs import STREAMING_JOBS, catch_up
 from hiretide.streaming.sinks import drain
 
 log = logging.getLogger("hiretide")
@@ -44,7 +45,7 @@ OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "help": "build a separate warehouse for a past date"},
     "--unchecked": {"action": "store_true", "help": "publish without running the data checks"},
     "--warn-only": {"nargs": "*", "default": (), "help": "checks that don't block publication"},
-    "--register": {"metavar": "PREFIX", "help": "define <PREFIX>raw, staging and marts in the catalog"},
+    "--register": {"metavar": "PREFIX", "help": "define <PREFIX>raw, staging and marts"},
     "--scope": {"choices": ("history", "current"), "default": "history", "help": "skills to count"},
     "--file": {"type": Path, "help": "read the query from this file"},
     "--csv": {"help": "write the whole result to this folder instead of printing some of it"},
@@ -62,6 +63,7 @@ OPTIONS = {
     "target": {"help": "folder to write to"},
     "dates": {"nargs": "+", "type": date.fromisoformat, "help": "the dates that were persisted"},
     "statement": {"nargs": "?", "default": "", "help": "the query, in Spark SQL"},
+    "job": {"choices": STREAMING_JOBS},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -112,10 +114,18 @@ def _persist(spark, args):
 def _persist_new(spark, args):
     """Persist only the envelopes that have landed since this command last ran."""
     workspace = Workspace(spark, args.workspace)
-    job = EnvelopePersister(workspace.store, workspace.landing.quarantine, workspace.stream("persist"))
+    quarantine = workspace.landing.quarantine
+    job = EnvelopePersister(workspace.store, quarantine, workspace.stream("persist"))
     drain(job.writer(workspace.landing.stream()))
 
 
+@command("follow", "--workspace --inputs job --csv --limit")
+def _follow(spark, args):
+    """Bring a streaming job up to date with the files added to the input tables, and show it."""
+    root = Workspace(spark, args.workspace).stream(args.job)
+    _deliver(catch_up(args.job, Inputs(spark, args.inputs), root), args)
+
+
 @command("import-store", "--workspace --inputs")
 def _import_store(spark, args):
     """Start a store from the tables store_snapshots and store_payloads."""
@@ -163,7 +173,8 @@ def _rebuild(spark, args):
     workspace = Workspace(spark, args.workspace)
     history = History.in_store(workspace.store, workspace.skills())
     load.require_snapshots(history.snapshots)
-    return not build.rebuild(history, workspace.warehouse, workspace.site, args.warn_only).failed_stage
+    result = build.rebuild(history, workspace.warehouse, workspace.site, args.warn_only)
+    return result.failed_stage is None
 
 
 @command("refresh", "--workspace dates")

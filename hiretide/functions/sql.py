@@ -1,7 +1,7 @@
 """Safe embedding of Python values in Spark SQL expressions."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column
@@ -39,6 +39,12 @@ def substitute(value: str, regex: str, replacement: str) -> str:
     return f"regexp_replace({value}, {quoted(regex)}, {quoted(replacement)})"
 
 
+def indexes_where(conditions: Mapping[int, str]) -> str:
+    """An array of the numbers whose condition holds."""
+    tests = ["-1", *(f"IF({condition}, {index}, -1)" for index, condition in conditions.items())]
+    return f"array_remove(array({', '.join(tests)}), -1)"
+
+
 def once(expression: str) -> str:
     """A costly expression that later filters must not repeat.
 

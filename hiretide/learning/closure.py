@@ -56,7 +56,8 @@ def backtest_closure(history: History, folder: str) -> Scored:
     """Predict from two weeks before the latest date, beside what then really happened."""
     dates = distinct_dates(history.sightings())
     cutoff = max((day for day in dates if day <= dates[-1] - HORIZON), default=None)
-    still_open = history.latest_day().sightings().selectExpr("posting_key", "true AS open").distinct()
+    today = history.latest_day().sightings()
+    still_open = today.selectExpr("posting_key", "true AS open").distinct()
     scored = materialize(
         predict_closure(history, cutoff, folder)
         .join(still_open, "posting_key", "left")
@@ -95,7 +96,8 @@ def _examples(known: History, outcome_dates: dict[date, date], as_of: date | Non
         .agg(*exprs("max(struct(fetched_at, payload_hash, ats, company_token)) AS kept"))
         .selectExpr("posting_key", "snapshot_date", "kept.*")
     )
-    outcomes = constant({str(day): later for day, later in outcome_dates.items()}, "MAP<STRING, DATE>")
+    by_text = {str(day): later for day, later in outcome_dates.items()}
+    outcomes = constant(by_text, "MAP<STRING, DATE>")
     return known.describe(listed.join(careers, "posting_key")).selectExpr(
         "posting_key",
         f"double(NOT array_contains(seen_dates, {outcomes}[string(snapshot_date)])) AS label",
@@ -108,7 +110,8 @@ def _area_under_roc(scored: DataFrame) -> DataFrame:
     levels = scored.groupBy("close_probability").agg(
         *exprs("double(count_if(closed)) AS closed", "double(count_if(NOT closed)) AS stayed")
     )
-    ranked = levels.selectExpr("*", "sum(stayed) OVER (ORDER BY close_probability) - stayed / 2 below")
+    below = "sum(stayed) OVER (ORDER BY close_probability) - stayed / 2"
+    ranked = levels.selectExpr("*", f"{below} AS below")
     return ranked.selectExpr(
         "bigint(nvl(sum(closed + stayed), 0)) AS test_rows",
         "try_divide(sum(closed * below), sum(closed) * sum(stayed)) AS area_under_roc",

@@ -26,7 +26,7 @@ def company_profiles(postings: DataFrame) -> DataFrame:
 
 
 def cluster_companies(postings: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Each company's k-means `cluster`, numbered from the largest, and its distance to the centre."""
+    """Each company's k-means `cluster`, numbered by size, and its distance to the centre."""
     profiles, companies = materialize_counting(company_profiles(postings))
     if companies > 1:
         # The random start depends on the layout of the rows, so that is fixed by their content.

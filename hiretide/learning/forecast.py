@@ -44,7 +44,7 @@ def weekly_shares(history: History) -> DataFrame:
         .distinct()
         .selectExpr("*", f"inline({weeks})")
         .join(counts, ["kind", "name", "week_start"], "left")
-        .selectExpr("kind", "name", "week_start", "open_roles", "nvl(roles, 0) / open_roles AS share")
+        .selectExpr("* EXCEPT (roles)", "nvl(roles, 0) / open_roles AS share")
     )
 
 
@@ -72,7 +72,8 @@ def forecast_shares(shares: DataFrame, weeks_ahead: int = WEEKS_AHEAD) -> DataFr
     trust = "greatest(0, 1 - try_divide(variance / weeks, mean_change * mean_change))"
     smoothed = "((last.share * last.open_roles + 1) / (last.open_roles + 2))"
     by_chance = f"{smoothed} * (1 - {smoothed}) / last.open_roles"
-    ahead = fitted.selectExpr("*", f"explode(sequence(1, {weeks_ahead})) AS weeks_ahead").selectExpr(
+    horizons = fitted.selectExpr("*", f"explode(sequence(1, {weeks_ahead})) AS weeks_ahead")
+    ahead = horizons.selectExpr(
         "*",
         f"least(1, greatest(0, last.share + weeks_ahead * mean_change * {trust})) AS forecast",
         f"{_Z_90} * sqrt(greatest(variance * weeks_ahead, {by_chance})) AS margin",

@@ -58,7 +58,8 @@ def infer_implied_skills(
 def learn_cues(train: DataFrame) -> DataFrame:
     """The phrases that mostly come with a label which no pattern matched."""
     seen = _with_words(train).selectExpr(
-        "array_except(labels, matched_skills) AS missed", f"explode({phrases('words', 2)}) AS phrase"
+        "array_except(labels, matched_skills) AS missed",
+        f"explode({phrases('words', 2)}) AS phrase",
     )
     hits = seen.selectExpr("phrase", "explode(missed) AS skill").groupBy("phrase", "skill").count()
     uses = seen.groupBy("phrase").agg(*exprs("count(*) AS uses"))

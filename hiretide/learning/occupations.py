@@ -40,7 +40,7 @@ _REWRITES = (
 
 
 def title_occupations(postings: DataFrame, min_companies: int = MIN_COMPANIES) -> DataFrame:
-    """One row per title: its `occupation`, that occupation's family, and how the two were matched."""
+    """One row per title: its `occupation`, how the two were matched, and the family of that."""
     core = "role_title"
     for pattern, replacement in _REWRITES:
         core = substitute(core, pattern, replacement)
@@ -62,7 +62,9 @@ def title_occupations(postings: DataFrame, min_companies: int = MIN_COMPANIES) -
         .groupBy("core")
         .agg(*exprs(f"max_by(occupation, {longest}) AS occupation"))
     )
-    titles = used.groupBy("title", "core").agg(*exprs("sum(postings) postings", "count(*) companies"))
+    titles = used.groupBy("title", "core").agg(
+        *exprs("sum(postings) AS postings", "count(*) AS companies")
+    )
     return (
         join_summary(titles, chosen, ["core"], "left")
         .selectExpr(

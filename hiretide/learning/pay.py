@@ -36,7 +36,7 @@ _LEAST_PAY = 1
 def estimate_pay(postings: DataFrame, folder: str) -> Scored:
     """Every posting's published dollar `midpoint`, if any, and its `estimated_midpoint`.
 
-    Seniority, family and employer each scale pay by a factor, so the model is linear in its logarithm.
+    Seniority, family and employer each scale pay by a factor, so its logarithm is modelled.
     """
     attributes = ", ".join(f"concat('{name}=', {name})" for name in _ATTRIBUTES)
     examples, train_rows = materialize_counting(

@@ -35,7 +35,7 @@ def split_by_digest(digest: str, is_labelled: str) -> str:
 def fit_and_reload(
     features: list[Transformer], learner: Estimator, train: DataFrame, folder: str
 ) -> PipelineModel:
-    """Fit a model, save it in a new folder, and return the saved one, as a later job would get it."""
+    """Fit a model, save it in a new folder, and return it as a later job would load it."""
     vectors, rows = materialize_counting(
         PipelineModel(features).transform(train).selectExpr("features", "label")
     )

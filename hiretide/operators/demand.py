@@ -16,7 +16,8 @@ def role_demand(listed: DataFrame) -> DataFrame:
     counted = listed.groupBy("snapshot_date", "job_family").agg(
         *exprs("sum(posting_count) AS listings", "count(DISTINCT requisition_key) AS roles")
     )
-    return counted.selectExpr("*", "roles / sum(roles) OVER (PARTITION BY snapshot_date) role_share")
+    all_roles = "sum(roles) OVER (PARTITION BY snapshot_date)"
+    return counted.selectExpr("*", f"roles / {all_roles} AS role_share")
 
 
 def role_fanout(unified: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def skill_trend(history: History) -> DataFrame:
     # The null skill stands for every posting, and so counts the day's total.
     counts = materialize(
         history.expand(per_version)
-        .selectExpr("posting_key", "block", "days", "explode(array_append(matches.skill, NULL)) skill")
+        .selectExpr("*", "explode(array_append(matches.skill, NULL)) AS skill")
         .groupBy("posting_key", "skill", "block")
         .agg(*exprs("bit_or(days) AS days"))
         .selectExpr("*", "explode(sequence(0, 63)) AS bit")

@@ -115,7 +115,7 @@ class History:
         return self.expand(days)
 
     def expand(self, rows: DataFrame) -> DataFrame:
-        """Join rows with a version key, `ats` and `company_token` to every copy of their version."""
+        """Join rows with a version key, `ats` and `company_token` to each copy of the version."""
         # Below a broadcast join, generated code would parse a version again for each of its rows.
         versions = self.versions if self.is_materialized else self.versions.hint("merge")
         return choose_vendor(rows.join(versions, VERSION_KEY))

@@ -13,7 +13,7 @@ SAMPLE_PER_FAMILY = 15
 
 
 def latest_labels(reviews: DataFrame) -> DataFrame:
-    """Per labelled version, its newest `required` and `preferred` lists, and their union `labels`."""
+    """Per labelled version, its newest `required` and `preferred` lists, and both as `labels`."""
     newest = "struct(reviewed_at, review_id)"
     return (
         reviews.groupBy(*VERSION_KEY)
@@ -42,7 +42,8 @@ def labelling_sample(
         f"requisition_key IS NOT NULL AND {DESCRIPTION} IS NOT NULL"
     ).join(reviews.selectExpr("posting_key").distinct(), "posting_key", "left_anti")
     drawn = "min(struct(md5(posting_key) AS lot, posting_key, title, job_family)) AS drawn"
-    roles = materialize(candidates.groupBy("requisition_key").agg(*exprs(drawn)).selectExpr("drawn.*"))
+    per_role = candidates.groupBy("requisition_key").agg(*exprs(drawn))
+    roles = materialize(per_role.selectExpr("drawn.*"))
     sizes = roles.groupBy("job_family").agg(*exprs("count(*) AS family_roles"))
     return (
         first_per_group(roles, ["job_family"], "lot, posting_key", per_family)
@@ -52,7 +53,7 @@ def labelling_sample(
 
 
 def audit_taxonomy(payloads: DataFrame, taxonomy: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per skill, how often its patterns and the labels agree, and where only one of them names it."""
+    """Per skill, how often its patterns and the labels agree, and how often only one names it."""
     labels = materialize(latest_labels(reviews).selectExpr(*VERSION_KEY, "labels"))
     labelled = join_summary(payloads, labels, VERSION_KEY, "left_semi")
     verdicts = (

@@ -142,7 +142,8 @@ def role_lineage(history: History) -> DataFrame:
     components = connected_components(placed.selectExpr("requisition_key AS a", "node AS b"))
     # A posting that never had a title is alone; the prefix keeps its key apart from role keys.
     lineage = "coalesce(component, node, 'posting ' || posting_key) AS lineage"
-    members = materialize(placed.join(components, "node", "left").selectExpr(*held.columns, lineage))
+    linked = placed.join(components, "node", "left")
+    members = materialize(linked.selectExpr(*held.columns, lineage))
     lineages = members.groupBy("lineage").agg(
         *exprs(
             "min(posting_key) AS lineage_key",

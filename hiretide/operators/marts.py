@@ -48,9 +48,10 @@ def merge_posting_states(states: DataFrame) -> DataFrame:
     """
     merged = ("posting_key", "first_seen_date", "seen_dates")
     attributes = ", ".join(name for name in states.columns if name not in merged)
+    recency = "struct(last_seen_date, fetched_at, payload_hash)"
     postings = states.groupBy("posting_key").agg(
         *exprs(
-            f"max_by(struct({attributes}), struct(last_seen_date, fetched_at, payload_hash)) latest",
+            f"max_by(struct({attributes}), {recency}) AS latest",
             "array_distinct(flatten(collect_set(seen_dates))) AS seen_dates",
         )
     )

@@ -71,7 +71,7 @@ def seniority_levels(dim_posting: DataFrame) -> DataFrame:
 
 
 def skill_counts(tallies: DataFrame, latest_date: date | None) -> DataFrame:
-    """Per skill: `postings` counts posting-days over all dates, `open_postings` today's postings."""
+    """Per skill, its posting-days over all dates as `postings`, and today's `open_postings`."""
     return tallies.groupBy("skill").agg(
         *exprs(
             "sum(fact_rows) AS postings",

@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 
-from hiretide.functions.sql import constant, exprs, one_of, quoted
+from hiretide.functions.sql import constant, exprs, indexes_where, one_of, quoted
 from hiretide.functions.text import WHITE_SPACE, lowered, trimmed
 from hiretide.operators.grouping import first_per_group
 from hiretide.sources.scratch import materialize
@@ -45,14 +45,14 @@ def prepared_searches(searches: DataFrame) -> DataFrame:
 def match_searches(feed: DataFrame, searches: Sequence[Row]) -> DataFrame:
     """One row per feed row and row of `prepared_searches` that it passes. The feed may stream."""
     searchable = lowered("concat(nvl(title, ''), ' ', nvl(company, ''), ' ', nvl(location, ''))")
-    passed = [f"IF({_predicate(search)}, {index}, -1)" for index, search in enumerate(searches)]
+    passed = dict(enumerate(map(_predicate, searches)))
     settings = constant(
         [{name: s[name] for name in ("search_id", "sort_by", "sort_ascending")} for s in searches],
         "ARRAY<STRUCT<search_id: BIGINT, sort_by: STRING, sort_ascending: BOOLEAN>>",
     )
     return (
         feed.selectExpr("*", f"{searchable} AS searchable")
-        .selectExpr("*", f"explode_outer(array_remove(array({', '.join(['-1', *passed])}), -1)) hit")
+        .selectExpr("*", f"explode_outer({indexes_where(passed)}) AS hit")
         .where("hit IS NOT NULL")
         .selectExpr(f"{settings}[hit] AS search", *feed.columns)
         .selectExpr("search.*", *feed.columns)

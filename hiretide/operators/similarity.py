@@ -120,9 +120,10 @@ def _meet_on_rare_skills(
 def _with_next_skill(rows: DataFrame, skills: str, similarity: str) -> DataFrame:
     """Extend `rarest` by each later skill that leaves enough others to reach the similarity."""
     size, left = f"array_size({skills})", f"{skills}_left"
+    later = f"slice({skills}, {size} - {left} + 1, {left})"
     to_share = f"int(ceil({size} * {similarity} - 1e-12))"
     return (
-        rows.selectExpr("*", f"posexplode(slice({skills}, {size} - {left} + 1, {left})) AS (i, next)")
+        rows.selectExpr("*", f"posexplode({later}) AS (i, next)")
         .where(f"array_size(rarest) + {left} - i >= {to_share}")
         .selectExpr(
             f"* EXCEPT (rarest, {left}, i, next)",

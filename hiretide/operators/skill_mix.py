@@ -7,7 +7,6 @@ as much as one. The taxonomy bounds the length of a set.
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hiretide.functions.sql import exprs
 from hiretide.operators.grouping import first_per_group

@@ -45,7 +45,7 @@ def parse_versions(
 
 
 def choose_vendor(joined: DataFrame) -> DataFrame:
-    """Reduce rows joined to `parse_versions` to their own vendor's columns, and add the role key."""
+    """Reduce rows joined to `parse_versions` to their vendor's columns, and add the role key."""
     return joined.selectExpr(*_vendor_choice(joined.columns))
 
 
@@ -65,7 +65,7 @@ def unified_view_sql(snapshots: str, payloads: str) -> str:
 def distinct_titles(payloads: DataFrame) -> DataFrame:
     """Every title among the payloads, once, with its seniority, leadership flag and family."""
     found = payloads.selectExpr(f"json_tuple({protect_fields('payload')}, 'title') AS title")
-    distinct = found.where("title IS NOT NULL").selectExpr(restore("title") + " AS title").distinct()
+    distinct = found.dropna().selectExpr(restore("title") + " AS title").distinct()
     return distinct.selectExpr("title", titles.role_title("title") + " AS role_title").selectExpr(
         "*", *_TITLE_LABELS
     )

@@ -38,7 +38,8 @@ def mismatches(snapshots: DataFrame, payloads: DataFrame) -> DataFrame:
         .groupBy(*VERSION_KEY)
         .agg(
             *exprs(
-                "count_if(is_snapshot) AS snapshot_rows", "count_if(NOT is_snapshot) AS payload_rows"
+                "count_if(is_snapshot) AS snapshot_rows",
+                "count_if(NOT is_snapshot) AS payload_rows",
             )
         )
     )

@@ -17,6 +17,10 @@ FREQUENT_ONE_IN = 500
 
 def daily_sketches(snapshots: DataFrame) -> DataFrame:
     """Per date and segment: the row count, and theta sketches of the postings and versions."""
+
+    def sketch(columns: str) -> str:
+        return f"theta_sketch_agg(xxhash64({columns}), {SKETCH_SIZE_LOG2})"
+
     return (
         snapshots.where("posting_key IS NOT NULL")
         .fillna("none", ["segment"])
@@ -24,8 +28,8 @@ def daily_sketches(snapshots: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "count(*) AS snapshot_rows",
-                f"theta_sketch_agg(xxhash64(posting_key), {SKETCH_SIZE_LOG2}) AS postings",
-                f"theta_sketch_agg(xxhash64(posting_key, payload_hash), {SKETCH_SIZE_LOG2}) versions",
+                sketch("posting_key") + " AS postings",
+                sketch("posting_key, payload_hash") + " AS versions",
             )
         )
     )

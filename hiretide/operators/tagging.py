@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hiretide.functions.patterns import Pattern, prepare
-from hiretide.functions.sql import constant, quoted
+from hiretide.functions.sql import constant, indexes_where, quoted
 from hiretide.functions.text import lowered
 from hiretide.sources.scratch import materialize
 from hiretide.sources.small import in_slices
@@ -83,13 +83,12 @@ def _label(rule: Row, pattern: Pattern) -> dict[str, str | None]:
 
 
 def _matches(text: str, patterns: Sequence[Pattern], labels: str) -> str:
-    rules_by_word, searched = defaultdict(list), []
+    rules_by_word, searched = defaultdict(list), {}
     for index, pattern in enumerate(patterns):
         for word in pattern.words:
             rules_by_word[word].append(index)
         if pattern.searches:
-            found = " OR ".join(search.found_in(text) for search in pattern.searches)
-            searched.append(f"IF({found}, {index}, -1)")
+            searched[index] = " OR ".join(search.found_in(text) for search in pattern.searches)
 
     between_words = quoted(r"\W+")
     by_word = f"""flatten(transform(
@@ -98,7 +97,6 @@ def _matches(text: str, patterns: Sequence[Pattern], labels: str) -> str:
         ),
         word -> {constant(rules_by_word, "MAP<STRING, ARRAY<INT>>")}[word]
     ))"""
-    by_search = f"array_remove(array({', '.join(['-1', *searched])}), -1)"
     return f"""IF({text} IS NULL, array(), transform(
-        array_union({by_word}, {by_search}), rule -> {labels}[rule]
+        array_union({by_word}, {indexes_where(searched)}), rule -> {labels}[rule]
     ))"""

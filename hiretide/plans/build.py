@@ -12,7 +12,7 @@ from hiretide.operators import marts, quality, storage
 from hiretide.operators.history import History
 from hiretide.plans.load import check_store
 from hiretide.plans.report import export_report
-from hiretide.schemas import DIM_POSTING_COLUMNS
+from hiretide.schemas import DIM_POSTING_COLUMNS, VERSION_KEY
 from hiretide.session import run_together
 from hiretide.sources.editions import ReplaceableFolder
 from hiretide.sources.warehouse import Release, Warehouse
@@ -74,7 +74,7 @@ def build_marts(
 
 def checked_raw_postings(history: History) -> DataFrame:
     """The raw postings as the checks see them: it only matters whether there is a payload."""
-    blanked = history.payloads.selectExpr("* EXCEPT (payload)", "nvl2(payload, '', NULL) AS payload")
+    blanked = history.payloads.selectExpr(*VERSION_KEY, "nvl2(payload, '', NULL) AS payload")
     return storage.raw_postings(history.snapshots, blanked)
 
 

@@ -20,7 +20,9 @@ from hiretide.sources.store import Store
 from hiretide.sources.warehouse import Release
 
 
-def register_warehouse(release: Release, store: Store, prefix: str = "") -> dict[str, dict[str, str]]:
+def register_warehouse(
+    release: Release, store: Store, prefix: str = ""
+) -> dict[str, dict[str, str]]:
     """Define the namespaces `<prefix>raw`, `<prefix>staging` and `<prefix>marts`, or update them.
 
     The marts are tables over the release's files. The raw and staged postings are views over the

@@ -47,18 +47,21 @@ def repair_store(snapshots: DataFrame, payloads: DataFrame, files: DataFrame, ro
     )
     landed = envelopes.observations(envelopes.unpack(envelopes.parse_envelopes(files)))
     restored = materialize(
-        landed.selectExpr(*VERSION_KEY, "payload").join(lost, VERSION_KEY).dropDuplicates(VERSION_KEY)
+        landed.selectExpr(*VERSION_KEY, "payload")
+        .join(lost, VERSION_KEY)
+        .dropDuplicates(VERSION_KEY)
     )
     still_lost = lost.join(restored, VERSION_KEY, "left_anti").selectExpr(*VERSION_KEY, "true lost")
     judged = join_summary(snapshots, still_lost, VERSION_KEY, "left").selectExpr(
         *SNAPSHOT_COLUMNS,
         "CASE WHEN posting_key IS NULL THEN 'no id' WHEN lost THEN 'payload lost' END AS reason",
     )
+    kept = judged.where("reason IS NULL").drop("reason")
 
     quarantine = ParquetTable(spark, f"{root}/quarantine", f"{schemas.SNAPSHOTS}, reason STRING")
     run_together(
         spark,
-        lambda: store.add(judged.where("reason IS NULL").drop("reason"), stored.unionByName(restored)),
+        lambda: store.add(kept, stored.unionByName(restored)),
         lambda: quarantine.append(judged.where("reason IS NOT NULL")),
     )
     if unresolved := storage.unresolved_rows(store.snapshots.read(), store.payloads.read()):

@@ -32,7 +32,7 @@ def postings_of(history: History) -> DataFrame:
 
 
 def warehouse_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The raw postings, the taxonomy and the four marts, defined over the inputs but not written."""
+    """The raw postings, the taxonomy and the marts, defined over the inputs but not written."""
     history = stored_history(spark, folder, skills=True).parsed_once()
     return {
         "raw_postings": checked_raw_postings(history),

@@ -5,6 +5,7 @@ input tables by name, and any other definition that it lists in a `-- uses:` lin
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
@@ -14,6 +15,7 @@ def defined_names() -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir())
 
 
+@cache
 def definition(name: str) -> str:
     """The text of one definition."""
     return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
@@ -21,9 +23,9 @@ def definition(name: str) -> str:
 
 def prerequisites(sql: str) -> list[str]:
     """The definitions that a query builds on, directly or not, each after those that it uses."""
-    used = re.search(r"^-- uses: (.+)$", sql, re.MULTILINE)
+    used = " ".join(re.findall(r"^-- uses: (.+)$", sql, re.MULTILINE))
     ordered = []
-    for name in used[1].split(", ") if used else []:
+    for name in re.findall(r"\w+", used):
         ordered += [*prerequisites(definition(name)), name]
     return list(dict.fromkeys(ordered))
 

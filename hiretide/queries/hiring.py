@@ -17,7 +17,8 @@ def role_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def role_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many listings and places each role is spread over, per day."""
-    return demand.role_fanout(stored_history(spark, sf_dir, ["location_raw", "is_remote"]).unified())
+    history = stored_history(spark, sf_dir, ["location_raw", "is_remote"])
+    return demand.role_fanout(history.unified())
 
 
 def company_hiring_momentum(spark: SparkSession, sf_dir: str) -> DataFrame:

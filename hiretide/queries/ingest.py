@@ -119,7 +119,8 @@ def persist_landed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     workspace = workspace_with_store(inputs)
     store = workspace.store
-    added = persist_days(inputs.read_for_parsing("landing_files"), store, workspace.landing.quarantine)
+    files = inputs.read_for_parsing("landing_files")
+    added = persist_days(files, store, workspace.landing.quarantine)
     parts = [
         tally(
             store.snapshots.read().withColumnRenamed("snapshot_date", "store_date"),
@@ -134,9 +135,9 @@ def persist_landed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
         ),
         small_frame(
             spark,
-            [{"store_date": day, "payloads_added": n, "replaced": True} for day, n in added.items()],
-            "store_date DATE, payloads_added BIGINT, replaced BOOLEAN",
-        ),
+            [{"store_date": day, "payloads_added": count} for day, count in added.items()],
+            "store_date DATE, payloads_added BIGINT",
+        ).selectExpr("*", "true AS replaced"),
     ]
     return side_by_side("store_date", parts).fillna(False).where("snapshot_rows + payload_rows > 0")
 

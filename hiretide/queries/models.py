@@ -41,7 +41,8 @@ def infer_required_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def predict_posting_closure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The postings of two weeks ago: how likely each was to close, and whether it did."""
-    return closure.backtest_closure(stored_history(spark, sf_dir), scratch_folder(spark, "model")).rows
+    history = stored_history(spark, sf_dir)
+    return closure.backtest_closure(history, scratch_folder(spark, "model")).rows
 
 
 def estimate_undisclosed_pay(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def estimate_undisclosed_pay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_company_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Companies grouped by their mix of job families."""
-    return company_clusters.cluster_companies(posting_states(stored_history(spark, sf_dir, TITLE_ONLY)))
+    postings = posting_states(stored_history(spark, sf_dir, TITLE_ONLY))
+    return company_clusters.cluster_companies(postings)
 
 
 def skill_communities(spark: SparkSession, sf_dir: str) -> DataFrame:

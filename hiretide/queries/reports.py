@@ -18,7 +18,8 @@ def build_report_site(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = fresh_workspace(spark)
     build_marts(stored_history(spark, sf_dir, skills=True), workspace.warehouse)
     export_report(workspace.warehouse, workspace.site)
-    return read_json_lines(spark, f"{workspace.site.current()}/panels", PANEL_SCHEMA).drop("is_safe")
+    panels = read_json_lines(spark, f"{workspace.site.current()}/panels", PANEL_SCHEMA)
+    return panels.drop("is_safe")
 
 
 def export_feed_json(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def export_feed_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def posting_skill_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each posting's sorted skills, over its whole history and as last seen."""
-    return all_skill_lists(stored_history(spark, sf_dir, TITLE_ONLY, skills=True)).drop("last_seen_date")
+    history = stored_history(spark, sf_dir, TITLE_ONLY, skills=True)
+    return all_skill_lists(history).drop("last_seen_date")
 
 
 def open_posting_feed(spark: SparkSession, sf_dir: str, scope: Scope = "history") -> DataFrame:
@@ -57,12 +59,14 @@ def market_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def family_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Open postings per job family, largest first."""
-    return reports.family_counts(postings_of(stored_history(spark, sf_dir, TITLE_ONLY).latest_day()))
+    today = stored_history(spark, sf_dir, TITLE_ONLY).latest_day()
+    return reports.family_counts(postings_of(today))
 
 
 def seniority_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seniority bands among open postings, in career order."""
-    return reports.seniority_levels(postings_of(stored_history(spark, sf_dir, TITLE_ONLY).latest_day()))
+    today = stored_history(spark, sf_dir, TITLE_ONLY).latest_day()
+    return reports.seniority_levels(postings_of(today))
 
 
 def skill_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

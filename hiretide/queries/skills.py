@@ -21,7 +21,8 @@ def family_skill_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def skill_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which skills are asked for together."""
-    return skill_mix.cooccurrence(all_skill_lists(stored_history(spark, sf_dir, TITLE_ONLY, skills=True)))
+    history = stored_history(spark, sf_dir, TITLE_ONLY, skills=True)
+    return skill_mix.cooccurrence(all_skill_lists(history))
 
 
 def frequent_skill_stacks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def frequent_skill_stacks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def similar_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each posting, up to five openings at other companies that ask for much the same skills."""
+    """For each posting, up to five openings elsewhere that ask for much the same skills."""
     history = stored_history(spark, sf_dir, TITLE_ONLY, skills=True)
     postings = marts.with_open_state(postings_with_skills(history), history.latest_date)
     return similarity.similar_postings(postings)

@@ -1,4 +1,5 @@
--- uses: stg_greenhouse_postings, stg_ashby_postings, dim_posting, dim_company, fct_posting_snapshot, fct_posting_skill
+-- uses: stg_greenhouse_postings, stg_ashby_postings
+-- uses: dim_posting, dim_company, fct_posting_snapshot, fct_posting_skill
 SELECT if(kind = 'view', 'staging', 'marts') AS layer, *
 FROM (
     SELECT 'stg_greenhouse_postings' AS object_name, 'view' AS kind, count(*) AS row_count,

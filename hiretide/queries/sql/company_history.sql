@@ -1,7 +1,8 @@
 WITH daily AS (
     SELECT company_token, snapshot_date, ats, company_name, segment FROM store_snapshots
     QUALIFY row_number() OVER (
-        PARTITION BY company_token, snapshot_date ORDER BY fetched_at DESC, ats, company_name, segment
+        PARTITION BY company_token, snapshot_date
+            ORDER BY fetched_at DESC, ats, company_name, segment
     ) = 1
 ), runs AS (
     SELECT company_token, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date,

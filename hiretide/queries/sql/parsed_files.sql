@@ -9,4 +9,5 @@ SELECT file_path,
        CASE WHEN json_type(doc, '$.jobs') = 'ARRAY' THEN json_extract(doc, '$.jobs[*]') END AS jobs,
        snapshot_date IS NOT NULL AND fetched_at IS NOT NULL AND ats IS NOT NULL
            AND company_name IS NOT NULL AND company_token IS NOT NULL AND jobs IS NOT NULL AS valid
-FROM (SELECT file_path, CASE WHEN json_valid(file_text) THEN file_text END AS doc FROM landing_files)
+FROM (SELECT file_path, CASE WHEN json_valid(file_text) THEN file_text END AS doc
+    FROM landing_files)

@@ -1,6 +1,7 @@
 -- uses: persisted_snapshots, new_payload_versions
 SELECT store_date, count(*) FILTER (kind = 'snapshot') AS snapshot_rows,
-       count(DISTINCT posting_key) AS postings, count(*) FILTER (kind != 'snapshot') AS payload_rows,
+       count(DISTINCT posting_key) AS postings,
+       count(*) FILTER (kind != 'snapshot') AS payload_rows,
        count(*) FILTER (kind = 'added') AS payloads_added,
        store_date IN (SELECT snapshot_date FROM parsed_files WHERE valid) AS replaced
 FROM (

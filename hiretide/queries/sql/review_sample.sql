@@ -1,7 +1,8 @@
 -- uses: dim_posting
 WITH roles AS (
     SELECT DISTINCT ON (d.requisition_key) d.job_family, posting_key, d.title
-    FROM dim_posting d JOIN attribute_rows USING (posting_key) ANTI JOIN skill_reviews USING (posting_key)
+    FROM dim_posting d JOIN attribute_rows USING (posting_key)
+    ANTI JOIN skill_reviews USING (posting_key)
     WHERE is_open AND d.requisition_key IS NOT NULL AND description_text IS NOT NULL
     ORDER BY d.requisition_key, md5(posting_key), posting_key
 )

@@ -12,7 +12,8 @@ SELECT search_id,
        (row_number() OVER (
            PARTITION BY search_id
            ORDER BY if(ascending, by_number, NULL), if(ascending, by_text, NULL),
-                    by_number DESC NULLS FIRST, by_text DESC NULLS FIRST, company, title, posting_key
+                    by_number DESC NULLS FIRST, by_text DESC NULLS FIRST, company, title,
+                    posting_key
        ))::INT AS position,
        posting_key, company, title, family, seniority, location, pay, age, skills[:8] AS skills,
        count(*) OVER (PARTITION BY search_id) AS total_matches

@@ -1,7 +1,9 @@
 -- uses: fct_posting_skill
 WITH grid AS (
-    SELECT snapshot_date, total, unnest((SELECT list(DISTINCT skill) FROM fct_posting_skill)) AS skill
-    FROM (SELECT snapshot_date, count(DISTINCT posting_key) AS total FROM unified_postings GROUP BY ALL)
+    SELECT snapshot_date, total, unnest((SELECT list(DISTINCT skill) FROM fct_posting_skill))
+        AS skill
+    FROM (SELECT snapshot_date, count(DISTINCT posting_key) AS total
+        FROM unified_postings GROUP BY ALL)
 ), counted AS (
     SELECT snapshot_date, skill, count(DISTINCT posting_key) AS postings, postings / total AS share
     FROM grid LEFT JOIN fct_posting_skill USING (snapshot_date, skill)

@@ -1,6 +1,7 @@
 -- uses: fct_posting_snapshot
 SELECT date_trunc('week', snapshot_date)::DATE AS week_start,
-       coalesce(f.job_family, 'all') AS job_family, coalesce(f.seniority_band, 'all') AS seniority_band,
+       coalesce(f.job_family, 'all') AS job_family,
+       coalesce(f.seniority_band, 'all') AS seniority_band,
        count(*) AS posting_days, sum(requisition_weight) AS role_days,
        count(DISTINCT posting_key) AS postings, count(DISTINCT requisition_key) AS roles,
        count(DISTINCT company_token) AS companies,

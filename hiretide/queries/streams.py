@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.functions.sql import exprs
 from hiretide.operators.grouping import join_summary
-from hiretide.operators.marts import LISTING_FIELDS
-from hiretide.queries.common import TITLE_ONLY, fresh_workspace, stored_history
+from hiretide.queries.common import fresh_workspace
 from hiretide.schemas import SNAPSHOT_COLUMNS, VERSION_KEY
 from hiretide.sources.inputs import Inputs
-from hiretide.sources.scratch import scratch_folder
-from hiretide.streaming.alerts import SEARCHED_FIELDS, SearchAlerts
-from hiretide.streaming.boards import BoardStatus
-from hiretide.streaming.ingest import EnvelopePersister, RawPostingLoader
-from hiretide.streaming.postings import PostingLifecycle, SkillDemand, SnapshotFact
+from hiretide.streaming.ingest import EnvelopePersister
+from hiretide.streaming.jobs import replay_job
 from hiretide.streaming.replay import replay
 
 
@@ -30,57 +26,40 @@ def stream_persist_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_board_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the fetch attempts: each board's final status."""
-    inputs = Inputs(spark, sf_dir)
-    job = BoardStatus(inputs.read("companies"), scratch_folder(spark, "board_status"))
-    replay(job.writer, inputs.read_for_parsing("board_responses"))
-    return job.read()
+    return _replayed("board-status", spark, sf_dir)
 
 
 def stream_load_raw_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream snapshots and payloads separately: the raw postings per date and company."""
-    inputs = Inputs(spark, sf_dir)
-    job = RawPostingLoader(spark, scratch_folder(spark, "raw_postings"))
-    replay(job.writer, inputs.read("store_snapshots"), inputs.read("store_payloads"))
-    return (
-        job.read()
-        .groupBy("snapshot_date", "company_token")
-        .agg(
-            *exprs(
-                "count(*) AS raw_rows",
-                "count(DISTINCT posting_id) AS postings",
-                "sum(octet_length(payload)) AS payload_bytes",
-            )
+    raw = _replayed("raw-postings", spark, sf_dir)
+    return raw.groupBy("snapshot_date", "company_token").agg(
+        *exprs(
+            "count(*) AS raw_rows",
+            "count(DISTINCT posting_id) AS postings",
+            "sum(octet_length(payload)) AS payload_bytes",
         )
     )
 
 
 def stream_posting_lifecycle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the snapshots: each posting's sightings, versions and open state."""
-    job = PostingLifecycle(spark, scratch_folder(spark, "lifecycle"))
-    replay(job.writer, Inputs(spark, sf_dir).read("store_snapshots"))
-    return job.read()
+    return _replayed("lifecycle", spark, sf_dir)
 
 
 def stream_snapshot_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the snapshots: the weighted daily fact table."""
-    history = stored_history(spark, sf_dir, LISTING_FIELDS)
-    job = SnapshotFact(history, scratch_folder(spark, "snapshot_fact"))
-    replay(job.writer, history.snapshots)
-    return job.read()
+    return _replayed("snapshot-fact", spark, sf_dir)
 
 
 def stream_skill_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the snapshots: weekly demand per skill."""
-    history = stored_history(spark, sf_dir, TITLE_ONLY, skills=True)
-    job = SkillDemand(history, scratch_folder(spark, "skill_demand"))
-    replay(job.writer, history.snapshots)
-    return job.read()
+    return _replayed("skill-demand", spark, sf_dir)
 
 
 def stream_search_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the snapshots: one alert per saved search and posting that comes to match it."""
-    history = stored_history(spark, sf_dir, SEARCHED_FIELDS, skills=True)
-    searches = Inputs(spark, sf_dir).read("saved_searches")
-    job = SearchAlerts(history, searches, scratch_folder(spark, "alerts"))
-    replay(job.writer, history.snapshots)
-    return job.read()
+    return _replayed("search-alerts", spark, sf_dir)
+
+
+def _replayed(job: str, spark: SparkSession, sf_dir: str) -> DataFrame:
+    return replay_job(job, Inputs(spark, sf_dir), fresh_workspace(spark).stream(job))

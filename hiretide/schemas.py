@@ -36,6 +36,7 @@ SNAPSHOT_FACT = f"{LISTINGS}, requisition_weight DOUBLE"
 VERSION_KEY = ["payload_hash", "posting_key"]
 
 SNAPSHOT_COLUMNS = [field.split()[0] for field in SNAPSHOTS.split(", ")]
+PAYLOAD_COLUMNS = [field.split()[0] for field in PAYLOADS.split(", ")]
 RAW_COLUMNS = [field.split()[0] for field in RAW_POSTINGS.split(", ")]
 STAGED_COLUMNS = """
     posting_key snapshot_date ats company_token company_name segment posting_id title location_raw

@@ -46,7 +46,7 @@ class Editions:
 
     @staticmethod
     def unused_name(number: int) -> str:
-        """A folder name for an edition, distinct from those of attempts that were never published."""
+        """A folder name for an edition, distinct from those of unpublished attempts."""
         return f"{number:08d}-{uuid4().hex[:8]}"
 
     def _pointer(self, number: int) -> Location:

@@ -20,7 +20,7 @@ class Location:
         return self._files.exists(self._path)
 
     def is_smaller_than(self, limit: int) -> bool:
-        """Whether all files below hold fewer bytes than the limit; stops listing once they don't."""
+        """Whether the files below hold fewer bytes than the limit. Listing stops at the limit."""
         files = self._files.listFiles(self._path, True)
         while limit > 0 and files.hasNext():
             limit -= files.next().getLen()

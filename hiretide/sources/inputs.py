@@ -35,6 +35,12 @@ class Inputs:
         """A table of long texts, in enough partitions to keep all cores busy."""
         return self._table(name).read_for_parsing()
 
+    def stream(self, name: str, bytes_per_batch: int = 1 << 38) -> DataFrame:
+        """A table that is a folder, as a stream of the files that are added to it."""
+        table = self._table(name)
+        reader = self.spark.readStream.schema(table.schema)
+        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(table.path)
+
     def store(self) -> Store:
         """The two history tables as a store, to be read only."""
         return Store(self._table("store_snapshots"), self._table("store_payloads"))

@@ -49,7 +49,8 @@ class LandingFolder:
     def stream(self, files_per_batch: int = 100_000) -> DataFrame:
         """The files as they land. A file that is landed again arrives again."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return _as_files(reader.text(f"{self.path}/day=*", wholetext=True, recursiveFileLookup=True))
+        on_disk = reader.text(f"{self.path}/day=*", wholetext=True, recursiveFileLookup=True)
+        return _as_files(on_disk)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:

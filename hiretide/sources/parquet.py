@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hiretide.sources.files import Location
-from hiretide.sources.small import small_frame
+from hiretide.sources.small import distinct_dates, small_frame
 
 # Below this size a table may have fewer row groups than there are cores.
 SPREAD_BELOW_BYTES = 128 << 20
@@ -51,16 +51,18 @@ class ParquetTable:
         self.append(rows.subtract(self.read()))
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Make the given dates hold exactly these rows, and leave the files of other dates alone."""
+        """Make the given dates hold exactly these rows. The files of other dates stay."""
         if not dates:
             return
         written = Observation()
         writer = self._writer(rows, "overwrite", written)
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
         # A dynamic overwrite passes over a date that has no rows, which would keep its old ones.
-        for day in set(dates).difference(written.get.get("dates", ())):
-            nothing = self._empty().drop(self.date_column)
-            nothing.write.parquet(f"{self.path}/{self.date_column}={day}", mode="overwrite")
+        # The observation only spares the usual case a second pass; it never decides to empty one.
+        if not set(dates) <= set(written.get.get("dates", ())):
+            for day in set(dates).difference(distinct_dates(rows, self.date_column)):
+                nothing = self._empty().drop(self.date_column)
+                nothing.write.parquet(f"{self.path}/{self.date_column}={day}", mode="overwrite")
 
     def _empty(self) -> DataFrame:
         return small_frame(self.spark, [], self.schema)

@@ -42,7 +42,7 @@ class Store:
         )
 
     def add(self, snapshots: DataFrame, payloads: DataFrame) -> Self:
-        """Append rows to both tables as they are, to start a store from a history kept elsewhere."""
+        """Append rows to both tables as they are, to take over a history kept elsewhere."""
         run_together(
             self.snapshots.spark,
             lambda: self.snapshots.append(snapshots),

@@ -12,7 +12,7 @@ from hiretide.sources.parquet import ParquetTable
 
 
 class Warehouse(Editions):
-    """A folder of releases. A build that stops or fails its checks leaves the current one in use."""
+    """A folder of releases. A build that stops or fails leaves the current one in use."""
 
     def current(self) -> Release:
         return Release(self, *self.latest())

@@ -9,7 +9,9 @@ from hiretide.operators.grouping import join_summary
 from hiretide.streaming.sinks import BatchLog, RollingTable, each_batch
 from hiretide.streaming.state import track_keys
 
-_TALLY = "token STRING, fetched_at TIMESTAMP, attempts BIGINT, good_attempts BIGINT, timeouts BIGINT"
+_TALLY = (
+    "token STRING, fetched_at TIMESTAMP, attempts BIGINT, good_attempts BIGINT, timeouts BIGINT"
+)
 _STATUS = (
     "token STRING, attempts BIGINT, good_attempts BIGINT, timeouts BIGINT, "
     "last_good_at TIMESTAMP, failures_since BIGINT"

@@ -10,7 +10,7 @@ from hiretide import schemas
 from hiretide.functions.sql import exprs
 from hiretide.operators import envelopes, storage
 from hiretide.operators.grouping import join_summary
-from hiretide.schemas import SNAPSHOT_COLUMNS, VERSION_KEY
+from hiretide.schemas import PAYLOAD_COLUMNS, SNAPSHOT_COLUMNS
 from hiretide.session import run_together
 from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.scratch import materialized_briefly
@@ -87,7 +87,7 @@ class RawPostingLoader:
 
     def _load(self, both: DataFrame, batch_id: int) -> None:
         snapshots = both.where("is_snapshot").selectExpr(*SNAPSHOT_COLUMNS)
-        payloads = both.where("NOT is_snapshot").selectExpr(*VERSION_KEY, "first_seen_date", "payload")
+        payloads = both.where("NOT is_snapshot").selectExpr(*PAYLOAD_COLUMNS)
         new_snapshots, new_payloads = run_together(
             both.sparkSession,
             lambda: self._snapshots.write(batch_id, snapshots),

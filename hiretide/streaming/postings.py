@@ -32,14 +32,16 @@ class PostingLifecycle:
         )
 
     def writer(self, snapshots: DataFrame) -> DataStreamWriter:
-        # Jobs without an id are no postings, but they do move the latest date. One entry serves all.
+        # Jobs without an id are no postings, but they move the latest date. They share one entry.
         versions = track_keys(
             snapshots.withColumn("payload_hash", F.expr("nvl2(posting_key, payload_hash, '')")),
             schemas.VERSION_KEY,
             "collect_set(snapshot_date) AS dates",
             "max(struct(snapshot_date, fetched_at, payload_hash)) AS latest",
         )
-        changes = versions.selectExpr("posting_key", "dates", "bigint(is_new) AS versions", "latest")
+        changes = versions.selectExpr(
+            "posting_key", "dates", "bigint(is_new) AS versions", "latest"
+        )
         return each_batch(changes, self._root, self._upsert, "update")
 
     def read(self) -> DataFrame:

@@ -36,7 +36,7 @@ class Definitions:
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
-    """Equal names, types and rows, in any order of rows. Doubles may differ in their last digits."""
+    """Equal names, types and rows, in any order. Doubles may differ in their last digits."""
     actual = actual.toArrow()
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _columns(actual) == _columns(expected)

@@ -8,13 +8,18 @@ from hiretide.session import tune
 from hiretide.sources.workspace import Workspace
 from tests.building import Market, frame
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
+        # Many short jobs: compiling quickly pays more than compiling well.
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -16,13 +16,14 @@ def inputs(spark, tmp_path):
     frame(spark, schemas.RESPONSES, responses).write.parquet(f"{folder}/board_responses.parquet")
     companies = frame(spark, schemas.COMPANIES, [("acme", "Acme", "ashby", None)])
     companies.write.parquet(f"{folder}/companies.parquet")
-    (folder / "skills.csv").write_text("skill,category,pattern,confidence\nPython,tool,python,high\n")
+    taxonomy = "skill,category,pattern,confidence\nPython,tool,python,high\n"
+    (folder / "skills.csv").write_text(taxonomy)
     return folder
 
 
 @pytest.fixture
 def run(workspace):
-    return lambda command, *options: main([command, "--workspace", workspace.root, *map(str, options)])
+    return lambda *arguments: main([*map(str, arguments), "--workspace", workspace.root])
 
 
 def test_from_responses_to_answers_step_by_step(spark, run, inputs, workspace, tmp_path, capsys):
@@ -40,9 +41,11 @@ def test_from_responses_to_answers_step_by_step(spark, run, inputs, workspace, t
     shown = capsys.readouterr().out
     assert "Data Engineer" in shown and "Recruiter" not in shown
 
-    (tmp_path / "closed.sql").write_text("SELECT title, job_family FROM dim_posting WHERE NOT is_open")
+    query = "SELECT title, job_family FROM dim_posting WHERE NOT is_open"
+    (tmp_path / "closed.sql").write_text(query)
     assert run("sql", "--file", tmp_path / "closed.sql", "--csv", tmp_path / "closed") == 0
-    assert rows_of(spark.read.csv(str(tmp_path / "closed"), header=True)) == [("Recruiter", "people")]
+    exported = spark.read.csv(str(tmp_path / "closed"), header=True)
+    assert rows_of(exported) == [("Recruiter", "people")]
     assert run("sql", "DROP TABLE dim_posting") == 1
 
 
@@ -54,6 +57,13 @@ def test_the_daily_command_fails_on_a_rejected_day(run, inputs, workspace):
     assert rows_of(workspace.store.snapshots.read(), "snapshot_date") == [(day(1),)]
 
 
+def test_a_streaming_job_takes_each_input_file_once(spark, run, inputs, tmp_path):
+    for export in ("first", "second"):
+        assert run("follow", "board-status", "--inputs", inputs, "--csv", tmp_path / export) == 0
+        status = spark.read.csv(str(tmp_path / export), header=True)
+        assert rows_of(status, "token", "attempts", "failures_since") == [("acme", "3", "1")]
+
+
 def test_plain_files_can_be_persisted(run, workspace, tmp_path):
     path, text = envelope(0, "acme", [job(1)])
     (tmp_path / "plain" / path).parent.mkdir(parents=True)
@@ -63,7 +73,7 @@ def test_plain_files_can_be_persisted(run, workspace, tmp_path):
 
 
 def test_a_ready_made_query_runs_by_name(spark, data_dir, tmp_path):
-    arguments = ["query", "posting_skill_lists", "--inputs", data_dir / "sf0.001", "--csv", tmp_path / "out"]
-    assert main(list(map(str, arguments))) == 0
+    options = ["--inputs", str(data_dir / "sf0.001"), "--csv", str(tmp_path / "out")]
+    assert main(["query", "posting_skill_lists", *options]) == 0
     exported = spark.read.csv(str(tmp_path / "out"), header=True, escape='"')
     assert isinstance(json.loads(exported.first().skill_set), list)

@@ -52,7 +52,7 @@ def test_the_daily_run_equals_a_build_from_the_committed_days(spark, folder, sql
     final = Definitions(
         folder, store_snapshots=sql["committed_snapshots"], store_payloads=sql["committed_payloads"]
     )
-    sizes = {day: (rows, skill_rows) for day, rows, _, skill_rows, _ in tuples_of(final["fact_sizes"])}
+    sizes = {day: (rows, tags) for day, rows, _, tags, _ in tuples_of(final["fact_sizes"])}
     expected = [(*row, *sizes.get(row[0], (0, 0))) for row in tuples_of(sql["daily_outcomes"])]
     assert rows_of(QUERIES["daily_run"](spark, folder)) == sorted(expected)
 
@@ -66,8 +66,10 @@ def test_retagging_equals_a_build_with_the_revised_taxonomy(spark, folder, sql):
     rows = rows_of(QUERIES["retag_after_taxonomy_change"](spark, folder))
     assert {row[1] for row in rows} == {"added", "changed", "removed", "same"}
     for skill, _, *counts in rows:
-        old, new = ({key: n for key, n in fact.items() if key[0] == skill} for fact in (before, after))
-        assert counts == [sum(old.values()), sum(new.values()), len(new.keys() - old), len(old.keys() - new)]
+        old = {key: count for key, count in before.items() if key[0] == skill}
+        new = {key: count for key, count in after.items() if key[0] == skill}
+        gained, lost = new.keys() - old, old.keys() - new
+        assert counts == [sum(old.values()), sum(new.values()), len(gained), len(lost)]
 
 
 def test_the_catalog_describes_the_defined_tables(spark, folder, sql):
@@ -96,6 +98,7 @@ def test_each_match_is_alerted_once_on_one_of_its_dates(spark, folder, sql):
 def test_sketches_are_within_five_percent(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     estimated = rows_of(QUERIES["approx_distinct_postings"](spark, folder))
-    for found, exact in zip(estimated, sorted(tuples_of(Definitions(folder)["distinct_postings"])), strict=True):
+    counted = sorted(tuples_of(Definitions(folder)["distinct_postings"]))
+    for found, exact in zip(estimated, counted, strict=True):
         assert found[:3] == exact[:3]
         assert found[3:] == pytest.approx(exact[3:], rel=0.05)

@@ -26,7 +26,7 @@ def test_csv_gives_back_every_value(spark, tmp_path, width):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_hand_kept_taxonomy_is_loaded_unchanged_and_its_flaws_reported(workspace, tmp_path, line_end):
+def test_a_taxonomy_is_loaded_unchanged_and_its_flaws_reported(workspace, tmp_path, line_end):
     lines = [
         "skill,category,pattern,confidence",
         r'"The ""Loom""",,"\bnet\\share\b|a,b",high',
@@ -48,7 +48,11 @@ def test_a_hand_kept_taxonomy_is_loaded_unchanged_and_its_flaws_reported(workspa
 
 
 @pytest.mark.parametrize(
-    "text", ["skill,pattern,category,confidence\na,b,c,high", "skill,category,pattern,confidence\na,b,c,d,high"]
+    "text",
+    [
+        "skill,pattern,category,confidence\na,b,c,high",
+        "skill,category,pattern,confidence\na,b,c,d,high",
+    ],
 )
 def test_a_malformed_taxonomy_leaves_the_previous_one(workspace, tmp_path, text):
     (tmp_path / "good.csv").write_text("skill,category,pattern,confidence\nGo,language,go,high")

@@ -102,7 +102,8 @@ def test_times_need_a_full_date_and_default_to_utc(spark, evaluate, zone):
 
 def test_ratios_round_exact_halves_up(spark):
     pairs = spark.range(1, 402).selectExpr("id AS whole", "explode(sequence(0, 401, 3)) AS part")
-    for whole, part, ratio in pairs.selectExpr("*", numbers.rounded_ratio("part", "whole", 2)).collect():
+    ratios = pairs.selectExpr("*", numbers.rounded_ratio("part", "whole", 2))
+    for whole, part, ratio in ratios.collect():
         assert ratio == int(Fraction(100 * part, whole) + Fraction(1, 2)) / 100
     assert spark.sql(f"SELECT {numbers.percentage('1', '0')}").first()[0] is None
 
@@ -119,7 +120,8 @@ def test_pay_bands_need_two_ordered_amounts_in_one_currency(evaluate):
         "": None,
         None: None,
     }
-    assert [band and tuple(band) for band in evaluate(pay.pay_band("x"), cases)] == [*cases.values()]
+    bands = evaluate(pay.pay_band("x"), cases)
+    assert [band and tuple(band) for band in bands] == list(cases.values())
 
 
 def test_values_survive_being_embedded_in_sql(spark):

@@ -53,8 +53,9 @@ def test_edits_and_version_periods(market):
 def test_skill_trend_counts_a_posting_once_on_each_of_many_days(market):
     market.lists(job(1, text="SQL"), range(140)).lists(job(1, text="SQL too"), range(60, 70))
     market.lists(job(2, text=None), range(141))
-    trend = rows_of(demand.skill_trend(market.history(TAXONOMY)), "snapshot_date", "postings", "share")
-    assert trend == [(day(n), 1, 0.5) for n in range(140)] + [(day(140), 0, 0.0)]
+    trend = demand.skill_trend(market.history(TAXONOMY))
+    expected = [(day(n), 1, 0.5) for n in range(140)] + [(day(140), 0, 0.0)]
+    assert rows_of(trend, "snapshot_date", "postings", "share") == expected
 
 
 def test_reposts_are_followed_along_a_long_chain(market):
@@ -72,7 +73,8 @@ def test_reposts_are_followed_along_a_long_chain(market):
 
 def test_edited_titles_join_roles_into_one_lineage(market):
     market.lists(job(1, "A"), [0]).lists(job(2, "a "), [1]).lists(job(2, "B"), [2])
-    market.lists(job(3, "B"), [3]).lists(job(3, None), [4]).lists(job(4, None), [0]).lists(job(5, None), [0])
+    market.lists(job(3, "B"), [3]).lists(job(3, None), [4])
+    market.lists(job(4, None), [0]).lists(job(5, None), [0])
     assert rows_of(lifecycle.role_lineage(market.history())) == [
         *((f"acme:{number}", "acme:1", 3, 2, day(0), day(4)) for number in (1, 2, 3)),
         *((f"acme:{number}", f"acme:{number}", 1, 0, day(0), day(0)) for number in (4, 5)),
@@ -82,7 +84,8 @@ def test_edited_titles_join_roles_into_one_lineage(market):
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = list(range(200))
     random.Random(1).shuffle(path)
-    edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700), (None, 1)]
+    star = [(999, leaf) for leaf in range(500, 600)]
+    edges = [*zip(path, path[1:]), *star, (700, 700), (None, 1)]
     components = graphs.connected_components(frame(spark, "a INT, b INT", edges))
     assert rows_of(components, "node", "component") == [
         *((node, 0) for node in range(1, 200)),

@@ -16,7 +16,8 @@ def land(spark, workspace):
 
     def run(responses, **options):
         companies = frame(spark, schemas.COMPANIES, tracked)
-        return land_boards(frame(spark, schemas.RESPONSES, responses), companies, workspace.landing, **options)
+        fetched = frame(spark, schemas.RESPONSES, responses)
+        return land_boards(fetched, companies, workspace.landing, **options)
 
     return run
 
@@ -41,7 +42,10 @@ def test_responses_are_judged_by_status_vendor_and_body(spark):
         ("greenhouse", 200, "{}", "no list of jobs"),
         ("inhouse", 200, '{"jobs": []}', "unsupported vendor"),
     ]
-    rows = [(day(n), moment(n), ats, "acme", status, body) for n, (ats, status, body, _) in enumerate(cases)]
+    rows = [
+        (day(number), moment(number), ats, "acme", status, body)
+        for number, (ats, status, body, _) in enumerate(cases)
+    ]
     judged = boards.judge_responses(frame(spark, schemas.RESPONSES, rows))
     assert [row[1] for row in rows_of(judged, "snapshot_date", "failure")] == [c[3] for c in cases]
 
@@ -73,7 +77,8 @@ def test_the_latest_good_response_becomes_the_envelope(land, workspace):
 
 
 def test_a_date_fails_if_most_boards_are_skipped(land):
-    run = land([response(0, "acme", []), response(1, "acme", [], status=503), response(2, "other", [])])
+    half, failing = response(0, "acme", []), response(1, "acme", [], status=503)
+    run = land([half, failing, response(2, "unlisted", [])])
     assert run.failed_dates == [day(1), day(2)]
 
 
@@ -127,4 +132,5 @@ def test_files_keep_their_names_and_text(spark, workspace):
 def test_plain_files_of_another_program_can_be_read(spark, tmp_path):
     (tmp_path / "2025-01-06").mkdir()
     (tmp_path / "2025-01-06" / "ashby__a+b c.json").write_text("{\n}")
-    assert rows_of(read_plain_files(spark, str(tmp_path))) == [("2025-01-06/ashby__a+b c.json", "{\n}")]
+    files = read_plain_files(spark, str(tmp_path))
+    assert rows_of(files) == [("2025-01-06/ashby__a+b c.json", "{\n}")]

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from hiretide.learning import closure, forecast, job_family, occupations, pay, skill_discovery
@@ -31,14 +32,15 @@ def held_out(rows):
 def test_job_families_are_recognised_from_descriptions(spark, folder, sql):
     rows = models.infer_job_family(spark, folder).collect()
     described = [row for row in sql["attribute_rows"].to_pylist() if row["description_text"]]
-    assert sorted(row.posting_key for row in rows) == sorted(row["posting_key"] for row in described)
+    assert sorted(row[0] for row in rows) == sorted(row["posting_key"] for row in described)
     assert np.mean([row.predicted_family == row.rule_family for row in held_out(rows)]) >= 0.85
     assert all(0 <= row.confidence <= 1 and row.predicted_family != "other" for row in rows)
 
 
 def test_implied_skills_beat_the_patterns(spark, folder, sql):
     rows = models.infer_implied_skills(spark, folder).collect()
-    versions = {(v["posting_key"], v["payload_hash"]): v for v in sql["labelled_versions"].to_pylist()}
+    labelled = sql["labelled_versions"].to_pylist()
+    versions = {(row["posting_key"], row["payload_hash"]): row for row in labelled}
     assert len(rows) == len(versions)
     assert all(row.matched_skills == versions[row[:2]]["matched_skills"] for row in rows)
 
@@ -113,8 +115,9 @@ def test_one_posting_is_enough_to_run(market, tmp_path, title, family, midpoint)
 
 def test_companies_sit_at_their_nearest_centre(spark, folder, sql):
     rows = rows_of(models.cluster_company_profiles(spark, folder))
-    roles = sql["dim_posting"].to_pandas().dropna(subset="requisition_key").drop_duplicates("requisition_key")
-    profiles = roles.groupby("company_token").job_family.value_counts(normalize=True).unstack(fill_value=0)
+    columns = ["company_token", "requisition_key", "job_family"]
+    roles = sql["dim_posting"].select(columns).to_pandas().dropna().drop_duplicates()
+    profiles = pd.crosstab(roles.company_token, roles.job_family, normalize="index")
     assert [row[0] for row in rows] == list(profiles.index)
     clusters = np.array([row[2] for row in rows])
     centres = profiles.groupby(clusters).mean().to_numpy()
@@ -123,7 +126,8 @@ def test_companies_sit_at_their_nearest_centre(spark, folder, sql):
     assert [row[3] for row in rows] == pytest.approx(own)
     assert (own <= distances.min(axis=1) + 1e-12).mean() >= 0.98
     assert (own**2).sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
-    assert [row[:3] for row in rows_of(models.cluster_company_profiles(spark, folder))] == [r[:3] for r in rows]
+    again = rows_of(models.cluster_company_profiles(spark, folder))
+    assert [row[:3] for row in again] == [row[:3] for row in rows]
 
 
 def test_skills_taken_out_of_the_taxonomy_are_found_again(spark, folder, sql):
@@ -153,7 +157,11 @@ def test_a_steady_rise_is_continued_and_noise_is_not(spark):
     shares = frame(
         spark,
         "kind STRING, name STRING, week_start DATE, open_roles BIGINT, share DOUBLE",
-        [("skill", name, day(7 * n), 1000, x) for name in series for n, x in enumerate(series[name])],
+        [
+            ("skill", name, day(7 * week), 1000, share)
+            for name in series
+            for week, share in enumerate(series[name])
+        ],
     )
     ahead = dict(rows_of(forecast.forecast_shares(shares, 1), "name", "forecast_share"))
     assert ahead == pytest.approx({"rising": 0.22, "noisy": 0.2, "new": 0.3}, abs=0.002)

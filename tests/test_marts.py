@@ -31,7 +31,7 @@ def test_each_vendor_is_read_by_its_own_paths(market):
 
 
 def test_a_misshapen_field_spoils_no_other(market):
-    odd = {"title": 1e-07, "location": "Paris", "departments": [], "updated_at": "2025", "content": " "}
+    odd = dict(title=1e-07, location="Paris", departments=[], updated_at="2025", content=" ")
     market.lists({"id": 1, **odd}, [0], ats="greenhouse")
     market.lists({"id": 2, "location": {"name": None}, "departments": ["x"]}, [0], ats="greenhouse")
     columns = "title location_raw department updated_at is_remote description_text".split()
@@ -71,12 +71,14 @@ def test_the_latest_fetch_with_a_stored_payload_gives_the_attributes(market):
 
 
 def test_a_role_listed_in_many_places_counts_once(market):
-    for number, title in enumerate(["Data Engineer", "DATA ENGINEER", " data engineer ", "Recruiter", None]):
+    titles = ["Data Engineer", "DATA ENGINEER", " data engineer ", "Recruiter", None]
+    for number, title in enumerate(titles):
         market.lists(job(number, title, isRemote=number == 0), [1])
     market.lists(job(1), [0], token="gone")
     history = market.history()
     fact = marts.fct_posting_snapshot(marts.listings(history.unified()))
-    assert rows_of(fact.where("company_token = 'acme'"), "requisition_weight") == [(1 / 3,)] * 3 + [(1,)]
+    weights = rows_of(fact.where("company_token = 'acme'"), "requisition_weight")
+    assert weights == [(1 / 3,)] * 3 + [(1,)]
     columns = "company_token open_postings open_requisitions pct_remote postings_per_requisition"
     assert rows_of(marts.dim_company(history), *columns.split()) == [("acme", 5, 2, 20.0, 2.5)]
 
@@ -93,4 +95,7 @@ def test_skill_lists_over_history_and_as_last_seen(market):
     tallies = tallies_of_history(history)
     assert_same_rows(tallies, tallies_of_fact(marts.fct_posting_skill(history.unified())))
     current = reports.open_feed(marts.dim_posting(history), tallies, "current")
-    assert rows_of(current, "posting_key", "skills") == [("acme:1", ["SQL", "Spark"]), ("acme:2", [])]
+    assert rows_of(current, "posting_key", "skills") == [
+        ("acme:1", ["SQL", "Spark"]),
+        ("acme:2", []),
+    ]

@@ -38,8 +38,8 @@ def contents(store):
 def test_the_store_gives_back_what_landed(persist, workspace, days_per_commit):
     added = persist(EDITED_AND_REVERTED, days_per_commit=days_per_commit)
     assert added == {day(0): 2, day(1): 1, day(2): 0}
-    store = workspace.store
-    loaded = load_raw_postings(store.snapshots.read(), store.payloads.read(), workspace.raw_postings)
+    snapshots, payloads = workspace.store.snapshots.read(), workspace.store.payloads.read()
+    loaded = load_raw_postings(snapshots, payloads, workspace.raw_postings)
     assert (loaded.unresolved_rows, tuple(loaded.coverage)) == (0, (5, 1, 3, day(0), day(2)))
     assert rows_of(workspace.raw_postings.read(), "snapshot_date", "payload") == [
         (day(0), compact(job(1, "Before"))),
@@ -69,7 +69,8 @@ def test_a_rerun_changes_nothing(persist, workspace):
 def test_a_refetched_day_is_replaced_even_by_nothing_but_payloads_stay(persist, workspace):
     persist(EDITED_AND_REVERTED)
     persist([envelope(0, "acme", []), envelope(1, "acme", [])], day=day(0))
-    assert rows_of(workspace.store.snapshots.read(), "snapshot_date") == [(day(1),), (day(1),), (day(2),)]
+    remaining = rows_of(workspace.store.snapshots.read(), "snapshot_date")
+    assert remaining == [(day(1),), (day(1),), (day(2),)]
     assert workspace.store.payloads.read().count() == 3
 
 
@@ -96,15 +97,18 @@ def test_missing_input_is_an_error(persist, workspace, market):
 
 def test_faults_are_listed_and_repaired(spark, market, tmp_path):
     market.lists(job("doubled"), [0, 0], copies=2).lists(job("unused"), [])
-    market.lists(job("landed"), [0], copies=0).lists(job("lost"), [1], copies=0).lists(job(None), [1])
-    assert rows_of(storage.mismatches(market.snapshots, market.payloads), "problem", "row_error") == [
+    market.lists(job("landed"), [0], copies=0).lists(job("lost"), [1], copies=0)
+    market.lists(job(None), [1])
+    faults = storage.mismatches(market.snapshots, market.payloads)
+    assert rows_of(faults, "problem", "row_error") == [
         ("missing", -1),
         ("missing", -1),
         ("no_id", -1),
         ("repeated", 2),
         ("unused", 0),
     ]
-    files = frame(spark, schemas.LANDING_FILES, [envelope(5, "acme", [job("landed")] * 2 + [job("new")])])
+    landed = envelope(5, "acme", [job("landed"), job("landed"), job("new")])
+    files = frame(spark, schemas.LANDING_FILES, [landed])
     repaired = repair_store(market.snapshots, market.payloads, files, str(tmp_path))
     kept, stored = repaired.store.snapshots.read(), repaired.store.payloads.read()
     assert rows_of(kept, "posting_id") == [("doubled",), ("doubled",), ("landed",)]
@@ -129,8 +133,8 @@ def test_the_daily_job_commits_only_good_days_and_can_be_repeated(spark, workspa
     def run():
         fetched = frame(spark, schemas.RESPONSES, responses)
         days = run_daily(fetched, companies, frame(spark, schemas.TAXONOMY, TAXONOMY), workspace)
-        tables = workspace.warehouse.current().read_all()
-        return days, contents(workspace.store), rows_of(tables["dim_posting"], "posting_key", "is_open")
+        postings = workspace.warehouse.current().read("dim_posting")
+        return days, contents(workspace.store), rows_of(postings, "posting_key", "is_open")
 
     days, store, postings = run()
     assert [(d.boards, d.postings, d.outcome, d.payloads_added) for d in days] == [

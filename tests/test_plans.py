@@ -37,7 +37,8 @@ def configured(spark, settings):
 
 
 @pytest.mark.parametrize(
-    "name", ["dim_posting", "fct_posting_skill", "landed_observations", "posting_search", "posting_edits"]
+    "name",
+    ["dim_posting", "fct_posting_skill", "landed_observations", "posting_search", "posting_edits"],
 )
 def test_plans_have_no_python_and_no_join_of_all_pairs(spark, data_dir, plan_of, name):
     plan = plan_of(all_queries()[name](spark, str(data_dir / "sf0.001")))
@@ -49,7 +50,8 @@ def test_tagging_shuffles_no_text(spark, data_dir, plan_of):
         spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
         for name in ("store_snapshots", "store_payloads", "skills")
     )
-    plan = plan_of(marts.fct_posting_skill(History.of(snapshots, payloads, skills).unified()), "formatted")
+    fact = marts.fct_posting_skill(History.of(snapshots, payloads, skills).unified())
+    plan = plan_of(fact, "formatted")
     shuffled = re.findall(r"\) Exchange\nInput.*", plan)
     assert len(shuffled) == 2
     assert not re.search("payload#|description|content", " ".join(shuffled))
@@ -75,14 +77,16 @@ def test_a_role_with_a_third_of_all_listings_is_split_over_tasks(spark, plan_of)
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k",
     }
     with configured(spark, scaled_down):
-        totals = marts.fct_posting_snapshot(listed).selectExpr("min(requisition_weight)", "max(posting_key)")
+        fact = marts.fct_posting_snapshot(listed)
+        totals = fact.selectExpr("min(requisition_weight)", "max(posting_key)")
         assert totals.collect()[0][0] == 1 / 100_000
         assert "skew=true" in plan_of(totals)
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     path = scratch.scratch_folder(spark, "trial")
-    assert path.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert path.startswith(shared)
     assert path != scratch.scratch_folder(spark, "trial")
 
 

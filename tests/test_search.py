@@ -14,7 +14,7 @@ def feed(spark):
         "posting_key STRING, company STRING, title STRING, family STRING, seniority STRING, "
         "location STRING, remote BOOLEAN, pay STRING, age BIGINT, skills ARRAY<STRING>",
         [
-            ("1", "Zed", "Data Engineer", "data engineering", "mid", "Oslo", True, "", 10, ["SQL"] * 9),
+            ("1", "Zed", "Data Engineer", "research", "mid", "Oslo", True, "", 10, ["SQL"] * 9),
             ("2", "éa", "100% Sales", "sales", "senior", "", False, "$1K", 9, []),
             ("3", "b", None, "other", "unspecified", "Oslo", True, "", None, ["Go"]),
             ("4", "A", "Analyst", "analytics", "mid", "", False, "", -1, ["SQL"]),
@@ -43,7 +43,8 @@ def test_filters(spark, feed, searches_per_pass):
         ({"data_only": True, "remote_only": True}, "1"),
         ({"pay_only": True}, "2"),
     ]
-    matches = search.run_searches(feed, saved(spark, *(case[0] for case in cases)), searches_per_pass)
+    searches = saved(spark, *(filters for filters, _ in cases))
+    matches = search.run_searches(feed, searches, searches_per_pass)
     expected = [(number, key) for number, (_, keys) in enumerate(cases) for key in keys]
     assert rows_of(matches, "search_id", "posting_key") == expected
 

@@ -23,7 +23,7 @@ def random_postings(count, skills, longest):
             f"p{number}",
             "giant" if chance.random() < 1 / 3 else f"c{chance.randrange(8)}",
             chance.random() < 0.6,
-            names[:4] if number % 3 == 0 else sorted(chance.sample(names, chance.randint(0, longest))),
+            sorted(chance.sample(names, chance.randint(0, longest))) if number % 3 else names[:4],
         )
         for number in range(count)
     ]
@@ -47,7 +47,7 @@ def test_similar_postings_are_the_exact_nearest(spark, shape, split_above):
         }
         best = sorted((value for value in closeness.values() if value >= 0.5), reverse=True)[:5]
         neighbours = [(-row.similarity, row.similar_key) for row in found[key]]
-        assert [(row.position, row.similarity) for row in found[key]] == list(enumerate(best, start=1))
+        assert [(row.position, row.similarity) for row in found[key]] == [*enumerate(best, 1)]
         assert neighbours == sorted({(-closeness[other], other) for _, other in neighbours})
 
 
@@ -56,7 +56,8 @@ def test_a_close_neighbour_is_found_behind_a_crowd_of_smaller_sets(spark, shared
     # The closed postings make every skill commoner than a, b and c, on which the crowd gathers.
     postings = [(f"closed{n}", "asking", False, [*"defgwxyz"]) for n in range(30)]
     postings += [(f"crowd{n}", f"c{n}", True, [*"abc"]) for n in range(20)]
-    postings += [("asker", "asking", False, [*shared, *"wx"]), ("near", "b", True, [*shared, *"yz"])]
+    postings.append(("asker", "asking", False, [*shared, *"wx"]))
+    postings.append(("near", "other", True, [*shared, *"yz"]))
     nearest = similarity.similar_postings(frame(spark, POSTINGS, postings), 1, split_above=1)
     (found,) = nearest.where("posting_key = 'asker'").collect()
     assert found.similarity == len(shared) / (len(shared) + 4)
@@ -64,9 +65,12 @@ def test_a_close_neighbour_is_found_behind_a_crowd_of_smaller_sets(spark, shared
 
 def test_frequent_stacks_are_all_found(spark):
     postings = random_postings(900, 14, 8)
-    counts = Counter(s for *_, skills in postings for n in range(2, 6) for s in combinations(skills, n))
+    counts = Counter(
+        stack for *_, skills in postings for n in range(2, 6) for stack in combinations(skills, n)
+    )
     found = skill_mix.frequent_stacks(frame(spark, POSTINGS, postings)).collect()
-    assert {tuple(row.skills): row.roles for row in found} == {s: n for s, n in counts.items() if n >= 5}
+    frequent = {stack: roles for stack, roles in counts.items() if roles >= 5}
+    assert {tuple(row.skills): row.roles for row in found} == frequent
 
 
 def test_no_move_or_merger_improves_the_communities(spark):
@@ -80,16 +84,20 @@ def test_no_move_or_merger_improves_the_communities(spark):
         for a, b, weight in edges:
             strengths[division[a]] += weight
             strengths[division[b]] += weight
-        return inside / total - sum((strength / (2 * total)) ** 2 for strength in strengths.values())
+        return inside / total - sum((part / (2 * total)) ** 2 for part in strengths.values())
 
     categories = {f"s{n:02d}": [None, "a", "b"][n % 3] for n in range(20)}
-    taxonomy = frame(spark, schemas.TAXONOMY, [(*entry, None, None) for entry in categories.items()])
+    rules = [(skill, category, None, None) for skill, category in categories.items()]
+    taxonomy = frame(spark, schemas.TAXONOMY, rules)
     rows = divide_skills(pairs, taxonomy).collect()
     division = {row.skill: row.community for row in rows}
     assert rows[0].modularity == pytest.approx(modularity(division))
-    assert all(community <= skill and division[community] == community for skill, community in division.items())
+    assert all(name <= skill and division[name] == name for skill, name in division.items())
 
     names = set(division.values())
     moves = [division | {skill: name} for skill in division for name in [*names, "new"]]
-    mergers = [{s: a if c == b else c for s, c in division.items()} for a, b in combinations(names, 2)]
+    mergers = [
+        {skill: kept if name == merged else name for skill, name in division.items()}
+        for kept, merged in combinations(names, 2)
+    ]
     assert max(map(modularity, [categories, *moves, *mergers])) <= modularity(division) + 1e-8

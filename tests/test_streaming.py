@@ -42,7 +42,8 @@ def deliver(spark, tmp_path):
         inboxes = [(str(tmp_path / f"inbox{n}"), schema) for n, schema in enumerate(stream_schemas)]
 
         def make_writer():
-            return stream_job.writer(*(spark.readStream.schema(s).parquet(path) for path, s in inboxes))
+            streams = (spark.readStream.schema(schema).parquet(path) for path, schema in inboxes)
+            return stream_job.writer(*streams)
 
         for number, delivery in enumerate(deliveries):
             for (path, schema), rows in zip(inboxes, delivery):
@@ -59,10 +60,12 @@ def deliver(spark, tmp_path):
 def snapshots_arrive(market, deliver):
     """The newest day comes first, then a backfill, then a repeat and a second listing of a role."""
     market.lists(job(1, text="Python and SQL"), [8])
-    market.lists(job(1, text="Python"), [0, 1]).lists(job(2, "Recruiter", "SQL"), [1]).lists(job(None), [1])
+    market.lists(job(1, text="Python"), [0, 1]).lists(job(2, "Recruiter", "SQL"), [1])
+    market.lists(job(None), [1])
     market.lists(job(1, text="Python"), [1]).lists(job(3), [1])
     rows = market.snapshot_rows
-    return lambda stream_job: deliver(stream_job, [schemas.SNAPSHOTS], [[rows[:1]], [rows[1:5]], [rows[5:]]])
+    deliveries = [[rows[:1]], [rows[1:5]], [rows[5:]]]
+    return lambda stream_job: deliver(stream_job, [schemas.SNAPSHOTS], deliveries)
 
 
 def test_lifecycle(spark, workspace, snapshots_arrive):
@@ -131,7 +134,8 @@ def test_snapshots_wait_for_their_payloads(spark, market, workspace, deliver):
 
 
 def test_a_late_good_response_clears_only_the_failures_before_it(spark, workspace, deliver):
-    companies = frame(spark, schemas.COMPANIES, [(t, t, "ashby", None) for t in ("acme", "dead", "new")])
+    tracked = [(token, token, "ashby", None) for token in ("acme", "dead", "new")]
+    companies = frame(spark, schemas.COMPANIES, tracked)
     timeouts = [response(n, "acme", [], status=None) for n in (1, 2, 4)]
     deliveries = [
         [[response(0, "acme", []), *timeouts, response(0, "dead", [], status=404)]],

@@ -41,7 +41,8 @@ def test_null_invalid_and_capital_patterns_match_nothing(spark):
 
 
 def test_every_taxonomy_row_matches_on_its_own(spark):
-    assert tagged(spark, ["a b"], [r"\ba\b|\bb\b|a b", "a", "a"]) == {"a b": [r"\ba\b|\bb\b|a b", "a", "a"]}
+    patterns = [r"\ba\b|\bb\b|a b", "a", "a"]
+    assert tagged(spark, ["a b"], patterns) == {"a b": patterns}
 
 
 def test_an_empty_taxonomy_matches_nothing(spark):
@@ -51,7 +52,9 @@ def test_an_empty_taxonomy_matches_nothing(spark):
 @pytest.mark.parametrize("rules_per_pass", [1000, 70])
 def test_shortcuts_agree_with_plain_regular_expressions(spark, rules_per_pass):
     chance = random.Random(5)
-    pieces = r"a b ab é \b \b \s . \. ^ $ | a? b+ (a|b) (ab)? (^|\s) [ab] [^a] [\s.] \+ \\ 🚀".split()
+    pieces = r"""
+        a b ab é 🚀 \b \b \s . \. \+ \\ ^ $ | a? b+ (a|b) (ab)? (^|\s) [ab] [^a] [\s.]
+    """.split()
     patterns = {"".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(250)}
     texts = {"".join(chance.choices("aabb é.+\\\n🚀", k=chance.randint(1, 6))) for _ in range(300)}
     plain = {pattern: re.compile(pattern.replace("$", r"\Z"), re.ASCII) for pattern in patterns}

@@ -102,9 +102,11 @@ def test_the_catalog_shows_the_same_rows_and_can_be_registered_twice(spark, soun
 
 
 def test_refreshing_new_and_backfilled_days_equals_a_full_build(spark, sound, workspace):
-    untouched = Path(built(sound, workspace).table("fct_posting_skill").path, f"snapshot_date={day(1)}")
+    fact = built(sound, workspace).table("fct_posting_skill")
+    untouched = Path(fact.path, f"snapshot_date={day(1)}")
     files_before = sorted(untouched.iterdir())
-    for number, jobs in [(5, [job(2, text="SQL"), job(7)]), (3, [job(1, "Older"), job(2, "Older")])]:
+    landed = {5: [job(2, text="SQL"), job(7)], 3: [job(1, "Older"), job(2, "Older")]}
+    for number, jobs in landed.items():
         files = frame(spark, schemas.LANDING_FILES, [envelope(number, "acme", jobs)])
         dates = persist_days(files, workspace.store, workspace.landing.quarantine)
         incremental.refresh_marts(workspace.store, workspace.warehouse, dates)
@@ -149,7 +151,8 @@ def test_a_revised_taxonomy_is_applied_once(spark, sound, workspace):
     python, sql, _ = TAXONOMY
     revised = frame(spark, schemas.TAXONOMY, [python, sql, sql, ("And", None, "and", None)])
     changes = incremental.apply_taxonomy(workspace.store, workspace.warehouse, revised)
-    assert dict(rows_of(changes)) == {"And": "added", "Python": "same", "SQL": "changed", "Spark": "removed"}
+    expected = {"And": "added", "Python": "same", "SQL": "changed", "Spark": "removed"}
+    assert dict(rows_of(changes)) == expected
     assert_same_rows(workspace.warehouse.current().read("skills"), revised)
     assert_equals_a_full_build(workspace)
 
