@@ -20,7 +20,7 @@ from hiretide.operators.grouping import top
 from hiretide.operators.staging import DESCRIPTION
 from hiretide.sources.scratch import materialize
 
-VOCABULARY_SIZE = 20_000
+VOCABULARY_SIZE = 5000
 # How much more unevenly than by chance a phrase must be spread over the families to be used.
 MIN_UNEVENNESS = 3.0
 

@@ -106,51 +106,56 @@ def company_momentum(unified: DataFrame) -> DataFrame:
     )
 
 
-def weekly_totals(snapshot_fact: DataFrame) -> DataFrame:
-    """Weekly hiring by family and seniority with all subtotals, which are labelled `all`."""
+def weekly_totals(listed: DataFrame) -> DataFrame:
+    """Weekly hiring by family and seniority with all subtotals, which are labelled `all`.
+
+    `listed` is the snapshot fact or its unweighted rows. A role's weights sum to 1 on each of its
+    days, so counting those days gives the same `role_days`.
+    """
+    week, family, band = "week_start", "job_family", "seniority_band"
+    role = [week, family, band, "company_token", "requisition_key"]
     # Days are folded first, because the subtotals and distinct counts each multiply their input.
-    per_posting = (
-        snapshot_fact.selectExpr("*", week_start("snapshot_date") + " AS week_start")
-        .groupBy(
-            "week_start",
-            "job_family",
-            "seniority_band",
-            "company_token",
-            "requisition_key",
-            "posting_key",
-        )
+    per_posting = materialize(
+        listed.selectExpr("*", f"{week_start('snapshot_date')} AS {week}")
+        .groupBy(*role, "posting_key")
         .agg(
             *exprs(
                 "count(*) AS days",
-                "sum(requisition_weight) AS weight",
+                "bit_or(shiftleft(1, weekday(snapshot_date))) AS weekdays",
                 "count_if(is_remote) AS remote_days",
                 "count_if(has_disclosed_pay) AS pay_days",
             )
         )
     )
-    week, family, band = "week_start", "job_family", "seniority_band"
-    levels = [[week, family, band], [week, family], [week, band], [week]]
-    totals = per_posting.groupingSets(levels, week, family, band).agg(
-        *exprs(
-            "sum(days) AS posting_days",
-            "sum(weight) AS role_days",
-            "count(DISTINCT posting_key) AS postings",
-            "count(DISTINCT requisition_key) AS roles",
-            "count(DISTINCT company_token) AS companies",
-            "sum(remote_days) / sum(days) AS remote_share",
-            "sum(pay_days) / sum(days) AS pay_share",
-        )
+    per_role = per_posting.groupBy(*role).agg(*exprs("bit_count(bit_or(weekdays)) AS days"))
+
+    def subtotals(rows: DataFrame, *aggregates: str) -> DataFrame:
+        levels = [[week, family, band], [week, family], [week, band], [week]]
+        totals = rows.groupingSets(levels, week, family, band).agg(*exprs(*aggregates))
+        return totals.fillna("all", [family, band])
+
+    postings = subtotals(
+        per_posting,
+        "sum(days) AS posting_days",
+        "count(DISTINCT posting_key) AS postings",
+        "sum(remote_days) / sum(days) AS remote_share",
+        "sum(pay_days) / sum(days) AS pay_share",
     )
-    return totals.fillna("all", [family, band])
+    roles = subtotals(
+        per_role,
+        "double(sum(days)) AS role_days",
+        "count(*) AS roles",
+        "count(DISTINCT company_token) AS companies",
+    )
+    figures = "posting_days role_days postings roles companies remote_share pay_share".split()
+    return postings.join(roles, [week, family, band]).selectExpr(week, family, band, *figures)
 
 
 def pay_bands(postings: DataFrame) -> DataFrame:
     """Published pay in thousands per currency, job family and seniority. Nothing is converted."""
     group = ["currency", "job_family", "seniority_band"]
-    bands = (
-        postings.selectExpr("*", f"inline(array({pay_band('compensation_summary')}))")
-        .where("currency IS NOT NULL")
-    )
+    parsed = postings.selectExpr("*", f"inline(array({pay_band('compensation_summary')}))")
+    bands = parsed.where("currency IS NOT NULL")
     histogram = cumulative_histogram(bands, group, "midpoint", "min(low) low", "max(high) high")
     return histogram.groupBy(*group).agg(
         *exprs(

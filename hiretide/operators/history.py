@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Sequence
+from dataclasses import KW_ONLY, dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -21,58 +21,37 @@ from hiretide.sources.store import Store
 
 @dataclass
 class History:
-    """Snapshots, their payloads, and the parsed `versions` of those payloads."""
+    """Snapshots and their payloads.
+
+    The postings of a history have a title with its labels, the given `fields` and, if there is a
+    taxonomy, its `matches` in the description.
+    """
 
     snapshots: DataFrame
     payloads: DataFrame
-    versions: DataFrame
     taxonomy: DataFrame | None = None
-    is_materialized: bool = False
+    fields: Collection[str] = SHORT_FIELDS
+    _: KW_ONLY
+    # The payload rows to parse, if not `payloads` as they are, and the result if it is known.
+    to_parse: DataFrame | None = None
+    parsed: DataFrame | None = None
 
-    @classmethod
-    def of(
-        cls,
-        snapshots: DataFrame,
-        payloads: DataFrame,
-        taxonomy: DataFrame | None = None,
-        fields: Collection[str] = SHORT_FIELDS,
-    ) -> History:
-        """A history whose postings have the given fields and, given a taxonomy, `matches`."""
-        return cls(snapshots, payloads, parse_versions(payloads, taxonomy, fields), taxonomy)
+    def __post_init__(self) -> None:
+        if self.to_parse is None:
+            self.to_parse = self.payloads
 
     @classmethod
     def in_store(
         cls, store: Store, taxonomy: DataFrame | None = None, fields: Collection[str] = SHORT_FIELDS
     ) -> History:
-        """Like `of`, for the tables of a store."""
-        versions = parse_versions(store.payloads.read_for_parsing(), taxonomy, fields)
-        return cls(store.snapshots.read(), store.payloads.read(), versions, taxonomy)
-
-    @classmethod
-    def of_batch(
-        cls, snapshots: DataFrame, payloads: DataFrame, taxonomy: DataFrame | None = None
-    ) -> History:
-        """Like `of`, for a few days of a long history: only the payloads they name are parsed."""
-        named = materialize(snapshots.selectExpr(*VERSION_KEY).distinct())
-        needed = payloads.join(named, VERSION_KEY, "left_semi")
-        return cls(snapshots, needed, parse_versions(needed, taxonomy), taxonomy)
-
-    def parsed_once(self) -> History:
-        """The same history with its versions computed now, for callers that use it repeatedly."""
-        if self.is_materialized:
-            return self
-        return replace(self, versions=materialize(self.versions), is_materialized=True)
+        """The history in a store, as it is now."""
+        snapshots, payloads = store.snapshots.read(), store.payloads.read()
+        return cls(snapshots, payloads, taxonomy, fields, to_parse=store.payloads.spread(payloads))
 
     def with_snapshots(self, snapshots: DataFrame) -> History:
         """Other snapshot rows, such as those of one batch, over the same payloads."""
         return replace(self, snapshots=snapshots)
 
-    def with_digests(self) -> History:
-        """The same history with a digest for each description, to compare them but shuffle none."""
-        texts = [name for name in self.versions.columns if name.endswith(DESCRIPTION)]
-        digested = self.versions.withColumns({name: F.sha2(name, 256) for name in texts})
-        return replace(self, versions=digested)
-
     def until(self, day: date | None) -> History:
         """The history as it stood on a date."""
         return self.with_snapshots(self.snapshots.where(f"snapshot_date <= {date_literal(day)}"))
@@ -84,6 +63,29 @@ class History:
         day.latest_date = self.latest_date
         return day
 
+    def narrowed(self, key: Sequence[str] = VERSION_KEY) -> History:
+        """The same history, parsing only the payloads that share a key with its snapshots.
+
+        This pays for a few days of a long history, above all if descriptions are read.
+        """
+        if self.parsed is not None:
+            return self
+        named = materialize(self.listed().selectExpr(*key).distinct())
+        return replace(self, to_parse=self.to_parse.join(named, list(key), "left_semi"))
+
+    def parsed_once(self) -> History:
+        """The same history with its versions computed now, for callers that use it repeatedly."""
+        if self.parsed is not None:
+            return self
+        return replace(self, parsed=materialize(self.versions))
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        """The result of `parse_versions`."""
+        if self.parsed is not None:
+            return self.parsed
+        return parse_versions(self.to_parse, self.taxonomy, self.fields)
+
     @cached_property
     def latest_date(self) -> date | None:
         """The latest date of `sightings`, or None if there are none."""
@@ -117,13 +119,19 @@ class History:
     def expand(self, rows: DataFrame) -> DataFrame:
         """Join rows with a version key, `ats` and `company_token` to each copy of the version."""
         # Below a broadcast join, generated code would parse a version again for each of its rows.
-        versions = self.versions if self.is_materialized else self.versions.hint("merge")
+        versions = self.versions.hint("merge") if self.parsed is None else self.parsed
         return choose_vendor(rows.join(versions, VERSION_KEY))
 
-    def describe(self, rows: DataFrame) -> DataFrame:
-        """Like `expand`, but a version that is stored twice doesn't multiply rows."""
-        versions = self.versions.dropDuplicates(VERSION_KEY)
-        return choose_vendor(rows.join(versions, VERSION_KEY))
+    def describe(self, rows: DataFrame, digests: bool = False) -> DataFrame:
+        """Like `expand`, but a version that is stored twice doesn't multiply rows.
+
+        With `digests`, descriptions are replaced by their hashes, to be compared but not shuffled.
+        """
+        versions = self.versions
+        if digests:
+            texts = [name for name in versions.columns if name.endswith(DESCRIPTION)]
+            versions = versions.withColumns({name: F.sha2(name, 256) for name in texts})
+        return choose_vendor(rows.join(versions.dropDuplicates(VERSION_KEY), VERSION_KEY))
 
 
 def _greatest_date(rows: DataFrame) -> date | None:

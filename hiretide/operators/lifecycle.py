@@ -79,7 +79,7 @@ def posting_edits(history: History) -> DataFrame:
         f"lag(ats) {by_date} AS previous_ats",
     ).where("payload_hash IS DISTINCT FROM previous_hash OR ats != previous_ats")
 
-    runs = history.with_digests().describe(run_starts)
+    runs = history.describe(run_starts, digests=True)
     changed = ", ".join(
         f"IF({field} <=> lag({field}) {by_date}, NULL, '{field}')" for field in WATCHED_FIELDS
     )

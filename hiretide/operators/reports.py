@@ -9,7 +9,9 @@ from hiretide.functions.numbers import percentage
 from hiretide.functions.sql import constant, date_literal, exprs, quoted
 from hiretide.functions.titles import JOB_FAMILIES, SENIORITY_BANDS
 from hiretide.operators.grouping import top
-from hiretide.operators.skill_lists import Scope, skill_lists
+from hiretide.operators.history import History
+from hiretide.operators.marts import posting_states, with_lifecycle
+from hiretide.operators.skill_lists import Scope, skill_lists, tallies_of_history
 
 TOP_SKILLS = 16
 TOP_COMPANIES = 12
@@ -36,6 +38,14 @@ def open_feed(dim_posting: DataFrame, tallies: DataFrame, scope: Scope = "histor
     )
 
 
+def feed_of_history(history: History, scope: Scope = "history") -> DataFrame:
+    """`open_feed` without a warehouse. Only the texts of open postings are parsed and tagged."""
+    today = history.latest_day().narrowed(["posting_key"]).parsed_once()
+    counted = today.with_snapshots(history.snapshots) if scope == "history" else today
+    postings = with_lifecycle(posting_states(today), history.latest_date)
+    return open_feed(postings, tallies_of_history(counted), scope)
+
+
 def market_summary(dim_posting: DataFrame, dim_company: DataFrame, listed: DataFrame) -> DataFrame:
     """One row of headline figures. `listed` is the snapshot fact, with or without its weights."""
     parts = [
@@ -80,11 +90,13 @@ def skill_counts(tallies: DataFrame, latest_date: date | None) -> DataFrame:
     )
 
 
-def top_skills(counts: DataFrame, scope: Scope = "history", count: int = TOP_SKILLS) -> DataFrame:
-    """The most requested skills in `skill_counts`, over the whole history or on the latest date."""
-    measure = {"history": "postings", "current": "open_postings"}[scope]
-    demand = counts.selectExpr("skill", f"{measure} AS postings").where("postings > 0")
-    return top(demand, count, "postings", "skill")
+def top_skills(
+    tallies: DataFrame, latest_date: date | None = None, count: int = TOP_SKILLS
+) -> DataFrame:
+    """The skills with the most posting-days or, given the latest date, the most open postings."""
+    measure = "open_postings" if latest_date else "postings"
+    demand = skill_counts(tallies, latest_date).selectExpr("skill", f"{measure} AS postings")
+    return top(demand.where("postings > 0"), count, "postings", "skill")
 
 
 def top_companies(dim_company: DataFrame, count: int = TOP_COMPANIES) -> DataFrame:

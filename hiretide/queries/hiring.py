@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.operators import demand, lifecycle, marts, summaries
 from hiretide.queries.common import TITLE_ONLY, postings_of, stored_history
-from hiretide.queries.postings import fct_posting_snapshot
 from hiretide.sources.inputs import Inputs
 from hiretide.sources.scratch import materialize
 
@@ -28,7 +27,8 @@ def company_hiring_momentum(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weekly_hiring_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekly hiring by family and seniority, with all subtotals."""
-    return demand.weekly_totals(fct_posting_snapshot(spark, sf_dir))
+    history = stored_history(spark, sf_dir, marts.LISTING_FIELDS)
+    return demand.weekly_totals(marts.listings(history.unified()))
 
 
 def pay_bands(spark: SparkSession, sf_dir: str) -> DataFrame:

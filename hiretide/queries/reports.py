@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.operators import marts, reports, search
-from hiretide.operators.skill_lists import Scope, all_skill_lists, tallies_of_history
+from hiretide.operators.skill_lists import all_skill_lists, tallies_of_history
 from hiretide.plans.build import build_marts
 from hiretide.plans.report import FEED_SCHEMA, PANEL_SCHEMA, export_feed, export_report
 from hiretide.queries.common import TITLE_ONLY, fresh_workspace, postings_of, stored_history
@@ -35,17 +35,14 @@ def posting_skill_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     return all_skill_lists(history).drop("last_seen_date")
 
 
-def open_posting_feed(spark: SparkSession, sf_dir: str, scope: Scope = "history") -> DataFrame:
-    """All open postings with their skills."""
-    history = stored_history(spark, sf_dir, skills=True).parsed_once()
-    today = history.latest_day()
-    tallies = tallies_of_history(history if scope == "history" else today)
-    return reports.open_feed(marts.dim_posting(today), tallies, scope)
+def open_posting_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All open postings with their skills, over all dates."""
+    return reports.feed_of_history(stored_history(spark, sf_dir, skills=True))
 
 
 def current_posting_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All open postings, each with the skills that it asks for today, named once."""
-    return open_posting_feed(spark, sf_dir, "current")
+    return reports.feed_of_history(stored_history(spark, sf_dir, skills=True), "current")
 
 
 def market_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,14 +72,16 @@ def skill_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.skill_counts(tallies_of_history(history), history.latest_date)
 
 
-def top_skills(spark: SparkSession, sf_dir: str, scope: Scope = "history") -> DataFrame:
-    """The sixteen most requested skills."""
-    return reports.top_skills(skill_counts(spark, sf_dir), scope)
+def top_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sixteen most requested skills, over all dates."""
+    history = stored_history(spark, sf_dir, TITLE_ONLY, skills=True)
+    return reports.top_skills(tallies_of_history(history))
 
 
 def current_top_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sixteen skills that the most open postings ask for."""
-    return top_skills(spark, sf_dir, "current")
+    today = stored_history(spark, sf_dir, TITLE_ONLY, skills=True).latest_day()
+    return reports.top_skills(tallies_of_history(today.narrowed()), today.latest_date)
 
 
 def top_companies(spark: SparkSession, sf_dir: str) -> DataFrame:

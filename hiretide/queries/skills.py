@@ -16,7 +16,7 @@ def skill_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 def family_skill_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The skills that each job family's open postings ask for most."""
     today = stored_history(spark, sf_dir, TITLE_ONLY, skills=True).latest_day()
-    return skill_mix.family_profiles(postings_with_skills(today))
+    return skill_mix.family_profiles(postings_with_skills(today.narrowed()))
 
 
 def skill_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def review_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The open postings to label next, spread over the job families."""
     today = stored_history(spark, sf_dir, ["description_text"]).latest_day()
     reviews = Inputs(spark, sf_dir).read("skill_reviews")
-    return labels.labelling_sample(marts.posting_states(today.with_digests()), reviews)
+    return labels.labelling_sample(marts.posting_states(today.narrowed()), reviews)
 
 
 def taxonomy_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

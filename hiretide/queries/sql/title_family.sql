@@ -1,3 +1,4 @@
+-- The job families with their title patterns, in order of precedence.
 -- uses: stored_titles
 SELECT title, coalesce(arg_min(family, precedence), 'other') AS job_family
 FROM stored_titles LEFT JOIN (VALUES

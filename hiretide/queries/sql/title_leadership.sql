@@ -1,3 +1,4 @@
+-- Managers of things overrule the words of people-management titles.
 -- uses: stored_titles
 SELECT title,
        CASE WHEN regexp_matches(

@@ -1,3 +1,4 @@
+-- The seniority bands with their title words, in order of precedence.
 -- uses: stored_titles
 SELECT title, coalesce(arg_min(band, precedence), 'unspecified') AS seniority_band
 FROM stored_titles LEFT JOIN (VALUES

@@ -33,7 +33,8 @@ class Inputs:
 
     def read_for_parsing(self, name: str) -> DataFrame:
         """A table of long texts, in enough partitions to keep all cores busy."""
-        return self._table(name).read_for_parsing()
+        table = self._table(name)
+        return table.spread(table.read())
 
     def stream(self, name: str, bytes_per_batch: int = 1 << 38) -> DataFrame:
         """A table that is a folder, as a stream of the files that are added to it."""

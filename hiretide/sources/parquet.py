@@ -34,9 +34,11 @@ class ParquetTable:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows.selectExpr(*self._empty().columns) if self.date_column else rows
 
-    def read_for_parsing(self) -> DataFrame:
-        """Like `read`, but a small table is spread over all cores. Large ones aren't shuffled."""
-        rows = self.read()
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Spread the rows of a small table over all cores, ahead of costly work on each of them.
+
+        A large or partitioned table has enough splits already, and is not shuffled.
+        """
         if self.date_column or not self.exists():
             return rows
         if Location(self.spark, self.path).is_smaller_than(SPREAD_BELOW_BYTES):

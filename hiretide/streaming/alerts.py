@@ -23,8 +23,7 @@ class SearchAlerts:
     """
 
     def __init__(self, history: History, searches: DataFrame, root: str):
-        self._history = history.parsed_once()
-        self._searches, self._root = searches, root
+        self._history, self._searches, self._root = history, searches, root
         self._alerts = BatchLog(
             searches.sparkSession,
             f"{root}/alerts",
@@ -48,7 +47,8 @@ class SearchAlerts:
             self._alerts.write(batch_id, self._matches(arrived).join(sent, _ALERT, "left_anti"))
 
     def _matches(self, versions: DataFrame) -> DataFrame:
-        postings = self._history.expand(versions).selectExpr(
+        unified = self._history.with_snapshots(versions).narrowed().unified()
+        postings = unified.selectExpr(
             "posting_key",
             "snapshot_date",
             "company_name AS company",

@@ -1,5 +1,7 @@
 """The streaming jobs by name, set up over a folder of input tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from hiretide.operators.history import History
@@ -12,55 +14,50 @@ from hiretide.streaming.postings import PostingLifecycle, SkillDemand, SnapshotF
 from hiretide.streaming.replay import replay
 from hiretide.streaming.sinks import drain
 
-
-def _board_status(inputs: Inputs, root: str) -> BoardStatus:
-    return BoardStatus(inputs.read("companies"), root)
-
-
-def _raw_postings(inputs: Inputs, root: str) -> RawPostingLoader:
-    return RawPostingLoader(inputs.spark, root)
-
-
-def _lifecycle(inputs: Inputs, root: str) -> PostingLifecycle:
-    return PostingLifecycle(inputs.spark, root)
-
-
-def _snapshot_fact(inputs: Inputs, root: str) -> SnapshotFact:
-    return SnapshotFact(History.in_store(inputs.store(), fields=LISTING_FIELDS), root)
-
-
-def _skill_demand(inputs: Inputs, root: str) -> SkillDemand:
-    return SkillDemand(History.in_store(inputs.store(), inputs.read("skills"), fields=()), root)
-
-
-def _search_alerts(inputs: Inputs, root: str) -> SearchAlerts:
-    history = History.in_store(inputs.store(), inputs.read("skills"), SEARCHED_FIELDS)
-    return SearchAlerts(history, inputs.read("saved_searches"), root)
-
-
-# How each job is set up, and the tables that it reads as streams. Other tables are static, and
-# are taken as they stand when the job is set up.
+# The tables that each job reads as streams. Others are taken as they stand when it starts.
 STREAMING_JOBS = {
-    "board-status": (_board_status, ["board_responses"]),
-    "raw-postings": (_raw_postings, ["store_snapshots", "store_payloads"]),
-    "lifecycle": (_lifecycle, ["store_snapshots"]),
-    "snapshot-fact": (_snapshot_fact, ["store_snapshots"]),
-    "skill-demand": (_skill_demand, ["store_snapshots"]),
-    "search-alerts": (_search_alerts, ["store_snapshots"]),
+    "board-status": ["board_responses"],
+    "raw-postings": ["store_snapshots", "store_payloads"],
+    "lifecycle": ["store_snapshots"],
+    "snapshot-fact": ["store_snapshots"],
+    "skill-demand": ["store_snapshots"],
+    "search-alerts": ["store_snapshots"],
 }
 
 
 def catch_up(name: str, inputs: Inputs, root: str) -> DataFrame:
     """Process the files added since the job last ran in this folder, and return its table."""
-    set_up, streamed = STREAMING_JOBS[name]
-    job = set_up(inputs, root)
-    drain(job.writer(*map(inputs.stream, streamed)))
+    job = _set_up(name, inputs, root, parse_all=False)
+    drain(job.writer(*map(inputs.stream, STREAMING_JOBS[name])))
     return job.read()
 
 
 def replay_job(name: str, inputs: Inputs, root: str) -> DataFrame:
     """Feed whole tables to a job in several deliveries, and return its table."""
-    set_up, streamed = STREAMING_JOBS[name]
-    job = set_up(inputs, root)
-    replay(job.writer, *map(inputs.read, streamed))
+    job = _set_up(name, inputs, root, parse_all=True)
+    replay(job.writer, *map(inputs.read, STREAMING_JOBS[name]))
     return job.read()
+
+
+def _set_up(name: str, inputs: Inputs, root: str, parse_all: bool):
+    """Unless all payloads are parsed ahead, each batch parses those that it names."""
+
+    def history(fields: Collection[str], skills: bool) -> History:
+        stored = History.in_store(inputs.store(), inputs.read("skills") if skills else None, fields)
+        return stored.parsed_once() if parse_all else stored
+
+    match name:
+        case "board-status":
+            return BoardStatus(inputs.read("companies"), root)
+        case "raw-postings":
+            return RawPostingLoader(inputs.spark, root)
+        case "lifecycle":
+            return PostingLifecycle(inputs.spark, root)
+        case "snapshot-fact":
+            return SnapshotFact(history(LISTING_FIELDS, skills=False), root)
+        case "skill-demand":
+            return SkillDemand(history((), skills=True), root)
+        case "search-alerts":
+            searches = inputs.read("saved_searches")
+            return SearchAlerts(history(SEARCHED_FIELDS, skills=True), searches, root)
+    raise ValueError(f"there is no streaming job named {name}")

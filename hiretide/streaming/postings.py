@@ -80,7 +80,7 @@ class SnapshotFact:
 
     def __init__(self, history: History, root: str):
         spark = history.snapshots.sparkSession
-        self._history, self._root = history.parsed_once(), root
+        self._history, self._root = history, root
         self._listings = BatchLog(spark, f"{root}/listings", schemas.LISTINGS)
         self._fact = ParquetTable(spark, f"{root}/fact", schemas.SNAPSHOT_FACT, "snapshot_date")
 
@@ -91,7 +91,7 @@ class SnapshotFact:
         return self._fact.read()
 
     def _update(self, snapshots: DataFrame, batch_id: int) -> None:
-        unified = self._history.with_snapshots(snapshots).unified()
+        unified = self._history.with_snapshots(snapshots).narrowed().unified()
         dates = distinct_dates(self._listings.write(batch_id, marts.listings(unified)))
         listed = self._listings.read().where(F.col("snapshot_date").isin(dates)).drop("batch")
         self._fact.replace_dates(marts.fct_posting_snapshot(listed), dates)
@@ -108,7 +108,7 @@ class SkillDemand:
 
     def __init__(self, history: History, root: str):
         spark = history.snapshots.sparkSession
-        self._history, self._root = history.parsed_once(), root
+        self._history, self._root = history, root
         self._mentions = BatchLog(
             spark,
             f"{root}/mentions",
@@ -130,6 +130,7 @@ class SkillDemand:
     def _update(self, snapshots: DataFrame, batch_id: int) -> None:
         arrived = (
             self._history.with_snapshots(snapshots)
+            .narrowed()
             .unified()
             .selectExpr("*", week_start("snapshot_date") + " AS week_start", "inline(matches)")
             .groupBy(*self._MENTION)

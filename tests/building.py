@@ -97,4 +97,4 @@ class Market:
 
     def history(self, taxonomy=None, fields=ALL_FIELDS) -> History:
         skills = None if taxonomy is None else frame(self.spark, schemas.TAXONOMY, taxonomy)
-        return History.of(self.snapshots, self.payloads, skills, fields)
+        return History(self.snapshots, self.payloads, skills, fields)

@@ -50,7 +50,7 @@ def test_tagging_shuffles_no_text(spark, data_dir, plan_of):
         spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
         for name in ("store_snapshots", "store_payloads", "skills")
     )
-    fact = marts.fct_posting_skill(History.of(snapshots, payloads, skills).unified())
+    fact = marts.fct_posting_skill(History(snapshots, payloads, skills).unified())
     plan = plan_of(fact, "formatted")
     shuffled = re.findall(r"\) Exchange\nInput.*", plan)
     assert len(shuffled) == 2
