@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (a, b), the least node of each node's `component`.
 
     That least node itself has no row. Each pass attaches every node to its least neighbour and
-    contracts the resulting trees; within two passes at least half of the linked nodes are gone.
+    collapses the resulting trees; within two passes at least half of the linked nodes are gone.
     """
     labels = edges.limit(0).selectExpr("a AS node", "a AS component")
     while True:
@@ -46,11 +46,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
         attached = edges.groupBy("a").agg(*exprs("min(b) AS parent")).withColumnRenamed("a", "node")
         roots = follow_to_roots(attached).drop("depth")
-        edges = _contracted(_contracted(edges, "a", roots), "b", roots)
-        labels = _contracted(labels, "component", roots).union(roots)
+        edges = _collapsed(_collapsed(edges, "a", roots), "b", roots)
+        labels = _collapsed(labels, "component", roots).union(roots)
 
 
-def _contracted(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _collapsed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their roots."""
     joined = rows.join(roots.withColumnRenamed("node", column), column, "left")
     return joined.selectExpr(

@@ -15,7 +15,8 @@ from hiretide.operators.grouping import first_per_group
 from hiretide.sources.scratch import materialize
 from hiretide.sources.small import in_slices
 
-SEARCHES_PER_PASS = 1000
+# More predicates than this would outgrow one generated Java method.
+SEARCHES_PER_PASS = 100
 PAGE_ROWS = 400
 PAGE_SKILLS = 8
 
@@ -43,7 +44,7 @@ def prepared_searches(searches: DataFrame) -> DataFrame:
 
 
 def match_searches(feed: DataFrame, searches: Sequence[Row]) -> DataFrame:
-    """One row per feed row and row of `prepared_searches` that it passes. The feed may stream."""
+    """One row per feed row and row of `prepared_searches` that it passes."""
     searchable = lowered("concat(nvl(title, ''), ' ', nvl(company, ''), ' ', nvl(location, ''))")
     passed = dict(enumerate(map(_predicate, searches)))
     settings = constant(
@@ -65,6 +66,8 @@ def run_searches(
     """All matches of all saved searches. Very many searches are run in several passes."""
     passes = []
     for some in in_slices(prepared_searches(searches), searches_per_pass):
+        if len(passes) == 1:
+            feed = materialize(feed)
         if passes:
             passes[-1] = materialize(passes[-1])
         passes.append(match_searches(feed, some))

@@ -46,6 +46,11 @@ def write_posting_dimension(release: Release, states: DataFrame, latest_date: da
     release.expose("dim_posting", "posting_states", DIM_POSTING_COLUMNS)
 
 
+def skill_fact_by_date(history: History) -> DataFrame:
+    """The skill fact, arranged for writing before its postings are multiplied by their skills."""
+    return marts.fct_posting_skill(history.unified().hint("rebalance", "snapshot_date"))
+
+
 def write_marts(history: History, release: Release, names: Collection[str] = marts.MARTS) -> None:
     """Write marts and the taxonomy that they were tagged with. Each payload is parsed once."""
     parsed = history.parsed_once()
@@ -55,6 +60,8 @@ def write_marts(history: History, release: Release, names: Collection[str] = mar
             release.write(name, parsed.taxonomy)
         elif name == "dim_posting":
             write_posting_dimension(release, marts.posting_states(parsed), parsed.latest_date)
+        elif name == "fct_posting_skill":
+            release.write(name, skill_fact_by_date(parsed), "snapshot_date", rebalance=False)
         else:
             by_date = "snapshot_date" if name in marts.FACTS else None
             release.write(name, marts.MARTS[name](parsed), by_date)

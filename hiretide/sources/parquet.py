@@ -45,8 +45,9 @@ class ParquetTable:
             return rows.repartition(self.spark.sparkContext.defaultParallelism)
         return rows
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows, "append").save(self.path)
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows. Switch `rebalance` off if each of their partitions holds few dates already."""
+        self._writer(self._rebalanced(rows) if rebalance else rows, "append").save(self.path)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Append the rows that the table lacks, so that repeating the call changes nothing."""
@@ -57,7 +58,8 @@ class ParquetTable:
         if not dates:
             return
         written = Observation()
-        writer = self._writer(rows, "overwrite", written)
+        dates_seen = F.collect_set(self.date_column).alias("dates")
+        writer = self._writer(self._rebalanced(rows).observe(written, dates_seen), "overwrite")
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
         # A dynamic overwrite passes over a date that has no rows, which would keep its old ones.
         # The observation only spares the usual case a second pass; it never decides to empty one.
@@ -69,15 +71,12 @@ class ParquetTable:
     def _empty(self) -> DataFrame:
         return small_frame(self.spark, [], self.schema)
 
-    def _writer(
-        self, rows: DataFrame, mode: str, written: Observation | None = None
-    ) -> DataFrameWriter:
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """A small day gets few files, and a large one is split over many tasks."""
+        return rows.hint("rebalance", self.date_column) if self.date_column else rows
+
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         partitions = [self.date_column] if self.date_column else []
-        if partitions:
-            # Rebalancing gives few files to a small day and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partitions)
-        if written:
-            rows = rows.observe(written, F.collect_set(self.date_column).alias("dates"))
         if partitions or self.order:
             rows = rows.sortWithinPartitions(*partitions, *self.order)
         writer = rows.write.format("parquet").mode(mode).option("compression", "zstd")

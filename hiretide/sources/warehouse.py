@@ -49,14 +49,16 @@ class Release:
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in sorted(self.entries)}
 
-    def write(self, name: str, rows: DataFrame, date_column: str | None = None) -> None:
+    def write(
+        self, name: str, rows: DataFrame, date_column: str | None = None, rebalance: bool = True
+    ) -> None:
         """Write a table to a new folder; it takes the place of any of that name in this release."""
         self.entries[name] = {
             "folder": f"tables/{name}/{self.warehouse.unused_name(self.number)}",
             "schema": _schema_of(rows),
             "date_column": date_column,
         }
-        self.table(name).append(rows)
+        self.table(name).append(rows, rebalance)
 
     def expose(self, name: str, source: str, columns: Sequence[str]) -> None:
         """Offer some columns of a written table under another name, without copying them."""
