@@ -13,7 +13,6 @@ from hiretide.functions.sql import constant, date_literal, exprs
 from hiretide.learning.training import Scored, predict_probability, report_quality
 from hiretide.operators.history import History
 from hiretide.sources.scratch import materialize
-from hiretide.sources.small import distinct_dates
 
 HORIZON = timedelta(days=14)
 # Postings on neighbouring days are nearly the same, so one training date per week is enough.
@@ -39,7 +38,7 @@ def predict_closure(history: History, as_of: date | None, folder: str) -> DataFr
     The model learns from earlier dates, each against the first snapshot two weeks after it.
     """
     known = history.until(as_of)
-    outcome_dates = _training_dates(distinct_dates(known.sightings()))
+    outcome_dates = _training_dates([day for day in history.dates if as_of and day <= as_of])
     examples = materialize(_examples(known, outcome_dates, as_of))
     predicted = predict_probability(
         [FeatureHasher(numFeatures=1 << 16, inputCols=list(_FEATURES), outputCol="features")],
@@ -54,7 +53,7 @@ def predict_closure(history: History, as_of: date | None, folder: str) -> DataFr
 
 def backtest_closure(history: History, folder: str) -> Scored:
     """Predict from two weeks before the latest date, beside what then really happened."""
-    dates = distinct_dates(history.sightings())
+    dates = history.dates
     cutoff = max((day for day in dates if day <= dates[-1] - HORIZON), default=None)
     today = history.latest_day().sightings()
     still_open = today.selectExpr("posting_key", "true AS open").distinct()
@@ -83,15 +82,19 @@ def _training_dates(dates: Sequence[date]) -> dict[date, date]:
 
 def _examples(known: History, outcome_dates: dict[date, date], as_of: date | None) -> DataFrame:
     """One row per posting and chosen date, as it looked then. Rows of `as_of` have no label."""
-    sightings = known.sightings()
-    careers = sightings.groupBy("posting_key").agg(
-        *exprs(
-            "collect_set(snapshot_date) AS seen_dates",
-            "min(struct(snapshot_date, payload_hash)).payload_hash AS first_hash",
+    careers = (
+        known.live_days()
+        .groupBy("posting_key")
+        .agg(
+            *exprs(
+                "collect_set(snapshot_date) AS seen_dates",
+                "min(struct(snapshot_date, payload_hash)).payload_hash AS first_hash",
+            )
         )
     )
     listed = (
-        sightings.where(F.col("snapshot_date").isin(*outcome_dates, as_of))
+        known.sightings()
+        .where(F.col("snapshot_date").isin(*outcome_dates, as_of))
         .groupBy("posting_key", "snapshot_date")
         .agg(*exprs("max(struct(fetched_at, payload_hash, ats, company_token)) AS kept"))
         .selectExpr("posting_key", "snapshot_date", "kept.*")

@@ -21,14 +21,15 @@ def weekly_shares(history: History) -> DataFrame:
 
     A week is measured on its last snapshot date. The history must have been given a taxonomy.
     """
-    week_ends = {_monday(day): day for day in distinct_dates(history.sightings())}
+    week_ends = {_monday(day): day for day in distinct_dates(history.listed())}
+    measured = history.snapshots.where(F.col("snapshot_date").isin(list(week_ends.values())))
     subjects = """inline(concat(
         array(struct('all' AS kind, '' AS name), struct('job_family' AS kind, job_family AS name)),
         transform(matches, found -> struct('skill' AS kind, found.skill AS name))
     ))"""
     counts = materialize(
-        history.unified()
-        .where(F.col("snapshot_date").isin(list(week_ends.values())))
+        history.with_snapshots(measured)
+        .counted()
         .where("title IS NOT NULL")
         .selectExpr(week_start("snapshot_date") + " AS week_start", "requisition_key", subjects)
         .groupBy("week_start", "kind", "name")

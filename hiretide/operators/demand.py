@@ -27,7 +27,7 @@ def role_fanout(unified: DataFrame) -> DataFrame:
         .groupBy("snapshot_date", "company_token", "requisition_key", "role_title")
         .agg(
             *exprs(
-                "count(*) AS postings_in_requisition",
+                "sum(posting_count) AS postings_in_requisition",
                 "count(DISTINCT location_raw) AS locations",
                 "bool_or(is_remote) AS any_remote",
             )
@@ -120,10 +120,10 @@ def weekly_totals(listed: DataFrame) -> DataFrame:
         .groupBy(*role, "posting_key")
         .agg(
             *exprs(
-                "count(*) AS days",
+                "sum(posting_count) AS days",
                 "bit_or(shiftleft(1, weekday(snapshot_date))) AS weekdays",
-                "count_if(is_remote) AS remote_days",
-                "count_if(has_disclosed_pay) AS pay_days",
+                "sum(IF(is_remote, posting_count, 0)) AS remote_days",
+                "sum(IF(has_disclosed_pay, posting_count, 0)) AS pay_days",
             )
         )
     )

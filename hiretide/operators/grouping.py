@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hiretide.functions.dates import week_start
 from hiretide.functions.sql import exprs
 
 
@@ -23,8 +24,30 @@ def join_summary(
     return joined.drop("key_hash")
 
 
+def fold_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce daily rows to one per key and week, with a count for each weekday.
+
+    A join between this and `unfold_days` sees fewer rows, and never a crowd of repeated ones.
+    """
+    counts = ", ".join(f"count_if(weekday(snapshot_date) = {weekday})" for weekday in range(7))
+    return (
+        rows.selectExpr("*", week_start("snapshot_date") + " AS week")
+        .groupBy(*keys, "week")
+        .agg(*exprs(f"array({counts}) AS counts"))
+    )
+
+
+def unfold_days(folded: DataFrame) -> DataFrame:
+    """Undo `fold_days`: one row per key and `snapshot_date`, standing for `posting_count` rows."""
+    return (
+        folded.selectExpr("*", "posexplode(counts) AS (weekday, posting_count)")
+        .where("posting_count > 0")
+        .selectExpr("* EXCEPT (week, weekday, counts)", "date_add(week, weekday) AS snapshot_date")
+    )
+
+
 def cumulative_histogram(
-    rows: DataFrame, keys: Sequence[str], value: str, *aggregates: str
+    rows: DataFrame, keys: Sequence[str], value: str, *aggregates: str, weight: str = "1"
 ) -> DataFrame:
     """One row per group and distinct value, from which exact quantiles can be read.
 
@@ -32,7 +55,7 @@ def cumulative_histogram(
     and `group_rows` is the size of the group. Only distinct values are ever sorted.
     """
     group = f"PARTITION BY {', '.join(keys)}"
-    counted = rows.groupBy(*keys, value).agg(*exprs("count(*) AS value_rows", *aggregates))
+    counted = rows.groupBy(*keys, value).agg(*exprs(f"sum({weight}) AS value_rows", *aggregates))
     return counted.selectExpr(
         "*",
         f"sum(value_rows) OVER ({group} ORDER BY {value}) AS rank_to",

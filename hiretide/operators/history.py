@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiretide.functions.sql import date_literal, exprs, quoted
-from hiretide.operators.grouping import join_summary
+from hiretide.operators.grouping import fold_days, join_summary, unfold_days
 from hiretide.operators.staging import DESCRIPTION, SHORT_FIELDS, choose_vendor, parse_versions
 from hiretide.operators.vendors import IS_SUPPORTED
 from hiretide.schemas import VERSION_KEY
 from hiretide.sources.scratch import materialize
+from hiretide.sources.small import distinct_dates
 from hiretide.sources.store import Store
 
 
@@ -90,13 +91,18 @@ class History:
     def latest_date(self) -> date | None:
         """The latest date of `sightings`, or None if there are none."""
         # A row of the newest day almost always has its payload, which settles it without a join.
-        newest = _greatest_date(self.snapshots)
+        ((newest,),) = self.snapshots.selectExpr("max(snapshot_date)").collect()
         on_day = self.listed().where(f"snapshot_date = {date_literal(newest)}")
         for payload_hash, key in on_day.selectExpr(*VERSION_KEY).orderBy("payload_hash").take(1):
             named = f"payload_hash = {quoted(payload_hash)} AND posting_key = {quoted(key)}"
             if self.payloads.where(named).count():
                 return newest
-        return _greatest_date(self.sightings())
+        return max(self.dates, default=None)
+
+    @cached_property
+    def dates(self) -> list[date]:
+        """The ascending dates of `sightings`."""
+        return distinct_dates(self.live_days())
 
     def listed(self) -> DataFrame:
         """The snapshot rows that have a posting key and a supported vendor."""
@@ -104,12 +110,23 @@ class History:
 
     def sightings(self) -> DataFrame:
         """The rows of `listed` whose payload is stored. No JSON is parsed for this."""
-        stored = self.payloads.selectExpr(*VERSION_KEY).distinct()
-        return join_summary(self.listed(), stored, VERSION_KEY, "left_semi")
+        return self._stored(self.listed())
+
+    def live_days(self) -> DataFrame:
+        """The distinct versions and dates of `sightings`."""
+        return unfold_days(self._stored(fold_days(self.listed(), VERSION_KEY)))
 
     def unified(self) -> DataFrame:
         """One row per posting and day in the common schema. Repeats in either table multiply."""
-        return self.expand(self.listed())
+        return self.expand(self.listed().selectExpr("*", "1 AS posting_count"))
+
+    def counted(self, *company_columns: str) -> DataFrame:
+        """`unified` for aggregates: repeated snapshot rows are one row with their `posting_count`.
+
+        Of the snapshots' own columns, only the keys, the date and those asked for are kept.
+        """
+        keys = [*VERSION_KEY, "ats", "company_token", *company_columns]
+        return unfold_days(self.expand(fold_days(self.listed(), keys)))
 
     def per_version(self, *aggregates: str) -> DataFrame:
         """`unified`, with each version's days aggregated before the join instead of after it."""
@@ -133,6 +150,6 @@ class History:
             versions = versions.withColumns({name: F.sha2(name, 256) for name in texts})
         return choose_vendor(rows.join(versions.dropDuplicates(VERSION_KEY), VERSION_KEY))
 
-
-def _greatest_date(rows: DataFrame) -> date | None:
-    return rows.selectExpr("max(snapshot_date)").collect()[0][0]
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        stored = self.payloads.selectExpr(*VERSION_KEY).distinct()
+        return join_summary(rows, stored, VERSION_KEY, "left_semi")

@@ -91,16 +91,16 @@ def dim_posting(history: History) -> DataFrame:
 
 def dim_company(history: History) -> DataFrame:
     """Each company's hiring profile on the latest date. Companies absent then have no row."""
-    today = history.latest_day().unified()
+    today = history.latest_day().counted("company_name", "segment")
     company = ["company_token", "company_name", "segment"]
     counted = today.groupBy(*company).agg(
         *exprs(
             "min(ats) AS ats",
-            "count(*) AS open_postings",
+            "sum(posting_count) AS open_postings",
             "count(DISTINCT requisition_key) AS open_requisitions",
             "bigint(array_size(collect_set(job_family))) AS job_families",
-            "count_if(is_remote) AS remote_postings",
-            "count(compensation_summary) AS with_pay",
+            "sum(IF(is_remote, posting_count, 0)) AS remote_postings",
+            "sum(nvl2(compensation_summary, posting_count, 0)) AS with_pay",
             "min(published_at) AS oldest_posting_at",
             "max(published_at) AS newest_posting_at",
             "max(snapshot_date) AS as_of_date",
@@ -134,7 +134,7 @@ def listings(unified: DataFrame) -> DataFrame:
         "is_people_leadership",
         "is_remote",
         _HAS_DISCLOSED_PAY,
-        "1 AS posting_count",
+        "posting_count",
     )
 
 

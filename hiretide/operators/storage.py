@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from hiretide.functions.json_text import whole_object
 from hiretide.functions.sql import exprs
-from hiretide.operators.grouping import join_summary
+from hiretide.operators.grouping import fold_days, join_summary, unfold_days
 from hiretide.schemas import RAW_COLUMNS, VERSION_KEY
 
 
@@ -65,9 +65,14 @@ def growth(snapshots: DataFrame, payloads: DataFrame) -> DataFrame:
     sizes = payloads.selectExpr(*VERSION_KEY, "first_seen_date", "octet_length(payload) AS bytes")
     version_sizes = sizes.groupBy(*VERSION_KEY).agg(*exprs("sum(bytes) AS bytes"))
     live = (
-        join_summary(snapshots, version_sizes, VERSION_KEY, "left")
+        join_summary(fold_days(snapshots, VERSION_KEY), version_sizes, VERSION_KEY, "left")
+        .transform(unfold_days)
         .groupBy("snapshot_date")
-        .agg(*exprs("count(*) AS snapshot_rows", "sum(bytes) AS live_bytes"))
+        .agg(
+            *exprs(
+                "sum(posting_count) AS snapshot_rows", "sum(posting_count * bytes) AS live_bytes"
+            )
+        )
     )
     stored = (
         sizes.withColumnRenamed("first_seen_date", "snapshot_date")

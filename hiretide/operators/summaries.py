@@ -58,6 +58,7 @@ def age_quantiles(unified: DataFrame) -> DataFrame:
     ages = unified.where("published_at IS NOT NULL").selectExpr(
         week_start("snapshot_date") + " AS week_start",
         "job_family",
+        "posting_count",
         f"bigint(datediff(snapshot_date, {utc_date('published_at')})) AS age",
     )
     percentiles = [
@@ -65,7 +66,7 @@ def age_quantiles(unified: DataFrame) -> DataFrame:
         for percent in (50, 90, 99)
     ]
     return (
-        cumulative_histogram(ages, group, "age")
+        cumulative_histogram(ages, group, "age", weight="posting_count")
         .groupBy(*group)
         .agg(*exprs("sum(value_rows) AS posting_days", *percentiles))
     )

@@ -1,7 +1,7 @@
 """Plain SQL definitions of the queries, in DuckDB's dialect, which the tests compare them with.
 
 `sql/<name>.sql` states a result as directly as possible, with no regard for speed. It reads the
-input tables by name, and any other definition that it lists in a `-- uses:` line.
+input tables by name, and any other definition that it lists in `-- uses:` lines.
 """
 
 import re

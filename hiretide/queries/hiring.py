@@ -11,24 +11,24 @@ from hiretide.sources.scratch import materialize
 def role_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily listings and roles per job family."""
     history = stored_history(spark, sf_dir, marts.LISTING_FIELDS)
-    return demand.role_demand(marts.listings(history.unified()))
+    return demand.role_demand(marts.listings(history.counted()))
 
 
 def role_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many listings and places each role is spread over, per day."""
     history = stored_history(spark, sf_dir, ["location_raw", "is_remote"])
-    return demand.role_fanout(history.unified())
+    return demand.role_fanout(history.counted())
 
 
 def company_hiring_momentum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each company's open roles per day, against its recent average and the market."""
-    return demand.company_momentum(stored_history(spark, sf_dir, TITLE_ONLY).unified())
+    return demand.company_momentum(stored_history(spark, sf_dir, TITLE_ONLY).counted())
 
 
 def weekly_hiring_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekly hiring by family and seniority, with all subtotals."""
     history = stored_history(spark, sf_dir, marts.LISTING_FIELDS)
-    return demand.weekly_totals(marts.listings(history.unified()))
+    return demand.weekly_totals(marts.listings(history.counted()))
 
 
 def pay_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def approx_distinct_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_posting_age_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How old the listed postings are, per week and job family."""
-    return summaries.age_quantiles(stored_history(spark, sf_dir, ["published_at"]).unified())
+    return summaries.age_quantiles(stored_history(spark, sf_dir, ["published_at"]).counted())
 
 
 def approx_frequent_titles(spark: SparkSession, sf_dir: str) -> DataFrame:

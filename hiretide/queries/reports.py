@@ -50,7 +50,7 @@ def market_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = stored_history(spark, sf_dir).parsed_once()
     today = history.latest_day()
     return reports.market_summary(
-        marts.dim_posting(today), marts.dim_company(today), marts.listings(history.unified())
+        marts.dim_posting(today), marts.dim_company(today), marts.listings(history.counted())
     )
 
 
