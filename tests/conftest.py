@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
