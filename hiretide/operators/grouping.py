@@ -79,7 +79,12 @@ def top(rows: DataFrame, count: int, largest: str, *tie_breaks: str) -> DataFram
     """The rows with the largest values, with a `position` from 1. Each task keeps `count` rows."""
     ascending = [f"-{largest}", *(key for name in tie_breaks for key in (f"isnull({name})", name))]
     best = rows.orderBy(*exprs(*ascending)).limit(count)
-    return best.selectExpr(f"row_number() OVER (ORDER BY {', '.join(ascending)}) AS position", "*")
+    entry = f"struct({', '.join(ascending)}, struct(*) AS row)"
+    return (
+        best.selectExpr(f"sort_array(collect_list({entry})).row AS ranking")
+        .selectExpr("posexplode(ranking) AS (index, row)")
+        .selectExpr("index + 1 AS position", "row.*")
+    )
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:

@@ -16,8 +16,6 @@ from hiretide.operators.skill_lists import Scope, skill_lists, tallies_of_histor
 TOP_SKILLS = 16
 TOP_COMPANIES = 12
 
-_BAR_PCT = percentage("postings", "greatest(max(postings) OVER (), 1)") + " AS bar_pct"
-
 
 def open_feed(dim_posting: DataFrame, tallies: DataFrame, scope: Scope = "history") -> DataFrame:
     """All open postings under the report's field names, with their skills."""
@@ -69,7 +67,7 @@ def family_counts(dim_posting: DataFrame) -> DataFrame:
     """Open postings per job family, largest first, with bar lengths."""
     counted = _open_postings_per(dim_posting, "job_family", "family")
     ranked = top(counted, len(JOB_FAMILIES), "postings", "family")
-    return ranked.selectExpr("family", "position", "postings", _BAR_PCT)
+    return _with_bars(ranked.selectExpr("family", "position", "postings"))
 
 
 def seniority_levels(dim_posting: DataFrame) -> DataFrame:
@@ -114,8 +112,16 @@ def top_companies(dim_company: DataFrame, count: int = TOP_COMPANIES) -> DataFra
 
 def bar_panel(ranking: DataFrame, panel: str, label: str) -> DataFrame:
     """One of the short rankings above as bars, each a percentage of the longest."""
-    return ranking.selectExpr(
-        f"{quoted(panel)} AS panel", "position", f"{label} AS label", "postings", _BAR_PCT
+    columns = [f"{quoted(panel)} AS panel", "position", f"{label} AS label", "postings"]
+    return _with_bars(ranking.selectExpr(*columns))
+
+
+def _with_bars(ranking: DataFrame) -> DataFrame:
+    """Add `bar_pct` to the few rows that `top` has left."""
+    return (
+        ranking.selectExpr("greatest(max(postings), 1) AS longest", "collect_list(struct(*)) bars")
+        .selectExpr("inline(bars)", "longest")
+        .selectExpr(*ranking.columns, percentage("postings", "longest") + " AS bar_pct")
     )
 
 
