@@ -1,9 +1,12 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from hiretide import schemas
 from hiretide.cli import main
+from hiretide.queries import all_queries
 from tests.building import day, envelope, frame, job, response
 from tests.comparing import rows_of
 
@@ -77,3 +80,8 @@ def test_a_ready_made_query_runs_by_name(spark, data_dir, tmp_path):
     assert main(["query", "posting_skill_lists", *options]) == 0
     exported = spark.read.csv(str(tmp_path / "out"), header=True, escape='"')
     assert isinstance(json.loads(exported.first().skill_set), list)
+
+
+def test_the_documented_queries_are_the_available_ones():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(all_queries())

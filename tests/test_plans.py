@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 
@@ -24,16 +23,21 @@ def plan_of(capsys):
     return explain
 
 
-@contextmanager
-def configured(spark, settings):
+@pytest.fixture
+def scaled_down(spark):
+    """Thresholds under which a few megabytes are treated as large tables are."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k",
+    }
     before = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
 
 @pytest.mark.parametrize(
@@ -64,23 +68,35 @@ def test_todays_figures_read_one_date_of_the_store(market, workspace, plan_of):
     assert re.search(rf"PartitionFilters: .*= {day(2)}", plan)
 
 
-def test_a_role_with_a_third_of_all_listings_is_split_over_tasks(spark, plan_of):
+def test_a_role_with_a_third_of_all_listings_is_split_over_tasks(spark, plan_of, scaled_down):
     listed = spark.range(0, 300_000, 1, 16).selectExpr(
         "md5(string(id)) AS posting_key",
         "string(IF(id % 3 = 0, -1, id DIV 4)) AS requisition_key",
         "DATE'2025-01-06' AS snapshot_date",
     )
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k",
-    }
-    with configured(spark, scaled_down):
-        fact = marts.fct_posting_snapshot(listed)
-        totals = fact.selectExpr("min(requisition_weight)", "max(posting_key)")
-        assert totals.collect()[0][0] == 1 / 100_000
-        assert "skew=true" in plan_of(totals)
+    fact = marts.fct_posting_snapshot(listed)
+    totals = fact.selectExpr("min(requisition_weight)", "max(posting_key)")
+    assert totals.collect()[0][0] == 1 / 100_000
+    assert "skew=true" in plan_of(totals)
+
+
+def test_a_version_with_a_third_of_all_rows_is_split_or_folded(spark, plan_of, scaled_down):
+    def version(number):
+        return f"'acme:' || {number} AS posting_key", f"md5(string({number})) AS payload_hash"
+
+    snapshots = spark.range(0, 300_000, 1, 16).selectExpr(
+        *version("IF(id % 3 = 0, 0, id DIV 100 + 1)"),
+        "DATE'2025-01-06' AS snapshot_date",
+        "'ashby' AS ats",
+        "'acme' AS company_token",
+        "md5(string(id)) AS company_name",
+    )
+    history = History(snapshots, spark.range(3001).selectExpr(*version("id"), "'{}' AS payload"))
+    totals = history.unified().selectExpr("count(*)", "max(company_name)")
+    assert totals.collect()[0][0] == 300_000
+    assert "skew=true" in plan_of(totals)
+    folded = history.counted().selectExpr("count(*)", "max(posting_count)", "sum(posting_count)")
+    assert tuple(folded.first()) == (3001, 100_000, 300_000)
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
