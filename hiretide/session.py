@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # The JVM's own case tables are enough, and ICU's take seconds to load on every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Work on a batch of texts in Python takes many times the size of the batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # No row of a stream is ever too late, so state is kept on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -40,11 +40,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         pending = Location(self._spark, f"{self.absolute()}.{uuid4().hex}.pending")
         stream = self._files.create(pending._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         pending.move_to(self)
