@@ -280,7 +280,7 @@ def _verified(
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare the two sides of a tile, passing over pairs that are connected already."""
     names = ("doc_id", "size", "private", "label", "chunk")
-    ids, sizes, private, labels, chunks = (np.array(tile[name]) for name in names)
+    ids, sizes, private, labels, chunks = (tile[name].to_numpy().copy() for name in names)
     sets, shared = _stored_sets(tile), sizes - private
     sketches = dense_sketches(sets)
     first, second = (np.flatnonzero(chunks == tile[side][0].as_py()) for side in ("low", "high"))
