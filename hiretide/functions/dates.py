@@ -6,6 +6,10 @@ _DATE = r"^\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 _END = r"\z"
+_ANY_FORM = (
+    r"^(\d{4})(-?)(\d\d)\2(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 
 
 def iso_date(text: str) -> str:
@@ -23,11 +27,13 @@ def iso_instant(text: str) -> str:
 def iso_timestamp(text: str) -> str:
     """A text with at least a full date as a timestamp, taken as UTC if it has no offset.
 
-    A plain cast would also accept a bare year.
+    The basic and the extended form are read, with any precision from days on. A plain cast would
+    miss some of these, and accept a bare year.
     """
-    lacks_offset = matches(text, f"{_DATE}({_TIME})?{_END}")
-    in_utc = f"try_cast(string(try_cast({text} AS TIMESTAMP_NTZ)) || 'Z' AS TIMESTAMP)"
-    return f"IF({lacks_offset}, {in_utc}, {iso_instant(text)})"
+    extended = substitute(text, _ANY_FORM, "$1-$3-$4T$5:$6:$7.$8$9")
+    filled = substitute(extended, r"(?<=[T:.])(?!\d)", "00")
+    with_offset = substitute(filled, r"\.\d+\z", "$0Z")
+    return f"IF({matches(text, _ANY_FORM)}, try_cast({with_offset} AS TIMESTAMP), NULL)"
 
 
 def utc_date(timestamp: str) -> str:

@@ -24,7 +24,7 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _SAFE_TOKENS = rf'(?:{_KEY_AND_STRING_VALUE}|[^"\d-]++|{_INTEGER})*+'
 _NEXT_FRAGILE_TOKEN = rf'\G({_SAFE_TOKENS})(?:({_NUMBER})|"({_STRING_BODY})")'
 _WRAPPED_TOKEN = rf'\{{"{_MARK}(?:([^"]++)":""|":("{_STRING_BODY}"))\}}'
-_ESCAPED_EMOJI = r"(?<!\\)((?:\\\\)*+)\\u(D[89AB]\w\w)\\u(D[C-F]\w\w)"
+_EMOJI_OR_BACKSLASHES = r"(\\uD[89AB]\w\w\\uD[C-F]\w\w)|(\\\\?)"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -48,14 +48,16 @@ def restore(value: str) -> str:
 
 def unescape_emoji(compact: str) -> str:
     """Write escaped surrogate pairs as the characters that they stand for."""
-    # Compact JSON holds no line feed, so line feeds can set the pairs apart from the rest.
-    set_apart = substitute(compact, _ESCAPED_EMOJI, "$1\n$2$3\n")
-    decoded = f"""transform(
-        split({set_apart}, char(10)),
-        (piece, i) -> IF(i % 2 = 1, decode(unhex(piece), 'UTF-16BE'), piece)
-    )"""
-    has_escape = matches(compact, r"\\uD")
-    return f"IF({has_escape}, array_join({decoded}, ''), {compact})"
+    # The text is read as a JSON string in which everything but those pairs is escaped once more.
+    doubled = substitute(compact, _EMOJI_OR_BACKSLASHES, "$1$2$2")
+    escaped = f"""replace({doubled}, '"', {quoted(r'\"')})"""
+    decoded = f"""get_json_object(concat('["', {escaped}, '"]'), '$[0]')"""
+    return f"IF(contains({compact}, {quoted(r'\uD')}), {decoded}, {compact})"
+
+
+def field_text(value: str) -> str:
+    """A field that was read as a string, with `unescape_emoji` applied if it is itself JSON."""
+    return f"IF(left({value}, 1) IN ('{{', '['), {unescape_emoji(value)}, {value})"
 
 
 def whole_object(document: str, data_type: str) -> str:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from hiretide.functions import titles
 from hiretide.functions.dates import iso_timestamp
-from hiretide.functions.json_text import protect_fields, restore
-from hiretide.functions.sql import once, quoted
+from hiretide.functions.json_text import field_text, protect_fields, restore
+from hiretide.functions.sql import matches, once, quoted
 from hiretide.functions.text import trimmed, without_markup
 from hiretide.operators.tagging import tag_skills
 from hiretide.operators.vendors import IS_SUPPORTED, VENDORS, Vendor
@@ -24,6 +24,7 @@ DESCRIPTION = "description_text"
 # The common columns that are read from a payload besides its title, with and without the long one.
 ALL_FIELDS = tuple(dict.fromkeys(column for vendor in VENDORS for column in vendor.paths))
 SHORT_FIELDS = tuple(column for column in ALL_FIELDS if column != DESCRIPTION)
+_NOT_TEXT = ("published_at", "updated_at", "is_remote")
 
 
 def parse_versions(
@@ -116,19 +117,17 @@ def _parsing_steps(columns: Collection[str]) -> list[list[str]]:
     wanted = [(vendor, name) for vendor in VENDORS for name in vendor.paths if name in columns]
     fields = ["title", *(_split_path(vendor.paths[column])[0] for vendor, column in wanted)]
     names = [f"{vendor.name}_{column}" for vendor, column in wanted]
+    paths = (_split_path(vendor.paths[column]) for vendor, column in wanted)
+    parents = sorted({field for field, rest in paths if rest})
     return [
-        [*VERSION_KEY, _extract(dict.fromkeys(fields))],
+        [*VERSION_KEY, _extract(dict.fromkeys(fields)), _if_ambiguous(parents) + " AS ambiguous"],
         [
             *VERSION_KEY,
             restore("json_title") + " AS title",
             *(f"{_reading(*reading)} AS {name}" for reading, name in zip(wanted, names)),
         ],
-        [
-            *VERSION_KEY,
-            "title",
-            titles.role_title("title") + " AS role_title",
-            *(f"nullif({n}, '') AS {n}" if n.endswith(DESCRIPTION) else n for n in names),
-        ],
+        [*VERSION_KEY, *(f"{_finished(name)} AS {name}" for name in ("title", *names))],
+        [*VERSION_KEY, "title", titles.role_title("title") + " AS role_title", *names],
         ["*", *_TITLE_LABELS],
     ]
 
@@ -139,6 +138,21 @@ def _extract(fields: Collection[str]) -> str:
     return f"json_tuple({protect_fields('payload')}, {', '.join(map(quoted, fields))}) AS ({names})"
 
 
+def _if_ambiguous(parents: Collection[str]) -> str:
+    """The payload, in the rare case that one of these fields is a string that looks like JSON.
+
+    Once extracted, such a string can't be told from the object or array that it resembles.
+    """
+    looks_nested = matches("payload", rf'"(?:{"|".join(parents)})"\s*:\s*"(?:\s|\\[nrt])*+[\[{{]')
+    return f"IF({looks_nested if parents else 'false'}, {protect_fields('payload')}, NULL)"
+
+
+def _finished(name: str) -> str:
+    if name.endswith(_NOT_TEXT):
+        return name
+    return f"nullif({field_text(name)}, '')" if name.endswith(DESCRIPTION) else field_text(name)
+
+
 def _split_path(path: str) -> tuple[str, str]:
     """A JSON path as its top-level field and the rest."""
     return re.fullmatch(r"(\w+)(.*)", path).groups()
@@ -146,7 +160,10 @@ def _split_path(path: str) -> tuple[str, str]:
 
 def _reading(vendor: Vendor, column: str) -> str:
     field, rest = _split_path(vendor.paths[column])
-    value = f"get_json_object(json_{field}, '${rest}')" if rest else f"json_{field}"
+    value = f"json_{field}"
+    if rest:
+        value = f"""nvl2(ambiguous,
+            get_json_object(ambiguous, '$.{field}{rest}'), get_json_object({value}, '${rest}'))"""
     if column in ("published_at", "updated_at"):
         return iso_timestamp(value)
     if column == "is_remote":
