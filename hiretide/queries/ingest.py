@@ -87,10 +87,12 @@ def skipped_boards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def board_registry_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which tracked boards are live, empty, moved or silent, and which live ones aren't tracked."""
+    """Which tracked boards are live, empty, moved or gone, and which live ones aren't tracked."""
     inputs = Inputs(spark, sf_dir)
-    responses = inputs.read_for_parsing("board_responses")
-    return boards.audit_registry(responses, inputs.read("companies"))
+    attempts = inputs.read_for_parsing("board_responses")
+    if inputs.has("board_probes"):
+        attempts = attempts.unionByName(inputs.read("board_probes"))
+    return boards.audit_registry(attempts, inputs.read("companies"))
 
 
 def scan_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""A folder of input tables, each stored as `<name>.parquet`."""
+"""A folder of input tables, each stored as `<name>.parquet`, or a workspace in its place."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,10 +9,12 @@ from hiretide.errors import MissingInputError
 from hiretide.session import tune
 from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.store import Store
+from hiretide.sources.workspace import Workspace
 
 INPUT_SCHEMAS = {
     "companies": schemas.COMPANIES,
     "board_responses": schemas.RESPONSES,
+    "board_probes": schemas.RESPONSES,
     "landing_files": schemas.LANDING_FILES,
     "store_snapshots": schemas.SNAPSHOTS,
     "store_payloads": schemas.PAYLOADS,
@@ -28,6 +32,9 @@ class Inputs:
         self.spark = tune(spark)
         self.folder = folder
 
+    def has(self, name: str) -> bool:
+        return self._find(name) is not None
+
     def read(self, name: str) -> DataFrame:
         return self._table(name).read()
 
@@ -47,7 +54,18 @@ class Inputs:
         return Store(self._table("store_snapshots"), self._table("store_payloads"))
 
     def _table(self, name: str) -> ParquetTable:
-        table = ParquetTable(self.spark, f"{self.folder}/{name}.parquet", INPUT_SCHEMAS[name])
-        if not table.exists():
-            raise MissingInputError(f"there is no table at {table.path}")
+        if (table := self._find(name)) is None:
+            raise MissingInputError(f"there is no table at {self.folder}/{name}.parquet")
         return table
+
+    def _find(self, name: str) -> ParquetTable | None:
+        """A workspace keeps the history and the taxonomy in its own layout."""
+        table = ParquetTable(self.spark, f"{self.folder}/{name}.parquet", INPUT_SCHEMAS[name])
+        if table.exists():
+            return table
+        workspace = Workspace(self.spark, self.folder)
+        if name == "skills" and workspace.taxonomy.exists():
+            return replace(table, path=workspace.taxonomy.current())
+        store = workspace.store
+        table = {"store_snapshots": store.snapshots, "store_payloads": store.payloads}.get(name)
+        return table if table and table.exists() else None

@@ -1,25 +1,31 @@
 """The landing folder: one JSON envelope per board and day."""
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterator
 from datetime import date
+from functools import partial
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hiretide import schemas
 from hiretide.sources.files import Location
 from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.small import small_frame
+from hiretide.sources.workers import file_system, prepare_workers, replacing
 
 _SKIPPED = "snapshot_date DATE, ats STRING, token STRING, fetched_at TIMESTAMP, reason STRING"
 _QUARANTINE = "file_path STRING, reason STRING, file_text STRING"
+_NO_FOLDER = "@"
 
 
 class LandingFolder:
     """Envelope files as rows of `file_path` (`<date>/<ats>__<token>.json`) and `file_text`.
 
-    On disk each file is a partition of its own, `envelopes/day=<date>/name=<name>/`. Executors
-    thus write the files in parallel, and a dynamic overwrite replaces exactly those landed again.
-    `skipped` lists the boards that gave no envelope, `quarantine` the files that were unreadable.
+    Each task writes its own files below `envelopes` and renames them into place, so a board that is
+    landed again is replaced whole, and no step handles all files in turn. `skipped` lists the
+    boards that gave no envelope, `quarantine` the files that were unreadable.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -27,30 +33,36 @@ class LandingFolder:
         self.path = f"{root}/envelopes"
         self.skipped = ParquetTable(spark, f"{root}/skipped", _SKIPPED)
         self.quarantine = quarantine_table(spark, f"{root}/quarantine")
+        # Spark's file stream ignores a file that is rewritten, so streams follow this list instead.
+        self._arrivals = ParquetTable(spark, f"{root}/arrivals", "file_path STRING")
 
     def put(self, files: DataFrame) -> None:
         """Add these files, replacing any of the same name."""
-        on_disk = files.selectExpr(
-            "regexp_extract(file_path, '(?s)^(.+)/', 1) AS day",
-            "regexp_replace(file_path, '(?s)^.+/', '') AS name",
-            "file_text",
-        )
-        writer = on_disk.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("day", "name").text(self.path)
+        folder = Location(prepare_workers(self.spark), self.path).absolute()
+        write = partial(_write_files, folder=folder)
+        written = files.select("file_path", "file_text").mapInArrow(write, self._arrivals.schema)
+        self._arrivals.append(written)
 
     def files(self, dates: Collection[date] | None = None) -> DataFrame:
         """All files, or those filed under some dates; other dates are then not even listed."""
-        folders = [self.path] if dates is None else [f"{self.path}/day={day}" for day in dates]
+        folders = [self.path] if dates is None else [f"{self.path}/{day}" for day in dates]
         folders = [folder for folder in folders if Location(self.spark, folder).exists()]
         if not folders:
             return small_frame(self.spark, [], schemas.LANDING_FILES)
-        return _as_files(self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True))
+        # A name is escaped once on disk, and once more as part of a URI.
+        on_disk = _unescaped("substring_index(_metadata.file_path, '/', -2)")
+        return self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True).selectExpr(
+            _unescaped(f"regexp_replace({on_disk}, '^{_NO_FOLDER}/', '')") + " AS file_path",
+            "left(value, length(value) - 1) AS file_text",
+        )
 
-    def stream(self, files_per_batch: int = 100_000) -> DataFrame:
+    def stream(self, tasks_per_batch: int = 10_000) -> DataFrame:
         """The files as they land. A file that is landed again arrives again."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        on_disk = reader.text(f"{self.path}/day=*", wholetext=True, recursiveFileLookup=True)
-        return _as_files(on_disk)
+        folder = Location(prepare_workers(self.spark), self.path).absolute()
+        reader = self.spark.readStream.schema(self._arrivals.schema)
+        reader = reader.option("maxFilesPerTrigger", tasks_per_batch)
+        arrived = reader.parquet(f"{self._arrivals.path}/*.parquet")
+        return arrived.mapInArrow(partial(_read_files, folder=folder), schemas.LANDING_FILES)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -65,16 +77,30 @@ def read_plain_files(spark: SparkSession, root: str) -> DataFrame:
     return files.selectExpr(f"{name} AS file_path", "value AS file_text")
 
 
-def _as_files(on_disk: DataFrame) -> DataFrame:
-    """Names are read off the paths by the tasks; discovering a partition per file would be slow."""
-    folders = "regexp_replace(_metadata.file_path, '^.*/day=([^/]*)/name=([^/]*)/[^/]*$', '$1/$2')"
-    name = f"regexp_replace({folders}, '^__HIVE_DEFAULT_PARTITION__/', '')"
-    return on_disk.selectExpr(
-        # A name is escaped once as a partition value and once more as part of a URI.
-        f"{_unescaped(_unescaped(name))} AS file_path",
-        # The text writer ends every file with a line feed of its own.
-        "left(value, length(value) - 1) AS file_text",
-    )
+def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Every file gets a final line feed, since Spark would pass over an empty one."""
+    files, root = file_system(folder)
+    for batch in batches:
+        for row in batch.to_pylist():
+            with replacing(files, f"{root}/{_name_on_disk(row['file_path'])}") as stream:
+                stream.write(f"{row['file_text']}\n".encode())
+        yield batch.select(["file_path"])
+
+
+def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    files, root = file_system(folder)
+    for batch in batches:
+        for path in batch["file_path"].to_pylist():
+            with files.open_input_file(f"{root}/{_name_on_disk(path)}") as stream:
+                text = stream.read().decode().removesuffix("\n")
+            yield pa.record_batch({"file_path": [path], "file_text": [text]})
+
+
+def _name_on_disk(file_path: str) -> str:
+    """One folder and one name, escaped so that neither is hidden or leads out of the folder."""
+    folder, _, name = file_path.rpartition("/")
+    escaped = f"{quote(folder, safe='') or _NO_FOLDER}/{quote(name, safe='')}"
+    return re.sub(r"(?<![^/])[._]", lambda first: f"%{ord(first[0]):X}", escaped)
 
 
 def _unescaped(text: str) -> str:

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -74,6 +75,7 @@ def test_the_latest_good_response_becomes_the_envelope(land, workspace):
     }
     assert rows_of(workspace.landing.skipped.read(), "token", "reason") == [("bolt", "no response")]
     assert run.failed_dates == []
+    assert Path(workspace.landing.path, "2025-01-06", "ashby__acme.json").is_file()
 
 
 def test_a_date_fails_if_most_boards_are_skipped(land):
@@ -105,17 +107,25 @@ def test_a_rerun_replaces_only_the_selected_boards_that_answer(land, workspace):
 
 
 def test_the_registry_is_compared_with_who_answers(spark):
-    tokens = ["empty", "live", "moved", "silent", "untracked"]
-    companies = frame(spark, schemas.COMPANIES, [(t, t, "ashby", None) for t in tokens[:4]])
+    expected = {name: name for name in "empty gone live moved silent unsupported untracked".split()}
+    expected |= {"two_vendors": "live", "retried": "live"}
+    listed = {token: "lever" if token == "unsupported" else "ashby" for token in expected}
+    companies = [(token, token, ats, None) for token, ats in listed.items() if token != "untracked"]
     responses = [
-        *(response(0, token, [job(1)]) for token in tokens if token != "silent"),
+        *(response(0, token, [job(1)]) for token in expected if token != "unsupported"),
+        *(response(n, "silent", [], status=None) for n in (1, 2, 3)),
+        *(response(1, token, [], status=404) for token in ("gone", "moved", "retried", "unlisted")),
+        *(response(1, token, [job(1)], 9, ats="greenhouse") for token in ("moved", "two_vendors")),
+        *(response(1, token, [job(1)], 5) for token in ("retried", "two_vendors")),
         response(1, "empty", []),
         response(1, "live", [], status=500),
-        response(1, "moved", [job(1)], ats="greenhouse"),
-        response(1, "silent", [], status=404),
+        (day(1), moment(1), "lever", "unsupported", 200, ' [{"id": 1}, {"id": 2}]'),
     ]
-    audit = boards.audit_registry(frame(spark, schemas.RESPONSES, responses), companies)
-    assert rows_of(audit, "token", "finding") == list(zip(tokens, tokens))
+    audit = boards.audit_registry(
+        frame(spark, schemas.RESPONSES, responses), frame(spark, schemas.COMPANIES, companies)
+    )
+    assert dict(rows_of(audit, "token", "finding")) == expected
+    assert rows_of(audit.where("answering_ats = 'lever'"), "postings") == [(2,)]
 
 
 def test_files_keep_their_names_and_text(spark, workspace):
@@ -124,6 +134,7 @@ def test_files_keep_their_names_and_text(spark, workspace):
         ("2025-01-06/_hidden", ""),
         ("deep/er/007", "\ufeff🚀"),
         ("loose.json", "\n"),
+        ("../..", "stays inside"),
     ]
     workspace.landing.put(frame(spark, schemas.LANDING_FILES, files))
     assert rows_of(workspace.landing.files()) == sorted(files)
