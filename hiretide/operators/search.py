@@ -1,22 +1,17 @@
 """Saved searches over postings.
 
-Each search is compiled into a predicate, so all of them run in one pass over the postings, with
-no join and no shuffle.
+Each search is filed under one anchor that all its matches must have: its skill, three letters of its
+text, its family or its seniority. Postings are joined to the searches on their own anchors, so a
+posting is tested only against searches that it has a chance with, however many there are.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, Row
-
-from hiretide.functions.sql import constant, exprs, indexes_where, one_of, quoted
+from hiretide.functions.sql import exprs, one_of
 from hiretide.functions.text import WHITE_SPACE, lowered, trimmed
 from hiretide.operators.grouping import first_per_group
 from hiretide.sources.scratch import materialize
-from hiretide.sources.small import in_slices
 
-# More predicates than this would outgrow one generated Java method.
-SEARCHES_PER_PASS = 100
 PAGE_ROWS = 400
 PAGE_SKILLS = 8
 
@@ -43,37 +38,39 @@ def prepared_searches(searches: DataFrame) -> DataFrame:
     )
 
 
-def match_searches(feed: DataFrame, searches: Sequence[Row]) -> DataFrame:
-    """One row per feed row and row of `prepared_searches` that it passes."""
-    searchable = lowered("concat(nvl(title, ''), ' ', nvl(company, ''), ' ', nvl(location, ''))")
-    passed = dict(enumerate(map(_predicate, searches)))
-    settings = constant(
-        [{name: s[name] for name in ("search_id", "sort_by", "sort_ascending")} for s in searches],
-        "ARRAY<STRUCT<search_id: BIGINT, sort_by: STRING, sort_ascending: BOOLEAN>>",
+def run_searches(feed: DataFrame, searches: DataFrame) -> DataFrame:
+    """One row per saved search and feed row that passes it.
+
+    A null or empty value, or a flag that isn't set, filters nothing.
+    """
+    anchored = prepared_searches(searches).selectExpr(
+        "struct(*) AS search",
+        """CASE WHEN skill != '' THEN 'k' || skill
+                WHEN length(search_text) >= 3 THEN 't' || left(search_text, 3)
+                WHEN family != '' THEN 'f' || family
+                WHEN seniority != '' THEN 's' || seniority ELSE '' END AS anchor""",
     )
+    searchable = lowered("concat(nvl(title, ''), ' ', nvl(company, ''), ' ', nvl(location, ''))")
+    anchors = """array_distinct(concat(
+        array('', 'f' || family, 's' || seniority),
+        transform(array_distinct(nvl(skills, array())), skill -> 'k' || skill),
+        transform(regexp_extract_all(searchable, '(?s)(?=(...)).', 1), letters -> 't' || letters)
+    ))"""
+    passes = f"""(search.remote_only IS NOT TRUE OR remote)
+        AND (search.pay_only IS NOT TRUE OR pay != '')
+        AND (search.data_only IS NOT TRUE OR {one_of("family", DATA_FAMILIES)})
+        AND nvl(search.family, '') IN ('', family)
+        AND nvl(search.seniority, '') IN ('', seniority)
+        AND contains(searchable, nvl(search.search_text, ''))"""
     return (
         feed.selectExpr("*", f"{searchable} AS searchable")
-        .selectExpr("*", f"explode_outer({indexes_where(passed)}) AS hit")
-        .where("hit IS NOT NULL")
-        .selectExpr(f"{settings}[hit] AS search", *feed.columns)
-        .selectExpr("search.*", *feed.columns)
+        .selectExpr("*", f"explode({anchors}) AS anchor")
+        .join(anchored, "anchor")
+        .where(passes)
+        .selectExpr("search.search_id", "search.sort_by", "search.sort_ascending", *feed.columns)
     )
 
 
-def run_searches(
-    feed: DataFrame, searches: DataFrame, searches_per_pass: int = SEARCHES_PER_PASS
-) -> DataFrame:
-    """All matches of all saved searches. Very many searches are run in several passes."""
-    passes = []
-    for some in in_slices(prepared_searches(searches), searches_per_pass):
-        if len(passes) == 1:
-            feed = materialize(feed)
-        if passes:
-            passes[-1] = materialize(passes[-1])
-        passes.append(match_searches(feed, some))
-    return reduce(DataFrame.union, passes)
-
-
 def first_pages(feed: DataFrame, searches: DataFrame, rows: int = PAGE_ROWS) -> DataFrame:
     """The first page of each search in its own sort order, with the uncapped number of matches."""
     matches = run_searches(materialize(feed), searches)
@@ -101,23 +98,3 @@ def first_pages(feed: DataFrame, searches: DataFrame, rows: int = PAGE_ROWS) ->
     return pages.join(totals, "search_id").selectExpr(
         "search_id", "position", *shown, "skills", "total_matches"
     )
-
-
-def _predicate(search: Row) -> str:
-    """A null or empty value, or a flag that isn't set, filters nothing. Cheap tests come first."""
-    conditions = ["true"]
-    if search.remote_only:
-        conditions.append("remote")
-    if search.pay_only:
-        conditions.append("pay != ''")
-    if search.data_only:
-        conditions.append(one_of("family", DATA_FAMILIES))
-    if search.family:
-        conditions.append(f"family = {quoted(search.family)}")
-    if search.seniority:
-        conditions.append(f"seniority = {quoted(search.seniority)}")
-    if search.skill:
-        conditions.append(f"array_contains(skills, {quoted(search.skill)})")
-    if search.search_text:
-        conditions.append(f"contains(searchable, {quoted(search.search_text)})")
-    return " AND ".join(conditions)

@@ -28,8 +28,8 @@ def saved(spark, *searches):
     return small_frame(spark, rows, schemas.SAVED_SEARCHES)
 
 
-@pytest.mark.parametrize("searches_per_pass", [100, 5])
-def test_filters(spark, feed, searches_per_pass):
+@pytest.mark.parametrize("join", ["broadcast", "merge"])
+def test_filters(spark, feed, join):
     cases = [
         ({"search_text": " \t", "family": "", "remote_only": False}, "12345"),
         ({"search_text": "\nENGINEER zed o "}, "1"),
@@ -44,7 +44,7 @@ def test_filters(spark, feed, searches_per_pass):
         ({"pay_only": True}, "2"),
     ]
     searches = saved(spark, *(filters for filters, _ in cases))
-    matches = search.run_searches(feed, searches, searches_per_pass)
+    matches = search.run_searches(feed, searches.hint(join))
     expected = [(number, key) for number, (_, keys) in enumerate(cases) for key in keys]
     assert rows_of(matches, "search_id", "posting_key") == expected
 
