@@ -1,84 +1,123 @@
 """The ecosystems of skills: communities in the graph of which are asked for together.
 
-Spark reduces the postings to that graph. Its size depends on the taxonomy alone, and is checked
-before it is divided in memory.
+The gain in modularity of every possible move and merger is a join on the edge table. Many of them
+are made at once, and fewer if together they turn out to do harm. A single one always helps.
 """
 
-import numpy as np
+from dataclasses import dataclass
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from hiretide.functions.sql import exprs
-from hiretide.sources.small import collect_at_most, small_frame
+from hiretide.operators.grouping import join_summary
+from hiretide.sources.scratch import materialize, materialize_counting
 
-MAX_SKILLS = 3000
 _LEAST_GAIN = 1e-9
 
 
+@dataclass(frozen=True)
+class _Division:
+    """`ties` has a row for each skill and each community, the `target`, that it has edges into."""
+
+    members: DataFrame
+    ties: DataFrame
+    modularity: float
+
+
 def divide_skills(pairs: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Divide the skills of `cooccurrence` so that no move and no merger raises modularity.
 
-    The search starts once from single skills and once from the taxonomy's categories, so the
-    result is never worse than those. A community is named after its least skill.
+    The search starts from the taxonomy's categories, so the result is never worse than those.
+    A community is named after its least skill.
     """
-    categories = taxonomy.groupBy("skill").agg(*exprs("min(category)"))
-    category_of = dict(collect_at_most(categories, MAX_SKILLS, "skills"))
-    edges = collect_at_most(pairs.select("skill_a", "skill_b", "postings"), MAX_SKILLS**2, "pairs")
-    skills = sorted({skill for edge in edges for skill in edge[:2]})
-    index = {skill: number for number, skill in enumerate(skills)}
-    weights = np.zeros((len(skills), len(skills)))
-    for a, b, postings in edges:
-        weights[index[a], index[b]] = weights[index[b], index[a]] = postings
-
-    # Modularity is the sum of `surplus` over all ordered pairs of skills in the same community.
-    strengths, total = weights.sum(axis=1), weights.sum() or 1
-    surplus = (weights - np.outer(strengths, strengths) / total) / total
-    category_list = [category_of.get(skill) for skill in skills]
-    starts = [range(len(skills)), map(category_list.index, category_list)]
-    divisions = [_improved(surplus, np.fromiter(start, int)) for start in starts]
-    best = max(divisions, key=lambda division: _modularity(surplus, division))
-
-    members, modularity = best.tolist(), _modularity(surplus, best)
-    rows = [
-        {
-            "skill": skill,
-            "community": skills[members.index(community)],
-            "strength": int(strength),
-            "modularity": modularity,
-        }
-        for skill, community, strength in zip(skills, members, strengths)
-    ]
-    schema = "skill STRING, community STRING, strength BIGINT, modularity DOUBLE"
-    return small_frame(pairs.sparkSession, rows, schema)
-
-
-def _modularity(surplus: np.ndarray, division: np.ndarray) -> float:
-    return float(surplus[division[:, None] == division[None, :]].sum())
-
-
-def _improved(surplus: np.ndarray, division: np.ndarray) -> np.ndarray:
-    while len(division) and (_move_skills(surplus, division) or _merge_two(surplus, division)):
-        pass
-    return division
-
-
-def _move_skills(surplus: np.ndarray, division: np.ndarray) -> bool:
-    """Move each skill to the community that suits it best, which may be an empty one."""
-    moved = False
-    for skill, row in enumerate(surplus):
-        pull = np.bincount(division, weights=row, minlength=len(division))
-        pull[division[skill]] -= row[skill]
-        if pull.max() - pull[division[skill]] > _LEAST_GAIN:
-            division[skill], moved = pull.argmax(), True
-    return moved
-
-
-def _merge_two(surplus: np.ndarray, division: np.ndarray) -> bool:
-    """Merge the two communities that gain most from it, if any do."""
-    names = np.unique(division)
-    membership = (division[:, None] == names[None, :]).astype(float)
-    gains = np.triu(membership.T @ surplus @ membership, k=1)
-    if gains.max() <= _LEAST_GAIN:
-        return False
-    first, second = np.unravel_index(gains.argmax(), gains.shape)
-    division[division == names[second]] = names[first]
-    return True
+    both_ways = "stack(2, skill_a, skill_b, skill_b, skill_a) AS (skill, neighbour)"
+    edges = materialize(pairs.selectExpr(both_ways, "postings AS weight"))
+    total = edges.selectExpr("sum(weight)").first()[0] or 1
+    categories = taxonomy.groupBy("skill").agg(*exprs("xxhash64(min(category)) AS community"))
+    strengths = edges.groupBy("skill").agg(*exprs("sum(weight) AS strength"))
+    division = _measured(strengths.join(categories, "skill", "left").fillna(0), edges, total)
+
+    for step in count():
+        options, found = materialize_counting(_moves(division, total))
+        if not found:
+            options, found = materialize_counting(_mergers(division, total))
+        if not found:
+            break
+        division = _improved(division, options, found, step, edges, total)
+
+    names = division.members.groupBy("community").agg(*exprs("min(skill) AS name"))
+    return join_summary(division.members, names, ["community"]).selectExpr(
+        "skill", "name AS community", "strength", f"{division.modularity}D AS modularity"
+    )
+
+
+def _measured(members: DataFrame, edges: DataFrame, total: int) -> _Division:
+    members = materialize(members)
+    ties = materialize(
+        edges.join(members.selectExpr("skill AS neighbour", "community AS target"), "neighbour")
+        .groupBy("skill", "target")
+        .agg(*exprs("sum(weight) AS weight"))
+        .join(members, "skill")
+    )
+    communities = ties.groupBy("community").agg(
+        *exprs("sum(IF(target = community, weight, 0)) AS inside", "sum(weight) AS size")
+    )
+    squares = "nvl(sum(CAST(size AS DECIMAL(19)) * size), 0)"
+    inside, by_chance = communities.selectExpr("nvl(sum(inside), 0)", squares).first()
+    return _Division(members, ties, (inside * total - int(by_chance)) / total**2)
+
+
+def _improved(
+    division: _Division, options: DataFrame, found: int, step: int, edges: DataFrame, total: int
+) -> _Division:
+    """Send skills, or whole communities, to the `target` that some of the options name."""
+    subject, one_in = options.columns[0], 1
+    while True:
+        chosen = options.where(f"pmod(xxhash64({subject}, {step}), {one_in}) = 0")
+        if one_in >= found:
+            chosen = options.orderBy(*exprs("-gain", subject)).limit(1)
+        members = division.members.join(chosen, subject, "left").selectExpr(
+            "skill", "strength", "nvl(target, community) AS community"
+        )
+        trial = _measured(members, edges, total)
+        if trial.modularity > division.modularity or one_in >= found:
+            return trial
+        one_in *= 3
+
+
+def _moves(division: _Division, total: int) -> DataFrame:
+    """Each skill's best move. Some community that it has edges into beats standing alone."""
+    others = "(target_size - IF(target = community, strength, 0))"
+    pull = f"weight - strength * ({others} / {total})"
+    at_home = f"sum(IF(target = community, weight, 0)) - strength * ((size - strength) / {total})"
+    return (
+        _with_sizes(division.ties, division)
+        .groupBy("skill", "strength", "size")
+        .agg(*exprs(f"max(struct({pull} AS pull, target)) AS best", f"{at_home} AS at_home"))
+        .selectExpr("skill", "best.target", f"2 * (best.pull - at_home) / {total} AS gain")
+        .where(f"gain > {_LEAST_GAIN}")
+    )
+
+
+def _mergers(division: _Division, total: int) -> DataFrame:
+    """Each community's best merger, in one direction only so that no two change places."""
+    between = (
+        division.ties.where("target < community")
+        .groupBy("community", "target")
+        .agg(*exprs("sum(weight) AS weight"))
+    )
+    gain = f"2 * (weight - size * (target_size / {total})) / {total}"
+    return (
+        _with_sizes(between, division)
+        .groupBy("community")
+        .agg(*exprs(f"max(struct({gain} AS gain, target)) AS best"))
+        .selectExpr("community", "best.*")
+        .where(f"gain > {_LEAST_GAIN}")
+    )
+
+
+def _with_sizes(rows: DataFrame, division: _Division) -> DataFrame:
+    """Add the summed strengths of a row's `community` and `target`."""
+    sizes = division.members.groupBy("community").agg(*exprs("sum(strength) AS size"))
+    return rows.join(sizes, "community").join(sizes.toDF("target", "target_size"), "target")

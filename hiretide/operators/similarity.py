@@ -1,44 +1,48 @@
 """Each posting's nearest open postings at other companies, by Jaccard similarity of skills.
 
-The answer is exact, yet no join gives a row more than a fixed number of partners:
+Similarities are exact, and no join gives a row more than a fixed number of partners:
 
 1. Postings with the same skills and company ask once. Of the open postings with the same skills,
    a shortlist that is sure to hold every asker's best few is offered in place of all.
 2. Sets that are equal after each has dropped at most one skill meet on that common core, again
    through a shortlist. An asker with `n` skills whose neighbours all reach `n / (n + 2)` is
    finished, since no other set can be closer. The more postings there are, the more end here.
-3. The rest meet other sets on the three rarest skills that they share (prefix filtering). Where
-   too many offers have the same three, a shortlist serves the askers that share nothing else with
-   them, and the group is split by the fourth shared skill, then the fifth, and so on.
+3. The rest meet other sets by MinHash. Skills are put in a random order, and a set is filed under
+   its first two, first three and so on, which close sets are likely to share. So every crowded
+   bucket is split by longer ones, and itself offers only a shortlist. This is repeated for several
+   orders. It may miss a neighbour, whose place the next best one then takes.
 """
 
-import itertools
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hiretide.functions.sql import constant, once
+from hiretide.functions.sql import constant, exprs, once
 from hiretide.operators.grouping import first_per_group, join_summary
 from hiretide.sources.scratch import materialize, materialize_counting
-from hiretide.sources.small import collect_at_most
 
 NEIGHBOURS = 5
 MIN_SKILLS = 3
 MIN_SIMILARITY = 0.5
-SPLIT_ABOVE_OFFERS = 1000
-MAX_DISTINCT_SKILLS = 100_000
+BUCKET_OFFERS = 24
+# For each random order, how strongly rare skills are favoured. Those that favour them look past
+# a list of skills that a whole crowd of postings repeats.
+RARITY_POWERS = (0, 0, 1, 3) * 6
 
 _ASKER = ["skills", "company_token"]
 
 
 def similar_postings(
-    postings: DataFrame, count: int = NEIGHBOURS, split_above: int = SPLIT_ABOVE_OFFERS
+    postings: DataFrame, count: int = NEIGHBOURS, bucket_offers: int = BUCKET_OFFERS
 ) -> DataFrame:
     """Up to `count` neighbours per row of posting_key, company_token, is_open and skill_set."""
-    eligible = postings.where(f"array_size(skill_set) >= {MIN_SKILLS}")
-    coded = _rarest_skills_first(
-        materialize(eligible.selectExpr("posting_key", "company_token", "is_open", "skill_set"))
+    coded = materialize(
+        postings.where(f"array_size(skill_set) >= {MIN_SKILLS}").selectExpr(
+            "posting_key",
+            "company_token",
+            "is_open",
+            "sort_array(transform(skill_set, skill -> xxhash64(skill))) AS skills",
+        )
     )
     askers = coded.selectExpr(*_ASKER).distinct()
     open_postings = coded.where("is_open").selectExpr(
@@ -47,36 +51,28 @@ def similar_postings(
     offers = materialize(_shortlist(open_postings, ["offered"], count))
 
     near = materialize(_best(_meet_on_cores(askers, offers, count), count))
-    far = _meet_on_rare_skills(_unfinished(askers, near, count), offers, count, split_above)
-    neighbours = _best(reduce(DataFrame.union, far, near.drop("position")), count)
+    unfinished, buckets = _unfinished(askers, near, count), _bucket_keys(coded)
+    far = _scored(_meet_in_buckets(unfinished, offers, buckets, count, bucket_offers))
+    neighbours = _best(near.drop("position").union(far), count)
     return join_summary(coded, neighbours, _ASKER).selectExpr(
         "posting_key", "position", "similar_key", "similarity"
     )
 
 
-def _rarest_skills_first(postings: DataFrame) -> DataFrame:
-    """Replace `skill_set` by `skills`, the ascending ranks of its members by frequency."""
-    counted = postings.selectExpr("explode(skill_set) AS skill").groupBy("skill").count()
-    skills = collect_at_most(counted.orderBy("count", "skill"), MAX_DISTINCT_SKILLS, "skills")
-    ranking = constant([row.skill for row in skills], "ARRAY<STRING>")
-    ranks = f"sort_array(transform(skill_set, skill -> int(array_position({ranking}, skill))))"
-    return postings.selectExpr("* EXCEPT (skill_set)", f"{once(ranks)} AS skills")
-
-
-def _shortlist(offers: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+def _shortlist(offers: DataFrame, keys: Sequence[str], count: int, at_least: int = 0) -> DataFrame:
     """So few offers per group that its best `count` remain whichever company is left out.
 
     Among the sets that share the same skills with an asker, the smallest are the most similar.
     """
     order = "array_size(offered), similar_key"
     per_company = first_per_group(offers, [*keys, "offered_by"], order, count)
-    return first_per_group(per_company, keys, order, 2 * count).drop("position")
+    return first_per_group(per_company, keys, order, max(2 * count, at_least)).drop("position")
 
 
 def _meet_on_cores(askers: DataFrame, offers: DataFrame, count: int) -> DataFrame:
     def cores(skills: str) -> str:
-        # Ranks start at 1, so dropping 0 gives the whole set.
-        return f"explode(transform(array_append({skills}, 0), s -> array_remove({skills}, s)))"
+        one_less = f"transform({skills}, skill -> array_remove({skills}, skill))"
+        return f"explode(array_append({one_less}, {skills}))"
 
     by_core = _shortlist(offers.selectExpr("*", cores("offered") + " AS core"), ["core"], count)
     asking = askers.selectExpr("*", f"{MIN_SIMILARITY}D AS needed", cores("skills") + " AS core")
@@ -93,49 +89,35 @@ def _unfinished(askers: DataFrame, near: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _meet_on_rare_skills(
-    askers: DataFrame, offers: DataFrame, count: int, split_above: int
-) -> Iterator[DataFrame]:
-    """Neighbours that share only two skills have three each, and have already met on a core."""
-    no_skills = "CAST(array() AS ARRAY<INT>) AS rarest"
-    askers = askers.selectExpr("*", no_skills, "array_size(skills) AS skills_left")
-    offers = offers.selectExpr("*", no_skills, "array_size(offered) AS offered_left")
-    for shared in itertools.count(1):
-        askers = _with_next_skill(askers, "skills", "needed")
-        offers = _with_next_skill(offers, "offered", f"{MIN_SIMILARITY}D")
-        if shared < 3:
-            continue
-        sizes = offers.groupBy("rarest").count()
-        crowded, any_crowded = materialize_counting(sizes.where(f"count > {split_above}"))
-        if not any_crowded:
-            yield _scored_if_reachable(askers.join(offers, "rarest"))
-            return
-        in_crowds = materialize(offers.join(crowded, "rarest", "left_semi"))
-        few = offers.join(crowded, "rarest", "left_anti")
-        partners = few.unionByName(_shortlist(in_crowds, ["rarest"], count))
-        yield _scored_if_reachable(askers.join(partners, "rarest"))
-        askers, offers = materialize(askers.join(crowded, "rarest", "left_semi")), in_crowds
-
-
-def _with_next_skill(rows: DataFrame, skills: str, similarity: str) -> DataFrame:
-    """Extend `rarest` by each later skill that leaves enough others to reach the similarity."""
-    size, left = f"array_size({skills})", f"{skills}_left"
-    later = f"slice({skills}, {size} - {left} + 1, {left})"
-    to_share = f"int(ceil({size} * {similarity} - 1e-12))"
-    return (
-        rows.selectExpr("*", f"posexplode({later}) AS (i, next)")
-        .where(f"array_size(rarest) + {left} - i >= {to_share}")
-        .selectExpr(
-            f"* EXCEPT (rarest, {left}, i, next)",
-            "array_append(rarest, next) AS rarest",
-            f"{left} - i - 1 AS {left}",
-        )
+def _bucket_keys(postings: DataFrame) -> DataFrame:
+    """For each distinct set of `skills`, the `buckets` that it is filed under."""
+    sets, total = materialize_counting(postings.select("skills").distinct())
+    members = sets.selectExpr("skills", "explode(skills) AS skill")
+    rarities = members.groupBy("skill").agg(*exprs(f"ln({total + 1} / count(*)) AS rarity"))
+    # An exponential draw divided by a weight: the least belongs to a skill in proportion to that.
+    draw = f"-ln((shiftrightunsigned(xxhash64(m.skill, seed), 11) + 1) / {2**53}D)"
+    ordered = f"sort_array(transform(members, m -> struct({draw} / pow(m.rarity, power), m.skill)))"
+    prefix = "xxhash64(seed, sort_array(slice(ordered, 1, length)))"
+    prefixes = f"ordered -> transform(sequence(2, array_size(ordered)), length -> {prefix})"
+    per_order = f"(power, seed) -> transform(array({ordered}.skill), {prefixes})[0]"
+    buckets = f"flatten(transform({constant(list(RARITY_POWERS), 'ARRAY<INT>')}, {per_order}))"
+    return materialize(
+        join_summary(members, rarities, ["skill"])
+        .groupBy("skills")
+        .agg(*exprs("collect_list(struct(skill, rarity)) AS members"))
+        .selectExpr("skills", f"{buckets} AS buckets")
     )
 
 
-def _scored_if_reachable(pairs: DataFrame) -> DataFrame:
-    at_most = _similarity("array_size(rarest) + least(skills_left, offered_left)")
-    return _scored(pairs.where(f"{at_most} >= needed"))
+def _meet_in_buckets(
+    askers: DataFrame, offers: DataFrame, buckets: DataFrame, count: int, bucket_offers: int
+) -> DataFrame:
+    def filed(rows: DataFrame, skills: str) -> DataFrame:
+        joined = rows.join(buckets.withColumnRenamed("skills", skills), skills)
+        return joined.selectExpr(*rows.columns, "explode(buckets) AS bucket")
+
+    partners = _shortlist(filed(offers, "offered"), ["bucket"], count, bucket_offers)
+    return join_summary(filed(askers, "skills"), partners, ["bucket"])
 
 
 def _scored(pairs: DataFrame) -> DataFrame:

@@ -29,26 +29,56 @@ def random_postings(count, skills, longest):
     ]
 
 
+def with_boilerplate(count, own_skills):
+    """Every posting repeats the same twenty skills, and has a few of eighty others."""
+    chance = random.Random(count)
+    shared, others = [f"b{n}" for n in range(20)], [f"s{n}" for n in range(80)]
+    return [
+        (f"p{n}", f"c{n % 50}", True, shared + chance.sample(others, own_skills))
+        for n in range(count)
+    ]
+
+
 @pytest.mark.parametrize(
-    "shape, split_above", [((600, 9, 6), 1000), ((500, 24, 16), 15), ((150, 12, 8), 2)]
+    "postings, least_hits",
+    [
+        (random_postings(600, 9, 6), 0.99),
+        (random_postings(500, 24, 16), 0.98),
+        (random_postings(150, 12, 8), 0.99),
+        (with_boilerplate(1500, 3), 0.95),
+        (with_boilerplate(800, 7), 0.9),
+    ],
 )
-def test_similar_postings_are_the_exact_nearest(spark, shape, split_above):
-    postings = random_postings(*shape)
-    nearest = similarity.similar_postings(frame(spark, POSTINGS, postings), 5, split_above)
-    found = defaultdict(list)
-    for row in sorted(nearest.collect()):
+def test_similar_postings_are_true_neighbours_and_nearly_all_the_nearest(spark, postings, least_hits):
+    found, hits, wanted = defaultdict(list), 0, 0
+    for row in sorted(similarity.similar_postings(frame(spark, POSTINGS, postings)).collect()):
         found[row.posting_key].append(row)
 
+    offers = [(key, company, {*skills}) for key, company, is_open, skills in postings if is_open]
     for key, company, _, skills in postings:
         closeness = {
-            other: len({*skills} & {*offered}) / len({*skills, *offered})
-            for other, employer, is_open, offered in postings
-            if is_open and employer != company and min(len(skills), len(offered)) >= 3
+            other: len(offered.intersection(skills)) / len(offered.union(skills))
+            for other, employer, offered in offers
+            if employer != company and min(len(skills), len(offered)) >= 3
         }
         best = sorted((value for value in closeness.values() if value >= 0.5), reverse=True)[:5]
         neighbours = [(-row.similarity, row.similar_key) for row in found[key]]
-        assert [(row.position, row.similarity) for row in found[key]] == [*enumerate(best, 1)]
+        assert [row.position for row in found[key]] == [1, 2, 3, 4, 5][: len(neighbours)]
         assert neighbours == sorted({(-closeness[other], other) for _, other in neighbours})
+        assert all(row.similarity >= 0.5 for row in found[key])
+        hits += sum(row.similarity >= best[-1] for row in found[key])
+        wanted += len(best)
+    assert hits >= least_hits * wanted
+
+
+def test_candidates_grow_about_linearly_under_boilerplate(spark, monkeypatch):
+    scored, pairs = similarity._scored, []
+    monkeypatch.setattr(similarity, "_scored", lambda rows: pairs.append(rows) or scored(rows))
+    sizes = []
+    for count in (500, 5000):
+        similarity.similar_postings(frame(spark, POSTINGS, with_boilerplate(count, 7)))
+        sizes.append(pairs[-1].count())
+    assert sizes[1] < 20 * sizes[0]
 
 
 @pytest.mark.parametrize("shared", ["abcde", "abcdefg"])
@@ -58,7 +88,7 @@ def test_a_close_neighbour_is_found_behind_a_crowd_of_smaller_sets(spark, shared
     postings += [(f"crowd{n}", f"c{n}", True, [*"abc"]) for n in range(20)]
     postings.append(("asker", "asking", False, [*shared, *"wx"]))
     postings.append(("near", "other", True, [*shared, *"yz"]))
-    nearest = similarity.similar_postings(frame(spark, POSTINGS, postings), 1, split_above=1)
+    nearest = similarity.similar_postings(frame(spark, POSTINGS, postings), 1, bucket_offers=1)
     (found,) = nearest.where("posting_key = 'asker'").collect()
     assert found.similarity == len(shared) / (len(shared) + 4)
 
