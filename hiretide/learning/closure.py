@@ -1,5 +1,6 @@
 """Which open postings will be gone in two weeks."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -15,8 +16,6 @@ from hiretide.operators.history import History
 from hiretide.sources.scratch import materialize
 
 HORIZON = timedelta(days=14)
-# Postings on neighbouring days are nearly the same, so one training date per week is enough.
-TRAINING_STEP = timedelta(days=7)
 
 _FEATURES = {
     "job_family": "job_family",
@@ -35,7 +34,7 @@ _FEATURES = {
 def predict_closure(history: History, as_of: date | None, folder: str) -> DataFrame:
     """For each posting listed on a date, its `close_probability`. No later row is looked at.
 
-    The model learns from earlier dates, each against the first snapshot two weeks after it.
+    The model learns from all earlier dates, each against the first snapshot two weeks after it.
     """
     known = history.until(as_of)
     outcome_dates = _training_dates([day for day in history.dates if as_of and day <= as_of])
@@ -71,13 +70,9 @@ def backtest_closure(history: History, folder: str) -> Scored:
 
 
 def _training_dates(dates: Sequence[date]) -> dict[date, date]:
-    """Dates about a week apart, each with the date that tells its postings' outcome."""
-    chosen = {}
-    for day in reversed(dates):
-        outcome = next((later for later in dates if later >= day + HORIZON), None)
-        if outcome and (not chosen or day <= min(chosen) - TRAINING_STEP):
-            chosen[day] = outcome
-    return chosen
+    """Every date whose outcome is known, with the date that tells it."""
+    later = {day: bisect_left(dates, day + HORIZON) for day in dates}
+    return {day: dates[index] for day, index in later.items() if index < len(dates)}
 
 
 def _examples(known: History, outcome_dates: dict[date, date], as_of: date | None) -> DataFrame:

@@ -1,15 +1,12 @@
 """Where each skill's and job family's share of open roles is heading."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hiretide.functions.dates import week_start
 from hiretide.functions.sql import constant, exprs
 from hiretide.operators.history import History
+from hiretide.schemas import VERSION_KEY
 from hiretide.sources.scratch import materialize
-from hiretide.sources.small import distinct_dates
 
 WEEKS_AHEAD = 4
 # The normal quantile for a range that should hold nine outcomes in ten.
@@ -19,19 +16,19 @@ _Z_90 = 1.645
 def weekly_shares(history: History) -> DataFrame:
     """Per week, `kind` (skill or job_family) and `name`: its share of the open roles.
 
-    A week is measured on its last snapshot date. The history must have been given a taxonomy.
+    A role counts in a week if it is listed on any day of it, with every skill that it then asks
+    for. The history must have been given a taxonomy.
     """
-    week_ends = {_monday(day): day for day in distinct_dates(history.listed())}
-    measured = history.snapshots.where(F.col("snapshot_date").isin(list(week_ends.values())))
+    week = week_start("snapshot_date") + " AS week_start"
+    listed = history.listed().selectExpr(*VERSION_KEY, "ats", "company_token", week).distinct()
     subjects = """inline(concat(
         array(struct('all' AS kind, '' AS name), struct('job_family' AS kind, job_family AS name)),
         transform(matches, found -> struct('skill' AS kind, found.skill AS name))
     ))"""
     counts = materialize(
-        history.with_snapshots(measured)
-        .counted()
+        history.expand(listed)
         .where("title IS NOT NULL")
-        .selectExpr(week_start("snapshot_date") + " AS week_start", "requisition_key", subjects)
+        .selectExpr("week_start", "requisition_key", subjects)
         .groupBy("week_start", "kind", "name")
         .agg(*exprs("count(DISTINCT requisition_key) AS roles"))
     )
@@ -89,7 +86,3 @@ def forecast_shares(shares: DataFrame, weeks_ahead: int = WEEKS_AHEAD) -> DataFr
         "greatest(0, forecast - margin) AS lower",
         "least(1, forecast + margin) AS upper",
     )
-
-
-def _monday(day: date) -> date:
-    return day - timedelta(days=day.weekday())

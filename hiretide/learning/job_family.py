@@ -1,34 +1,38 @@
-"""Job families from descriptions, for the postings whose titles match no rule."""
+"""Job families from descriptions, for the postings whose titles match no rule.
+
+The model is naive Bayes on words and word pairs. It is two Parquet tables, so it can hold any number
+of phrases, and a later job can score with it by a join.
+"""
+
+import math
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from hiretide.errors import MissingInputError
 from hiretide.functions.sql import constant, exprs, quoted
 from hiretide.functions.text import lowered, phrases, words
 from hiretide.functions.titles import NO_FAMILY
-from hiretide.learning.training import (
-    IS_TEST,
-    IS_TRAIN,
-    Scored,
-    fit_and_reload,
-    report_quality,
-    split_by_digest,
-)
-from hiretide.operators.grouping import top
+from hiretide.learning.training import IS_TEST, IS_TRAIN, Scored, report_quality, split_by_digest
+from hiretide.operators.grouping import join_summary
 from hiretide.operators.staging import DESCRIPTION
+from hiretide.sources.files import Location
 from hiretide.sources.scratch import materialize
+from hiretide.sources.small import small_frame
 
-VOCABULARY_SIZE = 5000
-# How much more unevenly than by chance a phrase must be spread over the families to be used.
+# A phrase is used if so many roles have it, and it is spread this much more unevenly over the
+# families than by chance.
+MIN_ROLES = 3
 MIN_UNEVENNESS = 3.0
+SMOOTHING = 0.3
+
+# Sums of decimals don't depend on the order of their terms, so equal texts get equal scores.
+_EXACT = "DECIMAL(8, 6)"
 
 
 def infer_job_family(postings: DataFrame, folder: str) -> Scored:
     """Learn the rule-given families from descriptions alone, and predict one for every posting.
 
-    The model is naive Bayes on words and word pairs. All listings of a role share a split.
+    All listings of a role share a split. The model is saved in a new folder.
     """
     examples = materialize(
         postings.selectExpr(
@@ -39,34 +43,10 @@ def infer_job_family(postings: DataFrame, folder: str) -> Scored:
             DESCRIPTION,
         )
     ).where(f"{DESCRIPTION} IS NOT NULL")
-    # A role listed in many places would otherwise outvote the others with one text.
-    train = materialize(
-        _with_phrases(
-            examples.where(IS_TRAIN)
-            .groupBy("requisition_key", "rule_family")
-            .agg(*exprs(f"min({DESCRIPTION}) AS {DESCRIPTION}"))
-        )
-    )
-    roles = dict(sorted(train.groupBy("rule_family").count().collect()))
-    families = constant(list(roles), "ARRAY<STRING>")
-    if roles:
-        counter = CountVectorizerModel.from_vocabulary(
-            _telling_phrases(train, roles), inputCol="phrases", outputCol="features"
-        )
-        labelled = train.selectExpr("phrases", f"array_position({families}, rule_family) - 1 label")
-        model = fit_and_reload([counter], NaiveBayes(smoothing=0.3), labelled, folder)
-        predicted = model.transform(_with_phrases(examples)).withColumn(
-            "probability", vector_to_array("probability")
-        )
-    else:
-        predicted = examples.selectExpr("*", "NULL AS prediction", "array(0D) AS probability")
+    _fit(examples.where(IS_TRAIN), f"{folder}/model")
     scored = materialize(
-        predicted.selectExpr(
-            "posting_key",
-            "split",
-            "rule_family",
-            f"{families}[int(prediction)] AS predicted_family",
-            "array_max(probability) AS confidence",
+        examples.join(score_job_family(examples, folder), "posting_key").selectExpr(
+            "posting_key", "split", "rule_family", "predicted_family", "confidence"
         )
     )
     measures = scored.where(IS_TEST).selectExpr(
@@ -75,26 +55,65 @@ def infer_job_family(postings: DataFrame, folder: str) -> Scored:
     return Scored(scored, report_quality(measures, folder))
 
 
-def _with_phrases(rows: DataFrame) -> DataFrame:
-    split = rows.selectExpr(f"* EXCEPT ({DESCRIPTION})", words(lowered(DESCRIPTION)) + " AS words")
-    return split.selectExpr("* EXCEPT (words)", phrases("words", 2) + " AS phrases")
+def score_job_family(postings: DataFrame, folder: str) -> DataFrame:
+    """Each described posting's `predicted_family` and `confidence`, from a saved model."""
+    spark = postings.sparkSession
+    if not Location(spark, f"{folder}/model/families").exists():
+        raise MissingInputError(f"there is no job family model at {folder}")
+    families = sorted(spark.read.parquet(f"{folder}/model/families").collect())
+    names = constant([row.family for row in families], "ARRAY<STRING>")
+    scores = [
+        f"{math.log(row.roles)}D + nvl(sum(log_chances[{i}]), 0)" for i, row in enumerate(families)
+    ]
+    return (
+        _with_phrases(postings.where(f"{DESCRIPTION} IS NOT NULL"), "posting_key")
+        .join(spark.read.parquet(f"{folder}/model/phrases"), "phrase", "left")
+        .groupBy("posting_key")
+        .agg(*exprs(f"CAST(array({', '.join(scores)}) AS ARRAY<DOUBLE>) AS scores"))
+        .selectExpr("*", "array_max(scores) AS best")
+        .selectExpr(
+            "posting_key",
+            f"get({names}, int(array_position(scores, best)) - 1) AS predicted_family",
+            "nvl(try_divide(1, aggregate(scores, 0D, (sum, x) -> sum + exp(x - best))), 0) confidence",
+        )
+    )
 
 
-def _telling_phrases(train: DataFrame, roles: dict[str, int]) -> list[str]:
-    """The phrases whose use depends on the family, by chi-squared per degree of freedom.
+def _fit(train: DataFrame, folder: str) -> None:
+    """A role weighs 1 however often it is listed, shared equally by its distinct descriptions."""
+    texts = materialize(train.select("requisition_key", "rule_family", DESCRIPTION).distinct())
+    shares = texts.groupBy("requisition_key").agg(*exprs("1 / count(*) AS weight"))
+    counted = texts.groupBy("rule_family").agg(*exprs("count(DISTINCT requisition_key)"))
+    roles = dict(sorted(counted.collect()))
 
-    Most of a description is boilerplate, and its many weak votes would drown the few that matter.
-    """
-    share = f"{constant(roles, 'MAP<STRING, DOUBLE>')}[rule_family] / {sum(roles.values())}"
-    chi_squared = f"sum(double(count) * count / ({share})) / sum(count) - sum(count)"
-    measured = (
-        train.selectExpr("rule_family", "explode(phrases) AS phrase")
+    prior = f"{constant(roles, 'MAP<STRING, DOUBLE>')}[rule_family] / {sum(roles.values())}"
+    chi_squared = f"sum(uses * uses / ({prior})) / sum(uses) - sum(uses)"
+    per_family = ", ".join(f"sum(IF(rule_family = {quoted(name)}, uses, 0))" for name in roles)
+    telling = materialize(
+        _with_phrases(join_summary(texts, shares, ["requisition_key"]), "rule_family", "weight")
+        .where("phrase IS NOT NULL")
         .groupBy("phrase", "rule_family")
-        .count()
+        .agg(*exprs("sum(weight) AS uses"))
         .groupBy("phrase")
-        .agg(*exprs("sum(count) AS roles", f"round({chi_squared}, 6) AS chi_squared"))
-        .where(f"roles >= 3 AND chi_squared >= {MIN_UNEVENNESS * (len(roles) - 1)}")
+        .agg(
+            *exprs(
+                "round(sum(uses), 3) AS roles",
+                f"round({chi_squared}, 6) AS chi_squared",
+                f"CAST(array({per_family}) AS ARRAY<DOUBLE>) AS per_family",
+            )
+        )
+        .where(f"roles >= {MIN_ROLES} AND chi_squared >= {MIN_UNEVENNESS * (len(roles) - 1)}")
     )
-    chosen = top(measured, VOCABULARY_SIZE, "chi_squared", "phrase").collect()
-    # The vocabulary can't be empty; with a phrase that never occurs, the largest family wins.
-    return [row.phrase for row in chosen] or [""]
+    sums = ", ".join(f"sum(per_family[{i}] + {SMOOTHING}D)" for i in range(len(roles)))
+    (totals,) = telling.selectExpr("count(*)", f"array({sums})").first()[1:]
+    chance = f"(uses + {SMOOTHING}D) / {constant(totals, 'ARRAY<DOUBLE>')}[i]"
+    log_chances = f"transform(per_family, (uses, i) -> CAST(ln({chance}) AS {_EXACT}))"
+    telling.selectExpr("phrase", f"{log_chances} AS log_chances").write.parquet(f"{folder}/phrases")
+    families = [{"family": name, "roles": count} for name, count in roles.items()]
+    table = small_frame(train.sparkSession, families, "family STRING, roles BIGINT")
+    table.write.parquet(f"{folder}/families")
+
+
+def _with_phrases(rows: DataFrame, *kept: str) -> DataFrame:
+    split = rows.selectExpr(*kept, words(lowered(DESCRIPTION)) + " AS words")
+    return split.selectExpr(*kept, f"explode_outer({phrases('words', 2)}) AS phrase")

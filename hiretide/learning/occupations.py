@@ -1,30 +1,38 @@
 """Common occupations behind differently worded titles.
 
-A title is reduced to its core by dropping rank, level and team and by spelling out short forms.
-Cores that several companies use are the occupations. Any other core joins the longest occupation
-that it contains, or else stands for itself.
+A title is split into parts, which lose their rank and level and have short forms spelt out. A bare
+noun such as "Manager" takes a neighbouring part as its field. The first part with a job noun is the
+title's core, and cores that several companies use are the occupations. A title then joins the best
+occupation that any of its parts contains, or else stands for itself.
 """
 
 from pyspark.sql import DataFrame
 
-from hiretide.functions.sql import exprs, substitute
-from hiretide.functions.text import phrases, words
+from hiretide.functions.sql import exprs, matches, one_of, quoted, substitute
+from hiretide.functions.text import words
 from hiretide.functions.titles import job_family
 from hiretide.operators.grouping import join_summary
 from hiretide.sources.scratch import materialize
 
 MIN_COMPANIES = 3
-LONGEST_OCCUPATION_WORDS = 5
 
-# Applied in order to the lower-cased title.
+# Nouns that name an occupation only together with a field.
+JOB_NOUNS = """
+    administrator analyst architect assistant consultant coordinator engineer executive lead leader
+    manager officer partner representative scientist specialist technician
+""".split()
+
+_BETWEEN_PARTS = r"<[^>]*>|[,;:|()\[\]\v]|[\s\p{Z}][-–—/][\s\p{Z}]"
+# Applied in order to each part of the lower-cased title.
 _REWRITES = (
-    (r"<[^>]*>|\([^)]*\)|\[[^\]]*\]", " "),
     (r"[\s\p{Z}]+", " "),
-    (r"^.*?\b(?:head|director|vp|vice president)\b(?: of| ?[,:-])? ([^,|–-]+)", "$1 leader "),
-    (r"(?<=\p{L}) ?(?:[,|:]| [-–—/] ).*", ""),
+    (r"\b(?:remote|hybrid|on.?site|(?:full|part).time)\b(?! sensing)", " "),
     (r"\b(?:senior|sr|junior|jr|associate|principal|distinguished|fellow|entry.level)\b", " "),
     (r"(?<!of )\bstaff\b|\blead (?=\p{L})|\b(?:intern|internship|(?:new|university) grad)\b", " "),
     (r"\b(?:i{1,3}|iv|[1-5])\b", " "),
+    (r"^.*?\b(?:head|director|vp|vice president)\b(?: of\b)?+(?=.*\p{L})(.*)", "$1 leader"),
+    (r"\b(?:head|director|vp|vice president)\b", "leader"),
+    (r"^\W*(manager) of (.*)", "$2 $1"),
     (r"\b(front|back).?end\b", "$1end"),
     (r"\bfull.?stack\b", "fullstack"),
     (r"\b(?:developer|programmer|dev|eng)\b", "engineer"),
@@ -41,32 +49,35 @@ _REWRITES = (
 
 def title_occupations(postings: DataFrame, min_companies: int = MIN_COMPANIES) -> DataFrame:
     """One row per title: its `occupation`, how the two were matched, and the family of that."""
-    core = "role_title"
-    for pattern, replacement in _REWRITES:
-        core = substitute(core, pattern, replacement)
     used = materialize(
         postings.where("title IS NOT NULL")
         .groupBy("title", "role_title", "company_token")
         .agg(*exprs("count(*) AS postings"))
-        .selectExpr("*", f"array_join({words(core)}, ' ') AS core")
-        .selectExpr("* EXCEPT (role_title, core)", "IF(core = '', role_title, core) AS core")
+        .transform(_with_readings)
     )
-    cores = materialize(used.groupBy("core").agg(*exprs("count(DISTINCT company_token) companies")))
-    occupations = cores.where(f"companies >= {min_companies}").toDF("occupation", "companies")
-    parts = f"array_append({phrases('words', LONGEST_OCCUPATION_WORDS)}, core)"
-    longest = "struct(array_size(split(occupation, ' ')), companies, occupation)"
-    chosen = (
-        cores.selectExpr("core", "split(core, ' ') AS words")
-        .selectExpr("core", f"explode({parts}) AS occupation")
-        .join(occupations, "occupation")
-        .groupBy("core")
-        .agg(*exprs(f"max_by(occupation, {longest}) AS occupation"))
+    occupations = materialize(
+        used.groupBy(*exprs("core AS occupation"))
+        .agg(*exprs("count(DISTINCT company_token) AS users"))
+        .where(f"users >= {min_companies}")
     )
-    titles = used.groupBy("title", "core").agg(
+    ((longest,),) = occupations.selectExpr("nvl(max(size(split(occupation, ' '))), 1)").collect()
+    titles = used.groupBy("title", "core", "readings").agg(
         *exprs("sum(postings) AS postings", "count(*) AS companies")
     )
+    best = "struct(reading = core, length, users, occupation)"
+    chosen = (
+        titles.selectExpr("title", "core", "explode(readings) AS reading")
+        .selectExpr("*", "split(reading, ' ') AS words")
+        .selectExpr("*", f"explode(sequence(1, least(size(words), {longest}))) AS length")
+        .selectExpr("*", "explode(sequence(1, size(words) - length + 1)) AS start")
+        .selectExpr("*", "array_join(slice(words, start, length), ' ') AS occupation")
+        .where(f"occupation = core OR NOT {one_of('occupation', JOB_NOUNS)}")
+        .join(occupations, "occupation")
+        .groupBy("title")
+        .agg(*exprs(f"max_by(occupation, {best}) AS occupation"))
+    )
     return (
-        join_summary(titles, chosen, ["core"], "left")
+        join_summary(titles, chosen, ["title"], "left")
         .selectExpr(
             "title",
             "nvl(occupation, core) AS occupation",
@@ -77,3 +88,23 @@ def title_occupations(postings: DataFrame, min_companies: int = MIN_COMPANIES) -
         )
         .selectExpr("*", job_family("occupation") + " AS job_family")
     )
+
+
+def _with_readings(titles: DataFrame) -> DataFrame:
+    """Add `readings`, one for each part of the title that says anything, and the `core`."""
+    part = "part"
+    for pattern, replacement in _REWRITES:
+        part = substitute(part, pattern, replacement)
+    parts = f"split(role_title, {quoted(_BETWEEN_PARTS)})"
+    cleaned = f"array_remove(transform({parts}, part -> array_join({words(part)}, ' ')), '')"
+    with_field = "concat_ws(' ', nvl(get(parts, i + 1), get(parts, i - 1)), part)"
+    readings = f"transform(parts, (part, i) -> IF({one_of('part', JOB_NOUNS)}, {with_field}, part))"
+    has_noun = matches("reading", rf"\b(?:{'|'.join(JOB_NOUNS)})\b")
+    return (
+        titles.selectExpr("*", f"{cleaned} AS parts")
+        .selectExpr("*", f"IF(size(parts) > 0, {readings}, array(role_title)) AS readings")
+        .selectExpr(
+            "* EXCEPT (role_title, parts)",
+            f"nvl(get(filter(readings, reading -> {has_noun}), 0), readings[0]) AS core",
+        )
+    )

@@ -1,9 +1,11 @@
 """Pay for the postings that don't publish any, learned from those with a band in dollars."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from hiretide.errors import MissingInputError
 from hiretide.functions.pay import pay_band
 from hiretide.functions.text import words
 from hiretide.learning.training import (
@@ -14,6 +16,7 @@ from hiretide.learning.training import (
     report_quality,
     split_by_digest,
 )
+from hiretide.sources.files import Location
 from hiretide.sources.scratch import materialize_counting
 
 _ATTRIBUTES = (
@@ -38,7 +41,6 @@ def estimate_pay(postings: DataFrame, folder: str) -> Scored:
 
     Seniority, family and employer each scale pay by a factor, so its logarithm is modelled.
     """
-    attributes = ", ".join(f"concat('{name}=', {name})" for name in _ATTRIBUTES)
     examples, train_rows = materialize_counting(
         postings.selectExpr("*", pay_band("compensation_summary") + " AS band")
         .selectExpr("*", "IF(band.currency = '$', band.midpoint, NULL) AS midpoint")
@@ -46,7 +48,7 @@ def estimate_pay(postings: DataFrame, folder: str) -> Scored:
             "posting_key",
             split_by_digest("requisition_key", "midpoint IS NOT NULL"),
             "midpoint",
-            f"array_compact(array({attributes})) || nvl({words('role_title')}, array()) AS terms",
+            _terms(),
         ),
         IS_TRAIN,
     )
@@ -69,3 +71,17 @@ def estimate_pay(postings: DataFrame, folder: str) -> Scored:
         "count(*) AS test_rows", "avg(abs(estimated_midpoint - midpoint)) AS mean_absolute_error"
     )
     return Scored(scored, report_quality(measures, folder))
+
+
+def score_pay(postings: DataFrame, folder: str) -> DataFrame:
+    """Each posting's `estimated_midpoint`, from a model that `estimate_pay` has saved."""
+    if not Location(postings.sparkSession, f"{folder}/model/stages").exists():
+        raise MissingInputError(f"there is no pay model at {folder}")
+    model = PipelineModel.load(f"{folder}/model")
+    predicted = model.transform(postings.selectExpr("posting_key", _terms()))
+    return predicted.selectExpr("posting_key", "exp(prediction) AS estimated_midpoint")
+
+
+def _terms() -> str:
+    attributes = ", ".join(f"concat('{name}=', {name})" for name in _ATTRIBUTES)
+    return f"array_compact(array({attributes})) || nvl({words('role_title')}, array()) AS terms"

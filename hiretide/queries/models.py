@@ -1,4 +1,4 @@
-"""What is learned from the postings. Models are saved to a fresh scratch folder."""
+"""What is learned from the postings. A model is saved in `model_folder`, or else in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,34 +21,34 @@ from hiretide.sources.inputs import Inputs
 from hiretide.sources.scratch import scratch_folder
 
 
-def infer_job_family(spark: SparkSession, sf_dir: str) -> DataFrame:
+def infer_job_family(spark: SparkSession, sf_dir: str, model_folder: str = "") -> DataFrame:
     """Each posting's job family as predicted from its description alone."""
     postings = posting_states(stored_history(spark, sf_dir, ["description_text"]))
-    return job_family.infer_job_family(postings, scratch_folder(spark, "model")).rows
+    return job_family.infer_job_family(postings, _folder(spark, model_folder)).rows
 
 
-def infer_implied_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
+def infer_implied_skills(spark: SparkSession, sf_dir: str, model_folder: str = "") -> DataFrame:
     """Each version's skills, including those that its description only implies."""
     tables = _labelled_inputs(spark, sf_dir)
-    return implied_skills.infer_implied_skills(*tables, scratch_folder(spark, "model")).rows
+    return implied_skills.infer_implied_skills(*tables, _folder(spark, model_folder)).rows
 
 
-def infer_required_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
+def infer_required_skills(spark: SparkSession, sf_dir: str, model_folder: str = "") -> DataFrame:
     """For each skill found in a version, the probability that it is required."""
     tables = _labelled_inputs(spark, sf_dir)
-    return required_skills.infer_required_skills(*tables, scratch_folder(spark, "model")).rows
+    return required_skills.infer_required_skills(*tables, _folder(spark, model_folder)).rows
 
 
-def predict_posting_closure(spark: SparkSession, sf_dir: str) -> DataFrame:
+def predict_posting_closure(spark: SparkSession, sf_dir: str, model_folder: str = "") -> DataFrame:
     """The postings of two weeks ago: how likely each was to close, and whether it did."""
     history = stored_history(spark, sf_dir)
-    return closure.backtest_closure(history, scratch_folder(spark, "model")).rows
+    return closure.backtest_closure(history, _folder(spark, model_folder)).rows
 
 
-def estimate_undisclosed_pay(spark: SparkSession, sf_dir: str) -> DataFrame:
+def estimate_undisclosed_pay(spark: SparkSession, sf_dir: str, model_folder: str = "") -> DataFrame:
     """Each posting's estimated pay, in thousands of dollars."""
     postings = posting_states(stored_history(spark, sf_dir))
-    return pay.estimate_pay(postings, scratch_folder(spark, "model")).rows
+    return pay.estimate_pay(postings, _folder(spark, model_folder)).rows
 
 
 def cluster_company_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,6 +80,10 @@ def canonical_job_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return occupations.title_occupations(posting_states(stored_history(spark, sf_dir, TITLE_ONLY)))
 
 
+def _folder(spark: SparkSession, chosen: str) -> str:
+    return chosen or scratch_folder(spark, "model")
+
+
 def _labelled_inputs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     inputs = Inputs(spark, sf_dir)
     payloads = inputs.read_for_parsing("store_payloads")

@@ -11,7 +11,7 @@ from hiretide.operators.marts import posting_states
 from hiretide.queries import models
 from hiretide.queries.common import stored_history
 from hiretide.sources.inputs import Inputs
-from tests.building import day, frame, job
+from tests.building import TAXONOMY, day, frame, job
 from tests.comparing import Definitions, rows_of, tuples_of
 
 
@@ -152,6 +152,12 @@ def test_forecast_ranges_hold_most_of_the_withheld_weeks(spark, folder):
     assert 0.8 <= np.mean([row.lower <= actual[row[:3]] <= row.upper for row in rows]) <= 0.99
 
 
+def test_a_posting_listed_on_a_tuesday_alone_counts_in_its_week(market):
+    market.lists(job(1, text="SQL"), range(14)).lists(job(2, "Recruiter", "Spark"), [8])
+    shares = forecast.weekly_shares(market.history(TAXONOMY)).where("name = 'Spark'")
+    assert rows_of(shares, "week_start", "share") == [(day(0), 0), (day(7), 0.5)]
+
+
 def test_a_steady_rise_is_continued_and_noise_is_not(spark):
     series = {"rising": [0.1 + 0.01 * n for n in range(12)], "noisy": [0.1, 0.2] * 6, "new": [0.3]}
     shares = frame(
@@ -179,6 +185,14 @@ def test_titles_are_reduced_to_common_occupations(market):
         "Chief of Staff": "chief of staff",
         "Product Lead": "product lead",
         "Intern": "intern",
+        "Manager, Data Science": "data science manager",
+        "Data Science Manager": "data science manager",
+        "Senior Manager, Sales": "sales manager",
+        "Engineer, Machine Learning": "machine learning engineer",
+        "Remote - Data Engineer": "data engineer",
+        "Oslo | Payments | ML Engineer": "machine learning engineer",
+        "Head of Marketing </script><b>now</b>": "marketing leader",
+        "Director of Engineering\u2028Apply Today": "engineering leader",
     }
     for number, title in enumerate([*expected, None]):
         market.lists(job(1, title), [0], token=f"company{number}")
