@@ -5,17 +5,23 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.errors import HiretideError
+from hiretide.learning.job_family import score_job_family
+from hiretide.learning.pay import score_pay
 from hiretide.operators import reports, search
 from hiretide.operators.history import History
-from hiretide.operators.profiles import describe_tables
+from hiretide.operators.marts import posting_states
 from hiretide.operators.skill_lists import tallies_of_fact
-from hiretide.plans import build, catalog, incremental, load
-from hiretide.plans.daily import run_daily
+from hiretide.operators.staging import DESCRIPTION, SHORT_FIELDS
+from hiretide.plans import analyses, build, catalog, importing, incremental, load
+from hiretide.plans.archive import archive_retired
+from hiretide.plans.console import Console
+from hiretide.plans.daily import release_days, run_daily
 from hiretide.plans.landing import land_boards
 from hiretide.plans.persist import persist_days
 from hiretide.plans.repair import repair_store
@@ -35,16 +41,25 @@ from hiretide.streaming.sinks import drain
 
 log = logging.getLogger("hiretide")
 
+# The saved models that can score later postings, each with the fields that it reads.
+SCORERS = {"job-family": (score_job_family, [DESCRIPTION]), "pay": (score_pay, SHORT_FIELDS)}
+
 # The options of all commands; each command picks those that it takes.
 OPTIONS = {
     "--workspace": {"required": True, "help": "folder of the landing files, store and warehouse"},
     "--inputs": {"required": True, "help": "folder of the input tables, each <name>.parquet"},
+    "--inputs/--workspace": {"required": True, "help": "folder of input tables, or a workspace"},
+    "--model-folder": {"help": "save the query's model in this new folder"},
+    "--daily-files": {"action": "store_true", "help": "read snapshots/ and payloads/<date>.parquet"},
+    "--all-landed": {"action": "store_true", "help": "first persist every landed date"},
+    "--since": {"type": date.fromisoformat, "help": "the first date to count"},
+    "--until": {"type": date.fromisoformat, "help": "the last date to count"},
     "--date": {"type": date.fromisoformat, "help": "only this snapshot date (default: all)"},
     "--only": {"help": "only the boards of this vendor or token"},
     "--plain-files": {"help": "read <date>/<name>.json below this folder, not the landing folder"},
     "--as-of": {"type": date.fromisoformat, "help": "build a separate warehouse for a past date"},
     "--unchecked": {"action": "store_true", "help": "publish without running the data checks"},
-    "--warn-only": {"nargs": "*", "default": (), "help": "checks that don't block publication"},
+    "--warn-only": {"nargs": "*", "help": "checks that don't block publication"},
     "--register": {"metavar": "PREFIX", "help": "define <PREFIX>raw, staging and marts"},
     "--scope": {"choices": ("history", "current"), "default": "history", "help": "skills to count"},
     "--file": {"type": Path, "help": "read the query from this file"},
@@ -61,7 +76,10 @@ OPTIONS = {
     "--descending": {"dest": "sort_ascending", "action": "store_false"},
     "csv_file": {"help": "a file with the columns skill, category, pattern and confidence"},
     "target": {"help": "folder to write to"},
-    "dates": {"nargs": "+", "type": date.fromisoformat, "help": "the dates that were persisted"},
+    "dates": {"nargs": "*", "type": date.fromisoformat, "help": "landed dates to persist first"},
+    "analysis": {"choices": analyses.ANALYSES},
+    "model": {"choices": SCORERS},
+    "model_folder": {"help": "where `query --model-folder` saved the model"},
     "statement": {"nargs": "?", "default": "", "help": "the query, in Spark SQL"},
     "job": {"choices": STREAMING_JOBS},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -81,13 +99,15 @@ def command(name: str, options: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@command("daily", "--workspace --inputs --date")
+@command("daily", "--workspace --inputs --date --warn-only --unchecked")
 def _daily(spark, args):
-    """Land, test and commit fetched days, then rebuild the marts and export the report."""
+    """Land fetched days, and release each one with which the warehouse passes its checks."""
     inputs, workspace = Inputs(spark, args.inputs), Workspace(spark, args.workspace)
     responses, companies = inputs.read_for_parsing("board_responses"), inputs.read("companies")
-    days = run_daily(responses, companies, workspace.skills(), workspace, args.date)
-    return bool(days) and all(day.outcome == "committed" for day in days)
+    job = responses, companies, workspace.skills(), workspace, args.date
+    warn_only = build.COMPANY_CHECKS if args.warn_only is None else args.warn_only
+    days = run_daily(*job) if args.unchecked else list(release_days(*job, warn_only))
+    return bool(days) and all(day.outcome in ("committed", "published") for day in days)
 
 
 @command("land", "--workspace --inputs --date --only")
@@ -126,13 +146,18 @@ def _follow(spark, args):
     _deliver(catch_up(args.job, Inputs(spark, args.inputs), root), args)
 
 
-@command("import-store", "--workspace --inputs")
+@command("import-store", "--workspace --inputs --daily-files")
 def _import_store(spark, args):
-    """Start a store from the tables store_snapshots and store_payloads."""
-    inputs, store = Inputs(spark, args.inputs), Workspace(spark, args.workspace).store
-    if store.snapshots.exists() or store.payloads.exists():
-        raise HiretideError(f"there is a store in {args.workspace} already")
-    store.add(inputs.read("store_snapshots"), inputs.read("store_payloads"))
+    """Start a store from existing tables, and set aside the rows that lack a required column."""
+    inputs = Inputs(spark, args.inputs)
+    source = importing.daily_files(spark, args.inputs) if args.daily_files else inputs.store()
+    return not importing.import_store(source, Workspace(spark, args.workspace)).load.unresolved_rows
+
+
+@command("archive", "--workspace --inputs")
+def _archive(spark, args):
+    """Move the companies that are no longer listed from the store to the archive."""
+    archive_retired(Inputs(spark, args.inputs).read("companies"), Workspace(spark, args.workspace))
 
 
 @command("load-taxonomy", "--workspace csv_file")
@@ -160,7 +185,7 @@ def _build(spark, args):
         warehouse = Warehouse(spark, f"{workspace.root}/as_of/{args.as_of}")
     if args.unchecked:
         build.build_marts(history, warehouse)
-    elif not build.build_if_checks_pass(history, warehouse, args.warn_only).published:
+    elif not build.build_if_checks_pass(history, warehouse, args.warn_only or ()).passed:
         return False
     if args.register is not None:
         catalog.register_warehouse(warehouse.current(), workspace.store, args.register)
@@ -173,15 +198,18 @@ def _rebuild(spark, args):
     workspace = Workspace(spark, args.workspace)
     history = History.in_store(workspace.store, workspace.skills())
     load.require_snapshots(history.snapshots)
-    result = build.rebuild(history, workspace.warehouse, workspace.site, args.warn_only)
+    result = build.rebuild(history, workspace.warehouse, workspace.site, args.warn_only or ())
     return result.failed_stage is None
 
 
-@command("refresh", "--workspace dates")
+@command("refresh", "--workspace dates --all-landed")
 def _refresh(spark, args):
-    """Bring the published marts up to date with some newly persisted dates."""
+    """Bring the published marts up to date with the store, rewriting only the dates that differ."""
     workspace = Workspace(spark, args.workspace)
-    incremental.refresh_marts(workspace.store, workspace.warehouse, args.dates)
+    if args.dates or args.all_landed:
+        incremental.refresh_landed(workspace.landing.files(args.dates or None), workspace)
+    else:
+        incremental.refresh_marts(workspace.store, workspace.warehouse)
 
 
 @command("retag", "--workspace")
@@ -224,30 +252,61 @@ def _search(spark, args):
 @command("tables", "--workspace --csv --limit")
 def _tables(spark, args):
     """List the warehouse's tables with their sizes and columns."""
-    described = describe_tables(Workspace(spark, args.workspace).warehouse.current().read_all())
+    described = Console(Workspace(spark, args.workspace)).describe_tables()
     _deliver(described.orderBy("table_name", "position"), args)
 
 
 @command("sql", "--workspace statement --file --csv --limit")
 def _sql(spark, args):
-    """Run a read-only query over the raw and staged postings, the marts and the taxonomy."""
-    workspace = Workspace(spark, args.workspace)
-    tables = catalog.named_tables(workspace.warehouse.current(), workspace.store)
+    """Query, describe or explain the tables of the raw, staging and marts layers, read-only."""
     statement = args.file.read_text(encoding="utf-8") if args.file else args.statement
-    _deliver(catalog.run_query(spark, statement, tables), args)
+    _deliver(Console(Workspace(spark, args.workspace)).run(statement), args)
 
 
-@command("query", "--inputs name --csv --limit")
+@command("analyse", "--workspace analysis --csv --limit")
+def _analyse(spark, args):
+    """Run an analysis on the published marts alone."""
+    _deliver(analyses.analyse(Workspace(spark, args.workspace).warehouse, args.analysis), args)
+
+
+@command("query", "--inputs/--workspace name --model-folder --csv --limit")
 def _query(spark, args):
-    """Run one of the ready-made queries over a folder of input tables."""
-    _deliver(all_queries()[args.name](spark, args.inputs), args)
+    """Run one of the ready-made queries over input tables, or over a workspace's store."""
+    query = all_queries()[args.name]
+    if args.model_folder:
+        if "model_folder" not in inspect.signature(query).parameters:
+            raise HiretideError(f"{args.name} has no model to save")
+        query = partial(query, model_folder=args.model_folder)
+    _deliver(query(spark, args.inputs), args)
+
+
+@command("score", "--inputs/--workspace model model_folder --csv --limit")
+def _score(spark, args):
+    """Score all postings with a model that was saved earlier."""
+    score, fields = SCORERS[args.model]
+    history = History.in_store(Inputs(spark, args.inputs).store(), fields=fields)
+    _deliver(score(posting_states(history), args.model_folder), args)
+
+
+@command("sketch", "--workspace --date")
+def _sketch(spark, args):
+    """Store small daily summaries, from which `distinct` answers for any period."""
+    workspace = Workspace(spark, args.workspace)
+    analyses.update_sketches(workspace.store.snapshots.read(), workspace.sketches, args.date)
+
+
+@command("distinct", "--workspace --since --until --csv --limit")
+def _distinct(spark, args):
+    """Estimate the distinct postings and versions per segment in a range of dates."""
+    sketches = Workspace(spark, args.workspace).sketches
+    _deliver(analyses.distinct_postings(sketches, args.since, args.until), args)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.csv:
         write_csv(result, args.csv)
     else:
-        result.show(args.limit, truncate=60)
+        result.show(args.limit, truncate=60 if len(result.columns) > 1 else False)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -258,7 +317,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         purpose = inspect.getdoc(handler)
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         for option in options:
-            subparser.add_argument(option, **OPTIONS[option])
+            subparser.add_argument(*option.split("/"), **OPTIONS[option])
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -14,7 +14,11 @@ class InconsistentStoreError(HiretideError):
 
 
 class RefusedQueryError(HiretideError):
-    """An analyst's statement is not a valid read-only query."""
+    """An analyst's statement was not run, because it might change something."""
+
+
+class InvalidQueryError(RefusedQueryError):
+    """An analyst's statement can't be parsed, or names something that doesn't exist."""
 
 
 class SizeLimitError(HiretideError):

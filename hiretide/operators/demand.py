@@ -85,7 +85,7 @@ def company_momentum(unified: DataFrame) -> DataFrame:
     """Each company's open roles per day, against its 28-day average and against the market."""
     daily = materialize(
         unified.groupBy("company_token", "snapshot_date").agg(
-            *exprs("count(DISTINCT role_title) AS open_roles")
+            *exprs("count(DISTINCT requisition_key) AS open_roles")
         )
     )
     # Ranks are read off the distinct counts of a day, so its companies are never sorted together.

@@ -14,7 +14,7 @@ from hiretide.functions.sql import date_literal, exprs, quoted
 from hiretide.operators.grouping import fold_days, join_summary, unfold_days
 from hiretide.operators.staging import DESCRIPTION, SHORT_FIELDS, choose_vendor, parse_versions
 from hiretide.operators.vendors import IS_SUPPORTED
-from hiretide.schemas import VERSION_KEY
+from hiretide.schemas import SNAPSHOT_COLUMNS, VERSION_KEY
 from hiretide.sources.scratch import materialize
 from hiretide.sources.small import distinct_dates
 from hiretide.sources.store import Store
@@ -53,6 +53,10 @@ class History:
         """Other snapshot rows, such as those of one batch, over the same payloads."""
         return replace(self, snapshots=snapshots)
 
+    def untagged(self) -> History:
+        """The same history without its taxonomy, so that no description is read."""
+        return replace(self, taxonomy=None)
+
     def until(self, day: date | None) -> History:
         """The history as it stood on a date."""
         return self.with_snapshots(self.snapshots.where(f"snapshot_date <= {date_literal(day)}"))
@@ -72,7 +76,10 @@ class History:
         if self.parsed is not None:
             return self
         named = materialize(self.listed().selectExpr(*key).distinct())
-        return replace(self, to_parse=self.to_parse.join(named, list(key), "left_semi"))
+        narrowed = replace(self, to_parse=self.to_parse.join(named, list(key), "left_semi"))
+        if "latest_date" in vars(self):
+            narrowed.latest_date = self.latest_date
+        return narrowed
 
     def parsed_once(self) -> History:
         """The same history with its versions computed now, for callers that use it repeatedly."""
@@ -116,6 +123,14 @@ class History:
         """The distinct versions and dates of `sightings`."""
         return unfold_days(self._stored(fold_days(self.listed(), VERSION_KEY)))
 
+    def day_digests(self) -> DataFrame:
+        """Per date, the number of rows of `unified` and a hash of them. No JSON is parsed."""
+        copies = (self.payloads if self.parsed is None else self.parsed).selectExpr(*VERSION_KEY)
+        digest = f"CAST(xxhash64({', '.join(SNAPSHOT_COLUMNS)}) AS DECIMAL(20))"
+        rows = self.listed().selectExpr(*VERSION_KEY, "snapshot_date", f"{digest} AS digest")
+        days = rows.join(copies, VERSION_KEY).groupBy("snapshot_date")
+        return days.agg(*exprs("count(*) AS row_count", "sum(digest) AS digest"))
+
     def unified(self) -> DataFrame:
         """One row per posting and day in the common schema. Repeats in either table multiply."""
         return self.expand(self.listed().selectExpr("*", "1 AS posting_count"))

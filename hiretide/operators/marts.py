@@ -91,7 +91,7 @@ def dim_posting(history: History) -> DataFrame:
 
 def dim_company(history: History) -> DataFrame:
     """Each company's hiring profile on the latest date. Companies absent then have no row."""
-    today = history.latest_day().counted("company_name", "segment")
+    today = history.latest_day().narrowed().counted("company_name", "segment")
     company = ["company_token", "company_name", "segment"]
     counted = today.groupBy(*company).agg(
         *exprs(

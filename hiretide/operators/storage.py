@@ -60,6 +60,24 @@ def unresolved_rows(snapshots: DataFrame, payloads: DataFrame) -> int:
     return harmful.collect()[0][0]
 
 
+def expected_load(snapshots: DataFrame, payloads: DataFrame) -> DataFrame:
+    """One row: the `coverage` of the raw postings and the `unresolved_rows`, from the keys alone."""
+    copies = payloads.groupBy(*VERSION_KEY).agg(*exprs("count(*) AS copies"))
+    weeks = fold_days(snapshots, [*VERSION_KEY, "company_token"])
+    return (
+        unfold_days(join_summary(weeks, copies, VERSION_KEY, "left"))
+        .selectExpr("*", "IF(copies > 0, snapshot_date, NULL) AS day")
+        .selectExpr(
+            "nvl(sum(posting_count * copies), 0) AS row_count",
+            "count(DISTINCT IF(copies > 0, company_token, NULL)) AS companies",
+            "count(DISTINCT day) AS snapshots",
+            "min(day) AS first_date",
+            "max(day) AS last_date",
+            "nvl(sum(IF(copies = 1, 0, posting_count)), 0) AS unresolved_rows",
+        )
+    )
+
+
 def growth(snapshots: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per snapshot date: rows and new payloads taken, against the text that was live that day."""
     sizes = payloads.selectExpr(*VERSION_KEY, "first_seen_date", "octet_length(payload) AS bytes")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from hiretide.operators import marts, quality, storage
 from hiretide.operators.history import History
+from hiretide.plans import catalog
 from hiretide.plans.load import check_store
 from hiretide.plans.report import export_report
 from hiretide.schemas import DIM_POSTING_COLUMNS, VERSION_KEY
@@ -25,11 +26,11 @@ COMPANY_CHECKS = ("unique:dim_company.company_token", "relationships:dim_posting
 
 @dataclass(frozen=True)
 class GateResult:
-    """The check report, and the failing checks as sorted `kind:table.column` names."""
+    """The check report, the failing checks as sorted `kind:table.column` names, and the verdict."""
 
     report: DataFrame
     failed_checks: list[str]
-    published: bool
+    passed: bool
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,14 @@ def skill_fact_by_date(history: History) -> DataFrame:
 
 
 def write_marts(history: History, release: Release, names: Collection[str] = marts.MARTS) -> None:
-    """Write marts and the taxonomy that they were tagged with. Each payload is parsed once."""
+    """Write marts, their taxonomy and a digest of each day in them. Each payload is parsed once."""
     parsed = history.parsed_once()
 
     def write(name: str) -> None:
         if name == "skills":
             release.write(name, parsed.taxonomy)
+        elif name == "day_digests":
+            release.write(name, parsed.day_digests())
         elif name == "dim_posting":
             write_posting_dimension(release, marts.posting_states(parsed), parsed.latest_date)
         elif name == "fct_posting_skill":
@@ -66,7 +69,8 @@ def write_marts(history: History, release: Release, names: Collection[str] = mar
             by_date = "snapshot_date" if name in marts.FACTS else None
             release.write(name, marts.MARTS[name](parsed), by_date)
 
-    run_together(release.spark, *(partial(write, name) for name in (*names, "skills")))
+    tables = (*names, "skills", "day_digests")
+    run_together(release.spark, *(partial(write, name) for name in tables))
 
 
 def build_marts(
@@ -75,7 +79,7 @@ def build_marts(
     """Rebuild and publish the marts, without any check. Use `history.until` for a past date."""
     release = warehouse.draft()
     write_marts(history, release, names)
-    release.publish()
+    catalog.publish(release)
     return release
 
 
@@ -91,6 +95,14 @@ def build_if_checks_pass(
     """Build the marts apart, run every check, and publish unless one outside `warn_only` fails."""
     release = warehouse.draft()
     write_marts(history, release)
+    gate = check_release(history, release, warn_only)
+    if gate.passed:
+        catalog.publish(release)
+    return gate
+
+
+def check_release(history: History, release: Release, warn_only: Collection[str]) -> GateResult:
+    """Run every check on an unpublished release of a history, and write the report into it."""
     tables = {name: release.read(name) for name in (*marts.MARTS, "skills")}
     tables["raw_postings"] = checked_raw_postings(history)
     release.write("check_report", quality.check_report(tables))
@@ -103,12 +115,10 @@ def build_if_checks_pass(
     for name, violations in failed.items():
         level = logging.WARNING if name in warn_only else logging.ERROR
         log.log(level, "%s has %d violations", name, violations)
-    published = all(name in warn_only for name in failed)
-    if published:
-        release.publish()
-    else:
-        log.error("nothing was published; the report is at %s", release.table("check_report").path)
-    return GateResult(report, sorted(failed), published)
+    passed = all(name in warn_only for name in failed)
+    if not passed:
+        log.error("nothing is published; the report is at %s", *release.paths("check_report"))
+    return GateResult(report, sorted(failed), passed)
 
 
 def rebuild(
@@ -119,7 +129,7 @@ def rebuild(
         result = RebuildResult("load")
     else:
         gate = build_if_checks_pass(history, warehouse, warn_only)
-        result = RebuildResult(None if gate.published else "checks", gate)
+        result = RebuildResult(None if gate.passed else "checks", gate)
     if result.failed_stage:
         log.error("the rebuild stopped at its %s stage", result.failed_stage)
     else:

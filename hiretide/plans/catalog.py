@@ -1,23 +1,16 @@
-"""Giving the warehouse's tables names in Spark's catalog, and running analysts' SQL over them."""
+"""Giving the warehouse's tables names in Spark's catalog, and keeping those names current."""
 
-from collections.abc import Mapping
+from pyspark.sql import SparkSession
 
-from pyspark.errors import AnalysisException, ParseException
-from pyspark.sql import DataFrame, SparkSession
-
-from hiretide.errors import RefusedQueryError
 from hiretide.functions.sql import quoted
-from hiretide.operators.history import History
 from hiretide.operators.marts import MARTS
-from hiretide.operators.staging import ALL_FIELDS, unified_view_sql
-from hiretide.operators.storage import raw_postings
+from hiretide.operators.staging import unified_view_sql
 from hiretide.operators.vendors import VENDORS
-from hiretide.schemas import RAW_COLUMNS, STAGED_COLUMNS, UNIFIED_COLUMNS, VERSION_KEY
-from hiretide.sources.exports import write_csv
+from hiretide.schemas import RAW_COLUMNS, STAGED_COLUMNS, VERSION_KEY
+from hiretide.sources.editions import Editions
 from hiretide.sources.files import Location
-from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.store import Store
-from hiretide.sources.warehouse import Release
+from hiretide.sources.warehouse import ALL_ROWS, Release, Warehouse
 
 
 def register_warehouse(
@@ -25,77 +18,60 @@ def register_warehouse(
 ) -> dict[str, dict[str, str]]:
     """Define the namespaces `<prefix>raw`, `<prefix>staging` and `<prefix>marts`, or update them.
 
-    The marts are tables over the release's files. The raw and staged postings are views over the
-    store's own files, so they copy no text. Returns the objects' full names per layer.
+    The raw and staged postings are views over the store's folders, so they copy no text and show
+    each day as soon as it is persisted. The marts are tables over the release's files. The prefix
+    is recorded in the warehouse, so that `publish` can point them at every later release.
+
+    Returns the objects' full names per layer.
     """
+    registry, prefixes = _registered(release.warehouse)
+    if prefix not in prefixes:
+        registry.publish(registry.latest_number() + 1, {"prefixes": [*prefixes, prefix]})
+    tables = _register_release(release, prefix)
     return {
-        "raw": _register_raw(release, store, prefix),
+        "raw": _register_raw(release, store, prefix) | {"skills": tables.pop("skills")},
         "staging": _register_staging(release, prefix),
-        "marts": _register_marts(release, prefix),
+        "marts": tables,
     }
 
 
-def named_tables(release: Release, store: Store) -> dict[str, DataFrame]:
-    """The same objects by their bare names, for `run_query` where there is no shared catalog."""
-    history = History.in_store(store, fields=ALL_FIELDS)
-    unified = history.unified().selectExpr(*UNIFIED_COLUMNS)
-    staged = unified.selectExpr(*STAGED_COLUMNS)
-    return {
-        "raw_postings": raw_postings(history.snapshots, history.payloads),
-        **{f"stg_{v.name}_postings": staged.where(f"ats = {quoted(v.name)}") for v in VENDORS},
-        "unified_postings": unified,
-        **release.read_all(),
-    }
+def publish(release: Release) -> None:
+    """Make a release the current one, also under all names that its warehouse has in the catalog."""
+    release.publish()
+    update_names(release)
 
 
-def run_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The result of one read-only query, which may use the catalog and the given tables by name.
+def update_names(release: Release) -> None:
+    """Point the warehouse's registered names at a release."""
+    for prefix in _registered(release.warehouse)[1]:
+        _register_release(release, prefix)
 
-    This guards against mistakes; access control is the business of the storage system.
-    """
-    statement = sql.strip().rstrip(";")
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    try:
-        # Spark runs a command as soon as it is parsed, but only a query can stand in parentheses.
-        spark.sql(f"SELECT * FROM (\n{statement}\n)")
-        return spark.sql(statement)
-    except ParseException as error:
-        raise RefusedQueryError(f"not a single read-only query: {error}") from error
-    except AnalysisException as error:
-        raise RefusedQueryError(f"the query is invalid: {error}") from error
-    finally:
-        for name in tables:
-            spark.catalog.dropTempView(name)
-
-
-def export_query(
-    spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], path: str
-) -> DataFrame:
-    """Write the whole result of `run_query` as CSV, and return the query."""
-    result = run_query(spark, sql, tables)
-    write_csv(result, path)
-    return result
-
-
-def _register_marts(release: Release, prefix: str) -> dict[str, str]:
-    marts = _namespace(release, prefix + "marts")
-    names = {name: f"{marts}.{name}" for name in MARTS if name in release.entries}
+
+def _registered(warehouse: Warehouse) -> tuple[Editions, list[str]]:
+    registry = Editions(warehouse.spark, f"{warehouse.root}/catalog")
+    return registry, registry.latest()[1]["prefixes"] if registry.exists() else []
+
+
+def _register_release(release: Release, prefix: str) -> dict[str, str]:
+    raw, marts = _namespace(release, prefix + "raw"), _namespace(release, prefix + "marts")
+    spaces = {"skills": raw} | dict.fromkeys(MARTS, marts)
+    names = {name: f"{space}.{name}" for name, space in spaces.items() if name in release.entries}
     for name, full_name in names.items():
-        _register_table(release.table(name), full_name)
+        _register_table(release, name, full_name)
     return names
 
 
 def _register_raw(release: Release, store: Store, prefix: str) -> dict[str, str]:
-    raw = _namespace(release, prefix + "raw")
-    _register_table(store.snapshots, f"{raw}.snapshots")
-    _register_table(store.payloads, f"{raw}.payloads")
-    _register_table(release.table("skills"), f"{raw}.skills")
-    release.spark.sql(
+    spark, raw = release.spark, _namespace(release, prefix + "raw")
+    for name, table in (("snapshots", store.snapshots), ("payloads", store.payloads)):
+        path = Location(spark, table.path).absolute().replace("`", "``")
+        columns = ", ".join(table.read().columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {raw}.{name} AS SELECT {columns} FROM parquet.`{path}`")
+    spark.sql(
         f"""CREATE OR REPLACE VIEW {raw}.postings AS SELECT {", ".join(RAW_COLUMNS)}
         FROM {raw}.snapshots JOIN {raw}.payloads USING ({", ".join(VERSION_KEY)})"""
     )
-    return {"raw_postings": f"{raw}.postings", "skills": f"{raw}.skills"}
+    return {"raw_postings": f"{raw}.postings"}
 
 
 def _register_staging(release: Release, prefix: str) -> dict[str, str]:
@@ -110,19 +86,47 @@ def _register_staging(release: Release, prefix: str) -> dict[str, str]:
 
 
 def _namespace(release: Release, name: str) -> str:
-    folder = Location(release.spark, f"{release.warehouse.root}/namespaces/{name}")
-    location = quoted(folder.absolute())
-    release.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` LOCATION {location}")
+    location = _location(release.spark, f"{release.warehouse.root}/namespaces/{name}")
+    release.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` {location}")
     return f"`{name}`"
 
 
-def _register_table(table: ParquetTable, name: str) -> None:
-    """The table is external, so dropping an earlier definition leaves all files in place."""
-    partitioning = f"PARTITIONED BY ({table.date_column})" if table.date_column else ""
-    table.spark.sql(f"DROP TABLE IF EXISTS {name}")
-    table.spark.sql(
-        f"""CREATE TABLE {name} ({table.schema}) USING parquet {partitioning}
-        LOCATION {quoted(Location(table.spark, table.path).absolute())}"""
-    )
-    if partitioning:
-        table.spark.catalog.recoverPartitions(name)
+def _register_table(release: Release, name: str, full_name: str) -> None:
+    """A table with several layers becomes a view over one table for each."""
+    layers = release.layers(name)
+    if [where for where, _ in layers] == [ALL_ROWS]:
+        _register_layer(release, name, full_name, layers[0][1])
+        return
+    selects = []
+    for number, (where, paths) in enumerate(layers):
+        _register_layer(release, name, f"{full_name}_layer{number}", paths)
+        selects.append(f"SELECT * FROM {full_name}_layer{number} WHERE {where}")
+    _forget(release.spark, full_name)
+    release.spark.sql(f"CREATE VIEW {full_name} AS {' UNION ALL '.join(selects)}")
+
+
+def _register_layer(release: Release, name: str, full_name: str, paths: dict[str, str]) -> None:
+    spark, entry = release.spark, release.entries[name]
+    create = f"CREATE TABLE {full_name} ({entry['schema']}) USING parquet"
+    _forget(spark, full_name)
+    if not (column := entry["partitioned_by"]):
+        spark.sql(f"{create} {_location(spark, paths[''])}")
+        return
+    spark.sql(f"{create} PARTITIONED BY ({column}) {_location(spark, release.warehouse.root)}")
+    partitions = [
+        f"PARTITION ({column} = {quoted(partition.partition('=')[2])}) {_location(spark, path)}"
+        for partition, path in paths.items()
+    ]
+    if partitions:
+        spark.sql(f"ALTER TABLE {full_name} ADD {' '.join(partitions)}")
+
+
+def _forget(spark: SparkSession, full_name: str) -> None:
+    """All tables here are external, so dropping a definition leaves its files in place."""
+    if spark.catalog.tableExists(full_name):
+        is_view = spark.catalog.getTable(full_name).tableType == "VIEW"
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {full_name}")
+
+
+def _location(spark: SparkSession, path: str) -> str:
+    return f"LOCATION {quoted(Location(spark, path).absolute())}"

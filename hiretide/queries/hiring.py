@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.operators import demand, lifecycle, marts, summaries
-from hiretide.queries.common import TITLE_ONLY, postings_of, stored_history
+from hiretide.plans.analyses import distinct_postings, update_sketches
+from hiretide.queries.common import TITLE_ONLY, fresh_workspace, postings_of, stored_history
 from hiretide.sources.inputs import Inputs
-from hiretide.sources.scratch import materialize
 
 
 def role_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,8 +71,9 @@ def role_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_distinct_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct postings and versions per segment and period, from written daily sketches alone."""
-    sketches = summaries.daily_sketches(Inputs(spark, sf_dir).read("store_snapshots"))
-    return summaries.distinct_per_period(materialize(sketches))
+    sketches = fresh_workspace(spark).sketches
+    update_sketches(Inputs(spark, sf_dir).read("store_snapshots"), sketches)
+    return distinct_postings(sketches)
 
 
 def approx_posting_age_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -67,8 +67,9 @@ def fct_posting_skill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _vendor_postings(spark: SparkSession, sf_dir: str, vendor: str) -> DataFrame:
-    of_vendor = unified_postings(spark, sf_dir).where(f"ats = {quoted(vendor)}")
-    return of_vendor.selectExpr(*STAGED_COLUMNS)
+    history = stored_history(spark, sf_dir, staging.ALL_FIELDS)
+    of_vendor = history.with_snapshots(history.snapshots.where(f"ats = {quoted(vendor)}"))
+    return of_vendor.narrowed().unified().selectExpr(*STAGED_COLUMNS)
 
 
 def _titles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ def quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the marts and publish them only if all checks pass: one row per check."""
     history = stored_history(spark, sf_dir, skills=True)
     gate = build_if_checks_pass(history, fresh_workspace(spark).warehouse)
-    return gate.report.selectExpr("*", f"{gate.published} AS published")
+    return gate.report.selectExpr("*", f"{gate.passed} AS published")
 
 
 def check_required_values(spark: SparkSession, sf_dir: str) -> DataFrame:

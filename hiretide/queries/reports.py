@@ -57,13 +57,13 @@ def market_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def family_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Open postings per job family, largest first."""
     today = stored_history(spark, sf_dir, TITLE_ONLY).latest_day()
-    return reports.family_counts(postings_of(today))
+    return reports.family_counts(postings_of(today.narrowed()))
 
 
 def seniority_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seniority bands among open postings, in career order."""
     today = stored_history(spark, sf_dir, TITLE_ONLY).latest_day()
-    return reports.seniority_levels(postings_of(today))
+    return reports.seniority_levels(postings_of(today.narrowed()))
 
 
 def skill_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

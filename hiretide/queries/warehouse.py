@@ -1,19 +1,22 @@
 """Building, updating and querying the warehouse."""
 
+from collections.abc import Collection
 from datetime import timedelta
 from functools import reduce
+from itertools import starmap
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretide.operators import marts
+from hiretide.operators.grouping import join_summary
 from hiretide.operators.profiles import describe_tables
 from hiretide.operators.skill_lists import tallies_of_fact
-from hiretide.plans import catalog, incremental
+from hiretide.plans import archive, catalog, console, incremental
+from hiretide.plans.analyses import analyse
 from hiretide.plans.build import build_marts
 from hiretide.plans.load import load_taxonomy
-from hiretide.plans.persist import persist_days
 from hiretide.queries.common import (
     fresh_workspace,
     side_by_side,
@@ -26,6 +29,8 @@ from hiretide.session import run_together
 from hiretide.sources.exports import read_csv, write_csv
 from hiretide.sources.inputs import Inputs
 from hiretide.sources.scratch import scratch_folder
+from hiretide.sources.small import small_frame
+from hiretide.sources.workspace import Workspace
 
 LOOK_BACK = timedelta(days=30)
 
@@ -37,6 +42,16 @@ WHERE is_open
 GROUP BY company_name, title, compensation_summary
 """
 
+CONSOLE_STATEMENTS = (
+    "DESCRIBE dim_posting",
+    "EXPLAIN SELECT * FROM marts.dim_company",
+    "DROP TABLE marts.dim_posting",
+    "SELECT * FROM marts.no_such_table",
+    "SELECT job_family, count(*) FROM marts.dim_posting GROUP BY 1",
+    "SELECT ats, count(*) FROM raw.postings GROUP BY 1",
+    "SELECT ats, count(*) FROM staging.unified_postings GROUP BY 1",
+)
+
 
 def load_skill_taxonomy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the taxonomy as the CSV file that people edit, and load that file into a table."""
@@ -78,7 +93,7 @@ def adhoc_sql_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export an analyst's query on open titles and pay as CSV, and read the export back."""
     tables = {"dim_posting": marts.dim_posting(stored_history(spark, sf_dir))}
     path = scratch_folder(spark, "export")
-    result = catalog.export_query(spark, OPEN_TITLES_AND_PAY, tables, path)
+    result = console.export_query(spark, OPEN_TITLES_AND_PAY, tables, path)
     return read_csv(spark, path, result.schema)
 
 
@@ -87,7 +102,7 @@ def rebuild_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = stored_history(spark, sf_dir, skills=True)
     ((newest,),) = history.snapshots.selectExpr("max(snapshot_date)").collect()
     as_of = newest and newest - LOOK_BACK
-    release = build_marts(history.until(as_of), fresh_workspace(spark).warehouse)
+    release = build_marts(history.until(as_of).narrowed(), fresh_workspace(spark).warehouse)
     postings = release.read("dim_posting").select(
         "posting_key",
         F.lit(as_of).cast("date").alias("as_of_date"),
@@ -106,18 +121,11 @@ def rebuild_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def refresh_landed_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Persist the landed days and rewrite only their dates in the facts: the rows per date."""
-    inputs = Inputs(spark, sf_dir)
-    history = stored_history(spark, sf_dir, skills=True)
-    warehouse = fresh_workspace(spark).warehouse
-    workspace, release = run_together(
-        spark,
-        lambda: workspace_with_store(inputs),
-        lambda: build_marts(history, warehouse, marts.FACTS),
-    )
-    files = inputs.read_for_parsing("landing_files")
-    dates = list(persist_days(files, workspace.store, workspace.landing.quarantine))
-    incremental.refresh_facts(workspace.store, warehouse, dates)
+    """Persist the landed days and update the dates that they change in the facts: rows per date."""
+    workspace = _built_workspace(spark, sf_dir, marts.FACTS)
+    files = Inputs(spark, sf_dir).read_for_parsing("landing_files")
+    dates = incremental.refresh_landed(files, workspace)
+    release = workspace.warehouse.current()
     parts = [
         tally(
             release.read("fct_posting_snapshot"),
@@ -158,3 +166,85 @@ def retag_after_taxonomy_change(spark: SparkSession, sf_dir: str) -> DataFrame:
         "count_if(new IS NULL) AS postings_lost",
     )
     return side_by_side("skill", [changes, effects], "left")
+
+
+def refresh_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Persist the landed days and refresh all marts: each posting, with its rows in the others."""
+    workspace = _built_workspace(spark, sf_dir)
+    incremental.refresh_landed(Inputs(spark, sf_dir).read_for_parsing("landing_files"), workspace)
+    read = workspace.warehouse.current().read
+    listed = tally(
+        read("fct_posting_snapshot"),
+        "posting_key",
+        "count(*) AS fact_rows",
+        "sum(requisition_weight) AS role_days",
+    )
+    tagged = tally(read("fct_posting_skill"), "posting_key", "count(*) AS skill_rows")
+    companies = tally(
+        read("dim_company"),
+        "company_token",
+        "sum(open_postings) AS company_postings",
+        "sum(open_requisitions) AS company_roles",
+    )
+    postings = read("dim_posting")
+    counts = [name for part in (listed, tagged, companies) for name in part.columns[1:]]
+    joined = postings.join(listed, "posting_key", "left").join(tagged, "posting_key", "left")
+    joined = join_summary(joined, companies, ["company_token"], "left")
+    return joined.fillna(0, counts).select(*postings.columns, *counts)
+
+
+def archive_retired_companies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive the companies that have left the list: where each company's rows are afterwards."""
+    inputs, workspace = Inputs(spark, sf_dir), _built_workspace(spark, sf_dir)
+    archive.archive_retired(inputs.read("companies"), workspace)
+    kept, moved = workspace.store.snapshots.read(), archive.archived(workspace, "snapshots")
+    listed = kept.union(moved).select("company_token", "posting_key").distinct()
+    release = workspace.warehouse.current()
+    tables = {
+        "kept_rows": kept,
+        "archived_rows": moved,
+        "archived_payloads": listed.join(archive.archived(workspace, "payloads"), "posting_key"),
+        "postings": release.read("dim_posting"),
+        "skill_rows": release.read("fct_posting_skill"),
+    }
+    parts = [tally(rows, "company_token", f"count(*) AS {name}") for name, rows in tables.items()]
+    counted = side_by_side("company_token", parts)
+    return counted.selectExpr("company_token", "archived_rows > 0 AS retired", *tables)
+
+
+def explain_skill_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From published marts: whether a skill's weekly change comes from the mix of job families."""
+    warehouse = fresh_workspace(spark).warehouse
+    build_marts(stored_history(spark, sf_dir, skills=True), warehouse)
+    return analyse(warehouse, "explain_skill_shifts")
+
+
+def warehouse_console(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List a warehouse's tables and put some statements to it: each outcome, and the answers."""
+    session = console.Console(Workspace(spark, _built_workspace(spark, sf_dir).root))
+    answers = [console.Answer("ok", session.list_tables()), *session.answers(CONSOLE_STATEMENTS)]
+    blank = small_frame(spark, [{"label": "", "value": ""}], "label STRING, value STRING")
+
+    def shown(number: int, answer: console.Answer) -> DataFrame:
+        rows = blank if answer.rows is None or len(answer.rows.columns) < 2 else answer.rows
+        return rows.select(
+            F.lit(number).alias("request"),
+            rows[0].cast("string").alias("label"),
+            rows[1].cast("string").alias("value"),
+            F.lit(answer.outcome).alias("outcome"),
+        )
+
+    return reduce(DataFrame.union, starmap(shown, enumerate(answers, start=1)))
+
+
+def _built_workspace(
+    spark: SparkSession, sf_dir: str, names: Collection[str] = marts.MARTS
+) -> Workspace:
+    """A fresh workspace with a copy of the input history, and marts published from it."""
+    inputs, workspace = Inputs(spark, sf_dir), fresh_workspace(spark)
+    run_together(
+        spark,
+        lambda: workspace.store.add(inputs.read("store_snapshots"), inputs.read("store_payloads")),
+        lambda: build_marts(stored_history(spark, sf_dir, skills=True), workspace.warehouse, names),
+    )
+    return workspace

@@ -30,6 +30,9 @@ LISTINGS = (
     "job_family STRING, seniority_band STRING, is_people_leadership BOOLEAN, is_remote BOOLEAN, "
     "has_disclosed_pay BOOLEAN, posting_count INT"
 )
+SKETCHES = (
+    "snapshot_date DATE, segment STRING, snapshot_rows BIGINT, postings BINARY, versions BINARY"
+)
 SNAPSHOT_FACT = f"{LISTINGS}, requisition_weight DOUBLE"
 
 # A version of a posting. The hash leads because it sorts faster than keys with a shared prefix.

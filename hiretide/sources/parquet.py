@@ -1,4 +1,4 @@
-"""A Parquet table with a declared schema, optionally partitioned by a date."""
+"""A Parquet table with a declared schema, optionally partitioned by one column, usually a date."""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ class ParquetTable:
     spark: SparkSession
     path: str
     schema: str
-    date_column: str | None = None
+    partitioned_by: str | None = None
     order: Sequence[str] = ()
 
     def exists(self) -> bool:
@@ -32,14 +32,14 @@ class ParquetTable:
         if not self.exists():
             return self._empty()
         rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return rows.selectExpr(*self._empty().columns) if self.date_column else rows
+        return rows.selectExpr(*self._empty().columns) if self.partitioned_by else rows
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Spread the rows of a small table over all cores, ahead of costly work on each of them.
 
         A large or partitioned table has enough splits already, and is not shuffled.
         """
-        if self.date_column or not self.exists():
+        if self.partitioned_by or not self.exists():
             return rows
         if Location(self.spark, self.path).is_smaller_than(SPREAD_BELOW_BYTES):
             return rows.repartition(self.spark.sparkContext.defaultParallelism)
@@ -58,25 +58,25 @@ class ParquetTable:
         if not dates:
             return
         written = Observation()
-        dates_seen = F.collect_set(self.date_column).alias("dates")
+        dates_seen = F.collect_set(self.partitioned_by).alias("dates")
         writer = self._writer(self._rebalanced(rows).observe(written, dates_seen), "overwrite")
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
         # A dynamic overwrite passes over a date that has no rows, which would keep its old ones.
         # The observation only spares the usual case a second pass; it never decides to empty one.
         if not set(dates) <= set(written.get.get("dates", ())):
-            for day in set(dates).difference(distinct_dates(rows, self.date_column)):
-                nothing = self._empty().drop(self.date_column)
-                nothing.write.parquet(f"{self.path}/{self.date_column}={day}", mode="overwrite")
+            for day in set(dates).difference(distinct_dates(rows, self.partitioned_by)):
+                nothing = self._empty().drop(self.partitioned_by)
+                nothing.write.parquet(f"{self.path}/{self.partitioned_by}={day}", mode="overwrite")
 
     def _empty(self) -> DataFrame:
         return small_frame(self.spark, [], self.schema)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """A small day gets few files, and a large one is split over many tasks."""
-        return rows.hint("rebalance", self.date_column) if self.date_column else rows
+        return rows.hint("rebalance", self.partitioned_by) if self.partitioned_by else rows
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        partitions = [self.date_column] if self.date_column else []
+        partitions = [self.partitioned_by] if self.partitioned_by else []
         if partitions or self.order:
             rows = rows.sortWithinPartitions(*partitions, *self.order)
         writer = rows.write.format("parquet").mode(mode).option("compression", "zstd")

@@ -29,14 +29,14 @@ class Store:
                 spark,
                 f"{root}/snapshots",
                 schemas.SNAPSHOTS,
-                date_column="snapshot_date",
+                partitioned_by="snapshot_date",
                 order=("company_token", "posting_id"),
             ),
             ParquetTable(
                 spark,
                 f"{root}/payloads",
                 schemas.PAYLOADS,
-                date_column="first_seen_date",
+                partitioned_by="first_seen_date",
                 order=("posting_key", "payload_hash"),
             ),
         )

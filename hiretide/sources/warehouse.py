@@ -1,14 +1,23 @@
-"""The warehouse: sets of tables that are published together or not at all."""
+"""The warehouse: sets of tables that are published together or not at all.
+
+Files are never changed once written. A release names a folder for each partition of each table, so
+the next release can replace a few partitions and share all the others.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from hiretide.errors import MissingInputError
 from hiretide.sources.editions import Editions
+from hiretide.sources.files import Location
 from hiretide.sources.parquet import ParquetTable
+from hiretide.sources.small import small_frame
+
+ALL_ROWS = "true"
 
 
 class Warehouse(Editions):
@@ -28,7 +37,12 @@ class Warehouse(Editions):
 
 
 class Release:
-    """One state of the warehouse: the folder, schema and partitioning of each table."""
+    """One state of the warehouse.
+
+    An entry has a table's `folder`, its `schema`, what it is `partitioned_by`, and its `layers`.
+    A layer maps partitions to the editions that hold them, and says `where` its rows still count.
+    There is more than one only between a `replace_rows` and the next `write`.
+    """
 
     def __init__(self, warehouse: Warehouse, number: int, entries: dict[str, dict]):
         self.warehouse = warehouse
@@ -36,29 +50,76 @@ class Release:
         self.number = number
         self.entries = entries
 
-    def table(self, name: str) -> ParquetTable:
-        if name not in self.entries:
-            raise MissingInputError(f"the warehouse at {self.warehouse.root} has no table {name}")
-        entry = self.entries[name]
-        path = f"{self.warehouse.root}/{entry['folder']}"
-        return ParquetTable(self.spark, path, entry["schema"], entry["date_column"])
-
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
-
-    def read_all(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in sorted(self.entries)}
+    def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
+        """A table, or some values of its partition column; others are then not even listed."""
+        entry = self._entry(name)
+        nothing = small_frame(self.spark, [], entry["schema"])
+        reader = self.spark.read.schema(entry["schema"]).option("basePath", self._root(name))
+        layers = [
+            reader.parquet(*paths.values()).where(where).selectExpr(*nothing.columns)
+            for where, paths in self.layers(name, partitions)
+            if paths
+        ]
+        return reduce(DataFrame.union, layers or [nothing])
+
+    def layers(self, name: str, partitions: Collection | None = None) -> list[tuple[str, dict]]:
+        """Each layer's condition, and its paths by `column=value`, or under '' if there is one."""
+        wanted = None if partitions is None else self._partition_names(name, partitions)
+        return [
+            (
+                layer["where"],
+                {
+                    partition: f"{self._root(name)}/{edition}/{partition}".rstrip("/")
+                    for partition, edition in layer["editions"].items()
+                    if wanted is None or partition in wanted
+                },
+            )
+            for layer in self._entry(name)["layers"]
+        ]
+
+    def paths(self, name: str, partitions: Collection | None = None) -> set[str]:
+        """The folders that `read` reads."""
+        return {path for _, paths in self.layers(name, partitions) for path in paths.values()}
 
     def write(
-        self, name: str, rows: DataFrame, date_column: str | None = None, rebalance: bool = True
+        self, name: str, rows: DataFrame, partitioned_by: str | None = None, rebalance: bool = True
     ) -> None:
         """Write a table to a new folder; it takes the place of any of that name in this release."""
         self.entries[name] = {
-            "folder": f"tables/{name}/{self.warehouse.unused_name(self.number)}",
+            "folder": f"tables/{name}",
             "schema": _schema_of(rows),
-            "date_column": date_column,
+            "partitioned_by": partitioned_by,
+            "layers": [],
         }
-        self.table(name).append(rows, rebalance)
+        self.append(name, rows, rebalance)
+
+    def append(self, name: str, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows to a table of this release."""
+        entry, edition = self._entry(name), f"edition=r{self.warehouse.unused_name(self.number)}"
+        path, column = f"{self._root(name)}/{edition}", entry["partitioned_by"]
+        ParquetTable(self.spark, path, entry["schema"], column).append(rows, rebalance)
+        partitions = [n for n in Location(self.spark, path).names() if "=" in n] if column else [""]
+        added, layers = dict.fromkeys(partitions, edition), entry["layers"]
+        if not layers or layers[-1]["where"] != ALL_ROWS or added.keys() & layers[-1]["editions"]:
+            layers.append({"where": ALL_ROWS, "editions": {}})
+        layers[-1]["editions"] |= added
+
+    def replace_partitions(
+        self, name: str, partitions: Collection, rows: DataFrame, rebalance: bool = True
+    ) -> None:
+        """Make some values of the partition column hold exactly these rows."""
+        for layer in self._entry(name)["layers"]:
+            for partition in self._partition_names(name, partitions):
+                layer["editions"].pop(partition, None)
+        self.append(name, rows, rebalance)
+
+    def replace_rows(
+        self, name: str, condition: str, rows: DataFrame, rebalance: bool = True
+    ) -> None:
+        """Put these rows in the place of all that meet a condition, without copying the others."""
+        for layer in self._entry(name)["layers"]:
+            layer["where"] += f" AND ({condition}) IS NOT TRUE"
+        self.append(name, rows, rebalance)
 
     def expose(self, name: str, source: str, columns: Sequence[str]) -> None:
         """Offer some columns of a written table under another name, without copying them."""
@@ -69,6 +130,17 @@ class Release:
         """Make this the current release. Fails if another job has published in the meantime."""
         self.warehouse.publish(self.number, self.entries)
 
+    def _entry(self, name: str) -> dict:
+        if name not in self.entries:
+            raise MissingInputError(f"the warehouse at {self.warehouse.root} has no table {name}")
+        return self.entries[name]
+
+    def _root(self, name: str) -> str:
+        return f"{self.warehouse.root}/{self._entry(name)['folder']}"
+
+    def _partition_names(self, name: str, values: Collection) -> set[str]:
+        return {f"{self._entry(name)['partitioned_by']}={value}" for value in values}
+
 
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)

@@ -6,6 +6,7 @@ from hiretide import schemas
 from hiretide.errors import MissingInputError
 from hiretide.sources.editions import ReplaceableFolder, ReplaceableTable
 from hiretide.sources.landing import LandingFolder
+from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.store import Store
 from hiretide.sources.warehouse import Warehouse
 
@@ -21,6 +22,11 @@ class Workspace:
         self.raw_postings = ReplaceableTable(spark, f"{root}/raw_postings", schemas.RAW_POSTINGS)
         self.warehouse = Warehouse(spark, f"{root}/warehouse")
         self.site = ReplaceableFolder(spark, f"{root}/site")
+        self.archive = Warehouse(spark, f"{root}/archive")
+        self.sketches = ParquetTable(spark, f"{root}/sketches", schemas.SKETCHES, "snapshot_date")
+        self.rejected_snapshots = ReplaceableTable(
+            spark, f"{root}/rejected_snapshots", f"{schemas.SNAPSHOTS}, null_columns STRING"
+        )
 
     def skills(self) -> DataFrame:
         """The loaded taxonomy. Building without one would publish an empty skill fact."""

@@ -1,11 +1,13 @@
 import json
 import re
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from hiretide import schemas
 from hiretide.cli import main
+from hiretide.operators.marts import MARTS
 from hiretide.queries import all_queries
 from tests.building import day, envelope, frame, job, response
 from tests.comparing import rows_of
@@ -60,6 +62,51 @@ def test_the_daily_command_fails_on_a_rejected_day(run, inputs, workspace):
     assert rows_of(workspace.store.snapshots.read(), "snapshot_date") == [(day(1),)]
 
 
+def test_a_day_that_fails_a_check_reaches_neither_store_nor_marts(spark, run, inputs, workspace):
+    flawed = [response(3, "acme", [job(5, None)]), response(4, "acme", [job(None)])]
+    responses = frame(spark, schemas.RESPONSES, flawed)
+    responses.write.parquet(f"{inputs}/board_responses.parquet", mode="append")
+    run("load-taxonomy", inputs / "skills.csv")
+    assert [run("daily", "--inputs", inputs, "--date", day(n)) for n in (1, 3, 4)] == [0, 1, 1]
+    assert rows_of(workspace.store.payloads.read(), "posting_key") == [("acme:1",)]
+    assert workspace.warehouse.latest_number() == workspace.site.latest_number() == 1
+    lenient = "--warn-only", "not_null:dim_posting.title"
+    assert run("daily", "--inputs", inputs, "--date", day(3), *lenient) == 0
+    postings = workspace.warehouse.current().read("dim_posting")
+    assert rows_of(postings, "posting_key", "is_open") == [("acme:1", False), ("acme:5", True)]
+
+
+def test_a_workspace_answers_queries_and_keeps_models_and_sketches(
+    spark, run, inputs, market, workspace, tmp_path
+):
+    def answer(*arguments):
+        folder = tmp_path / uuid4().hex
+        assert run(*arguments, "--csv", folder) == 0
+        return spark.read.csv(str(folder), header=True)
+
+    pay = {"compensationTierSummary": "$10K-$20K"}
+    market.lists(job(1, "People Partner", compensation=pay), [0, 1]).lists(job(2, None), [0])
+    workspace.store.add(market.snapshots, market.payloads)
+    assert run("load-taxonomy", inputs / "skills.csv") == run("build", "--unchecked") == 0
+
+    assert rows_of(answer("query", "skill_trend"), "postings") == [("1",), ("2",)]
+    assert rows_of(answer("analyse", "family_counts"), "family") == [("people",)]
+    assert {row.table_name for row in answer("tables").collect()} == {*MARTS, "raw_postings", "skills"}
+    assert answer("sql", "DESCRIBE marts.dim_posting").first().col_name == "posting_key"
+    assert rows_of(answer("sql", "SELECT 'raw.postings', count(*) FROM `raw`.postings")) == [
+        ("raw.postings", "3")
+    ]
+
+    assert run("sketch") == 0
+    assert set(rows_of(answer("distinct", "--since", day(1)), "postings")) == {("1",)}
+
+    assert run("score", "job-family", tmp_path / "family") == 1
+    assert run("query", "infer_job_family", "--model-folder", tmp_path / "family") == 0
+    assert run("query", "estimate_undisclosed_pay", "--model-folder", tmp_path / "pay") == 0
+    assert answer("score", "job-family", tmp_path / "family").first().predicted_family == "people"
+    assert float(answer("score", "pay", tmp_path / "pay").first()[1]) == pytest.approx(15)
+
+
 def test_a_streaming_job_takes_each_input_file_once(spark, run, inputs, tmp_path):
     for export in ("first", "second"):
         assert run("follow", "board-status", "--inputs", inputs, "--csv", tmp_path / export) == 0

@@ -1,10 +1,11 @@
 """The queries against their SQL definitions, on the sample tables."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 
+from hiretide.operators.marts import MARTS
 from hiretide.queries import all_queries
 from hiretide.queries.definitions import defined_names
 from tests.comparing import Definitions, assert_same_rows, rows_of, tuples_of
@@ -38,13 +39,53 @@ def test_a_past_date_equals_a_build_from_the_shortened_history(spark, folder, sq
     assert_same_rows(rebuilt.drop("as_of_date"), past["postings_with_skill_rows"])
 
 
-def test_landed_dates_equal_a_build_from_the_changed_store_and_others_stay(spark, folder, sql):
-    changed = Definitions(
+@pytest.fixture(scope="module")
+def changed(folder, sql):
+    """The definitions over the store once the landed days are in it."""
+    return Definitions(
         folder, store_snapshots=sql["persisted_snapshots"], store_payloads=sql["persisted_payloads"]
     )
+
+
+def test_refreshed_marts_equal_a_build_from_the_changed_store(spark, folder, changed):
+    assert_same_rows(QUERIES["refresh_marts"](spark, folder), changed["postings_across_marts"])
+
+
+def test_archiving_equals_a_build_from_the_tracked_companies(spark, folder, sql):
+    tracked = sql.run("FROM store_snapshots WHERE company_token IN (SELECT token FROM companies)")
+    kept = Definitions(folder, store_snapshots=tracked)
+    postings, tags = (
+        Counter(kept[name]["company_token"].to_pylist())
+        for name in ("dim_posting", "fct_posting_skill")
+    )
+    expected = [(*row, postings[row[0]], tags[row[0]]) for row in tuples_of(sql["archived_rows"])]
+    assert any(retired for _, retired, *_ in expected)
+    assert rows_of(QUERIES["archive_retired_companies"](spark, folder)) == sorted(expected)
+
+
+def test_the_console_answers_as_the_definitions_do(spark, folder, sql):
+    answers = defaultdict(dict)
+    for request, label, value, outcome in QUERIES["warehouse_console"](spark, folder).collect():
+        answers[request, outcome][label] = value
+
+    def counts(table, column):
+        return {value: str(n) for value, n in Counter(sql[table][column].to_pylist()).items()}
+
+    tables = {name: name for name in (*MARTS, "raw_postings")} | {"skills": "load_skill_taxonomy"}
+    described = answers.pop((2, "ok"))
+    assert list(described) == sql["dim_posting"].column_names and described["is_open"] == "boolean"
+    assert answers == {
+        (1, "ok"): {name: str(sql[source].num_rows) for name, source in tables.items()},
+        **dict.fromkeys([(3, "ok"), (4, "refused"), (5, "error")], {"": ""}),
+        (6, "ok"): counts("dim_posting", "job_family"),
+        (7, "ok"): counts("raw_postings", "ats"),
+        (8, "ok"): counts("unified_postings", "ats"),
+    }
+
+
+def test_refreshed_facts_equal_a_build_from_the_changed_store(spark, folder, sql, changed):
     landed = {row["snapshot_date"] for row in sql["scan_envelopes"].to_pylist() if row["valid"]}
-    expected = [(*row, True) for row in tuples_of(changed["fact_sizes"]) if row[0] in landed]
-    expected += [(*row, False) for row in tuples_of(sql["fact_sizes"]) if row[0] not in landed]
+    expected = [(*row, row[0] in landed) for row in tuples_of(changed["fact_sizes"])]
     assert rows_of(QUERIES["refresh_landed_facts"](spark, folder)) == sorted(expected)
 
 

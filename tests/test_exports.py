@@ -6,7 +6,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from hiretide.errors import RefusedQueryError
-from hiretide.plans.catalog import run_query
+from hiretide.plans.console import run_query
 from hiretide.plans.load import load_taxonomy
 from hiretide.plans.report import export_feed
 from hiretide.sources.exports import read_csv, write_csv

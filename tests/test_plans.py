@@ -7,10 +7,12 @@ import pytest
 from hiretide.errors import MissingInputError, SizeLimitError
 from hiretide.operators import marts
 from hiretide.operators.history import History
+from hiretide.operators.quality import check_report
+from hiretide.plans.build import build_marts
 from hiretide.queries import all_queries
 from hiretide.sources import scratch
 from hiretide.sources.small import collect_at_most
-from tests.building import day, job
+from tests.building import TAXONOMY, day, job
 
 
 @pytest.fixture
@@ -68,6 +70,19 @@ def test_todays_figures_read_one_date_of_the_store(market, workspace, plan_of):
     assert re.search(rf"PartitionFilters: .*= {day(2)}", plan)
 
 
+def test_todays_figures_parse_only_todays_payloads(market):
+    market.lists(job(1), [0]).lists(job(2), [0, 1])
+    assert market.history().latest_day().narrowed().versions.count() == 1
+
+
+def test_the_checks_read_each_fact_twice_at_most(market, workspace, plan_of):
+    market.lists(job(1), [0, 1])
+    release = build_marts(market.history(TAXONOMY), workspace.warehouse)
+    report = check_report({name: release.read(name) for name in (*marts.MARTS, "skills")})
+    scans = re.findall(r"^Location: .*", plan_of(report, "formatted"), re.MULTILINE)
+    assert [sum(fact in scan for scan in scans) for fact in marts.FACTS] == [2, 2]
+
+
 def test_a_role_with_a_third_of_all_listings_is_split_over_tasks(spark, plan_of, scaled_down):
     listed = spark.range(0, 300_000, 1, 16).selectExpr(
         "md5(string(id)) AS posting_key",

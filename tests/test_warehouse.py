@@ -3,12 +3,14 @@ from pathlib import Path
 import pytest
 
 from hiretide import schemas
-from hiretide.errors import MissingInputError
+from hiretide.errors import HiretideError, MissingInputError
 from hiretide.operators import marts, quality
 from hiretide.operators.history import History
-from hiretide.plans import build, catalog, incremental
+from hiretide.plans import analyses, archive, build, catalog, importing, incremental
+from hiretide.plans.console import Console
 from hiretide.plans.persist import persist_days
 from hiretide.plans.report import export_report
+from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.warehouse import Release
 from tests.building import TAXONOMY, day, envelope, frame, job
 from tests.comparing import assert_same_rows, rows_of
@@ -26,6 +28,10 @@ def built(market, workspace):
     return build.build_marts(History.in_store(store, skills), workspace.warehouse)
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def assert_equals_a_full_build(workspace):
     release = workspace.warehouse.current()
     history = History.in_store(workspace.store, release.read("skills")).parsed_once()
@@ -35,13 +41,13 @@ def assert_equals_a_full_build(workspace):
 
 def test_a_failing_check_leaves_the_published_marts_alone(sound, workspace):
     gate = build.build_if_checks_pass(sound.history(TAXONOMY), workspace.warehouse)
-    assert (gate.published, gate.failed_checks, gate.report.count()) == (True, [], 31)
+    assert (gate.passed, gate.failed_checks, gate.report.count()) == (True, [], 31)
 
     sound.lists(job(3, None), [2]).lists(job(4), [2, 2]).lists(job(5), [0], token="gone")
     sound.lists(job(6), [2], token="bolt", name="Bolt Renamed")
     flawed = [*TAXONOMY, ("SQL", None, None, "high"), ("And", "word", "and", "certain")]
     gate = build.build_if_checks_pass(sound.history(flawed), workspace.warehouse)
-    assert not gate.published
+    assert not gate.passed
     assert gate.failed_checks == [
         "accepted_values:fct_posting_skill.match_confidence",
         "accepted_values:skills.confidence",
@@ -91,52 +97,106 @@ def test_only_one_of_two_competing_releases_is_published(workspace):
         second.publish()
 
 
-def test_the_catalog_shows_the_same_rows_and_can_be_registered_twice(spark, sound, workspace):
+def test_the_catalog_follows_every_persist_and_release(spark, sound, workspace):
+    def assert_names_are_current():
+        expected = Console(workspace).tables
+        for names in layers.values():
+            for name, full_name in names.items():
+                found = spark.table(full_name).select(expected[name].columns)
+                assert_same_rows(found, expected[name])
+
     release = built(sound, workspace)
     for _ in range(2):
         layers = catalog.register_warehouse(release, workspace.store, "trial_")
-    expected = catalog.named_tables(release, workspace.store)
-    for names in layers.values():
-        for name, full_name in names.items():
-            assert_same_rows(spark.table(full_name).select(expected[name].columns), expected[name])
+    assert_names_are_current()
+    revised = frame(spark, schemas.TAXONOMY, [*TAXONOMY[1:], ("Use", None, "use", None)])
+    incremental.apply_taxonomy(workspace.store, workspace.warehouse, revised)
+    files = [envelope(5, "acme", [job(9)]), envelope(1, "acme", [job(1)])]
+    incremental.refresh_landed(frame(spark, schemas.LANDING_FILES, files), workspace)
+    assert_names_are_current()
+    assert_equals_a_full_build(workspace)
 
 
 def test_refreshing_new_and_backfilled_days_equals_a_full_build(spark, sound, workspace):
-    fact = built(sound, workspace).table("fct_posting_skill")
-    untouched = Path(fact.path, f"snapshot_date={day(1)}")
-    files_before = sorted(untouched.iterdir())
+    untouched = built(sound, workspace).paths("fct_posting_skill")
     landed = {5: [job(2, text="SQL"), job(7)], 3: [job(1, "Older"), job(2, "Older")]}
     for number, jobs in landed.items():
         files = frame(spark, schemas.LANDING_FILES, [envelope(number, "acme", jobs)])
-        dates = persist_days(files, workspace.store, workspace.landing.quarantine)
-        incremental.refresh_marts(workspace.store, workspace.warehouse, dates)
-    incremental.refresh_marts(workspace.store, workspace.warehouse, [day(5)])
+        incremental.refresh_landed(files, workspace)
+    incremental.refresh_landed(files, workspace)
+    assert_equals_a_full_build(workspace)
+    assert workspace.warehouse.current().number == 3
+    assert workspace.warehouse.current().paths("fct_posting_skill") > untouched
+
+
+def test_a_stop_during_a_refresh_leaves_the_old_release_whole(spark, sound, workspace, monkeypatch):
+    built(sound, workspace)
+    files = frame(spark, schemas.LANDING_FILES, [envelope(2, "acme", [job(9)])])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Release, "publish", stop)
+        incremental.refresh_landed(files, workspace)
+    for name, define in marts.MARTS.items():
+        assert_same_rows(workspace.warehouse.current().read(name), define(sound.history(TAXONOMY)))
+    assert incremental.refresh_marts(workspace.store, workspace.warehouse) == [day(2)]
+
+
+def test_archiving_survives_a_stop_and_loses_no_row(spark, sound, workspace, monkeypatch):
+    sound.lists(job(1), [0, 7, 7], token="gone").lists(job(None), [0], token="gone")
+    built(sound, workspace)
+    tracked = [(token, token, "ashby", None) for token in ("acme", "bolt")]
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(ParquetTable, "replace_dates", stop)
+        archive.archive_retired(frame(spark, schemas.COMPANIES, tracked), workspace)
+    archive.archive_retired(frame(spark, schemas.COMPANIES, tracked[:1]), workspace)
+    for name in archive.TABLES:
+        kept = getattr(workspace.store, name).read()
+        assert kept.where("posting_key NOT LIKE 'acme:%'").isEmpty()
+        assert_same_rows(kept.union(archive.archived(workspace, name)), getattr(sound, name))
     assert_equals_a_full_build(workspace)
-    assert sorted(untouched.iterdir()) == files_before
+
+
+def test_an_import_sets_incomplete_rows_aside_and_happens_once(spark, sound, workspace, tmp_path):
+    source = importing.daily_files(spark, str(tmp_path))
+    with pytest.raises(MissingInputError):
+        importing.import_store(source, workspace)
+    sound.lists(job(None), [1], name=None).lists(job(7), [1], name="", segment=None)
+    source.add(sound.snapshots, sound.payloads)
+    for _ in range(2):
+        result = importing.import_store(source, workspace)
+    assert {name: n for name, n in result.nulls.items() if n} == {"company_name": 1, "posting_id": 1}
+    assert tuple(result.load.coverage) == (8, 2, 3, day(0), day(2), 0)
+    rejected = workspace.rejected_snapshots.read()
+    assert rows_of(rejected, "null_columns") == [("company_name,posting_id",)]
+    with pytest.raises(HiretideError, match="already"):
+        importing.import_store(workspace.store, workspace)
+
+
+def test_every_analysis_runs_on_the_marts_alone(sound, workspace):
+    with pytest.raises(MissingInputError):
+        analyses.analyse(workspace.warehouse, "role_demand")
+    build.build_marts(sound.history(TAXONOMY), workspace.warehouse)
+    results = {name: analyses.analyse(workspace.warehouse, name) for name in analyses.ANALYSES}
+    assert rows_of(results["time_to_fill"]) == [("data engineering", 1, 1, 1)]
 
 
 @pytest.mark.parametrize("jobs", [[job(2, text="No skills")], []])
 def test_refreshing_a_day_that_lost_postings_equals_a_full_build(spark, sound, workspace, jobs):
     built(sound.lists(job(8), [2]), workspace)
     files = frame(spark, schemas.LANDING_FILES, [envelope(2, "acme", jobs)])
-    dates = persist_days(files, workspace.store, workspace.landing.quarantine)
-    incremental.refresh_marts(workspace.store, workspace.warehouse, dates)
+    persist_days(files, workspace.store, workspace.landing.quarantine)
+    incremental.refresh_marts(workspace.store, workspace.warehouse)
     assert_equals_a_full_build(workspace)
 
 
 def test_refreshing_also_heals_the_days_whose_lost_payload_has_come_back(spark, sound, workspace):
     built(sound.lists(job("lost"), [0], copies=0), workspace)
     files = frame(spark, schemas.LANDING_FILES, [envelope(5, "acme", [job("lost")])])
-    dates = persist_days(files, workspace.store, workspace.landing.quarantine)
-    assert incremental.affected_dates(workspace.store, dates) == [day(0), day(5)]
-    incremental.refresh_marts(workspace.store, workspace.warehouse, dates)
+    persist_days(files, workspace.store, workspace.landing.quarantine)
+    assert incremental.refresh_marts(workspace.store, workspace.warehouse) == [day(0), day(5)]
     assert_equals_a_full_build(workspace)
 
 
 def test_a_stop_during_a_merge_leaves_the_previous_dimension(sound, workspace, monkeypatch):
-    def stop(_):
-        raise InterruptedError
-
     history = sound.history()
     incremental.merge_postings(history.until(day(0)), workspace.warehouse)
     monkeypatch.setattr(Release, "publish", stop)
