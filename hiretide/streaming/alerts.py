@@ -8,7 +8,7 @@ from hiretide.operators.history import History
 from hiretide.operators.search import run_searches
 from hiretide.schemas import VERSION_KEY
 from hiretide.sources.scratch import materialized_briefly
-from hiretide.streaming.sinks import BatchLog, each_batch
+from hiretide.streaming.sinks import PartitionedLog, buckets_of, each_batch, with_bucket
 from hiretide.streaming.state import track_keys
 
 SEARCHED_FIELDS = ("location_raw", "is_remote", "compensation_summary")
@@ -24,10 +24,11 @@ class SearchAlerts:
 
     def __init__(self, history: History, searches: DataFrame, root: str):
         self._history, self._searches, self._root = history, searches, root
-        self._alerts = BatchLog(
+        self._alerts = PartitionedLog(
             searches.sparkSession,
             f"{root}/alerts",
-            "search_id BIGINT, posting_key STRING, matched_on DATE",
+            "search_id BIGINT, posting_key STRING, matched_on DATE, bucket INT",
+            "bucket",
         )
 
     def writer(self, snapshots: DataFrame) -> DataStreamWriter:
@@ -39,12 +40,13 @@ class SearchAlerts:
         return each_batch(versions.where("is_new"), self._root, self._alert, "update")
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("batch")
+        return self._alerts.read().drop("bucket", "batch")
 
     def _alert(self, versions: DataFrame, batch_id: int) -> None:
-        sent = self._alerts.read().where(f"batch < {batch_id}")
         with materialized_briefly(versions) as arrived:
-            self._alerts.write(batch_id, self._matches(arrived).join(sent, _ALERT, "left_anti"))
+            sent = self._alerts.read(buckets_of(arrived)).where(f"batch < {batch_id}")
+            unsent = self._matches(arrived).join(sent, _ALERT, "left_anti")
+            self._alerts.write(batch_id, with_bucket(unsent))
 
     def _matches(self, versions: DataFrame) -> DataFrame:
         unified = self._history.with_snapshots(versions).narrowed().unified()

@@ -3,20 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hiretide import schemas
 from hiretide.functions.sql import exprs
 from hiretide.operators import envelopes, storage
 from hiretide.operators.grouping import join_summary
-from hiretide.schemas import PAYLOAD_COLUMNS, SNAPSHOT_COLUMNS
+from hiretide.schemas import PAYLOAD_COLUMNS, SNAPSHOT_COLUMNS, VERSION_KEY
 from hiretide.session import run_together
 from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.scratch import materialized_briefly
-from hiretide.sources.small import distinct_dates
 from hiretide.sources.store import Store
-from hiretide.streaming.sinks import BatchLog, each_batch
+from hiretide.streaming.sinks import BatchLog, PartitionedLog, each_batch, with_bucket
 
 
 class EnvelopePersister:
@@ -28,10 +26,11 @@ class EnvelopePersister:
 
     def __init__(self, store: Store, quarantine: ParquetTable, root: str):
         self._store, self._quarantine, self._root = store, quarantine, root
-        self._arrivals = BatchLog(
+        self._arrivals = PartitionedLog(
             quarantine.spark,
             f"{root}/arrivals",
             f"file_path STRING, is_job BOOLEAN, {schemas.SNAPSHOTS}",
+            "snapshot_date",
         )
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
@@ -41,7 +40,7 @@ class EnvelopePersister:
     def _persist(self, unpacked: DataFrame, batch_id: int) -> None:
         with materialized_briefly(unpacked) as arrived:
             dates = self._record(arrived, batch_id)
-        arrivals = self._arrivals.read().where(F.col("snapshot_date").isin(dates))
+        arrivals = self._arrivals.read(dates)
         newest = arrivals.groupBy("file_path").agg(*exprs("max(batch) AS batch"))
         current = join_summary(arrivals, newest, ["file_path", "batch"], "left_semi")
         snapshots = envelopes.observations(current).selectExpr(*SNAPSHOT_COLUMNS)
@@ -57,7 +56,6 @@ class EnvelopePersister:
             lambda: self._quarantine.append_unseen(envelopes.invalid_files(unpacked)),
             lambda: payloads.append(unseen),
             lambda: self._arrivals.write(batch_id, thin),
-            lambda: distinct_dates(valid),
         )
         return dates
 
@@ -67,13 +65,20 @@ class RawPostingLoader:
 
     Every row has to be kept for partners still to come. A stream-to-stream join would hold the
     whole history in the state store and could not split a hot key. Here both sides wait in Parquet,
-    and each batch appends exactly the pairs of which it brought at least one side.
+    and each batch appends exactly the pairs of which it brought at least one side. A thin index
+    tells which earlier batches hold its partners, and no others are read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
         self._snapshots = BatchLog(spark, f"{root}/snapshots", schemas.SNAPSHOTS)
         self._payloads = BatchLog(spark, f"{root}/payloads", schemas.PAYLOADS)
+        self._index = PartitionedLog(
+            spark,
+            f"{root}/index",
+            "payload_hash STRING, posting_key STRING, is_snapshot BOOLEAN, bucket INT",
+            "bucket",
+        )
         self._raw = BatchLog(spark, f"{root}/raw_postings", schemas.RAW_POSTINGS)
 
     def writer(self, snapshots: DataFrame, payloads: DataFrame) -> DataStreamWriter:
@@ -93,8 +98,16 @@ class RawPostingLoader:
             lambda: self._snapshots.write(batch_id, snapshots),
             lambda: self._payloads.write(batch_id, payloads),
         )
-        earlier_snapshots = self._snapshots.read().where(f"batch < {batch_id}")
-        pairs = storage.raw_postings(new_snapshots, self._payloads.read()).union(
-            storage.raw_postings(earlier_snapshots, new_payloads)
+        arrived = new_snapshots.selectExpr(*VERSION_KEY, "true AS is_snapshot").union(
+            new_payloads.selectExpr(*VERSION_KEY, "false")
+        )
+        index = self._index.read(self._index.write(batch_id, with_bucket(arrived.distinct())))
+        sought = arrived.selectExpr(*VERSION_KEY, "NOT is_snapshot AS is_snapshot")
+        partners = index.join(sought, sought.columns, "left_semi")
+        found = partners.select("is_snapshot", "batch").distinct().collect()
+        earlier = [batch for is_snapshot, batch in found if is_snapshot and batch < batch_id]
+        with_text = [batch for is_snapshot, batch in found if not is_snapshot]
+        pairs = storage.raw_postings(new_snapshots, self._payloads.read(with_text)).union(
+            storage.raw_postings(self._snapshots.read(earlier), new_payloads)
         )
         self._raw.write(batch_id, pairs)

@@ -1,5 +1,7 @@
 """Tables about postings, kept current from a stream of snapshot rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,8 +12,14 @@ from hiretide.functions.sql import exprs
 from hiretide.operators import marts
 from hiretide.operators.history import History
 from hiretide.sources.parquet import ParquetTable
-from hiretide.sources.small import distinct_dates
-from hiretide.streaming.sinks import BatchLog, RollingTable, each_batch
+from hiretide.sources.scratch import materialized_briefly
+from hiretide.streaming.sinks import (
+    PartitionedLog,
+    RollingTable,
+    buckets_of,
+    each_batch,
+    with_bucket,
+)
 from hiretide.streaming.state import track_keys
 
 
@@ -19,7 +27,7 @@ class PostingLifecycle:
     """Each posting's first and last sighting, number of versions and open state.
 
     The streaming state has a row per version with the dates on which it was live, so no entry
-    grows faster than the calendar.
+    grows faster than the calendar. A batch rewrites only the buckets of its own postings.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -57,18 +65,31 @@ class PostingLifecycle:
         )
         return summarised.withColumn("is_open", F.col("last_seen_date") == latest_date)
 
-    def _upsert(self, changes: DataFrame, batch_id: int) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            days = stored.unionByName(changes).selectExpr("*", "posexplode(dates) AS (i, day)")
-            return days.groupBy("posting_key").agg(
-                *exprs(
-                    "collect_set(day) AS dates",
-                    "sum(IF(i = 0, versions, 0)) AS versions",
-                    "max(latest) AS latest",
-                )
+    def _upsert(self, versions: DataFrame, batch_id: int) -> None:
+        days = versions.selectExpr("*", "posexplode(dates) AS (i, day)")
+        postings = days.groupBy("posting_key").agg(
+            *exprs(
+                "collect_set(day) AS dates",
+                "sum(IF(i = 0, versions, 0)) AS versions",
+                "max(latest) AS latest",
             )
-
-        self._table.advance(batch_id, merged)
+        )
+        with materialized_briefly(postings) as changes:
+            self._table.advance(batch_id, buckets_of(changes), partial(self._merged, changes))
+
+    @staticmethod
+    def _merged(changes: DataFrame, stored: DataFrame) -> DataFrame:
+        is_same = F.expr("old.posting_key <=> new.posting_key")
+        return with_bucket(
+            stored.alias("old")
+            .join(changes.alias("new"), is_same, "full")
+            .selectExpr(
+                "nvl(old.posting_key, new.posting_key) AS posting_key",
+                "coalesce(array_union(old.dates, new.dates), old.dates, new.dates) AS dates",
+                "nvl(old.versions, 0) + nvl(new.versions, 0) AS versions",
+                "greatest(old.latest, new.latest) AS latest",
+            )
+        )
 
 
 class SnapshotFact:
@@ -81,7 +102,9 @@ class SnapshotFact:
     def __init__(self, history: History, root: str):
         spark = history.snapshots.sparkSession
         self._history, self._root = history, root
-        self._listings = BatchLog(spark, f"{root}/listings", schemas.LISTINGS)
+        self._listings = PartitionedLog(
+            spark, f"{root}/listings", schemas.LISTINGS, "snapshot_date"
+        )
         self._fact = ParquetTable(spark, f"{root}/fact", schemas.SNAPSHOT_FACT, "snapshot_date")
 
     def writer(self, snapshots: DataFrame) -> DataStreamWriter:
@@ -92,8 +115,8 @@ class SnapshotFact:
 
     def _update(self, snapshots: DataFrame, batch_id: int) -> None:
         unified = self._history.with_snapshots(snapshots).narrowed().unified()
-        dates = distinct_dates(self._listings.write(batch_id, marts.listings(unified)))
-        listed = self._listings.read().where(F.col("snapshot_date").isin(dates)).drop("batch")
+        dates = self._listings.write(batch_id, marts.listings(unified))
+        listed = self._listings.read(dates).drop("batch")
         self._fact.replace_dates(marts.fct_posting_snapshot(listed), dates)
 
 
@@ -109,10 +132,11 @@ class SkillDemand:
     def __init__(self, history: History, root: str):
         spark = history.snapshots.sparkSession
         self._history, self._root = history, root
-        self._mentions = BatchLog(
+        self._mentions = PartitionedLog(
             spark,
             f"{root}/mentions",
             "week_start DATE, skill STRING, posting_key STRING, company_token STRING, days INT",
+            "week_start",
         )
         self._demand = ParquetTable(
             spark,
@@ -136,8 +160,8 @@ class SkillDemand:
             .groupBy(*self._MENTION)
             .agg(*exprs("bit_or(shiftleft(1, weekday(snapshot_date))) AS days"))
         )
-        weeks = distinct_dates(self._mentions.write(batch_id, arrived), "week_start")
-        mentions = self._mentions.read().where(F.col("week_start").isin(weeks))
+        weeks = self._mentions.write(batch_id, arrived)
+        mentions = self._mentions.read(weeks)
         postings = (
             mentions.groupBy("week_start", "skill", "posting_key")
             .agg(*exprs("bit_count(bit_or(days)) AS days"))

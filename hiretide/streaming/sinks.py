@@ -1,14 +1,20 @@
 """Parquet tables that take each micro-batch once, however often Spark replays it."""
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Collection
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hiretide.sources.editions import ReplaceableTable
 from hiretide.sources.files import Location
 from hiretide.sources.parquet import ParquetTable
+from hiretide.sources.small import small_frame
+from hiretide.sources.warehouse import Warehouse
+
+# Postings are hashed to this many partitions. It can't be changed for a job that has run.
+BUCKETS = 64
 
 
 class BatchLog:
@@ -28,14 +34,37 @@ class BatchLog:
             Location(self._spark, pending).move_to(Location(self._spark, partition.path))
         return partition.read()
 
-    def read(self) -> DataFrame:
-        """The rows of all batches, with their `batch` number."""
-        schema = f"{self._schema}, batch BIGINT"
-        return ParquetTable(self._spark, f"{self._root}/rows", schema).read()
+    def read(self, batches: Collection[int] | None = None) -> DataFrame:
+        """The rows of all batches or of some, with their `batch` number."""
+        table = ParquetTable(self._spark, f"{self._root}/rows", f"{self._schema}, batch BIGINT")
+        return _read_partitions(table, "batch", batches)
+
+
+class PartitionedLog:
+    """An append-only table that is divided by a column first, and by micro-batch within that.
+
+    A batch thus lists and reads only the partitions that it touches. A replay overwrites its own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, column: str):
+        self._table, self._column = ParquetTable(spark, root, f"{schema}, batch BIGINT"), column
+
+    def write(self, batch_id: int, rows: DataFrame) -> list:
+        """Add a batch, and return the values that it has in the partition column."""
+        written = Observation()
+        dealt = rows.hint("rebalance", self._column).withColumn("batch", F.lit(batch_id))
+        writer = dealt.observe(written, F.collect_set(self._column).alias("values")).write
+        writer = writer.options(partitionOverwriteMode="dynamic", compression="zstd")
+        writer.parquet(self._table.path, mode="overwrite", partitionBy=[self._column, "batch"])
+        return sorted(written.get.get("values", ()))
+
+    def read(self, values: Collection | None = None) -> DataFrame:
+        """The rows of all partitions or of some, with their `batch` number."""
+        return _read_partitions(self._table, self._column, values)
 
 
-class RollingTable(ReplaceableTable):
-    """A table that every micro-batch derives from its previous state.
+class RollingTable:
+    """A table in buckets, of which every micro-batch derives some from their previous state.
 
     Of the states that one run of a job has written, it keeps the newest few for slow readers.
     """
@@ -43,19 +72,43 @@ class RollingTable(ReplaceableTable):
     KEPT_STATES = 3
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
-        super().__init__(spark, root, schema)
-        self._written_in_this_run: list[Location] = []
-
-    def advance(self, batch_id: int, step: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the state by `step(state)`, unless this batch has done so already."""
-        following = step(self.read())
-        if self.exists() and self.latest()[1]["batch"] == batch_id:
-            _consume(following)
+        self._states = Warehouse(spark, root)
+        self._empty = small_frame(spark, [], f"{schema}, bucket INT")
+        self._written_in_this_run: set[str] = set()
+        self._recent: deque[set[str]] = deque(maxlen=self.KEPT_STATES)
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of all buckets or of some."""
+        return self._states.current().read("rows", buckets) if self._states.exists() else self._empty
+
+    def advance(
+        self, batch_id: int, buckets: Collection[int], step: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some buckets by `step` of their rows, unless this batch has done so already."""
+        state = self._states.revision()
+        if "rows" not in state.entries:
+            state.write("rows", step(self._empty), "bucket")
+        elif state.entries["rows"]["batch"] != batch_id:
+            state.replace_partitions("rows", buckets, step(self.read(buckets)))
+        else:
             return
-        path = self.replace(following, batch=batch_id)
-        self._written_in_this_run.append(Location(self.spark, path))
-        if len(self._written_in_this_run) > self.KEPT_STATES:
-            self._written_in_this_run.pop(0).remove()
+        state.entries["rows"]["batch"] = batch_id
+        state.publish()
+        self._written_in_this_run |= state.paths("rows", buckets)
+        self._recent.append(state.paths("rows"))
+        for path in self._written_in_this_run.difference(*self._recent):
+            self._written_in_this_run.remove(path)
+            Location(state.spark, path).remove()
+
+
+def with_bucket(rows: DataFrame) -> DataFrame:
+    """Add the `bucket` of each row's posting."""
+    return rows.selectExpr("*", f"int(pmod(xxhash64(posting_key), {BUCKETS})) AS bucket")
+
+
+def buckets_of(rows: DataFrame) -> list[int]:
+    """The buckets that hold the postings of some rows."""
+    return [row.bucket for row in with_bucket(rows).select("bucket").distinct().collect()]
 
 
 def each_batch(
@@ -71,6 +124,17 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def _read_partitions(table: ParquetTable, column: str, values: Collection | None) -> DataFrame:
+    nothing = small_frame(table.spark, [], table.schema)
+    names = {name for name in Location(table.spark, table.path).names() if name.startswith(column)}
+    if values is not None:
+        names &= {f"{column}={value}" for value in values}
+    if not names:
+        return nothing
+    reader = table.spark.read.schema(table.schema).option("basePath", table.path)
+    return reader.parquet(*(f"{table.path}/{name}" for name in names)).select(nothing.columns)
+
+
 def _consume(rows: DataFrame) -> None:
     """Spark commits a stateful operator's own state only if the replayed batch is computed."""
     rows.write.format("noop").mode("append").save()

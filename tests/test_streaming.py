@@ -1,5 +1,8 @@
 """Every job is fed late and repeated rows, and made to run its second batch twice."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +14,7 @@ from hiretide.streaming.alerts import SearchAlerts
 from hiretide.streaming.boards import BoardStatus
 from hiretide.streaming.ingest import EnvelopePersister, RawPostingLoader
 from hiretide.streaming.postings import PostingLifecycle, SkillDemand, SnapshotFact
-from hiretide.streaming.sinks import RollingTable, drain
+from hiretide.streaming.sinks import RollingTable, buckets_of, drain
 from tests.building import TAXONOMY, compact, day, digest, envelope, frame, job, moment, response
 from tests.comparing import assert_same_rows, rows_of
 
@@ -89,9 +92,48 @@ def test_a_rolling_table_takes_each_batch_once_and_drops_only_its_own_states(spa
     for batches in ([0], [0, 1, 2, 2, 3, 4, 5]):
         table = RollingTable(spark, str(tmp_path), "id BIGINT")
         for batch_id in batches:
-            table.advance(batch_id, spark.range(batch_id, batch_id + 1).union)
-    assert rows_of(table.read()) == [(number,) for number in range(6)]
-    assert sorted(int(state.name[:8]) for state in tmp_path.glob("0*")) == [1, 4, 5, 6]
+            added = frame(spark, "id BIGINT, bucket INT", [(batch_id, 7)])
+            table.advance(batch_id, [7], added.union)
+    assert rows_of(table.read(), "id") == [(number,) for number in range(6)]
+    states = [state.parent.name for state in tmp_path.glob("tables/rows/*/bucket=7")]
+    assert sorted(int(re.search(r"\d+", name)[0]) for name in states) == [1, 4, 5, 6]
+
+
+@pytest.mark.parametrize("name", ["lifecycle", "fact", "demand", "alerts"])
+def test_one_row_after_a_long_history_touches_only_its_own_partitions(
+    spark, market, workspace, deliver, name
+):
+    for number in range(40):
+        market.lists(job(number), [number, number + 1])
+    history, root = market.history(TAXONOMY).parsed_once(), workspace.stream("job")
+    everything = small_frame(spark, [{"search_id": 1}], schemas.SAVED_SEARCHES)
+    stream_job = {
+        "lifecycle": PostingLifecycle(spark, root),
+        "fact": SnapshotFact(history, root),
+        "demand": SkillDemand(history, root),
+        "alerts": SearchAlerts(history, everything, root),
+    }[name]
+    deliver(stream_job, [schemas.SNAPSHOTS], [[market.snapshot_rows[1:]]])
+
+    # Every file outside the row's partitions is damaged on purpose, so reading one would fail.
+    (bucket,) = buckets_of(market.snapshots.where("posting_key = 'acme:0'"))
+    own = {f"bucket={bucket}", f"snapshot_date={day(0)}", f"week_start={day(0)}"}
+    others = [file for file in Path(root).rglob("*.parquet") if own.isdisjoint(file.parts)]
+    for file in others:
+        file.write_bytes(b"damaged")
+    deliver(stream_job, [schemas.SNAPSHOTS], [[market.snapshot_rows[:1]]])
+    assert len(others) >= 10 and all(file.read_bytes() == b"damaged" for file in others)
+
+
+def test_only_the_batches_that_hold_partners_are_read(spark, market, workspace, deliver):
+    market.lists(job(1), [0, 1]).lists(job(2), [0])
+    listed, stored, root = market.snapshot_rows, market.payload_rows, workspace.stream("job")
+    loader, both = RawPostingLoader(spark, root), [schemas.SNAPSHOTS, schemas.PAYLOADS]
+    deliver(loader, both, [(listed[2:], stored[1:])])
+    for file in Path(root).glob("[sp]*/rows/batch=0/*.parquet"):
+        file.write_bytes(b"damaged on purpose")
+    deliver(loader, both, [(listed[:2], stored[:1])])
+    assert loader.read().count() == 3
 
 
 def test_snapshot_fact(market, workspace, snapshots_arrive):
