@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hiretide.functions.sql import exprs
 from hiretide.operators.boards import BOARD, judge_responses
 from hiretide.operators.grouping import join_summary
-from hiretide.streaming.sinks import BatchLog, RollingTable, each_batch
+from hiretide.streaming.sinks import BatchLog, RollingTable, buckets_of, each_batch, with_bucket
 from hiretide.streaming.state import track_keys
 
 _TALLY = (
@@ -40,7 +40,7 @@ class BoardStatus:
         return each_batch(attempts.where("is_new"), self._root, self._update, "update")
 
     def read(self) -> DataFrame:
-        return self._status.read()
+        return self._status.read().drop("bucket")
 
     def _update(self, attempts: DataFrame, batch_id: int) -> None:
         tracked = attempts.join(self._companies, BOARD, "left_semi").selectExpr(
@@ -51,8 +51,9 @@ class BoardStatus:
             "bigint(status IS NULL) AS timeouts",
         )
         arrived = self._attempts.write(batch_id, tracked)
-        self._tallies.advance(batch_id, lambda earlier: _folded(earlier.unionByName(arrived)))
-        self._status.advance(batch_id, lambda _: _status(self._tallies.read()))
+        buckets = buckets_of(arrived, "token")
+        self._tallies.advance(batch_id, buckets, lambda old: _folded(old.drop("bucket").union(arrived)))
+        self._status.advance(batch_id, buckets, lambda _: _status(self._tallies.read(buckets)))
 
 
 def _folded(tallies: DataFrame) -> DataFrame:
@@ -62,9 +63,10 @@ def _folded(tallies: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (fetched_at)", "greatest(fetched_at, last_good_at) AS fetched_at")
         .groupBy("token", "fetched_at")
         .agg(*exprs(*_SUMS))
+        .transform(with_bucket, "token")
     )
 
 
 def _status(tallies: DataFrame) -> DataFrame:
     failures = "sum(IF(good_attempts = 0, attempts, 0)) AS failures_since"
-    return tallies.groupBy("token").agg(*exprs(*_SUMS, _LAST_GOOD, failures))
+    return with_bucket(tallies.groupBy("token").agg(*exprs(*_SUMS, _LAST_GOOD, failures)), "token")

@@ -13,7 +13,7 @@ from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.small import small_frame
 from hiretide.sources.warehouse import Warehouse
 
-# Postings are hashed to this many partitions. It can't be changed for a job that has run.
+# Keys are hashed to this many partitions. It can't be changed for a job that has run.
 BUCKETS = 64
 
 
@@ -101,14 +101,14 @@ class RollingTable:
             Location(state.spark, path).remove()
 
 
-def with_bucket(rows: DataFrame) -> DataFrame:
-    """Add the `bucket` of each row's posting."""
-    return rows.selectExpr("*", f"int(pmod(xxhash64(posting_key), {BUCKETS})) AS bucket")
+def with_bucket(rows: DataFrame, key: str = "posting_key") -> DataFrame:
+    """Add the `bucket` of each row's key."""
+    return rows.selectExpr("*", f"int(pmod(xxhash64({key}), {BUCKETS})) AS bucket")
 
 
-def buckets_of(rows: DataFrame) -> list[int]:
-    """The buckets that hold the postings of some rows."""
-    return [row.bucket for row in with_bucket(rows).select("bucket").distinct().collect()]
+def buckets_of(rows: DataFrame, key: str = "posting_key") -> list[int]:
+    """The buckets that hold the keys of some rows."""
+    return [row.bucket for row in with_bucket(rows, key).select("bucket").distinct().collect()]
 
 
 def each_batch(
