@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from hiretide.functions.sql import exprs
 from hiretide.operators.grouping import join_summary
-from hiretide.sources.scratch import materialize, materialize_counting
+from hiretide.sources.scratch import discard, materialize, materialize_counting
 
 _LEAST_GAIN = 1e-9
 
@@ -82,7 +82,9 @@ def _improved(
         )
         trial = _measured(members, edges, total)
         if trial.modularity > division.modularity or one_in >= found:
+            discard(division.members, division.ties, options)
             return trial
+        discard(trial.members, trial.ties)
         one_in *= 3
 
 

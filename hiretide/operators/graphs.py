@@ -6,7 +6,7 @@ Every pass is written to shared storage, which keeps plans short and survives lo
 from pyspark.sql import DataFrame
 
 from hiretide.functions.sql import exprs
-from hiretide.sources.scratch import materialize_counting
+from hiretide.sources.scratch import discard, materialize_counting
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -16,6 +16,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     covered. Roots have no row. `links` is read several times, so it should be cheap to compute.
     """
     paths = links.selectExpr("node", "parent AS root", "1 AS depth", "false AS finished")
+    previous = []
     while True:
         onward = paths.selectExpr(
             "node AS root", "root AS next_root", "depth AS further", "finished AS next_finished"
@@ -28,8 +29,10 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
                 "nvl(next_finished, true) AS finished",
             )
         paths, unfinished = materialize_counting(paths, "NOT finished")
+        discard(*previous)
         if not unfinished:
             return paths.drop("finished")
+        previous = [paths]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,11 +42,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     collapses the resulting trees; within two passes at least half of the linked nodes are gone.
     """
     labels = edges.limit(0).selectExpr("a AS node", "a AS component")
+    previous = []
     while True:
         ordered = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
         edges, remaining = materialize_counting(ordered.distinct())
+        discard(*previous)
         if not remaining:
             return labels
+        previous = [edges]
         attached = edges.groupBy("a").agg(*exprs("min(b) AS parent")).withColumnRenamed("a", "node")
         roots = follow_to_roots(attached).drop("depth")
         edges = _collapsed(_collapsed(edges, "a", roots), "b", roots)

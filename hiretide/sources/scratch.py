@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +15,8 @@ from hiretide.errors import MissingInputError
 from hiretide.session import is_local
 from hiretide.sources.files import Location
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path not used before, below `spark.checkpoint.dir`, valid until the application ends."""
@@ -27,7 +30,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is chosen over a cache or an RDD checkpoint because later scans prune its columns, and
     because Spark then knows the true size when it picks a join strategy.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _FOLDERS[written] = path
+    return written
+
+
+def discard(*materialized: DataFrame) -> None:
+    """Free the space of some results of `materialize`, once nothing will read them again."""
+    for rows in materialized:
+        Location(rows.sparkSession, _FOLDERS.pop(rows)).remove()
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
@@ -40,14 +53,9 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
 @contextmanager
 def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a long-running job doesn't pile up files."""
-    path = scratch_folder(rows.sparkSession, "batch")
-    yield _written(rows, path)
-    Location(rows.sparkSession, path).remove()
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    written = materialize(rows)
+    yield written
+    discard(written)
 
 
 def _fallback_folder(spark: SparkSession) -> str:
