@@ -23,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, keep one row: that with the largest id."""
+    """Of texts that are equal but for the case of A to Z, keep one row with the largest id."""
     tune(spark)
     return exact_dedup.drop_copies(docs, keep="largest")
 

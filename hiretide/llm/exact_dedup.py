@@ -72,9 +72,9 @@ def _marked(
     )
     # A range has a cut piece at either end at most, so this table is as small as the splitters.
     heads = pieces.where("content IS NOT NULL").selectExpr(
-        "doc_id", "precedence", "content", "struct(range_number, run) AS piece", "group_size AS rows"
+        "doc_id", "precedence", "content", "struct(range_number, run) AS piece", "group_size AS n"
     )
-    whole = _with_runs(heads, "xxhash64(content)", "rows").selectExpr(
+    whole = _with_runs(heads, "xxhash64(content)", "n").selectExpr(
         "piece.*", "struct(keep_id, group_size, kept) AS whole"
     )
     return pieces.join(F.broadcast(whole), ["range_number", "run"], "left").selectExpr(
@@ -87,7 +87,7 @@ def _marked(
 
 
 def _with_runs(rows: DataFrame, partition: str, size: str) -> DataFrame:
-    """Number each `run` of equal contents, and add its `keep_id`, `group_size` and who is `kept`."""
+    """Number each `run` of equal contents, and add `keep_id`, `group_size` and `kept`."""
     in_order = f"PARTITION BY {partition} ORDER BY content, precedence"
     run = f"PARTITION BY {partition}, run"
     return (

@@ -75,8 +75,8 @@ def fit_identifier(
 ) -> LanguageIdentifier:
     """Learn from the `text` and `lang` of at most `rows_per_language` rows of each language.
 
-    Rows without a language or a letter teach nothing. A limit is raised if it would accept less than
-    `min_recall` of its own language, and a language with too few texts to calibrate rejects none.
+    Rows without a language or a letter teach nothing. A limit is raised if it would accept less
+    than `min_recall` of its own language. A language with too few texts to calibrate rejects none.
     """
     if order < 2:
         raise ValueError("the order must be 2 or more")
@@ -96,8 +96,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     """For each row, from its whole text alone: doc_id, lang_pred, score, bits_per_symbol, rejected.
 
     `lang_pred` is the language with the lowest cross-entropy, even if the text is `rejected`; a tie
-    goes to the first name. `score`, from 0 to 1, is the chance that the text is in a known language,
-    times this language's share among them.
+    goes to the first name. `score`, from 0 to 1, is the chance that the text is in a known
+    language, times this language's share among them.
 
     A null text, or one without a letter, is `und`, scores 0 and is rejected. If nothing was learnt,
     other texts are `und` too, but are not rejected. Null and repeated ids pass through, other

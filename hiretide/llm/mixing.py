@@ -1,6 +1,6 @@
 """Mixing a corpus to target weights, when a document belongs to domains only with some probability.
 
-Each document gets a rate: how often it is expected to appear. A domain's expected tokens are the sum
+Each document gets a rate: how often it is expected to appear. A domain's tokens are then the sum
 of rate * tokens * posterior, and a source's are the sum of rate * tokens over its documents. The
 rates minimise the squared distance of these totals from their targets, each divided by its size in
 the corpus, by projected gradient descent from 1.
@@ -123,7 +123,12 @@ class _LeastSquares:
     SAFE_LENGTH = 0.5
 
     def solve(
-        self, rows: DataFrame, natural: np.ndarray, targets: np.ndarray, tolerance: float, steps: int
+        self,
+        rows: DataFrame,
+        natural: np.ndarray,
+        targets: np.ndarray,
+        tolerance: float,
+        steps: int,
     ) -> tuple[DataFrame, np.ndarray]:
         """The fitted rows and their totals. Step lengths follow Barzilai and Borwein (1988)."""
         scale = 1 / np.maximum(natural, 1)

@@ -38,7 +38,7 @@ ENCODED = "doc_id BIGINT, ids ARRAY<INT>, bounds ARRAY<INT>"
 
 
 class PieceEncoder:
-    """A SentencePiece model that can be broadcast. It must have byte fallback, so no text is lost."""
+    """A SentencePiece model that can be broadcast. It must have byte fallback."""
 
     def __init__(self, model: bytes):
         fields = list(message_fields(model))

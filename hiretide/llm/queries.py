@@ -52,7 +52,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     kinds = [shape.kind for shape in secret_scan.SHAPES]
 
     def listed(findings: str) -> str:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        return f"concat_ws(',', transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)))"
 
     shaped = f"filter(findings, f -> {one_of('f.kind', kinds)})"
     return secret_scan.scan_secrets(read_table(spark, folder)).selectExpr(
@@ -83,7 +83,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents by encoded length, with each length's quantile and the tokens that fit within it."""
+    """Documents by encoded length, with its quantile and the tokens that fit within it."""
     histogram = token_counts.length_histogram(read_table(spark, folder), byte_pair_encoder())
     return histogram.selectExpr(
         "*", "(total_documents - documents_at_least + documents) / total_documents AS quantile"

@@ -31,7 +31,7 @@ class Ranges:
         return len(self.splitters) + 1
 
     def number(self) -> str:
-        """The range of a row, from 0: a binary search for how many splitters are at most its key."""
+        """The range of a row, from 0: a binary search for the splitters at or below its key."""
         if not self.splitters:
             return "0"
         splitters = constant(self.splitters, f"ARRAY<{self.key_type}>")

@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, for many queries against all vectors.
 
-Vectors are hashed to shards and queries to blocks, both of bounded size. A task searches one shard's
-ball tree for one block. The shards are visited in waves that grow eightfold. After each wave the
+Vectors are hashed to shards and queries to blocks, both of bounded size. A task searches one
+shard's ball tree for one block. Shards are visited in waves that grow eightfold. After each wave the
 results are merged, and every query takes its current kth score to the shards of the next wave,
 where it prunes from the root on.
 """
@@ -32,8 +32,8 @@ HITS = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """For each usable row, `vec_id` and the integer `vector` of floor(scale * x).
 
-    Left out are rows with a null id, a null `embedding`, a null or non-finite component, or a length
-    above 2^31 after scaling, whose scores might not fit 64 bits. Other columns are ignored.
+    Left out are rows with a null id, a null `embedding`, a null or non-finite component, or a
+    length above 2^31 after scaling, whose scores might not fit 64 bits. Other columns are ignored.
     """
     scaled = embeddings.selectExpr(
         "CAST(vec_id AS BIGINT) AS vec_id", f"transform(embedding, x -> {scale}D * x) AS scaled"
@@ -95,9 +95,8 @@ def _search_wave(
         vectors.selectExpr("*", step)
         .selectExpr("*", f"pmod(shard - step, {shards}) AS first")
         .where(f"first < {blocks}")
-        .selectExpr(
-            "shard", f"explode(sequence(first, {blocks - 1}, {shards})) AS block", "vec_id", "vector"
-        )
+        .selectExpr("*", f"explode(sequence(first, {blocks - 1}, {shards})) AS block")
+        .select("shard", "block", "vec_id", "vector")
     )
     tiles = searched.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
     return tiles.applyInArrow(partial(_search_tile, k=k), HITS)

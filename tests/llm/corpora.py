@@ -32,7 +32,8 @@ ODD_ROWS = [
 
 
 def prose(rng: random.Random, words: int, lang: str = "aa") -> str:
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    syllables = SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
 def corpus(spark: SparkSession, rows: Iterable[tuple], *more_columns: str) -> DataFrame:

@@ -16,7 +16,8 @@ def brute_force(rows, choose):
     for content, ids in groups.items():
         keep_id = choose((doc_id for doc_id in ids if doc_id is not None), default=None)
         digest, kept = hashlib.sha256(content).hexdigest(), ids.index(keep_id)
-        expected.update((doc_id, keep_id, len(ids), i == kept, digest) for i, doc_id in enumerate(ids))
+        for i, doc_id in enumerate(ids):
+            expected[doc_id, keep_id, len(ids), i == kept, digest] += 1
     return expected
 
 

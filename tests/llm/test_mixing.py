@@ -48,7 +48,8 @@ def test_held_out_documents_are_placed_rightly_and_mixed_ones_softly(docs, class
 def test_expected_totals_meet_both_kinds_of_target(docs, classifier):
     domains, sources = {"aa": 2, "bb": 5, "cc": 3}, {"hot": 1, "small": 2, None: 1, "absent": 9}
     mixture = fit_mixture(docs, classifier, domains, sources, total_tokens=40_000)
-    targets = {"aa": 8_000, "bb": 20_000, "cc": 12_000, "hot": 10_000, "small": 20_000, None: 10_000}
+    targets = {"aa": 8_000, "bb": 20_000, "cc": 12_000}
+    targets |= {"hot": 10_000, "small": 20_000, None: 10_000}
     assert expected_tokens(mixture.rates) == pytest.approx(targets, rel=0.005)
     assert dict(rows_of(mixture.totals, "name", "target_tokens")) == pytest.approx(targets)
 
@@ -92,7 +93,7 @@ def test_empty_table(spark, classifier):
 
 def test_sample_documents_are_weighted_by_the_root_of_their_share(spark, sample_dir):
     rates = queries.mixture_rates(spark, sample_dir)
-    natural = expected_tokens(rates.selectExpr("* EXCEPT (rate, copies)", "1 AS rate", "1 AS copies"))
+    natural = expected_tokens(rates.selectExpr("* EXCEPT (rate, copies)", "1 rate", "1 copies"))
     mixed = expected_tokens(rates)
     for a, b in [("en", "es"), ("src0", "src9")]:
         assert mixed[a] / mixed[b] == pytest.approx((natural[a] / natural[b]) ** 0.5, rel=0.005)

@@ -84,5 +84,6 @@ def test_sample_documents(spark, sample_dir, sample_docs):
     for doc in sample_docs:
         ids = library.encode(doc["text"], add_bos=True, add_eos=True)
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()
-        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
+        expected.append((doc["doc_id"], len(ids), *digests))
     assert rows_of(queries.piece_round_trip(spark, sample_dir).drop("bounds_hash")) == expected

@@ -43,8 +43,10 @@ def spans(spark, texts, **settings):
 
 
 def test_random_mixtures_equal_brute_force(spark, rng):
+    alphabets = ["0123456789abcdef", "ABCDEFGHJKLMN2345", string.ascii_letters + "0+"]
+
     def fragment():
-        alphabet = rng.choice(["0123456789abcdef", "ABCDEFGHJKLMN2345", string.ascii_letters + "0+"])
+        alphabet = rng.choice(alphabets)
         noise = "".join(rng.choices(alphabet, k=rng.choice([5, 6, 15, 16, 23, 24, 60])))
         fixed = ["token", "API_KEY", "paſſword", "AKIA", "=", ": '", " ", "\n", "\U0001f511", "é"]
         return rng.choice([noise, rng.choice(fixed), rng.choice(fixed), "secret="])
