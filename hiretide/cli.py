@@ -50,7 +50,7 @@ OPTIONS = {
     "--inputs": {"required": True, "help": "folder of the input tables, each <name>.parquet"},
     "--inputs/--workspace": {"required": True, "help": "folder of input tables, or a workspace"},
     "--model-folder": {"help": "save the query's model in this new folder"},
-    "--daily-files": {"action": "store_true", "help": "read snapshots/ and payloads/<date>.parquet"},
+    "--daily-files": {"action": "store_true", "help": "the source has one file per date"},
     "--all-landed": {"action": "store_true", "help": "first persist every landed date"},
     "--since": {"type": date.fromisoformat, "help": "the first date to count"},
     "--until": {"type": date.fromisoformat, "help": "the last date to count"},

@@ -1,7 +1,7 @@
 """Job families from descriptions, for the postings whose titles match no rule.
 
-The model is naive Bayes on words and word pairs. It is two Parquet tables, so it can hold any number
-of phrases, and a later job can score with it by a join.
+The model is naive Bayes on words and word pairs. It is two Parquet tables, so it can hold any
+number of phrases, and a later job can score with it by a join.
 """
 
 import math
@@ -71,10 +71,11 @@ def score_job_family(postings: DataFrame, folder: str) -> DataFrame:
         .groupBy("posting_key")
         .agg(*exprs(f"CAST(array({', '.join(scores)}) AS ARRAY<DOUBLE>) AS scores"))
         .selectExpr("*", "array_max(scores) AS best")
+        .selectExpr("*", "aggregate(scores, 0D, (sum, score) -> sum + exp(score - best)) AS odds")
         .selectExpr(
             "posting_key",
             f"get({names}, int(array_position(scores, best)) - 1) AS predicted_family",
-            "nvl(try_divide(1, aggregate(scores, 0D, (sum, x) -> sum + exp(x - best))), 0) confidence",
+            "nvl(try_divide(1, odds), 0) AS confidence",
         )
     )
 

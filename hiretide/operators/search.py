@@ -1,6 +1,6 @@
 """Saved searches over postings.
 
-Each search is filed under one anchor that all its matches must have: its skill, three letters of its
+Each search is filed under one anchor that all its matches have: its skill, three letters of its
 text, its family or its seniority. Postings are joined to the searches on their own anchors, so a
 posting is tested only against searches that it has a chance with, however many there are.
 """

@@ -14,7 +14,7 @@ _ROLE = ["company_token", "job_family", "requisition_key"]
 
 
 def explain_shifts(snapshot_fact: DataFrame, skill_fact: DataFrame) -> DataFrame:
-    """Per week and skill: its roles and share in that week and the one before, and `share_expected`.
+    """Per week and skill: its roles and share then and the week before, and `share_expected`.
 
     Only companies with roles in both weeks are compared, so a board that joins or fails moves
     nothing. `share_expected` is what the share would be if every job family still asked for the
@@ -64,7 +64,7 @@ def explain_shifts(snapshot_fact: DataFrame, skill_fact: DataFrame) -> DataFrame
 
 
 def _roles_per_company(snapshot_fact: DataFrame, skill_fact: DataFrame) -> DataFrame:
-    """Distinct `roles` per week, company, family and skill. The null skill stands for every role."""
+    """Distinct `roles` per week, company, family and skill. A null skill stands for any."""
     listed = materialize(_by_week(snapshot_fact, *_ROLE))
     tagged = _by_week(skill_fact, "skill").withColumnRenamed("days", "tagged_days")
     with_skills = listed.join(tagged, ["posting_key", "week"]).where("days & tagged_days != 0")

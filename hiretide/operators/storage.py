@@ -61,7 +61,7 @@ def unresolved_rows(snapshots: DataFrame, payloads: DataFrame) -> int:
 
 
 def expected_load(snapshots: DataFrame, payloads: DataFrame) -> DataFrame:
-    """One row: the `coverage` of the raw postings and the `unresolved_rows`, from the keys alone."""
+    """One row: the `coverage` of the raw postings and the `unresolved_rows`, from keys alone."""
     copies = payloads.groupBy(*VERSION_KEY).agg(*exprs("count(*) AS copies"))
     weeks = fold_days(snapshots, [*VERSION_KEY, "company_token"])
     return (

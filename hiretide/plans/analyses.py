@@ -57,6 +57,6 @@ def update_sketches(snapshots: DataFrame, table: ParquetTable, day: date | None
 def distinct_postings(
     table: ParquetTable, since: date | None = None, until: date | None = None
 ) -> DataFrame:
-    """Estimates per segment from stored sketches alone, by week and for `all` of a range of dates."""
+    """Estimates per segment from stored sketches alone, by week and for `all` of a period."""
     within = F.col("snapshot_date").between(since or date.min, until or date.max)
     return summaries.distinct_per_period(table.read().where(within))

@@ -1,7 +1,7 @@
 """Moving the history of companies that are no longer tracked out of the store.
 
 Left there, their postings would count as closed for ever and fail the company check. The move has
-two steps. The first publishes the moved rows in the archive, together with what the store's affected
+two steps. The first publishes the moved rows in the archive, along with what the store's affected
 dates are to hold instead. The second copies those dates into the store, and can be repeated. After
 a stop, run this job again before any other writes to the store.
 """

@@ -36,7 +36,7 @@ def register_warehouse(
 
 
 def publish(release: Release) -> None:
-    """Make a release the current one, also under all names that its warehouse has in the catalog."""
+    """Make a release the current one, also under its warehouse's names in the catalog."""
     release.publish()
     update_names(release)
 

@@ -26,7 +26,7 @@ from hiretide.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-_ONLY_DESCRIBES = re.compile(r"(?:\s|--[^\r\n\\]*\n)*(?:DESC|DESCRIBE|EXPLAIN|SHOW)\b", re.IGNORECASE)
+_ONLY_DESCRIBES = re.compile(r"(?i)(?:\s|--[^\r\n\\]*\n)*(?:DESC|DESCRIBE|EXPLAIN|SHOW)\b")
 # Text literals are matched too, so that what they hold is passed over.
 _LAYER_AND_NAME = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|(`?)\b(\w+)\1\.(`?)(\w+)\3""")
 
@@ -71,7 +71,8 @@ class Console:
 
         def without_layer(found: re.Match) -> str:
             layer, name = found.group(2, 4)
-            return name if layer and name.lower() in self.layers.get(layer.lower(), ()) else found[0]
+            is_table = layer and name.lower() in self.layers.get(layer.lower(), ())
+            return name if is_table else found[0]
 
         return run_query(self._spark, _LAYER_AND_NAME.sub(without_layer, sql), self.tables)
 

@@ -1,4 +1,4 @@
-"""What is learned from the postings. A model is saved in `model_folder`, or else in scratch space."""
+"""What is learned from the postings. A model is saved in `model_folder` or in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 

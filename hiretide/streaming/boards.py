@@ -52,7 +52,9 @@ class BoardStatus:
         )
         arrived = self._attempts.write(batch_id, tracked)
         buckets = buckets_of(arrived, "token")
-        self._tallies.advance(batch_id, buckets, lambda old: _folded(old.drop("bucket").union(arrived)))
+        self._tallies.advance(
+            batch_id, buckets, lambda earlier: _folded(earlier.drop("bucket").union(arrived))
+        )
         self._status.advance(batch_id, buckets, lambda _: _status(self._tallies.read(buckets)))
 
 

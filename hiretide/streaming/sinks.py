@@ -79,7 +79,9 @@ class RollingTable:
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows of all buckets or of some."""
-        return self._states.current().read("rows", buckets) if self._states.exists() else self._empty
+        if not self._states.exists():
+            return self._empty
+        return self._states.current().read("rows", buckets)
 
     def advance(
         self, batch_id: int, buckets: Collection[int], step: Callable[[DataFrame], DataFrame]

@@ -91,8 +91,10 @@ def test_a_workspace_answers_queries_and_keeps_models_and_sketches(
 
     assert rows_of(answer("query", "skill_trend"), "postings") == [("1",), ("2",)]
     assert rows_of(answer("analyse", "family_counts"), "family") == [("people",)]
-    assert {row.table_name for row in answer("tables").collect()} == {*MARTS, "raw_postings", "skills"}
-    assert answer("sql", "DESCRIBE marts.dim_posting").first().col_name == "posting_key"
+    listed = {row.table_name for row in answer("tables").collect()}
+    assert listed == {*MARTS, "raw_postings", "skills"}
+    described = answer("sql", "DESCRIBE marts.dim_posting").collect()
+    assert {row.col_name for row in described} == set(schemas.DIM_POSTING_COLUMNS)
     assert rows_of(answer("sql", "SELECT 'raw.postings', count(*) FROM `raw`.postings")) == [
         ("raw.postings", "3")
     ]

@@ -3,7 +3,16 @@
 import pytest
 
 from hiretide import schemas
-from hiretide.operators import demand, labels, lifecycle, marts, reports, skill_mix, storage, summaries
+from hiretide.operators import (
+    demand,
+    labels,
+    lifecycle,
+    marts,
+    reports,
+    skill_mix,
+    storage,
+    summaries,
+)
 from hiretide.operators.skill_lists import postings_with_skills, tallies_of_history
 from hiretide.operators.skill_shifts import explain_shifts
 from hiretide.sources.scratch import materialize
@@ -117,8 +126,8 @@ def test_a_shift_is_explained_among_the_companies_of_both_weeks(built):
 
 def test_the_newest_label_audits_the_patterns_and_is_not_sampled_again(spark, history):
     version = "acme:1", digest(compact(FIRST))
-    labelled = [(1, *version, moment(0), ["SQL"], None), (2, *version, moment(1), ["Python"], ["Go"])]
-    reviews = frame(spark, schemas.SKILL_REVIEWS, labelled)
+    old, new = (1, *version, moment(0), ["SQL"], None), (2, *version, moment(1), ["Python"], ["Go"])
+    reviews = frame(spark, schemas.SKILL_REVIEWS, [old, new])
     assert rows_of(labels.audit_taxonomy(history.payloads, history.taxonomy, reviews)) == [
         ("Go", False, 0, 0, 1, None, 0),
         ("Python", True, 1, 0, 0, 1, 1),

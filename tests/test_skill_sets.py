@@ -49,7 +49,7 @@ def with_boilerplate(count, own_skills):
         (with_boilerplate(800, 7), 0.9),
     ],
 )
-def test_similar_postings_are_true_neighbours_and_nearly_all_the_nearest(spark, postings, least_hits):
+def test_similar_postings_are_true_neighbours_and_mostly_the_nearest(spark, postings, least_hits):
     found, hits, wanted = defaultdict(list), 0, 0
     for row in sorted(similarity.similar_postings(frame(spark, POSTINGS, postings)).collect()):
         found[row.posting_key].append(row)

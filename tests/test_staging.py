@@ -10,7 +10,8 @@ from tests.comparing import rows_of
 def test_a_string_that_looks_like_json_has_no_fields(market):
     remote, sales = compact({"name": "Remote"}), [{"name": "Sales"}]
     market.lists(job(1, location=remote, departments=sales), [0], ats="greenhouse")
-    market.lists(job(2, location={"name": "Oslo"}, departments=compact(sales)), [0], ats="greenhouse")
+    in_oslo = job(2, location={"name": "Oslo"}, departments=compact(sales))
+    market.lists(in_oslo, [0], ats="greenhouse")
     market.lists(job(3, location=remote, compensation='\n{"compensationTierSummary":"$1K"}'), [0])
     columns = "posting_id", "location_raw", "is_remote", "department", "compensation_summary"
     assert rows_of(market.history().unified(), *columns) == [
