@@ -1,6 +1,7 @@
 """What Python code needs in order to run on executors: this package, and the shared files."""
 
 import io
+import re
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,7 +29,7 @@ def prepare_workers(spark: SparkSession) -> SparkSession:
 
 def file_system(absolute: str) -> tuple[FileSystem, str]:
     """For a task, which has no Hadoop client: the file system and path of `Location.absolute`."""
-    return FileSystem.from_uri(quote(absolute, safe=":/@"))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", absolute), safe=":/@"))
 
 
 @contextmanager
