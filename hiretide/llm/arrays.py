@@ -16,7 +16,7 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and offsets of a string or binary column without nulls."""
+    """The bytes and offsets of a string or binary column. A null value is empty."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
@@ -32,7 +32,7 @@ def flat_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of each run of values."""
     byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    buffers = [None, byte_offsets, pa.py_buffer(np.ascontiguousarray(values))]
+    buffers = [None, byte_offsets, pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

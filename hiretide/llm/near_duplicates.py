@@ -12,8 +12,7 @@ No bucket is capped. Large ones are compared in tiles of bounded size, and a til
 forest, never all its pairs. Sets are compared as 64-bit hashes of their shingles.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -24,22 +23,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from hiretide.functions.sql import exprs
-from hiretide.llm.arrays import binary_column, flat_bytes, hash_columns, list_column, offsets_of
+from hiretide.llm.arrays import binary_column, list_column, offsets_of
 from hiretide.llm.frames import join_ids, map_batches, texts_of
-from hiretide.llm.parity_sketches import Similarity, dense_sketches, is_repeated, shingle_sets
+from hiretide.llm.parity_sketches import Similarity, dense_sketches, shingle_sets
+from hiretide.llm.private_bits import SetReader, count_private_bits
 from hiretide.operators.graphs import connected_components
 from hiretide.operators.grouping import join_summary
 from hiretide.sources.scratch import materialize
 
-# Bits that one task counts at a time, and shingles on one side of a tile.
-SHARD_BITS = 1 << 21
+# Shingles on one side of a tile.
 CHUNK_SHINGLES = 1 << 19
 # A set weighs this many shingles more than it has, which bounds the number of sets in a tile.
 SET_OVERHEAD = 256
 BYTES_PER_WORD = 5
 
-SetReader = Callable[[pa.RecordBatch], list[np.ndarray]]
-
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, words: int = 5, chunk_shingles: int = CHUNK_SHINGLES
@@ -65,13 +62,13 @@ def near_duplicate_groups(
         return shingle_sets(batch["text"], words)
 
     estimate = f"octet_length(text) / {BYTES_PER_WORD}"
-    screened = materialize(_private_bits(texts, from_text, estimate))
+    screened = materialize(count_private_bits(texts, from_text, estimate))
     is_suspect = (may_link & (F.col("size") > 0)) | (F.col("rows") > 1)
     suspects = _shingled(join_ids(texts, screened.where(is_suspect), "left_semi"), from_text)
     members = _with_representatives(suspects)
     distinct = join_ids(suspects, members.where("doc_id = node AND size > 0"), "left_semi")
     # With its copies gone, a set can have private bits after all.
-    recounted = _private_bits(distinct.select("doc_id", "size", "hashes"), _stored_sets, "size")
+    recounted = count_private_bits(distinct, _stored_sets, "size")
     linkable = recounted.where(may_link).select("doc_id", "private")
     sets = materialize(suspects.drop("fingerprint").join(linkable, "doc_id"))
 
@@ -91,57 +88,6 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int =
     return join_ids(docs, groups.where("doc_id != component_id"), "left_anti")
 
 
-def _private_bits(rows: DataFrame, read_sets: SetReader, rough_size: str) -> DataFrame:
-    """Per doc_id: its `rows`, its `size`, and how many of its bits are `private`.
-
-    Here the sketch is folded to 2^32 bits in each shard. A bit that is repeated within a batch is
-    sent once, without an owner, so a passage in a third of all documents is no hot key.
-    """
-    shards = math.ceil((rows.selectExpr(f"sum({rough_size} + 8)").first()[0] or 1) / SHARD_BITS)
-
-    def by_shard(hashes: np.ndarray, **columns: np.ndarray) -> dict:
-        shard = ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
-        order, sizes = np.argsort(shard, kind="stable"), np.bincount(shard)
-        offsets = offsets_of(sizes[sizes > 0])
-        packed = {name: binary_column(values[order], offsets) for name, values in columns.items()}
-        return {"shard": np.flatnonzero(sizes)} | packed
-
-    def scatter(batch: pa.RecordBatch) -> Iterator[dict]:
-        ids, sets = batch["doc_id"].to_numpy(), read_sets(batch)
-        sizes, hashes = list(map(len, sets)), np.concatenate(sets)
-        repeated = is_repeated(hashes.astype(np.uint32))
-        single, common = hashes[~repeated], np.unique(hashes[repeated])
-        owners = np.repeat(np.arange(len(ids)), sizes)[~repeated]
-        sent = np.bincount(owners, minlength=len(ids))
-        home = hash_columns([ids.view(np.uint64)], len(ids)) % shards
-        yield {"shard": home, "doc_id": ids, "size": sizes, "private": sent}
-        yield by_shard(single, bits=single.astype(np.uint32), owners=ids[owners])
-        yield by_shard(common, common_bits=common.astype(np.uint32))
-
-    tallies = "doc_id BIGINT, size BIGINT, private BIGINT"
-    packed = "shard BIGINT, bits BINARY, owners BINARY, common_bits BINARY"
-    return (
-        map_batches(rows, f"{packed}, {tallies}", scatter)
-        .groupBy("shard")
-        .applyInArrow(_deduct_shared_bits, tallies)
-        .groupBy("doc_id")
-        .agg(*exprs("count(size) AS rows", "max(size) AS size", "sum(private) AS private"))
-    )
-
-
-def _deduct_shared_bits(shard: pa.Table) -> pa.Table:
-    """Pass on the documents' own tallies, and add a negative one for bits that others set too."""
-
-    def unpacked(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([flat_bytes(part)[0] for part in shard[name].chunks]).view(kind)
-
-    owners = unpacked("owners", np.int64)
-    bits = np.concatenate([unpacked("bits", np.uint32), unpacked("common_bits", np.uint32)])
-    ids, shared = np.unique(owners[is_repeated(bits)[: len(owners)]], return_counts=True)
-    lost = pa.table({"doc_id": ids, "size": pa.nulls(len(ids), pa.int64()), "private": -shared})
-    return pa.concat_tables([shard.select(lost.column_names).drop_null(), lost])
-
-
 def _shingled(texts: DataFrame, read_sets: SetReader) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> Iterator[dict]:
         sets = read_sets(batch)

@@ -44,15 +44,6 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def is_repeated(bits: np.ndarray) -> np.ndarray:
-    """Which of some 32-bit numbers occur more than once."""
-    ordered = np.sort(bits.astype(np.uint64) << 32 | np.arange(len(bits), dtype=np.uint64))
-    twins = np.flatnonzero((ordered[1:] ^ ordered[:-1]) >> 32 == 0)
-    repeated = np.zeros(len(bits), bool)
-    repeated[ordered[np.concatenate([twins, twins + 1])].astype(np.uint32)] = True
-    return repeated
-
-
 def dense_sketches(sets: list[np.ndarray]) -> np.ndarray:
     """The sketches of some sets as rows of words, folded to about four bits per shingle."""
     width = 64 * math.ceil(sum(map(len, sets)) / len(sets) / 16)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hiretide.llm import near_duplicates, queries
+from hiretide.llm import private_bits, queries
 from hiretide.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from hiretide.llm.parity_sketches import Similarity, dense_sketches
 from tests.comparing import rows_of
@@ -57,7 +57,7 @@ def test_families_around_the_threshold_equal_brute_force(spark, rng, threshold,
 
 
 def test_crowds_and_boilerplate_in_many_tiles_and_shards(spark, rng, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "SHARD_BITS", 2_000)
+    monkeypatch.setattr(private_bits, "SHARD_BITS", 2_000)
     original, passage, story = prose(rng, 120), prose(rng, 100), prose(rng, 700).split()
     texts = [edited(rng, original, rng.randint(0, 7)) for _ in range(250)] + [original] * 100
     texts += [f"{passage} {prose(rng, rng.randint(12, 40))}" for _ in range(100)]
