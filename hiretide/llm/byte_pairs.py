@@ -1,7 +1,9 @@
 """Token ids from a `tokenizers` definition, exactly as that library gives them."""
 
 import json
+import os
 import string
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,14 @@ class TextEncoder:
     """A tokenizer that can be broadcast. It adds no special tokens, and never cuts or pads."""
 
     def __init__(self, definition: bytes):
+        # A task has one core, so the library's pool of threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         settings = json.loads(definition) | {"truncation": None, "padding": None}
         self._definition = definition
         self._tokenizer = Tokenizer.from_str(json.dumps(settings))
         self._splits_words = _splits_words(settings)
         self._is_boundary = _boundaries([token["content"] for token in settings["added_tokens"]])
-        self._cache = WordCache(self._encode_whole)
+        self._cache = WordCache(partial(_encode_whole, self._tokenizer))
         self.highest_id = max(self._tokenizer.get_vocab().values())
 
     def __reduce__(self):
@@ -39,16 +43,16 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if not self._splits_words:
-            return pa.array(self._encode_whole(texts.to_pylist()), pa.list_(pa.int32()))
+            return pa.array(_encode_whole(self._tokenizer, texts.to_pylist()), pa.list_(pa.int32()))
         data, offsets = flat_bytes(texts)
         cuts = self._is_boundary[data[:-1].astype(np.uint16) << 8 | data[1:]]
         # No two-byte character from U+00C0 on is white space, so a space after one starts a word.
         cuts[1:] |= (data[:-2] >= 0xC3) & (data[2:] == ord(" "))
         return self._cache.encode(data, offsets, cuts)
 
-    def _encode_whole(self, texts: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [text.ids for text in encoded]
+
+def _encode_whole(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _boundaries(added_tokens: list[str]) -> np.ndarray:

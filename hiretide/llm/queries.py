@@ -133,11 +133,8 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as binary records of token ids, and digest what is read back."""
     path = scratch_folder(spark, "records")
     records.write_records(read_table(spark, folder), path, byte_pair_encoder(), END_ID)
-    return records.read_records(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.crc32(_little_endian("ids")).alias("ids_crc32"),
+    return records.read_records(spark, path, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 

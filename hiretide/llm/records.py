@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretide.errors import HiretideError, MissingInputError
-from hiretide.llm.arrays import flat_values, list_column, offsets_of
+from hiretide.llm.arrays import binary_column, flat_values, list_column, offsets_of
 from hiretide.llm.byte_pairs import TextEncoder
 from hiretide.llm.frames import map_batches, texts_of
 from hiretide.llm.ranges import sample_ranges
@@ -37,7 +37,6 @@ INDEX_ENTRY = struct.Struct("<qq")
 MASK_DELTA = 0xA282EAD8
 
 MANIFEST = "name STRING, records BIGINT, tokens BIGINT, start BIGINT"
-SEQUENCES = "doc_id BIGINT, start BIGINT, ids ARRAY<INT>"
 IDS_PER_BATCH = 1 << 20
 
 
@@ -84,11 +83,15 @@ def write_records(docs: DataFrame, path: str, encoder: TextEncoder, end_id: int)
     small_frame(spark, manifest, MANIFEST).write.parquet(f"{path}/manifest")
 
 
-def read_records(spark: SparkSession, path: str, shuffle_seed: int | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, shuffle_seed: int | None = None, packed: bool = False
+) -> DataFrame:
     """Each record's `doc_id`, its `ids`, and as `start` the number of ids in all records before it.
 
     A task reads one file. With a seed, files are dealt to tasks at random, and each task follows
     the index through its records in a random order. Every checksum is verified.
+
+    The ids are an array or, if `packed`, the bytes of little-endian unsigned 32-bit integers.
     """
     if not Location(spark, f"{path}/manifest/_SUCCESS").exists():
         raise MissingInputError(f"there is no finished dataset at {path}")
@@ -97,11 +100,12 @@ def read_records(spark: SparkSession, path: str, shuffle_seed: int | None = None
 
     def read_files(batch: pa.RecordBatch) -> Iterator[dict]:
         for entry in batch.to_pylist():
-            yield from _read_file(folder, entry, shuffle_seed)
+            yield from _read_file(folder, entry, shuffle_seed, packed)
 
     order = "name" if shuffle_seed is None else F.xxhash64("name", F.lit(shuffle_seed))
     files = manifest.repartitionByRange(max(manifest.count(), 1), order)
-    return map_batches(files, SEQUENCES, read_files)
+    schema = f"doc_id BIGINT, start BIGINT, ids {'BINARY' if packed else 'ARRAY<INT>'}"
+    return map_batches(files, schema, read_files)
 
 
 def frame(payload: bytes) -> bytes:
@@ -135,7 +139,7 @@ def _write_file(location: str, payloads: Iterable[bytes], width: int) -> tuple[i
     return count, tokens
 
 
-def _read_file(folder: str, entry: dict, shuffle_seed: int | None) -> Iterator[dict]:
+def _read_file(folder: str, entry: dict, shuffle_seed: int | None, packed: bool) -> Iterator[dict]:
     files, stem = file_system(f"{folder}/{entry['name']}")
     with files.open_input_file(f"{stem}.idx") as stream:
         index = stream.read()
@@ -157,11 +161,11 @@ def _read_file(folder: str, entry: dict, shuffle_seed: int | None) -> Iterator[d
             doc_ids, sequences = zip(*map(_parse, payloads))
             if list(map(len, sequences)) != lengths[chosen].tolist():
                 raise DamagedRecordError(f"{stem}.rec disagrees with its index")
-            ids = np.concatenate(sequences).astype(np.int32)
+            ids = np.concatenate(sequences).astype("<i4")
             yield {
                 "doc_id": doc_ids,
                 "start": entry["start"] + starts[chosen],
-                "ids": list_column(ids, offsets_of(lengths[chosen])),
+                "ids": (binary_column if packed else list_column)(ids, offsets_of(lengths[chosen])),
             }
 
 
