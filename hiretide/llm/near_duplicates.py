@@ -8,12 +8,12 @@
 4. Verify, by Hamming distance and then exactly: first each member of a bucket against its leader,
    which settles crowds of near copies in linear time; then those not yet known to be connected.
 
-No bucket is capped. Large ones are compared in tiles of bounded size, and a tile returns a spanning
-forest, never all its pairs. Sets are compared as 64-bit hashes of their shingles.
+No bucket is capped. Large ones are compared in tiles of bounded size. For groups a tile returns a
+spanning forest, never all its pairs. Sets are compared as 64-bit hashes of their shingles.
 """
 
 from collections.abc import Iterator
-from fractions import Fraction
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -29,7 +29,7 @@ from hiretide.llm.parity_sketches import Similarity, dense_sketches, shingle_set
 from hiretide.llm.private_bits import SetReader, count_private_bits
 from hiretide.operators.graphs import connected_components
 from hiretide.operators.grouping import join_summary
-from hiretide.sources.scratch import materialize
+from hiretide.sources.scratch import discard, materialize
 
 # Shingles on one side of a tile.
 CHUNK_SHINGLES = 1 << 19
@@ -38,6 +38,17 @@ SET_OVERHEAD = 256
 BYTES_PER_WORD = 5
 
 
+@dataclass(frozen=True)
+class JaccardJoin:
+    """`members` has each doc_id, its n_shingles, and the `representative` of all with that set.
+
+    `pairs` has the linked representatives a < b, with the sizes of their intersection and union.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, words: int = 5, chunk_shingles: int = CHUNK_SHINGLES
 ) -> DataFrame:
@@ -48,13 +59,49 @@ def near_duplicate_groups(
     are linked if their Jaccard similarity is at least the threshold. The result is exact for any
     threshold, but below about 0.6 the blocks stop being selective.
 
-    A null or blank text has an empty set, and is linked with nothing. Rows that repeat an id are one
-    document, with the greatest of their texts. Rows with a null id take no part. Other columns are
-    ignored, and an empty table gives no rows.
+    A null or blank text has an empty set, and is linked with nothing. Rows that repeat an id are
+    one document, with the greatest of their texts. Rows with a null id take no part. Other columns
+    are ignored, and an empty table gives no rows.
+    """
+    similarity = Similarity.of(threshold)
+    members, sets = _linkable_sets(docs, similarity, words)
+    components = connected_components(_links(sets, similarity, chunk_shingles))
+    discard(sets)
+    return members.join(components, members.representative == components.node, "left").selectExpr(
+        "doc_id", "size AS n_shingles", "nvl(component, representative) AS component_id"
+    )
+
+
+def jaccard_join(
+    docs: DataFrame, threshold: float = 0.75, words: int = 5, chunk_shingles: int = CHUNK_SHINGLES
+) -> JaccardJoin:
+    """Every link between different sets, under the rules of `near_duplicate_groups`.
+
+    A crowd of n near copies has up to n^2 / 2 links. If only groups matter, use that function.
     """
-    if not 0 < threshold <= 1 or words < 1:
-        raise ValueError("need a threshold above 0 and at most 1, and a word in a shingle")
-    similarity = Similarity(Fraction(threshold).limit_denominator(1_000_000))
+    similarity = Similarity.of(threshold)
+    members, sets = _linkable_sets(docs, similarity, words)
+    everyone = _circles(sets, similarity).selectExpr("*", "doc_id AS label", "true AS probes")
+    pairs = _verified(everyone, sets, similarity, chunk_shingles, spanning=False).distinct()
+    discard(sets)
+    return JaccardJoin(members.withColumnRenamed("size", "n_shingles"), pairs)
+
+
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5) -> DataFrame:
+    """The document with the least id in each group, with all its columns unchanged.
+
+    Rows that repeat an id stay or go together, and rows with a null id stay.
+    """
+    groups = near_duplicate_groups(docs, threshold, words)
+    return join_ids(docs, groups.where("doc_id != component_id"), "left_anti")
+
+
+def _linkable_sets(
+    docs: DataFrame, similarity: Similarity, words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's `size` and `representative`, and the distinct sets that pass the screen."""
+    if words < 1:
+        raise ValueError("a shingle needs a word")
     may_link = similarity.holds(F.expr("size - private"), F.col("size"))
     texts = texts_of(docs).where("doc_id IS NOT NULL")
 
@@ -66,26 +113,13 @@ def near_duplicate_groups(
     is_suspect = (may_link & (F.col("size") > 0)) | (F.col("rows") > 1)
     suspects = _shingled(join_ids(texts, screened.where(is_suspect), "left_semi"), from_text)
     members = _with_representatives(suspects)
-    distinct = join_ids(suspects, members.where("doc_id = node AND size > 0"), "left_semi")
+    chosen = members.where("doc_id = representative AND size > 0")
     # With its copies gone, a set can have private bits after all.
-    recounted = count_private_bits(distinct, _stored_sets, "size")
+    recounted = count_private_bits(join_ids(suspects, chosen, "left_semi"), _stored_sets, "size")
     linkable = recounted.where(may_link).select("doc_id", "private")
     sets = materialize(suspects.drop("fingerprint").join(linkable, "doc_id"))
-
-    components = connected_components(_links(sets, similarity, chunk_shingles))
-    grouped = members.join(components, "node", "left").selectExpr(
-        "doc_id", "size AS n_shingles", "nvl(component, node) AS component_id"
-    )
-    return grouped.union(screened.where(~is_suspect).select("doc_id", "size", "doc_id"))
-
-
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5) -> DataFrame:
-    """The document with the least id in each group, with all its columns unchanged.
-
-    Rows that repeat an id stay or go together, and rows with a null id stay.
-    """
-    groups = near_duplicate_groups(docs, threshold, words)
-    return join_ids(docs, groups.where("doc_id != component_id"), "left_anti")
+    discard(suspects)
+    return members.union(screened.where(~is_suspect).select("doc_id", "size", "doc_id")), sets
 
 
 def _shingled(texts: DataFrame, read_sets: SetReader) -> DataFrame:
@@ -109,17 +143,18 @@ def _stored_sets(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
 
 
 def _with_representatives(sets: DataFrame) -> DataFrame:
-    """For each doc_id, its `size` and as `node` the least id with the same non-empty set."""
+    """For each doc_id, its `size` and as `representative` the least id with the same set."""
     thin = sets.drop("hashes")
     least = thin.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     joined = join_summary(thin, least, ["fingerprint"])
-    return materialize(joined.selectExpr("doc_id", "size", "IF(size > 0, least, doc_id) AS node"))
+    representative = "IF(size > 0, least, doc_id) AS representative"
+    return materialize(joined.selectExpr("doc_id", "size", representative))
 
 
 def _links(sets: DataFrame, similarity: Similarity, chunk_shingles: int) -> DataFrame:
     """Links (a, b) that are enough to connect all that the threshold connects."""
     verified = partial(_verified, sets=sets, similarity=similarity, chunk_shingles=chunk_shingles)
-    circles = materialize(_circles(_rarest_blocks(sets, similarity), similarity))
+    circles = _circles(sets, similarity)
     to_leaders = verified(circles.selectExpr("*", "doc_id AS label", "doc_id = leader AS probes"))
 
     # Sets with one label are known to be connected. Those outside a circle's main label go on.
@@ -139,7 +174,7 @@ def _links(sets: DataFrame, similarity: Similarity, chunk_shingles: int) -> Data
     remaining = join_summary(followers, unsettled, ["leader"]).selectExpr(
         "leader", "doc_id", "size", "label", "label != main AS probes"
     )
-    return to_leaders.union(verified(remaining))
+    return to_leaders.union(verified(remaining)).select("a", "b")
 
 
 def _rarest_blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -163,34 +198,43 @@ def _rarest_blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = sketches.selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
     crowds = blocks.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
     commonness = "row_number() OVER (PARTITION BY doc_id, band ORDER BY crowd DESC, key)"
-    return materialize(
+    offered = materialize(
         join_summary(blocks, crowds, ["key"])
         .selectExpr("key", "doc_id", "size", "private", f"{commonness} > spare AS offered")
         .where("offered")
         .drop("offered")
     )
+    discard(sketches)
+    return offered
 
 
-def _circles(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+def _circles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Merge the buckets that have one `leader`, so that sets with many equal blocks meet once.
 
     A bucket is led by its member with the fewest private bits, which in a crowd of edited copies is
     the one nearest to the original. A member is left out if no other one can be close enough.
     """
+    blocks = _rarest_blocks(sets, similarity)
     buckets = blocks.groupBy("key").agg(
         *exprs("min(struct(private, doc_id)) AS best", "min(size) AS smallest")
     )
     least_union = F.expr("size + greatest(best.private, smallest - (size - private))")
-    return (
+    circles = materialize(
         join_summary(blocks, buckets, ["key"])
         .where(similarity.holds(F.expr("size - private"), least_union))
         .selectExpr("best.doc_id AS leader", "doc_id", "size")
         .distinct()
     )
+    discard(blocks)
+    return circles
 
 
 def _verified(
-    members: DataFrame, sets: DataFrame, similarity: Similarity, chunk_shingles: int
+    members: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    chunk_shingles: int,
+    spanning: bool = True,
 ) -> DataFrame:
     """Links (a, b) from each member that `probes` to the other members of its leader's circle.
 
@@ -217,27 +261,33 @@ def _verified(
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, similarity)
+        links = np.array(list(_tile_links(tile, similarity, spanning)), np.int64).reshape(-1, 4)
+        return pa.table(list(links.T), names=["a", "b", "intersection", "union"])
 
-    tiles = placed.groupBy("leader", "low", "high")
-    return materialize(tiles.applyInArrow(compare, "a BIGINT, b BIGINT"))
+    schema = "a BIGINT, b BIGINT, intersection BIGINT, union BIGINT"
+    return materialize(placed.groupBy("leader", "low", "high").applyInArrow(compare, schema))
 
 
-def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare the two sides of a tile, passing over pairs that are connected already."""
+def _tile_links(tile: pa.Table, similarity: Similarity, spanning: bool) -> Iterator[tuple]:
+    """Compare the two sides of a tile. If `spanning`, pass over pairs that are connected by now."""
     names = ("doc_id", "size", "private", "label", "chunk")
     ids, sizes, private, labels, chunks = (tile[name].to_numpy().copy() for name in names)
     sets, shared = _stored_sets(tile), sizes - private
     sketches = dense_sketches(sets)
-    first, second = (np.flatnonzero(chunks == tile[side][0].as_py()) for side in ("low", "high"))
-    links = []
-    for a in first:
-        others = second[(labels[second] != labels[a]) & ((chunks[second] > chunks[a]) | (second > a))]
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    second = np.flatnonzero(chunks == high)
+    for a in np.flatnonzero(chunks == low):
+        others = second[(labels[second] != labels[a]) & ((second > a) | (low < high))]
         both = sizes[others] + sizes[a]
         distance = np.bitwise_count(sketches[others] ^ sketches[a]).sum(axis=1, dtype=np.int64)
         at_most = np.minimum((both - distance) // 2, np.minimum(shared[others], shared[a]))
         for b in others[similarity.holds(at_most, both - at_most)]:
-            if labels[a] != labels[b] and similarity.links(sets[a], sets[b]):
+            if labels[a] == labels[b]:
+                continue
+            common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            union = sizes[a] + sizes[b] - common
+            if not similarity.holds(common, union):
+                continue
+            if spanning:
                 labels[labels == labels[b]] = labels[a]
-                links.append((ids[a], ids[b]))
-    return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
+            yield *(ids[[a, b]] if spanning else sorted(ids[[a, b]])), common, union

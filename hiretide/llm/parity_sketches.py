@@ -57,17 +57,18 @@ class Similarity:
 
     threshold: Fraction
 
+    @classmethod
+    def of(cls, threshold: float) -> "Similarity":
+        if not 0 < threshold <= 1:
+            raise ValueError("a threshold lies above 0 and is at most 1")
+        return cls(Fraction(threshold).limit_denominator(1_000_000))
+
     def holds(self, common, union):
         """Whether so many common shingles in a union of this size reach the threshold."""
         return common * self.threshold.denominator >= union * self.threshold.numerator
 
-    def links(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """The exact test for two sets."""
-        common = len(np.intersect1d(first, second, assume_unique=True))
-        return self.holds(common, len(first) + len(second) - common)
-
     def max_distance(self, common: int) -> int:
-        """The largest symmetric difference of linked sets with at most so many shingles in common."""
+        """The largest symmetric difference of linked sets that share at most so many shingles."""
         return common * self.threshold.denominator // self.threshold.numerator - common
 
     def bands(self, size: int) -> range:

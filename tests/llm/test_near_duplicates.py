@@ -9,18 +9,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hiretide.llm import private_bits, queries
-from hiretide.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from hiretide.llm.near_duplicates import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from hiretide.llm.parity_sketches import Similarity, dense_sketches
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
 
+def shingles(text, width=5):
+    words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
+    runs = range(max(len(words) - width + 1, min(len(words), 1)))
+    return {tuple(words[i : i + width]) for i in runs}
+
+
 def brute_force(rows, threshold=Fraction(3, 4), width=5):
     sets, holders = {}, defaultdict(list)
     for doc_id, text in rows:
-        words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
-        runs = range(max(len(words) - width + 1, min(len(words), 1)))
-        sets[doc_id] = {tuple(words[i : i + width]) for i in runs}
+        sets[doc_id] = shingles(text, width)
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     label = {doc_id: doc_id for doc_id in sets}
@@ -67,6 +71,21 @@ def test_crowds_and_boilerplate_in_many_tiles_and_shards(spark, rng, monkeypatch
     assert rows_of(groups) == brute_force(rows)
 
 
+def test_the_full_join_loses_no_link_between_different_sets(spark, rng):
+    originals = [prose(rng, words) for words in (9, 66, 130)]
+    texts = [edited(rng, text, rng.randint(0, 4)) for text in originals for _ in range(50)]
+    rows = shuffled_rows(rng, [*texts, prose(rng, 40)])
+    sets = {doc_id: frozenset(shingles(text)) for doc_id, text in rows}
+    least = {sets[doc_id]: doc_id for doc_id in sorted(sets, reverse=True)}
+    pairs = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(least.values()), 2)
+    ]
+    joined = jaccard_join(corpus(spark, rows), chunk_shingles=4_000)
+    assert rows_of(joined.members) == [(i, len(sets[i]), least[sets[i]]) for i in sorted(sets)]
+    assert rows_of(joined.pairs) == [pair for pair in pairs if 4 * pair[2] >= 3 * pair[3]]
+
+
 def test_exactly_the_threshold_links_and_long_texts_count_to_their_end(spark, rng):
     long = prose(rng, 60_000)
     texts = ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v", "É x", "é x"]
