@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiretide.functions.sql import date_literal
 from hiretide.operators import demand, lifecycle, reports, skill_mix, summaries
 from hiretide.operators.similarity import similar_postings
 from hiretide.operators.skill_lists import skill_lists, tallies_of_fact
@@ -58,5 +59,6 @@ def distinct_postings(
     table: ParquetTable, since: date | None = None, until: date | None = None
 ) -> DataFrame:
     """Estimates per segment from stored sketches alone, by week and for `all` of a period."""
-    within = F.col("snapshot_date").between(since or date.min, until or date.max)
-    return summaries.distinct_per_period(table.read().where(within))
+    first, last = (date_literal(day) if day else "snapshot_date" for day in (since, until))
+    within = table.read().where(f"snapshot_date BETWEEN {first} AND {last}")
+    return summaries.distinct_per_period(within)
