@@ -23,7 +23,6 @@ from hiretide.queries.common import (
     stored_history,
     tally,
     warehouse_tables,
-    workspace_with_store,
 )
 from hiretide.session import run_together
 from hiretide.sources.exports import read_csv, write_csv
