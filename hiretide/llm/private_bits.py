@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hiretide.llm.arrays import binary_column, flat_bytes, hash_columns, offsets_of
+from hiretide.llm.arrays import binary_column, flat_bytes, hash_columns
 from hiretide.llm.frames import map_batches
 
 # Bits that one task counts at a time.

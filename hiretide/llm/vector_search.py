@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, for many queries against all vectors.
 
 Vectors are hashed to shards and queries to blocks, both of bounded size. A task searches one
-shard's ball tree for one block. Shards are visited in waves that grow eightfold. After each wave the
-results are merged, and every query takes its current kth score to the shards of the next wave,
+shard's ball tree for one block. Shards are visited in waves that grow eightfold. After each wave
+the results are merged, and every query takes its current kth score to the shards of the next wave,
 where it prunes from the root on.
 """
 
