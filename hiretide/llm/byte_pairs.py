@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 from functools import partial
 
@@ -20,6 +21,11 @@ def _byte_set(characters: str) -> np.ndarray:
 IS_SPACE = _byte_set(" \t\n\r")
 IS_MARK = _byte_set(string.punctuation)
 IS_ALPHANUMERIC = _byte_set(string.ascii_letters + string.digits)
+# Latin and Cyrillic letters after an optional space, which the byte-level pattern never splits.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
+# A byte-level vocabulary writes bytes as in Latin-1, but the invisible ones from U+0100 on.
+INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+STAND_INS = [0x100 + INVISIBLE_BYTES.index(b) if b in INVISIBLE_BYTES else b for b in range(256)]
 
 
 class TextEncoder:
@@ -33,7 +39,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(json.dumps(settings))
         self._splits_words = _splits_words(settings)
         self._is_boundary = _boundaries([token["content"] for token in settings["added_tokens"]])
-        self._cache = WordCache(partial(_encode_whole, self._tokenizer))
+        self._cache = WordCache(partial(_encode_words, self._tokenizer))
         self.highest_id = max(self._tokenizer.get_vocab().values())
 
     def __reduce__(self):
@@ -43,7 +49,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if not self._splits_words:
-            return pa.array(_encode_whole(self._tokenizer, texts.to_pylist()), pa.list_(pa.int32()))
+            whole = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            return pa.array([text.ids for text in whole], pa.list_(pa.int32()))
         data, offsets = flat_bytes(texts)
         cuts = self._is_boundary[data[:-1].astype(np.uint16) << 8 | data[1:]]
         # No two-byte character from U+00C0 on is white space, so a space after one starts a word.
@@ -51,8 +58,15 @@ class TextEncoder:
         return self._cache.encode(data, offsets, cuts)
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
+    """A plain word goes straight to the library's model, which is three times as fast."""
+    merge = tokenizer.model.tokenize
+    return [
+        [token.id for token in merge(word.encode().decode("latin-1").translate(STAND_INS))]
+        if PLAIN_WORD.fullmatch(word)
+        else tokenizer.encode(word, add_special_tokens=False).ids
+        for word in words
+    ]
 
 
 def _boundaries(added_tokens: list[str]) -> np.ndarray:
@@ -65,7 +79,7 @@ def _boundaries(added_tokens: list[str]) -> np.ndarray:
 
 def _splits_words(settings: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, in which a word's ids ignore its neighbours."""
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     looks_around = ("lstrip", "rstrip", "single_word")
     return (
         settings["normalizer"] is None
@@ -73,5 +87,6 @@ def _splits_words(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not settings["model"].get("dropout")
-        and not any(token[option] for token in settings["added_tokens"] for option in looks_around)
+        and not any(token[option] for token in added for option in looks_around)
+        and not any(PLAIN_WORD.fullmatch(f"{token['content']}a") for token in added)
     )

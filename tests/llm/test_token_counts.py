@@ -22,6 +22,11 @@ def test_encoding_word_by_word_equals_the_library(encoder, library_ids, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
 
 
+def test_every_early_character_is_encoded_as_by_the_library(encoder, library_ids):
+    texts = [f"a{chr(code)}e {chr(code)} s" for code in range(0x800)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
 def test_a_full_cache_forgets_without_harm(rng, library_ids, monkeypatch):
     monkeypatch.setattr(word_cache, "MAX_WORDS", 20)
     encoder = queries.byte_pair_encoder()
