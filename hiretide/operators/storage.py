@@ -75,6 +75,7 @@ def expected_load(snapshots: DataFrame, payloads: DataFrame) -> DataFrame:
             "max(day) AS last_date",
             "nvl(sum(IF(copies = 1, 0, posting_count)), 0) AS unresolved_rows",
         )
+        .selectExpr("struct(* EXCEPT (unresolved_rows)) AS coverage", "unresolved_rows")
     )
 
 

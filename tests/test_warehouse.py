@@ -165,7 +165,7 @@ def test_an_import_sets_incomplete_rows_aside_and_happens_once(spark, sound, wor
         result = importing.import_store(source, workspace)
     lacking = {name: rows for name, rows in result.nulls.items() if rows}
     assert lacking == {"company_name": 1, "posting_id": 1}
-    assert tuple(result.load.coverage) == (8, 2, 3, day(0), day(2), 0)
+    assert (*result.load.coverage, result.load.unresolved_rows) == (8, 2, 3, day(0), day(2), 0)
     rejected = workspace.rejected_snapshots.read()
     assert rows_of(rejected, "null_columns") == [("company_name,posting_id",)]
     with pytest.raises(HiretideError, match="already"):
