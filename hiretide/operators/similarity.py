@@ -8,7 +8,7 @@ Similarities are exact, and no join gives a row more than a fixed number of part
    through a shortlist. An asker with `n` skills whose neighbours all reach `n / (n + 2)` is
    finished, since no other set can be closer. The more postings there are, the more end here.
 3. The rest meet other sets by MinHash. Skills are put in a random order, and a set is filed under
-   its first two, first three and so on, which close sets are likely to share. So every crowded
+   its first 2, 3, 4, 6, 8, 12 and so on, which close sets are likely to share. So every crowded
    bucket is split by longer ones, and itself offers only a shortlist. This is repeated for several
    orders. It may miss a neighbour, whose place the next best one then takes.
 """
@@ -44,7 +44,7 @@ def similar_postings(
             "sort_array(transform(skill_set, skill -> xxhash64(skill))) AS skills",
         )
     )
-    askers = coded.selectExpr(*_ASKER).distinct()
+    askers = materialize(coded.groupBy(*_ASKER).agg(*exprs("min(posting_key) AS asker")))
     open_postings = coded.where("is_open").selectExpr(
         "skills AS offered", "posting_key AS similar_key", "company_token AS offered_by"
     )
@@ -53,7 +53,7 @@ def similar_postings(
     near = materialize(_best(_meet_on_cores(askers, offers, count), count))
     unfinished, buckets = _unfinished(askers, near, count), _bucket_keys(coded)
     far = _scored(_meet_in_buckets(unfinished, offers, buckets, count, bucket_offers))
-    neighbours = _best(near.drop("position").union(far), count)
+    neighbours = _best(near.drop("position").union(far), count).join(askers, "asker")
     return join_summary(coded, neighbours, _ASKER).selectExpr(
         "posting_key", "position", "similar_key", "similarity"
     )
@@ -81,10 +81,10 @@ def _meet_on_cores(askers: DataFrame, offers: DataFrame, count: int) -> DataFram
 
 def _unfinished(askers: DataFrame, near: DataFrame, count: int) -> DataFrame:
     """The askers that may have closer neighbours, with the similarity `needed` to be one."""
-    weakest = near.where(f"position = {count}").selectExpr(*_ASKER, "similarity AS weakest")
+    weakest = near.where(f"position = {count}").selectExpr("asker", "similarity AS weakest")
     return (
-        askers.join(weakest, _ASKER, "left")
-        .selectExpr(*_ASKER, f"nvl(weakest + 1e-9, {MIN_SIMILARITY}D) AS needed")
+        askers.join(weakest, "asker", "left")
+        .selectExpr(*askers.columns, f"nvl(weakest + 1e-9, {MIN_SIMILARITY}D) AS needed")
         .where("needed <= array_size(skills) / (array_size(skills) + 2)")
     )
 
@@ -98,7 +98,8 @@ def _bucket_keys(postings: DataFrame) -> DataFrame:
     draw = f"-ln((shiftrightunsigned(xxhash64(m.skill, seed), 11) + 1) / {2**53}D)"
     ordered = f"sort_array(transform(members, m -> struct({draw} / pow(m.rarity, power), m.skill)))"
     prefix = "xxhash64(seed, sort_array(slice(ordered, 1, length)))"
-    prefixes = f"ordered -> transform(sequence(2, array_size(ordered)), length -> {prefix})"
+    lengths = "filter(sequence(2, array_size(ordered)), n -> n DIV (n & -n) IN (1, 3))"
+    prefixes = f"ordered -> transform({lengths}, length -> {prefix})"
     per_order = f"(power, seed) -> transform(array({ordered}.skill), {prefixes})[0]"
     buckets = f"flatten(transform({constant(list(RARITY_POWERS), 'ARRAY<INT>')}, {per_order}))"
     return materialize(
@@ -126,7 +127,7 @@ def _scored(pairs: DataFrame) -> DataFrame:
         .selectExpr("*", once("array_size(array_intersect(skills, offered))") + " AS shared")
         .selectExpr("*", _similarity("shared") + " AS similarity")
         .where("similarity >= needed")
-        .selectExpr(*_ASKER, "similar_key", "similarity")
+        .selectExpr("asker", "similar_key", "similarity")
     )
 
 
@@ -136,7 +137,5 @@ def _similarity(shared: str) -> str:
 
 def _best(scored: DataFrame, count: int) -> DataFrame:
     """A pair can meet more than once. Dense ranks let each task trim its rows all the same."""
-    position = f"""dense_rank() OVER (
-        PARTITION BY {", ".join(_ASKER)} ORDER BY similarity DESC, similar_key
-    ) AS position"""
+    position = "dense_rank() OVER (PARTITION BY asker ORDER BY -similarity, similar_key) position"
     return scored.selectExpr("*", position).where(f"position <= {count}").distinct()
