@@ -246,18 +246,19 @@ def _verified(
         *exprs(
             f"ceil(sum(IF(probes, least({weight}, 1), 0))) AS probing",
             f"ceil(sum(IF(probes, 0, least({weight}, 1)))) AS resting",
-            "count(*) AS sets",
+            "count_if(probes) AS probers",
         )
     )
     chunk = "IF(probes, pmod(xxhash64(doc_id), probing), probing + pmod(xxhash64(doc_id), resting))"
     partner = "explode(sequence(0, IF(probes, probing + resting, probing) - 1)) AS partner"
     placed = (
-        join_summary(members, chunks.where("sets > 1 AND probing > 0"), ["leader"])
+        join_summary(members, chunks.where("probers > 0"), ["leader"])
         .drop("size")
         .join(sets, "doc_id")
         .selectExpr("*", f"{chunk} AS chunk", partner)
+        .where("partner != chunk OR probers > 1")
         .selectExpr("*", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high")
-        .drop("probing", "resting", "sets", "probes", "partner")
+        .drop("probing", "resting", "probers", "probes", "partner")
     )
 
     def compare(tile: pa.Table) -> pa.Table:
