@@ -54,7 +54,8 @@ def skill_fact_by_date(history: History) -> DataFrame:
 
 def write_marts(history: History, release: Release, names: Collection[str] = marts.MARTS) -> None:
     """Write marts, their taxonomy and a digest of each day in them. Each payload is parsed once."""
-    parsed = history.parsed_once()
+    parsed, latest = run_together(release.spark, history.parsed_once, lambda: history.latest_date)
+    parsed.latest_date = latest
 
     def write(name: str) -> None:
         if name == "skills":
