@@ -31,9 +31,9 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def draw(purpose: str) -> str:
-    """A uniform number in [0, 1) that depends on `doc_id` alone, so a repeated task repeats it."""
-    return f"(shiftrightunsigned(xxhash64({quoted(purpose)}, doc_id), 11) / {2**53}D)"
+def draw(purpose: str, lot: str = "doc_id") -> str:
+    """A uniform number in [0, 1) that depends on the lot alone, so a repeated task repeats it."""
+    return f"(shiftrightunsigned(xxhash64({quoted(purpose)}, {lot}), 11) / {2**53}D)"
 
 
 def map_batches(

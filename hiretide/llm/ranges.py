@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hiretide.functions.sql import constant
+from hiretide.functions.sql import constant, exprs
 from hiretide.llm.frames import draw, let
 
 RANGE_BYTES = 64 << 20
@@ -51,13 +51,22 @@ def sample_ranges(rows: DataFrame, key: str, weight: str, count: int | None = No
 
     Without a count the weight is taken as bytes, and there are enough ranges to keep each small
     and all cores busy. Rows with equal keys share a range, so the key should end in an id.
+
+    Rows are drawn by their id, or by their key if it is null. An id gives one sample at most, so
+    the sample stays bounded however often an id is repeated.
     """
     total = rows.selectExpr(f"sum({weight})").first()[0] or 1
     if count is None:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         count = min(max(partitions, math.ceil(total / RANGE_BYTES)), MAX_RANGES)
     rate = SAMPLES_PER_RANGE * count / total
-    sample = rows.where(f"{draw('splitters')} < {rate}D * ({weight})").selectExpr(f"{key} AS key")
+    lot = f"nvl(doc_id, xxhash64({key}))"
+    sample = (
+        rows.where(f"{draw('splitters', lot)} < {rate}D * ({weight})")
+        .selectExpr(f"{lot} AS lot", f"{key} AS key")
+        .groupBy("lot")
+        .agg(*exprs("min(key) AS key"))
+    )
     opens_range = f"i > 0 AND i * {count}L DIV size(keys) > (i - 1) * {count}L DIV size(keys)"
     chosen = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(
         f"to_json(filter(keys, (key, i) -> {opens_range}))"

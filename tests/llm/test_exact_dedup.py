@@ -53,3 +53,11 @@ def test_splitters_cut_through_a_hot_value(spark):
     ranges = sample_ranges(rows, "struct(v, doc_id)", "1", count=12)
     sizes = ranges.partition(rows).groupBy("range_number").count().collect()
     assert len(sizes) == 12 and max(count for _, count in sizes) < 1_500
+
+
+@pytest.mark.parametrize("doc_id", ["bigint(NULL)", "IF(id % 2 = 0, 7, id)"])
+def test_splitters_stay_even_when_ids_are_null_or_repeated(spark, doc_id):
+    rows = spark.range(9_000).selectExpr(f"{doc_id} AS doc_id", "string(id) AS v")
+    ranges = sample_ranges(rows, "struct(v, doc_id)", "1", count=12)
+    sizes = ranges.partition(rows).groupBy("range_number").count().collect()
+    assert len(sizes) == 12 and max(count for _, count in sizes) < 1_500
