@@ -5,32 +5,38 @@ of rate * tokens * posterior, and a source's are the sum of rate * tokens over i
 rates minimise the squared distance of these totals from their targets, each divided by its size in
 the corpus, by projected gradient descent from 1.
 
-A step is one aggregation over a table without texts, in built-in functions. Only the totals per
-source and domain leave the executors.
+A step is one join and aggregation over a table without texts, in built-in functions. The totals are
+a table too, so there may be as many sources as documents. Only a number per domain and four
+measures of progress leave the executors.
 """
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Self
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hiretide.functions.sql import constant, exprs
+from hiretide.functions.sql import constant, exprs, quoted
 from hiretide.llm.domains import DomainClassifier, domain_posteriors
 from hiretide.llm.frames import draw
-from hiretide.sources.scratch import materialize
-from hiretide.sources.small import collect_at_most, small_frame
+from hiretide.sources.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
 
 # Weights by name, or an exponent for the natural shares: 1 keeps them and 0 makes them equal.
 Weights = Mapping[str | None, float] | float
 
-MAX_SOURCES = 10_000
 # A rate is an expression of the steps so far. After this many it is written down.
 STEPS_PER_WRITE = 12
+# A document is in two totals in all, so a step of this length never makes the fit worse.
+SAFE_LENGTH = 0.5
+
+TOTALS = ("facet", "name", "natural_tokens", "target_tokens", "expected_tokens")
+_SIZE = "greatest(natural_tokens, 1)"
+_ERROR = f"((expected_tokens - target_tokens) / {_SIZE})"
 
 
 @dataclass(frozen=True)
@@ -61,44 +67,24 @@ def fit_mixture(
     Targets that contradict each other give the closest mixture, and a warning.
 
     A null source is a source of its own. A null or blank text has rate 0. Rows that agree in id and
-    source are one document. Other columns are ignored, and an empty table gives no rates.
+    source are one document. Other columns are ignored, and an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    members = materialize(domain_posteriors(docs, classifier))
-    found = collect_at_most(members.select("source").distinct(), MAX_SOURCES, "sources")
-    sources = sorted((source for (source,) in found), key=repr)
-    numbers = [{"name": name, "source_number": i} for i, name in enumerate(sources)]
-    numbers = F.broadcast(small_frame(spark, numbers, "name STRING, source_number INT"))
-    rows = members.join(numbers, F.expr("source <=> name")).selectExpr(
-        "* EXCEPT (name)", "1D AS rate", "0D AS moved"
-    )
-
-    problem = _LeastSquares(len(classifier.domains), len(sources))
-    natural, _ = problem.measure(rows)
-    by_domain, by_source = np.split(natural, [problem.domains])
-    budget = by_source.sum() if total_tokens is None else total_tokens
-    targets = budget * np.append(
-        _shares(classifier.domains, by_domain, domain_weights),
-        _shares(sources, by_source, source_weights),
-    )
-    rows, expected = problem.solve(rows, natural, targets, tolerance, max_steps)
+    weight = f"IF(facet = 'domain', {_weight(domain_weights)}, {_weight(source_weights)})"
+    members = materialize(domain_posteriors(docs, classifier).selectExpr("*", "1D AS rate"))
+    natural = _sums(members.selectExpr("*", "rate AS last_rate"), classifier.domains)
+    totals = materialize(_with_targets(natural, weight, total_tokens))
+    fitted = _descend(_Point(members, totals, classifier.domains), tolerance, max_steps)
 
     domains = constant(classifier.domains, "ARRAY<STRING>")
-    rates = rows.selectExpr(
+    rates = fitted.rated().selectExpr(
         "doc_id",
         "source",
         "n_tokens",
         f"map_from_arrays({domains}, posteriors) AS posteriors",
         "IF(n_tokens > 0, round(rate, 6), 0D) AS rate",
-    ).selectExpr("*", f"int(floor(rate + {draw('copies')})) AS copies")
-    names = [*(("domain", n) for n in classifier.domains), *(("source", n) for n in sources)]
-    columns = ("facet", "name", "natural_tokens", "target_tokens", "expected_tokens")
-    totals = [
-        dict(zip(columns, (*name, *tokens)))
-        for name, *tokens in zip(names, natural, targets, expected)
-    ]
-    schema = "facet STRING, name STRING, " + ", ".join(f"{name} DOUBLE" for name in columns[2:])
-    return Mixture(rates, small_frame(spark, totals, schema))
+    )
+    copies = f"int(floor(rate + {draw('copies')})) AS copies"
+    return Mixture(rates.selectExpr("*", copies), fitted.totals.select(*TOTALS))
 
 
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -113,69 +99,131 @@ def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _LeastSquares:
-    """Vectors here have an entry for each domain, and then one for each source."""
-
-    domains: int
-    sources: int
-
-    # A document is in two totals in all, so a step of this length never makes the fit worse.
-    SAFE_LENGTH = 0.5
-
-    def solve(
-        self,
-        rows: DataFrame,
-        natural: np.ndarray,
-        targets: np.ndarray,
-        tolerance: float,
-        steps: int,
-    ) -> tuple[DataFrame, np.ndarray]:
-        """The fitted rows and their totals. Step lengths follow Barzilai and Borwein (1988)."""
-        scale = 1 / np.maximum(natural, 1)
-        totals, length = natural, self.SAFE_LENGTH
-        for step in range(1, steps + 1):
-            errors = (totals - targets) * scale
-            if np.abs(errors).max() <= tolerance:
-                return rows, totals
-            trial = self.descend(rows, length * errors)
-            reached, distance = self.measure(trial)
-            if length > self.SAFE_LENGTH and (reached - targets) ** 2 @ scale > errors**2 @ natural:
-                length = max(length / 4, self.SAFE_LENGTH)
-                continue
-            change, totals = reached - totals, reached
-            rows = trial if step % STEPS_PER_WRITE else materialize(trial)
-            if np.abs(change * scale).max() <= tolerance / 1000:
-                break
-            length = max(distance / (change**2 @ scale), self.SAFE_LENGTH)
-        worst = np.abs((totals - targets) * scale).max()
-        log.warning("the mixture misses a target by %.2f%% of its natural size", 100 * worst)
-        return rows, totals
+class _Point:
+    """Where the descent stands: the rates as last written, and the steps taken since.
+
+    In a step every total pulls at its documents. A source's `pulls` are a column of `totals`, and
+    those of the few domains are kept here, to become constants in the plan.
+    """
+
+    members: DataFrame
+    totals: DataFrame
+    domains: list[str]
+    domain_pulls: tuple[list[float], ...] = ()
+
+    @cached_property
+    def measures(self) -> Row:
+        """How good the fit is. The next step's length follows Barzilai and Borwein (1988)."""
+        domain_error = f"IF(facet = 'domain', struct(name, {_ERROR}), NULL)"
+        return self.totals.selectExpr(
+            f"nvl(max(abs({_ERROR})), 0) AS worst_error",
+            f"sum(pow({_ERROR}, 2) * {_SIZE}) AS loss",
+            f"max(abs(change) / {_SIZE}) AS progress",
+            f"try_divide(sum(distance), sum(change * change / {_SIZE})) AS next_length",
+            f"map_from_entries(collect_list({domain_error})) AS domain_errors",
+        ).first()
+
+    def rated(self) -> DataFrame:
+        """The members with their `rate` after all steps, and their `last_rate` a step earlier."""
+        moves = []
+        for step, pulls in enumerate(self.domain_pulls):
+            by_domain = (f"posteriors[{i}] * {pull}D" for i, pull in enumerate(pulls))
+            moves.append(" + ".join([f"pulls[{step}]", *by_domain]))
+        *earlier, last = moves or ["0"]
+        rate = "rate"
+        for move in earlier:
+            rate = f"greatest({rate} - ({move}), 0D)"
+        sources = self.totals.where("facet = 'source'").select("name", "pulls")
+        return (
+            self.members.join(sources, F.expr("string(source) <=> name"))
+            .selectExpr("* EXCEPT (name, rate)", f"{rate} AS last_rate")
+            .selectExpr("* EXCEPT (pulls)", f"greatest(last_rate - ({last}), 0D) AS rate")
+        )
 
-    def descend(self, rows: DataFrame, errors: np.ndarray) -> DataFrame:
+    def step(self, length: float) -> Self:
         """Move each rate against its gradient, and project it back to zero or more."""
-        pulls = constant(errors.tolist(), "ARRAY<DOUBLE>")
-        by_domain = " + ".join(f"posteriors[{i}] * {pulls}[{i}]" for i in range(self.domains))
-        rate = f"greatest(rate - ({by_domain}) - {pulls}[{self.domains} + source_number], 0D)"
-        return rows.selectExpr("*", f"{rate} AS next").selectExpr(
-            "* EXCEPT (rate, moved, next)", "next - rate AS moved", "next AS rate"
+        by_domain = [length * self.measures.domain_errors[name] for name in self.domains]
+        pulls = f"array_append(slice(pulls, 1, {len(self.domain_pulls)}), {length}D * {_ERROR})"
+        pulled = self.totals.selectExpr(*TOTALS, f"{pulls} AS pulls")
+        moved = replace(self, totals=pulled, domain_pulls=(*self.domain_pulls, by_domain))
+        reached = _sums(moved.rated(), self.domains).selectExpr("struct(*) AS reached")
+        totals = pulled.join(reached, F.expr("facet = reached.facet AND name <=> reached.name"))
+        totals = totals.selectExpr(
+            "* EXCEPT (expected_tokens, reached)",
+            "reached.tokens AS expected_tokens",
+            "reached.tokens - expected_tokens AS change",
+            "reached.distance",
         )
+        return replace(moved, totals=materialize(totals))
+
+    def written(self) -> Self:
+        """The same point, with its steps folded into the members' rates."""
+        members = materialize(self.rated().drop("last_rate"))
+        discard(self.members)
+        return replace(self, members=members, domain_pulls=())
+
+
+def _descend(point: _Point, tolerance: float, steps: int) -> _Point:
+    length = SAFE_LENGTH
+    for _ in range(steps):
+        if point.measures.worst_error <= tolerance:
+            break
+        if len(point.domain_pulls) == STEPS_PER_WRITE:
+            point = point.written()
+        trial = point.step(length)
+        if length > SAFE_LENGTH and trial.measures.loss > point.measures.loss:
+            discard(trial.totals)
+            length = max(length / 4, SAFE_LENGTH)
+            continue
+        discard(point.totals)
+        point = trial
+        if point.measures.progress <= tolerance / 1000:
+            break
+        length = max(point.measures.next_length, SAFE_LENGTH)
+    if (worst := point.measures.worst_error) > tolerance:
+        log.warning("the mixture misses a target by %.2f%% of its natural size", 100 * worst)
+    return point
+
+
+def _sums(rated: DataFrame, domains: list[str]) -> DataFrame:
+    """Per facet and name, the expected `tokens`. Sources also have the last step's `distance`."""
+    entry = "struct('{}' AS facet, {} AS name, sum(rate * n_tokens * {}) AS tokens, {} AS distance)"
+    distance = "sum(n_tokens * pow(rate - last_rate, 2))"
+    entries = [entry.format("source", "string(source)", 1, distance)]
+    for i, name in enumerate(domains):
+        entries.append(entry.format("domain", quoted(name), f"posteriors[{i}]", "0D"))
+    return (
+        rated.groupBy("source")
+        .agg(*exprs(f"array({', '.join(entries)}) AS entries"))
+        .selectExpr("inline(entries)")
+        .groupBy("facet", "name")
+        .agg(*exprs("sum(tokens) AS tokens", "sum(distance) AS distance"))
+    )
+
+
+def _with_targets(natural: DataFrame, weight: str, total_tokens: int | None) -> DataFrame:
+    """The totals before the first step. Each of the two facets shares out the whole budget."""
+    weighted = natural.selectExpr("*", f"IF(tokens > 0, {weight}, 0D) AS weight")
+    facets = weighted.groupBy("facet").agg(*exprs("sum(weight) AS weights", "sum(tokens) AS whole"))
+    budget = "whole" if total_tokens is None else total_tokens
+    return weighted.join(F.broadcast(facets), "facet").selectExpr(
+        "facet",
+        "name",
+        "tokens AS natural_tokens",
+        f"{budget} * nvl(try_divide(weight, weights), 0) AS target_tokens",
+        "tokens AS expected_tokens",
+        "CAST(array() AS ARRAY<DOUBLE>) AS pulls",
+        "0D AS change",
+        "distance",
+    )
+
 
-    def measure(self, rows: DataFrame) -> tuple[np.ndarray, float]:
-        """The expected totals, and the squared length of the last step."""
-        sums = [f"sum(rate * n_tokens * posteriors[{i}])" for i in range(self.domains)]
-        grouped = rows.groupBy("source_number").agg(*exprs("sum(n_tokens * moved * moved)", *sums))
-        cells = np.zeros((self.sources, 1 + self.domains))
-        for number, *values in grouped.collect():
-            cells[number] = values
-        return np.append(cells[:, 1:].sum(axis=0), cells[:, 1:].sum(axis=1)), cells[:, 0].sum()
-
-
-def _shares(names: list[str | None], natural: np.ndarray, weights: Weights) -> np.ndarray:
-    if isinstance(weights, Mapping):
-        wanted = np.array([weights.get(name, 0.0) for name in names], float)
-    else:
-        wanted = np.maximum(natural, 1) ** weights
-    if (wanted < 0).any():
+def _weight(weights: Weights) -> str:
+    """The weight of a `name` that has so many `tokens`."""
+    if not isinstance(weights, Mapping):
+        return f"pow(greatest(tokens, 1), {weights}D)"
+    if any(weight < 0 for weight in weights.values()):
         raise ValueError("a weight can't be negative")
-    wanted[natural == 0] = 0
-    return wanted / (wanted.sum() or 1)
+    named = {name: float(weight) for name, weight in weights.items() if name is not None}
+    listed = f"nvl({constant(named, 'MAP<STRING, DOUBLE>')}[name], 0)"
+    return f"IF(name IS NULL, {weights.get(None, 0)}D, {listed})"

@@ -74,6 +74,27 @@ def test_contradicting_targets_give_the_closest_mixture(spark, rng, classifier,
     assert "misses a target" in caplog.text
 
 
+def test_every_one_of_very_many_sources_meets_its_target(spark):
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", "repeat('ka ', 1 + id % 7) AS text", "IF(id % 3 = 0, -1, id) AS source"
+    )
+    classifier = fit_domains(docs, docs.selectExpr("doc_id", "NULL AS label"))
+    totals = expected_tokens(fit_mixture(docs, classifier, source_weights=0.0).rates)
+    even = totals.pop("unknown") / len(totals)
+    assert len(totals) == 20_001
+    assert totals.pop(-1) == pytest.approx(even, abs=40)
+    assert (min(totals.values()), max(totals.values())) == pytest.approx((even, even), rel=0.005)
+
+
+def test_writing_the_rates_down_between_steps_changes_nothing(docs, classifier, monkeypatch):
+    def rates():
+        return dict(rows_of(fit_mixture(docs, classifier, max_steps=4).rates, "doc_id", "rate"))
+
+    expected = rates()
+    monkeypatch.setattr("hiretide.llm.mixing.STEPS_PER_WRITE", 2)
+    assert rates() == pytest.approx(expected, abs=1e-5)
+
+
 def test_odd_rows_without_any_label(spark, rng):
     docs = corpus(spark, [*ODD_ROWS, (8, prose(rng, 100_000))], "source")
     classifier = fit_domains(docs, docs.selectExpr("doc_id", "NULL AS label"))
