@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.llm import exact_dedup, language, mixing, near_duplicates, pieces, queries
 from hiretide.session import open_session, tune
-from hiretide.sources.scratch import materialize
+from hiretide.sources.scratch import discard, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,10 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table in a folder."""
-    docs = queries.read_table(spark, sf_dir)
+    """Apply all stages to the `documents` table in a folder, keeping two results at a time."""
+    docs, superseded = queries.read_table(spark, sf_dir), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
+        discard(*superseded)
+        superseded = [docs]
     return docs
 
 
