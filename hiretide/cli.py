@@ -11,13 +11,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.errors import HiretideError
-from hiretide.learning.job_family import score_job_family
-from hiretide.learning.pay import score_pay
 from hiretide.operators import reports, search
 from hiretide.operators.history import History
-from hiretide.operators.marts import posting_states
 from hiretide.operators.skill_lists import tallies_of_fact
-from hiretide.operators.staging import DESCRIPTION, SHORT_FIELDS
 from hiretide.plans import analyses, build, catalog, importing, incremental, load
 from hiretide.plans.archive import archive_retired
 from hiretide.plans.console import Console
@@ -26,6 +22,7 @@ from hiretide.plans.landing import land_boards
 from hiretide.plans.persist import persist_days
 from hiretide.plans.repair import repair_store
 from hiretide.plans.report import export_report
+from hiretide.plans.scoring import SCORERS
 from hiretide.queries import all_queries
 from hiretide.schemas import SAVED_SEARCHES
 from hiretide.session import open_session
@@ -41,9 +38,6 @@ from hiretide.streaming.sinks import drain
 
 log = logging.getLogger("hiretide")
 
-# The saved models that can score later postings, each with the fields that it reads.
-SCORERS = {"job-family": (score_job_family, [DESCRIPTION]), "pay": (score_pay, SHORT_FIELDS)}
-
 # The options of all commands; each command picks those that it takes.
 OPTIONS = {
     "--workspace": {"required": True, "help": "folder of the landing files, store and warehouse"},
@@ -283,9 +277,7 @@ def _query(spark, args):
 @command("score", "--inputs/--workspace model model_folder --csv --limit")
 def _score(spark, args):
     """Score all postings with a model that was saved earlier."""
-    score, fields = SCORERS[args.model]
-    history = History.in_store(Inputs(spark, args.inputs).store(), fields=fields)
-    _deliver(score(posting_states(history), args.model_folder), args)
+    _deliver(SCORERS[args.model](Inputs(spark, args.inputs), args.model_folder), args)
 
 
 @command("sketch", "--workspace --date")

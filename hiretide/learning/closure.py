@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hiretide.functions.dates import utc_date
 from hiretide.functions.sql import constant, date_literal, exprs
-from hiretide.learning.training import Scored, predict_probability, report_quality
+from hiretide.learning.training import Scored, fit_probability, report_quality, with_probability
 from hiretide.operators.history import History
 from hiretide.sources.scratch import materialize
 
@@ -39,15 +39,18 @@ def predict_closure(history: History, as_of: date | None, folder: str) -> DataFr
     known = history.until(as_of)
     outcome_dates = _training_dates([day for day in history.dates if as_of and day <= as_of])
     examples = materialize(_examples(known, outcome_dates, as_of))
-    predicted = predict_probability(
+    fit_probability(
         [FeatureHasher(numFeatures=1 << 16, inputCols=list(_FEATURES), outputCol="features")],
         LogisticRegression(regParam=0.003, standardization=False, maxIter=30),
         examples.where("label IS NOT NULL"),
-        examples.where("label IS NULL"),
         folder,
     )
-    # Rounding hides the order in which tasks happened to add up their gradients.
-    return predicted.selectExpr("posting_key", "round(probability, 5) AS close_probability")
+    return _close_probabilities(examples.where("label IS NULL"), folder)
+
+
+def score_closure(history: History, folder: str) -> DataFrame:
+    """Each open posting's `close_probability`, from a model that `predict_closure` has saved."""
+    return _close_probabilities(_examples(history, {}, history.latest_date), folder)
 
 
 def backtest_closure(history: History, folder: str) -> Scored:
@@ -69,6 +72,12 @@ def backtest_closure(history: History, folder: str) -> Scored:
     return Scored(scored, report_quality(_area_under_roc(scored), folder))
 
 
+def _close_probabilities(examples: DataFrame, folder: str) -> DataFrame:
+    predicted = with_probability(examples, folder)
+    # Rounding hides the order in which tasks happened to add up their gradients.
+    return predicted.selectExpr("posting_key", "round(probability, 5) AS close_probability")
+
+
 def _training_dates(dates: Sequence[date]) -> dict[date, date]:
     """Every date whose outcome is known, with the date that tells it."""
     later = {day: bisect_left(dates, day + HORIZON) for day in dates}

@@ -6,6 +6,7 @@ reliably the labels name that skill where the phrase occurs. Training and scorin
 
 from pyspark.sql import DataFrame
 
+from hiretide.errors import MissingInputError
 from hiretide.functions.sql import exprs, once
 from hiretide.functions.text import lowered, phrases, words
 from hiretide.learning.training import IS_TEST, IS_TRAIN, Scored, report_quality, split_by_digest
@@ -13,6 +14,7 @@ from hiretide.operators.grouping import join_summary
 from hiretide.operators.labels import latest_labels, matched_descriptions
 from hiretide.operators.staging import DESCRIPTION
 from hiretide.schemas import VERSION_KEY
+from hiretide.sources.files import Location
 from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.scratch import materialize
 
@@ -20,6 +22,8 @@ from hiretide.sources.scratch import materialize
 PRIOR_MISSES = 2
 MIN_RELIABILITY = 0.6
 
+CUES = "phrase STRING, skill STRING, reliability DOUBLE"
+
 
 def infer_implied_skills(
     payloads: DataFrame, taxonomy: DataFrame, reviews: DataFrame, folder: str
@@ -37,9 +41,7 @@ def infer_implied_skills(
             DESCRIPTION,
         )
     )
-    model = ParquetTable(
-        payloads.sparkSession, f"{folder}/model", "phrase STRING, skill STRING, reliability DOUBLE"
-    )
+    model = ParquetTable(payloads.sparkSession, f"{folder}/model", CUES)
     model.append(learn_cues(versions.where(IS_TRAIN)))
     scored = materialize(apply_cues(versions, model.read()).drop(DESCRIPTION))
 
@@ -55,6 +57,17 @@ def infer_implied_skills(
     return Scored(scored.drop("labels"), report_quality(measures, folder))
 
 
+def score_implied_skills(payloads: DataFrame, taxonomy: DataFrame, folder: str) -> DataFrame:
+    """Each described version's `matched_skills` and `predicted_skills`, from saved cues."""
+    spark = payloads.sparkSession
+    if not Location(spark, f"{folder}/model/_SUCCESS").exists():
+        raise MissingInputError(f"there are no cues for implied skills at {folder}")
+    cues = ParquetTable(spark, f"{folder}/model", CUES).read()
+    versions = matched_descriptions(payloads, taxonomy)
+    versions = materialize(versions.select(*VERSION_KEY, "matched_skills", DESCRIPTION))
+    return apply_cues(versions, cues).drop(DESCRIPTION)
+
+
 def learn_cues(train: DataFrame) -> DataFrame:
     """The phrases that mostly come with a label which no pattern matched."""
     seen = _with_words(train).selectExpr(

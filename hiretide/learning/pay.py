@@ -1,22 +1,20 @@
 """Pay for the postings that don't publish any, learned from those with a band in dollars."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from hiretide.errors import MissingInputError
 from hiretide.functions.pay import pay_band
 from hiretide.functions.text import words
 from hiretide.learning.training import (
     IS_TEST,
     IS_TRAIN,
     Scored,
-    fit_and_reload,
+    fit_and_save,
+    load_model,
     report_quality,
     split_by_digest,
 )
-from hiretide.sources.files import Location
 from hiretide.sources.scratch import materialize_counting
 
 _ATTRIBUTES = (
@@ -53,7 +51,7 @@ def estimate_pay(postings: DataFrame, folder: str) -> Scored:
         IS_TRAIN,
     )
     if train_rows:
-        model = fit_and_reload(
+        fit_and_save(
             [HashingTF(numFeatures=1 << 16, binary=True, inputCol="terms", outputCol="features")],
             LinearRegression(
                 regParam=PRIOR_POSTINGS / train_rows, standardization=False, maxIter=40, tol=1e-4
@@ -61,7 +59,7 @@ def estimate_pay(postings: DataFrame, folder: str) -> Scored:
             examples.where(IS_TRAIN).selectExpr("*", f"ln(greatest(midpoint, {_LEAST_PAY})) label"),
             folder,
         )
-        predicted = model.transform(examples)
+        predicted = load_model(postings.sparkSession, folder).transform(examples)
     else:
         predicted = examples.selectExpr("*", "double(NULL) AS prediction")
     scored = predicted.selectExpr(
@@ -75,9 +73,7 @@ def estimate_pay(postings: DataFrame, folder: str) -> Scored:
 
 def score_pay(postings: DataFrame, folder: str) -> DataFrame:
     """Each posting's `estimated_midpoint`, from a model that `estimate_pay` has saved."""
-    if not Location(postings.sparkSession, f"{folder}/model/stages").exists():
-        raise MissingInputError(f"there is no pay model at {folder}")
-    model = PipelineModel.load(f"{folder}/model")
+    model = load_model(postings.sparkSession, folder)
     predicted = model.transform(postings.selectExpr("posting_key", _terms()))
     return predicted.selectExpr("posting_key", "exp(prediction) AS estimated_midpoint")
 

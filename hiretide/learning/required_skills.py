@@ -10,9 +10,10 @@ from hiretide.learning.training import (
     IS_TEST,
     IS_TRAIN,
     Scored,
-    predict_probability,
+    fit_probability,
     report_quality,
     split_by_digest,
+    with_probability,
 )
 from hiretide.operators.labels import latest_labels, matched_descriptions
 from hiretide.operators.staging import DESCRIPTION
@@ -51,15 +52,14 @@ def infer_required_skills(
         .selectExpr("*", split_by_digest("payload_hash", "labelled_required IS NOT NULL"))
     )
     examples = _with_surroundings(mentions).selectExpr("*", "double(labelled_required) AS label")
-    predicted = predict_probability(
+    fit_probability(
         [HashingTF(numFeatures=1 << 16, binary=True, inputCol="terms", outputCol="features")],
         LogisticRegression(regParam=0.003, standardization=False, maxIter=30),
         examples.where(IS_TRAIN),
-        examples,
         folder,
     )
     scored = materialize(
-        predicted.selectExpr(
+        with_probability(examples, folder).selectExpr(
             "posting_key",
             "payload_hash",
             "skill",
@@ -75,6 +75,19 @@ def infer_required_skills(
     return Scored(scored, report_quality(measures, folder))
 
 
+def score_required_skills(payloads: DataFrame, taxonomy: DataFrame, folder: str) -> DataFrame:
+    """For every version and skill found in it, `required_probability` from a saved model."""
+    versions = materialize(
+        matched_descriptions(payloads, taxonomy)
+        .selectExpr(f"* EXCEPT ({DESCRIPTION})", lowered(DESCRIPTION) + " AS text")
+        .transform(_with_word_positions)
+    )
+    mentions = _with_surroundings(versions.selectExpr("*", "explode(matched_skills) AS skill"))
+    return with_probability(mentions, folder).selectExpr(
+        *VERSION_KEY, "skill", "probability AS required_probability"
+    )
+
+
 def _with_word_positions(versions: DataFrame) -> DataFrame:
     """Replace the text by its hashed `words`, and each match's regex by the number of its word."""
     # Each separator becomes one space, so the spaces before a character count the words before it.

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from hiretide.errors import MissingInputError
 from hiretide.sources.exports import write_json_lines
+from hiretide.sources.files import Location
 from hiretide.sources.scratch import materialize_counting
 
 log = logging.getLogger(__name__)
@@ -32,30 +34,46 @@ def split_by_digest(digest: str, is_labelled: str) -> str:
                     WHEN {digest} RLIKE '^[0-3]' THEN 'test' ELSE 'train' END AS split"""
 
 
-def fit_and_reload(
+def fit_and_save(
     features: list[Transformer], learner: Estimator, train: DataFrame, folder: str
-) -> PipelineModel:
-    """Fit a model, save it in a new folder, and return it as a later job would load it."""
+) -> None:
+    """Fit a model, and save it with its feature steps in a new folder."""
     vectors, rows = materialize_counting(
         PipelineModel(features).transform(train).selectExpr("features", "label")
     )
     # Every iteration costs a task per partition, so few rows shouldn't be spread thin.
     fitted = learner.fit(vectors.coalesce(rows // _ROWS_PER_TASK + 1))
     PipelineModel([*features, fitted]).save(f"{folder}/model")
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The model that `fit_and_save` has left in a folder."""
+    if not Location(spark, f"{folder}/model/stages").exists():
+        raise MissingInputError(f"there is no such model at {folder}")
     return PipelineModel.load(f"{folder}/model")
 
 
-def predict_probability(
-    features: list[Transformer], learner: Estimator, train: DataFrame, rows: DataFrame, folder: str
-) -> DataFrame:
-    """Learn a `label` of 0 or 1, and add its `probability` to rows.
+def fit_probability(
+    features: list[Transformer], learner: Estimator, train: DataFrame, folder: str
+) -> None:
+    """Learn a `label` of 0 or 1, and save the model in a new folder.
 
-    Unless both outcomes occur in training there is nothing to learn, and all rows get their rate.
+    Unless both outcomes occur in training there is nothing to learn, and the model is their rate.
     """
     ((rate,),) = train.selectExpr("avg(label)").collect()
     if rate in (None, 0, 1):
-        return rows.withColumn("probability", F.lit(0.5 if rate is None else rate))
-    predicted = fit_and_reload(features, learner, train, folder).transform(rows)
+        constant = Location(train.sparkSession, f"{folder}/model/rate")
+        constant.create_text(str(0.5 if rate is None else rate))
+    else:
+        fit_and_save(features, learner, train, folder)
+
+
+def with_probability(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the `probability` of label 1, by a model that `fit_probability` has saved."""
+    constant = Location(rows.sparkSession, f"{folder}/model/rate")
+    if constant.exists():
+        return rows.withColumn("probability", F.lit(float(constant.read_text())))
+    predicted = load_model(rows.sparkSession, folder).transform(rows)
     return predicted.withColumn("probability", vector_to_array("probability")[1])
 
 

@@ -84,6 +84,8 @@ def test_later_rows_never_change_a_closure_probability(market, tmp_path):
     before = predicted("before")
     market.lists(job(1), [31, 32]).lists(job(29, "Intern"), [31], hour=9).lists(job("new"), [33])
     assert predicted("after") == before
+    saved = closure.score_closure(market.history().until(day(30)), str(tmp_path / "before"))
+    assert rows_of(saved) == before
     assert dict(before)["acme:29"] > 0.5 > dict(before)["acme:27"]
 
 
