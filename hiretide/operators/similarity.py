@@ -1,43 +1,51 @@
 """Each posting's nearest open postings at other companies, by Jaccard similarity of skills.
 
-Similarities are exact, and no join gives a row more than a fixed number of partners:
+The result is exact, up to the choice among equally similar neighbours:
 
 1. Postings with the same skills and company ask once. Of the open postings with the same skills,
    a shortlist that is sure to hold every asker's best few is offered in place of all.
 2. Sets that are equal after each has dropped at most one skill meet on that common core, again
    through a shortlist. An asker with `n` skills whose neighbours all reach `n / (n + 2)` is
    finished, since no other set can be closer. The more postings there are, the more end here.
-3. The rest meet other sets by MinHash. Skills are put in a random order, and a set is filed under
-   its first 2, 3, 4, 6, 8, 12 and so on, which close sets are likely to share. So every crowded
-   bucket is split by longer ones, and itself offers only a shortlist. This is repeated for several
-   orders. It may miss a neighbour, whose place the next best one then takes.
+3. The rest are compared with every set that could be close enough. Two close sets share one of the
+   rarer skills of each, so sets are filed in a bucket per such skill. An asker whose buckets hold
+   more than all offers together meets each offer once instead. A large bucket is dealt into tiles
+   of bounded size, all of which are compared. Where many distinct sets have only common skills,
+   the number of tiles grows with the square of their number.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hiretide.functions.sql import constant, exprs, once
+from hiretide.functions.sql import exprs, once
 from hiretide.operators.grouping import first_per_group, join_summary
+from hiretide.operators.set_overlaps import CLOSEST_SCHEMA, closest_in_tile
 from hiretide.sources.scratch import materialize, materialize_counting
+from hiretide.sources.workers import prepare_workers
 
 NEIGHBOURS = 5
 MIN_SKILLS = 3
 MIN_SIMILARITY = 0.5
-BUCKET_OFFERS = 24
-# For each random order, how strongly rare skills are favoured. Those that favour them look past
-# a list of skills that a whole crowd of postings repeats.
-RARITY_POWERS = (0, 0, 1, 3) * 6
+# About so many askers and so many offers are compared at a time.
+TILE_SIDE = 8192
 
+_ALL_OFFERS = "0L"
 _ASKER = ["skills", "company_token"]
 
 
 def similar_postings(
-    postings: DataFrame, count: int = NEIGHBOURS, bucket_offers: int = BUCKET_OFFERS
+    postings: DataFrame, count: int = NEIGHBOURS, bucket_offers: int = TILE_SIDE
 ) -> DataFrame:
-    """Up to `count` neighbours per row of posting_key, company_token, is_open and skill_set."""
+    """Up to `count` neighbours per row of posting_key, company_token, is_open and skill_set.
+
+    A bucket with more than `bucket_offers` offers is compared in parts. That sets the size of a
+    task, and has no effect on the result.
+    """
+    comparable = f"company_token IS NOT NULL AND array_size(skill_set) >= {MIN_SKILLS}"
     coded = materialize(
-        postings.where(f"array_size(skill_set) >= {MIN_SKILLS}").selectExpr(
+        postings.where(comparable).selectExpr(
             "posting_key",
             "company_token",
             "is_open",
@@ -48,25 +56,25 @@ def similar_postings(
     open_postings = coded.where("is_open").selectExpr(
         "skills AS offered", "posting_key AS similar_key", "company_token AS offered_by"
     )
-    offers = materialize(_shortlist(open_postings, ["offered"], count))
+    offers, total = materialize_counting(_shortlist(open_postings, ["offered"], count))
 
     near = materialize(_best(_meet_on_cores(askers, offers, count), count))
-    unfinished, buckets = _unfinished(askers, near, count), _bucket_keys(coded)
-    far = _scored(_meet_in_buckets(unfinished, offers, buckets, count, bucket_offers))
+    asking, offering = _buckets(_unfinished(askers, near, count), offers, total)
+    far = _scored(_meet_in_tiles(asking, offering, count, bucket_offers))
     neighbours = _best(near.drop("position").union(far), count).join(askers, "asker")
     return join_summary(coded, neighbours, _ASKER).selectExpr(
         "posting_key", "position", "similar_key", "similarity"
     )
 
 
-def _shortlist(offers: DataFrame, keys: Sequence[str], count: int, at_least: int = 0) -> DataFrame:
+def _shortlist(offers: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """So few offers per group that its best `count` remain whichever company is left out.
 
     Among the sets that share the same skills with an asker, the smallest are the most similar.
     """
     order = "array_size(offered), similar_key"
     per_company = first_per_group(offers, [*keys, "offered_by"], order, count)
-    return first_per_group(per_company, keys, order, max(2 * count, at_least)).drop("position")
+    return first_per_group(per_company, keys, order, 2 * count).drop("position")
 
 
 def _meet_on_cores(askers: DataFrame, offers: DataFrame, count: int) -> DataFrame:
@@ -76,7 +84,9 @@ def _meet_on_cores(askers: DataFrame, offers: DataFrame, count: int) -> DataFram
 
     by_core = _shortlist(offers.selectExpr("*", cores("offered") + " AS core"), ["core"], count)
     asking = askers.selectExpr("*", f"{MIN_SIMILARITY}D AS needed", cores("skills") + " AS core")
-    return _scored(join_summary(asking, by_core, ["core"]))
+    pairs = join_summary(asking, by_core, ["core"]).where("company_token != offered_by")
+    shared = once("array_size(array_intersect(skills, offered))") + " AS shared"
+    return _scored(pairs.selectExpr("*", shared, "array_size(skills) + array_size(offered) sizes"))
 
 
 def _unfinished(askers: DataFrame, near: DataFrame, count: int) -> DataFrame:
@@ -89,52 +99,75 @@ def _unfinished(askers: DataFrame, near: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _bucket_keys(postings: DataFrame) -> DataFrame:
-    """For each distinct set of `skills`, the `buckets` that it is filed under."""
-    sets, total = materialize_counting(postings.select("skills").distinct())
-    members = sets.selectExpr("skills", "explode(skills) AS skill")
-    rarities = members.groupBy("skill").agg(*exprs(f"ln({total + 1} / count(*)) AS rarity"))
-    # An exponential draw divided by a weight: the least belongs to a skill in proportion to that.
-    draw = f"-ln((shiftrightunsigned(xxhash64(m.skill, seed), 11) + 1) / {2**53}D)"
-    ordered = f"sort_array(transform(members, m -> struct({draw} / pow(m.rarity, power), m.skill)))"
-    prefix = "xxhash64(seed, sort_array(slice(ordered, 1, length)))"
-    lengths = "filter(sequence(2, array_size(ordered)), n -> n DIV (n & -n) IN (1, 3))"
-    prefixes = f"ordered -> transform({lengths}, length -> {prefix})"
-    per_order = f"(power, seed) -> transform(array({ordered}.skill), {prefixes})[0]"
-    buckets = f"flatten(transform({constant(list(RARITY_POWERS), 'ARRAY<INT>')}, {per_order}))"
-    return materialize(
-        join_summary(members, rarities, ["skill"])
-        .groupBy("skills")
-        .agg(*exprs("collect_list(struct(skill, rarity)) AS members"))
-        .selectExpr("skills", f"{buckets} AS buckets")
+def _buckets(askers: DataFrame, offers: DataFrame, total: int) -> tuple[DataFrame, DataFrame]:
+    """Askers and the `total` offers by `bucket`, so that every close enough pair shares one."""
+    members = offers.selectExpr("explode(offered) AS skill")
+    holders = materialize(members.groupBy("skill").agg(*exprs("count(*) AS holders")))
+    offering = materialize(_by_rarer_skills(offers, "offered", f"{MIN_SIMILARITY}D", holders))
+    loads = offering.groupBy("bucket").agg(*exprs("count(*) AS partners"))
+    cheaper = f"IF(sum(partners) < {total}, collect_list(bucket), array({_ALL_OFFERS})) AS buckets"
+    asking = materialize(
+        join_summary(_by_rarer_skills(askers, "skills", "needed", holders), loads, ["bucket"])
+        .groupBy(*askers.columns)
+        .agg(*exprs(cheaper))
+        .selectExpr(*askers.columns, "explode(buckets) AS bucket")
     )
+    return asking, offering.union(offers.selectExpr("*", f"{_ALL_OFFERS} AS bucket"))
+
 
+def _by_rarer_skills(rows: DataFrame, skills: str, needed: str, holders: DataFrame) -> DataFrame:
+    """Each row once per skill that can be the rarest it shares with a set as similar as `needed`.
 
-def _meet_in_buckets(
-    askers: DataFrame, offers: DataFrame, buckets: DataFrame, count: int, bucket_offers: int
+    A set of `n` skills that doesn't share its `i` rarest reaches at most `(n - i) / n`.
+    """
+    members = rows.selectExpr("*", f"explode({skills}) AS skill")
+    reaches = f"(skill, i) -> (array_size(ordered) - i) / array_size(ordered) >= {needed}"
+    return (
+        join_summary(members, holders, ["skill"], "left")
+        .groupBy(*rows.columns)
+        .agg(*exprs("sort_array(collect_list(struct(nvl(holders, 0), skill))).skill AS ordered"))
+        .selectExpr(*rows.columns, f"explode(filter(ordered, {reaches})) AS bucket")
+    )
+
+
+def _meet_in_tiles(
+    asking: DataFrame, offering: DataFrame, count: int, bucket_offers: int
 ) -> DataFrame:
-    def filed(rows: DataFrame, skills: str) -> DataFrame:
-        joined = rows.join(buckets.withColumnRenamed("skills", skills), skills)
-        return joined.selectExpr(*rows.columns, "explode(buckets) AS bucket")
+    """Each asker's best of each tile: a part of a bucket's askers with a part of its offers."""
 
-    partners = _shortlist(filed(offers, "offered"), ["bucket"], count, bucket_offers)
-    return join_summary(filed(askers, "skills"), partners, ["bucket"])
+    def parts(rows: DataFrame, side: str, size: int) -> DataFrame:
+        return rows.groupBy("bucket").agg(*exprs(f"ceil(count(*) / {size}) AS {side}_parts"))
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        return join_summary(rows, grids, ["bucket"]).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({key}), {own}_parts) AS {own}_part",
+            f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
+        )
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return closest_in_tile(tile, count)
+
+    prepare_workers(asking.sparkSession)
+    grids = materialize(
+        parts(asking, "asker", TILE_SIDE).join(parts(offering, "offer", bucket_offers), "bucket")
+    )
+    return (
+        dealt(asking, "asker", "asker", "offer")
+        .unionByName(dealt(offering, "similar_key", "offer", "asker"), allowMissingColumns=True)
+        .groupBy("bucket", "asker_part", "offer_part")
+        .applyInArrow(compare, CLOSEST_SCHEMA)
+    )
 
 
 def _scored(pairs: DataFrame) -> DataFrame:
     return (
-        pairs.where("company_token != offered_by")
-        .selectExpr("*", once("array_size(array_intersect(skills, offered))") + " AS shared")
-        .selectExpr("*", _similarity("shared") + " AS similarity")
+        pairs.selectExpr("*", "shared / (sizes - shared) AS similarity")
         .where("similarity >= needed")
         .selectExpr("asker", "similar_key", "similarity")
     )
 
 
-def _similarity(shared: str) -> str:
-    return f"({shared}) / (array_size(skills) + array_size(offered) - ({shared}))"
-
-
 def _best(scored: DataFrame, count: int) -> DataFrame:
     """A pair can meet more than once. Dense ranks let each task trim its rows all the same."""
     position = "dense_rank() OVER (PARTITION BY asker ORDER BY -similarity, similar_key) position"

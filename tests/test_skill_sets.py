@@ -71,6 +71,46 @@ def test_similar_postings_are_true_neighbours_and_mostly_the_nearest(spark, post
     assert hits >= least_hits * wanted
 
 
+def with_rare_skills(count):
+    """Postings draw on forty overlapping lists, which have over six hundred skills in all."""
+    chance = random.Random(count)
+    lists = [[f"s{16 * start + n}" for n in range(20)] for start in range(40)]
+    return [
+        (f"p{n}", f"c{n % 7}", n % 3 > 0, chance.sample(lists[n % 40], chance.randint(3, 18)))
+        for n in range(count)
+    ]
+
+
+@pytest.mark.parametrize(
+    "postings, settings",
+    [
+        (with_boilerplate(2000, 12), {}),
+        (with_boilerplate(400, 12), {"bucket_offers": 24}),
+        (with_rare_skills(800), {"bucket_offers": 3}),
+        ([(*row, skills + [*"abcdefghijklmnopqrs"]) for *row, skills in with_rare_skills(800)], {}),
+    ],
+)
+def test_no_neighbour_gives_way_to_a_weaker_one(spark, postings, settings):
+    offers = [(company, {*skills}) for _, company, is_open, skills in postings if is_open]
+    expected = {}
+    for key, company, _, skills in postings:
+        own = {*skills}
+        sizes = ((len(own & other), len(other)) for by, other in offers if by != company)
+        best = sorted((shared / (len(own) + size - shared) for shared, size in sizes), reverse=True)
+        expected |= {(key, n): value for n, value in enumerate(best[:5], 1) if value >= 0.5}
+
+    found = similarity.similar_postings(frame(spark, POSTINGS, postings), **settings).collect()
+    assert len(found) == len(expected)
+    assert sum(expected.get(row[:2]) != row.similarity for row in found) == 0
+
+
+def test_a_posting_without_a_company_is_nobodys_neighbour(spark):
+    owners = [("p", "one", "uv"), ("q", "two", "wx"), ("r", None, "yz")]
+    postings = [(key, company, True, [*"abcdef", *own]) for key, company, own in owners]
+    found = similarity.similar_postings(frame(spark, POSTINGS, postings)).collect()
+    assert sorted(found) == [("p", 1, "q", 0.6), ("q", 1, "p", 0.6)]
+
+
 def test_candidates_grow_about_linearly_under_boilerplate(spark, monkeypatch):
     scored, pairs = similarity._scored, []
     monkeypatch.setattr(similarity, "_scored", lambda rows: pairs.append(rows) or scored(rows))
