@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from hiretide.functions.sql import constant, matches, quoted
 from hiretide.llm.frames import let, texts_of
 
+SHORT_WINDOW = 16
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -26,12 +28,18 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of these ASCII characters are secrets if some window has `min_bits` per character."""
+    """Runs of these ASCII characters are secrets if some window has `min_bits` per character.
+
+    With `short_bits`, a run too short for that window needs so many in one of `SHORT_WINDOW`.
+    Runs that reach `max_bits` are left to a wider class, which reports them anyway.
+    """
 
     kind: str
     characters: str
     window: int
     min_bits: float
+    short_bits: float | None = None
+    max_bits: float | None = None
 
     def __post_init__(self):
         if not 2 <= self.window <= 127:
@@ -50,19 +58,25 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{24,}"),
 )
 
-# A random window of 24 has about 3.4, 3.9 and 4.25 bits in these alphabets.
+# With 16, 36 and 62 characters to choose from, a random window of 24 has about 3.45, 4.05 and 4.25
+# bits, and one of 16 about 3.2, 3.6 and 3.75.
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", "0-9A-Fa-f", 24, 3.0),
-    CharacterClass("entropy_upper", "A-Z0-9", 24, 3.7),
-    CharacterClass("entropy_mixed", "A-Za-z0-9+/_-", 24, 4.05),
+    CharacterClass("entropy_hex", "0-9A-Fa-f", 24, 3.0, short_bits=2.7),
+    CharacterClass("entropy_upper", "A-Z0-9", 24, 3.7, short_bits=3.2),
+    CharacterClass("entropy_lower", "a-z0-9", 24, 3.7, short_bits=3.2),
+    CharacterClass("entropy_alnum", "A-Za-z0-9", 24, 3.9, max_bits=4.05),
+    CharacterClass("entropy_mixed", "A-Za-z0-9+/_-", 24, 4.05, short_bits=3.45),
 )
 
+# Lower-case letters and digits that keep taking turns, with nothing to set words apart.
+_INTERLEAVED = r"[a-z]*+[0-9]++[a-z]++[0-9][a-z0-9]*+$"
+
 # Strings that look random but are harmless. Each pattern has to match a whole candidate.
 ALLOW_LIST = (
     "[0-9]+",
     "[A-Z_-]+",
     "[a-z/_-]+",
-    "(?:[A-Za-z][a-z]{2,}+|[0-9]++|[/_-])++",  # words in a name or path
+    f"(?!{_INTERLEAVED})" + "(?:[A-Za-z][a-z]{2,}+|[0-9]++|[/_-])++",  # words in a name or path
     "(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUID
     "(?i).*(?:example|placeholder|abcdefgh|01234567).*",
 )
@@ -104,12 +118,20 @@ def _shaped(shape: Shape) -> str:
 
 
 def _random_runs(chars: CharacterClass, allow_list: Sequence[str]) -> str:
-    runs = _located(f"[{chars.characters}]{{{chars.window},}}")
+    shortest, needed = chars.window, f"{chars.min_bits}D"
+    bits = peak_entropy("hit.value", chars.window)
+    if chars.short_bits is not None and SHORT_WINDOW < chars.window:
+        shortest = SHORT_WINDOW
+        short = peak_entropy("hit.value", SHORT_WINDOW)
+        bits = f"IF(hit.end - hit.start < {chars.window}, {short}, {bits})"
+        needed = f"IF(span.end - span.start < {chars.window}, {chars.short_bits}D, {needed})"
+    ceiling = "true" if chars.max_bits is None else f"span.bits < {chars.max_bits}D"
+
+    runs = _located(f"[{chars.characters}]{{{shortest},}}")
     allowed = " OR ".join(matches("hit.value", rf"\A(?:{regex})\z") for regex in allow_list)
     candidates = f"filter({runs}, hit -> NOT ({allowed or 'false'}))"
-    bits = peak_entropy("hit.value", chars.window)
     measured = f"transform({candidates}, hit -> struct(hit.start, hit.end, {bits} AS bits))"
-    return f"filter({measured}, span -> span.bits >= {chars.min_bits}D)"
+    return f"filter({measured}, span -> span.bits >= {needed} AND {ceiling})"
 
 
 def peak_entropy(value: str, window: int) -> str:

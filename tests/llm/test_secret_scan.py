@@ -22,6 +22,16 @@ def highest_entropy(value, window):
     return max(-sum(n / window * math.log2(n / window) for n in seen) for seen in counts)
 
 
+def is_random(run, chars):
+    if len(run) >= chars.window:
+        window, needed = chars.window, chars.min_bits
+    elif len(run) >= 16 and chars.short_bits:
+        window, needed = 16, chars.short_bits
+    else:
+        return False
+    return needed <= round(highest_entropy(run, window), 6) < (chars.max_bits or math.inf)
+
+
 def brute_force(text):
     found = [("assign", m) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
@@ -30,9 +40,7 @@ def brute_force(text):
         (chars.kind, m)
         for chars in CHARACTER_CLASSES
         for m in re.finditer(f"[{chars.characters}]+", text)
-        if len(m[0]) >= chars.window
-        and not any(re.fullmatch(allowed, m[0]) for allowed in ALLOW_LIST)
-        and round(highest_entropy(m[0], chars.window), 6) >= chars.min_bits
+        if is_random(m[0], chars) and not any(re.fullmatch(allowed, m[0]) for allowed in ALLOW_LIST)
     ]
     return sorted(((kind, *m.span()) for kind, m in found), key=lambda span: span[1])
 
@@ -53,10 +61,30 @@ def test_random_mixtures_equal_brute_force(spark, rng):
 
     texts = ["".join(fragment() for _ in range(30)) for _ in range(150)]
     expected = list(map(brute_force, texts))
-    assert len({kind for found in expected for kind, _, _ in found}) == 6
+    assert len({kind for found in expected for kind, _, _ in found}) == 8
     assert spans(spark, texts) == expected
 
 
+def test_random_keys_of_every_alphabet_and_length_are_found(spark, rng):
+    letters = ["abcdef", string.ascii_uppercase, string.ascii_lowercase, string.ascii_letters]
+    alphabets = [some + string.digits for some in (*letters, string.ascii_letters + "+/")]
+    cases = [(alphabet, length) for alphabet in alphabets for length in (16, 20, 23, 24, 32, 40)]
+    drawn = cases * 400
+    texts = [f"use {''.join(rng.choices(alphabet, k=length))} here" for alphabet, length in drawn]
+    hits = Counter(
+        (alphabet, length)
+        for (alphabet, length), found in zip(drawn, spans(spark, texts, shapes=()), strict=True)
+        if any(span[1:] == (4, 4 + length) for span in found)
+    )
+    assert {case: hits[case] for case in cases if hits[case] < 0.9 * 400} == {}
+    assert hits[string.ascii_letters + string.digits, 24] >= 0.96 * 400
+
+
+def test_long_words_and_names_are_not_keys(spark):
+    texts = ["uncopyrightables", "sha256withrsaencryption", "getUserAccountKey", "src/main/python3"]
+    assert spans(spark, texts) == [[]] * 4
+
+
 def test_incremental_entropy_equals_recounting(evaluate, rng):
     values = ["".join(rng.choices("abcXYZ019+/"[:n], k=70)) for n in range(1, 12)]
     expected = [highest_entropy(value, 16) for value in values]
