@@ -1,15 +1,12 @@
 """Peer groups of companies, by the mix of job families in their roles."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from hiretide.functions.sql import constant, exprs, quoted
 from hiretide.functions.titles import JOB_FAMILIES
-from hiretide.sources.scratch import materialize_counting
+from hiretide.sources.scratch import materialize
 
 CLUSTERS = 6
-_COMPANIES_PER_PARTITION = 100_000
 
 
 def company_profiles(postings: DataFrame) -> DataFrame:
@@ -26,32 +23,62 @@ def company_profiles(postings: DataFrame) -> DataFrame:
 
 
 def cluster_companies(postings: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Each company's k-means `cluster`, numbered by size, and its distance to the centre."""
-    profiles, companies = materialize_counting(company_profiles(postings))
-    if companies > 1:
-        # The random start depends on the layout of the rows, so that is fixed by their content.
-        arranged = (
-            profiles.repartition(companies // _COMPANIES_PER_PARTITION + 1, "company_token")
-            .sortWithinPartitions("company_token")
-            .withColumn("features", array_to_vector("profile"))
+    """Each company's k-means `cluster`, numbered by size, and its distance to the centre.
+
+    Every pass is one aggregation, of which only the centres are collected. Passes go on until the
+    centres repeat. How the rows are partitioned has no effect on the result.
+    """
+    profiles = materialize(company_profiles(postings))
+    centres, tried = _starting_centres(profiles, clusters), []
+    while centres not in tried:
+        tried.append(centres)
+        assigned = profiles.selectExpr("*", _squares(centres) + " AS squares").selectExpr(
+            *profiles.columns, "int(array_position(squares, array_min(squares))) AS nearest"
         )
-        assigned = KMeans(k=clusters, seed=1, maxIter=100).fit(arranged).transform(arranged)
-    else:
-        assigned = profiles.selectExpr("*", "0 AS prediction")
+        groups = _groups(assigned)
+        centres = [group.centre for group in groups]
 
-    means = ", ".join(f"avg(profile[{index}])" for index in range(len(JOB_FAMILIES)))
-    groups = assigned.groupBy("prediction").agg(
-        *exprs("count(*) AS members", "min(company_token) AS least", f"array({means}) AS centre")
-    )
-    ordered = sorted(groups.collect(), key=lambda group: (-group.members, group.least))
-    numbers = constant([group.prediction for group in ordered], "ARRAY<INT>")
-    centres = constant([group.centre for group in ordered], "ARRAY<ARRAY<DOUBLE>>")
-    squares = f"zip_with(profile, get({centres}, cluster), (own, mean) -> pow(own - mean, 2))"
+    ordered = sorted(groups, key=lambda group: (-group.members, group.least))
+    numbers = constant([group.nearest for group in ordered], "ARRAY<INT>")
+    squares = _squares([group.centre for group in ordered])
     return assigned.selectExpr(
-        "*", f"int(array_position({numbers}, prediction) - 1) AS cluster"
-    ).selectExpr(
-        "company_token",
-        "roles",
-        "cluster",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
+        "*", f"int(array_position({numbers}, nearest) - 1) AS cluster"
+    ).selectExpr("company_token", "roles", "cluster", f"sqrt(get({squares}, cluster)) AS distance")
+
+
+def _starting_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
+    """Distinct profiles drawn as in k-means++, with a hash of the company in place of chance."""
+    centres = []
+    for turn in range(clusters):
+        # An exponential draw divided by a weight: the least falls to a row in proportion to that.
+        draw = f"-ln((shiftrightunsigned(xxhash64(company_token, {turn}), 11) + 1) / {2**53}D)"
+        weight = f"array_min({_squares(centres)})" if centres else "1D"
+        (drawn,) = (
+            profiles.selectExpr("*", f"{weight} AS weight")
+            .where("weight > 0")
+            .selectExpr(f"min(struct({draw} / weight, company_token, profile)).profile")
+            .first()
+        )
+        if drawn is None:
+            break
+        centres.append(drawn)
+    return centres
+
+
+def _groups(assigned: DataFrame) -> list[Row]:
+    """Size and centre per `nearest`. Decimals add up to the same in any order; doubles don't."""
+    means = ", ".join(
+        f"double(sum(CAST(profile[{index}] AS DECIMAL(19, 18)))) / count(*)"
+        for index in range(len(JOB_FAMILIES))
+    )
+    groups = assigned.groupBy("nearest").agg(
+        *exprs("count(*) AS members", "min(company_token) AS least", f"array({means}) AS centre")
     )
+    return sorted(groups.collect())
+
+
+def _squares(centres: list[list[float]]) -> str:
+    """The squared distances from `profile` to each centre."""
+    terms = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
+    square = f"aggregate({terms}, 0D, (total, term) -> total + term)"
+    return f"transform({constant(centres, 'ARRAY<ARRAY<DOUBLE>>')}, centre -> {square})"
