@@ -58,12 +58,13 @@ def _begin_move(companies: DataFrame, workspace: Workspace) -> Release | None:
     )
     if not retired:
         return None
-    listed = snapshots.select("company_token", "posting_key").distinct()
-    leaving, staying = (
-        listed.join(tokens, "company_token", how).select("posting_key")
-        for how in ("left_semi", "left_anti")
+    leaving = (
+        snapshots.join(tokens.selectExpr("*", "true AS retired"), "company_token", "left")
+        .groupBy("posting_key")
+        .agg(F.expr("bool_and(retired IS NOT NULL) AS leaves"))
+        .where("leaves")
     )
-    keys = {"snapshots": tokens, "payloads": materialize(leaving.subtract(staying))}
+    keys = {"snapshots": tokens, "payloads": materialize(leaving.select("posting_key"))}
     release = workspace.archive.revision()
 
     def divide(name: str) -> None:
@@ -92,7 +93,8 @@ def _finish_move(workspace: Workspace) -> None:
     for name in TABLES:
         table = _stored(workspace, name)
         dates = distinct_dates(release.read(f"dates_of_{name}"), table.partitioned_by)
-        table.replace_dates(release.read(f"staying_{name}"), dates)
+        staying = release.read(f"staying_{name}")
+        table.replace_dates(staying, dates, table.is_scattered(staying))
     release.entries = {name: release.entries[name] for name in TABLES}
     release.publish()
 
