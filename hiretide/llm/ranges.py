@@ -1,4 +1,4 @@
-"""Range partitioning by splitters that are sampled once and then fixed.
+"""Range partitioning by splitters that are found once and then fixed.
 
 `repartitionByRange` samples anew in every job and hides its bounds. With fixed splitters a row's
 range is a plain expression, which is the same in every job and after any retry.
@@ -6,12 +6,14 @@ range is a plain expression, which is the same in every job and after any retry.
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from hiretide.functions.sql import constant, exprs
 from hiretide.llm.frames import draw, let
+from hiretide.sources.scratch import materialized_briefly
 
 RANGE_BYTES = 64 << 20
 SAMPLES_PER_RANGE = 32
@@ -72,3 +74,29 @@ def sample_ranges(rows: DataFrame, key: str, weight: str, count: int | None = No
         f"to_json(filter(keys, (key, i) -> {opens_range}))"
     )
     return Ranges(key, sample.schema["key"].dataType.simpleString(), json.loads(chosen.first()[0]))
+
+
+def exact_ranges(rows: DataFrame, key: str, count: int) -> Ranges:
+    """`count` ranges, or one per row if those are fewer, split at the quantiles of all rows.
+
+    The distinct keys are counted, and ranked in blocks. The blocks only share out that work, and
+    have no bearing on the result. A key that spans several quantiles is a splitter for each.
+    """
+    counted = rows.selectExpr(f"{key} AS key").groupBy("key").agg(*exprs("count(*) AS copies"))
+    with materialized_briefly(counted) as keys:
+        blocks = sample_ranges(keys.selectExpr("key", "bigint(NULL) AS doc_id"), "key", "64")
+        numbered = keys.selectExpr(f"{blocks.number()} AS n", "copies")
+        sizes = dict(numbered.groupBy("n").sum("copies").collect())
+        *before, total = accumulate((sizes.get(n, 0) for n in range(len(blocks))), initial=0)
+        in_block = "sum(copies) OVER (PARTITION BY range_number ORDER BY key)"
+        last = f"{constant(before, 'ARRAY<BIGINT>')}[range_number] + {in_block} - 1 AS last_rank"
+        to_range = f"* {min(count, total)}L DIV {max(total, 1)}"
+        opened = f"int(last_rank {to_range} - greatest(last_rank - copies, 0) {to_range})"
+        ((chosen,),) = (
+            blocks.partition(keys)
+            .selectExpr("*", last)
+            .selectExpr(f"explode(array_repeat(key, {opened})) AS key")
+            .selectExpr("to_json(sort_array(collect_list(key)))")
+            .collect()
+        )
+    return replace(blocks, key=key, splitters=json.loads(chosen))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiretide.functions.sql import constant
-from hiretide.llm.ranges import sample_ranges
+from hiretide.llm.ranges import exact_ranges, sample_ranges
 from hiretide.session import run_together
 
 
@@ -90,6 +90,6 @@ def hilbert_index(cells: Sequence[str], bits: int) -> str:
 
 
 def _cell(docs: DataFrame, dimension: str, bits: int) -> str:
-    """A row's quantile in one dimension, stretched over all cells if there are few rows."""
-    quantiles = sample_ranges(docs, f"struct({dimension} AS value)", "1", 1 << bits)
+    """A row's exact quantile in one dimension, stretched over all cells if there are few rows."""
+    quantiles = exact_ranges(docs, f"struct({dimension} AS value)", 1 << bits)
     return f"{quantiles.number()} * {1 << bits}L DIV {len(quantiles)}"

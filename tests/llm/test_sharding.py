@@ -60,3 +60,15 @@ def test_sample_documents(spark, sample_dir, sample_docs):
     texts = [(doc["doc_id"], doc["text"].encode()) for doc in sample_docs]
     expected = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts]
     assert rows_of(placed, "doc_id", "size", "text_crc32") == expected
+
+
+def test_cells_are_the_quantiles_of_all_rows(spark):
+    rows = spark.range(4_000).selectExpr("id AS doc_id", "id * id AS x")
+    sharded = hilbert_shards(rows, ["x"], 4, bits=3)
+    assert rows_of(sharded, "doc_id", "curve_index") == [(n, n // 500) for n in range(4_000)]
+
+
+def test_nulls_and_repeated_ids_count_towards_the_quantiles(spark):
+    rows = spark.range(800).selectExpr("7L AS doc_id", "id", "IF(id < 300, NULL, id) AS x")
+    sharded = hilbert_shards(rows, ["x"], 4, bits=3)
+    assert rows_of(sharded, "id", "curve_index") == [(n, max(n // 100, 2)) for n in range(800)]
