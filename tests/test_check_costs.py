@@ -1,4 +1,5 @@
 from hiretide.operators import marts, quality
+from hiretide.plans.build import checked_raw_postings
 from hiretide.sources.scratch import materialize
 from tests.measuring import POSTINGS, largest_shuffle, steady_history
 
@@ -9,3 +10,11 @@ def test_the_checks_shuffle_a_fact_a_week_to_a_row(spark):
     report = quality.check_report(tables | {"skills": history.taxonomy})
     assert largest_shuffle(report) == 2 * 3 * POSTINGS
     assert all(check.passed for check in report.collect())
+
+
+def test_the_raw_checks_join_snapshots_to_unusual_versions_only(spark, workspace):
+    history = steady_history(spark)
+    store = workspace.store.add(history.snapshots, history.payloads)
+    raw = checked_raw_postings(history.in_store(store))
+    assert set(raw.inputFiles()).isdisjoint(store.payloads.read().inputFiles())
+    assert raw.count() == history.snapshots.count()
