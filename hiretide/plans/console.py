@@ -20,6 +20,7 @@ from hiretide.operators.profiles import describe_tables
 from hiretide.operators.staging import ALL_FIELDS
 from hiretide.operators.storage import raw_postings
 from hiretide.operators.vendors import VENDORS
+from hiretide.plans.build import checked_raw_postings
 from hiretide.schemas import STAGED_COLUMNS, UNIFIED_COLUMNS
 from hiretide.sources.exports import write_csv
 from hiretide.sources.workspace import Workspace
@@ -48,7 +49,7 @@ class Console:
         raw = raw_postings(history.snapshots, history.payloads)
         unified = history.unified().selectExpr(*UNIFIED_COLUMNS)
         staged = unified.selectExpr(*STAGED_COLUMNS)
-        self._spark = release.spark
+        self._spark, self._history = release.spark, history
         self.layers = {
             "raw": {"raw_postings": raw, "postings": raw, "skills": release.read("skills")},
             "staging": {"unified_postings": unified}
@@ -60,7 +61,8 @@ class Console:
     def describe_tables(self) -> DataFrame:
         """One row per column of the raw postings, the taxonomy and the marts, with exact sizes."""
         listed = ("raw_postings", "skills", *MARTS)
-        return describe_tables({name: self.tables[name] for name in listed if name in self.tables})
+        tables = self.tables | {"raw_postings": checked_raw_postings(self._history)}
+        return describe_tables({name: tables[name] for name in listed if name in tables})
 
     def list_tables(self) -> DataFrame:
         """The `table_name` and `row_count` of the same tables."""
