@@ -10,6 +10,7 @@ from hiretide import schemas
 from hiretide.functions.dates import week_start
 from hiretide.functions.sql import exprs
 from hiretide.operators import marts
+from hiretide.operators.grouping import fold_days, restore_days
 from hiretide.operators.history import History
 from hiretide.sources.parquet import ParquetTable
 from hiretide.sources.scratch import materialized_briefly
@@ -114,10 +115,12 @@ class SnapshotFact:
         return self._fact.read()
 
     def _update(self, snapshots: DataFrame, batch_id: int) -> None:
-        unified = self._history.with_snapshots(snapshots).narrowed().unified()
-        dates = self._listings.write(batch_id, marts.listings(unified))
-        listed = self._listings.read(dates).drop("batch")
-        self._fact.replace_dates(marts.fct_posting_snapshot(listed), dates)
+        arrived = marts.listings(_weeks(self._history, snapshots))
+        days = restore_days(arrived, "posting_key").selectExpr(*schemas.LISTING_COLUMNS)
+        dates = self._listings.write(batch_id, days, rebalance=False)
+        folded = fold_days(self._listings.read(dates), marts.LISTING_ATTRIBUTES)
+        with materialized_briefly(folded) as listed:
+            self._fact.replace_dates(marts.fct_posting_snapshot(listed), dates, rebalance=False)
 
 
 class SkillDemand:
@@ -172,3 +175,9 @@ class SkillDemand:
             *exprs("count(DISTINCT company_token) AS companies")
         )
         self._demand.replace_dates(postings.join(companies, ["week_start", "skill"]), weeks)
+
+
+def _weeks(history: History, snapshots: DataFrame) -> DataFrame:
+    """The unified postings of a batch, folded to weeks."""
+    batch = history.with_snapshots(snapshots.where("snapshot_date IS NOT NULL")).narrowed()
+    return batch.expand(fold_days(batch.listed(), [*schemas.VERSION_KEY, "ats", "company_token"]))

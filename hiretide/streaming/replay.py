@@ -24,7 +24,7 @@ def replay(
     folders = [scratch_folder(spark, "replay") for _ in tables]
     for table, folder in zip(tables, folders):
         dealt = table.selectExpr("*", f"pmod(xxhash64(*), {deliveries}) AS delivery")
-        dealt.write.parquet(f"{folder}/waiting", partitionBy="delivery")
+        dealt.write.parquet(f"{folder}/waiting", partitionBy="delivery", compression="zstd")
 
     for delivery in range(deliveries):
         streams = []

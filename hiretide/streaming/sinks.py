@@ -49,10 +49,11 @@ class PartitionedLog:
     def __init__(self, spark: SparkSession, root: str, schema: str, column: str):
         self._table, self._column = ParquetTable(spark, root, f"{schema}, batch BIGINT"), column
 
-    def write(self, batch_id: int, rows: DataFrame) -> list:
+    def write(self, batch_id: int, rows: DataFrame, rebalance: bool = True) -> list:
         """Add a batch, and return the values that it has in the partition column."""
         written = Observation()
-        dealt = rows.hint("rebalance", self._column).withColumn("batch", F.lit(batch_id))
+        dealt = rows.hint("rebalance", self._column) if rebalance else rows
+        dealt = dealt.withColumn("batch", F.lit(batch_id))
         writer = dealt.observe(written, F.collect_set(self._column).alias("values")).write
         writer = writer.options(partitionOverwriteMode="dynamic", compression="zstd")
         writer.parquet(self._table.path, mode="overwrite", partitionBy=[self._column, "batch"])
