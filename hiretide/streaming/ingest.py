@@ -92,6 +92,8 @@ class RawPostingLoader:
 
     def _load(self, both: DataFrame, batch_id: int) -> None:
         snapshots = both.where("is_snapshot").selectExpr(*SNAPSHOT_COLUMNS)
+        # Side by side, the rows of a version compress well, in the log and in every later join.
+        snapshots = snapshots.hint("rebalance", *VERSION_KEY).sortWithinPartitions(*VERSION_KEY)
         payloads = both.where("NOT is_snapshot").selectExpr(*PAYLOAD_COLUMNS)
         new_snapshots, new_payloads = run_together(
             both.sparkSession,
@@ -102,7 +104,8 @@ class RawPostingLoader:
             new_payloads.selectExpr(*VERSION_KEY, "false")
         )
         index = self._index.read(self._index.write(batch_id, with_bucket(arrived.distinct())))
-        sought = arrived.selectExpr(*VERSION_KEY, "NOT is_snapshot AS is_snapshot")
+        indexed = index.where(f"batch = {batch_id}")
+        sought = indexed.selectExpr(*VERSION_KEY, "NOT is_snapshot AS is_snapshot")
         partners = index.join(sought, sought.columns, "left_semi")
         found = partners.select("is_snapshot", "batch").distinct().collect()
         earlier = [batch for is_snapshot, batch in found if is_snapshot and batch < batch_id]
