@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiretide.functions.sql import exprs
 from hiretide.operators.history import History
-from hiretide.operators.marts import MARTS, posting_states, with_open_state
+from hiretide.operators.marts import FACTS, MARTS, posting_states, with_open_state
 from hiretide.operators.staging import SHORT_FIELDS
-from hiretide.plans.build import checked_raw_postings
+from hiretide.plans.build import checked_raw_postings, fact_by_date
 from hiretide.sources.inputs import Inputs
 from hiretide.sources.scratch import scratch_folder
 from hiretide.sources.workspace import Workspace
@@ -33,11 +33,12 @@ def postings_of(history: History) -> DataFrame:
 
 def warehouse_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The raw postings, the taxonomy and the marts, defined over the inputs but not written."""
-    history = stored_history(spark, folder, skills=True).parsed_once()
+    history = stored_history(spark, folder, skills=True).parsed_once().folded_once()
     return {
         "raw_postings": checked_raw_postings(history),
         "skills": history.taxonomy,
-        **{name: build(history) for name, build in MARTS.items()},
+        **{name: build(history) for name, build in MARTS.items() if name not in FACTS},
+        **{name: fact_by_date(name, history) for name in FACTS},
     }
 
 

@@ -1,5 +1,6 @@
 from hiretide.operators import marts, quality
 from hiretide.plans.build import checked_raw_postings
+from hiretide.queries import common
 from hiretide.sources.scratch import materialize
 from tests.measuring import POSTINGS, largest_shuffle, steady_history
 
@@ -18,3 +19,14 @@ def test_the_raw_checks_join_snapshots_to_unusual_versions_only(spark, workspace
     raw = checked_raw_postings(history.in_store(store))
     assert set(raw.inputFiles()).isdisjoint(store.payloads.read().inputFiles())
     assert raw.count() == history.snapshots.count()
+
+
+def test_unwritten_facts_share_one_pass_over_the_snapshots(spark, tmp_path):
+    history = steady_history(spark)
+    history.snapshots.write.parquet(f"{tmp_path}/store_snapshots.parquet")
+    history.payloads.write.parquet(f"{tmp_path}/store_payloads.parquet")
+    history.taxonomy.write.parquet(f"{tmp_path}/skills.parquet")
+    tables = common.warehouse_tables(spark, str(tmp_path))
+    missing = quality.missing_values({name: tables[name] for name in marts.FACTS})
+    assert not any("store_snapshots" in file for file in missing.inputFiles())
+    assert missing.isEmpty()
