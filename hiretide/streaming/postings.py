@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hiretide import schemas
-from hiretide.functions.dates import week_start
 from hiretide.functions.sql import exprs
 from hiretide.operators import marts
 from hiretide.operators.grouping import fold_days, restore_days
@@ -126,7 +125,7 @@ class SnapshotFact:
 class SkillDemand:
     """Distinct postings, posting-days and companies per week and skill.
 
-    Each batch logs a row per week, posting and skill with the weekdays as bits, and only the weeks
+    Each batch logs a row per week, version and skill with the weekdays as bits, and only the weeks
     that it touches are counted again. `history` supplies the tagged payloads.
     """
 
@@ -155,18 +154,19 @@ class SkillDemand:
         return self._demand.read()
 
     def _update(self, snapshots: DataFrame, batch_id: int) -> None:
+        days = " + ".join(f"IF(counts[{weekday}] > 0, {1 << weekday}, 0)" for weekday in range(7))
         arrived = (
-            self._history.with_snapshots(snapshots)
-            .narrowed()
-            .unified()
-            .selectExpr("*", week_start("snapshot_date") + " AS week_start", "inline(matches)")
-            .groupBy(*self._MENTION)
-            .agg(*exprs("bit_or(shiftleft(1, weekday(snapshot_date))) AS days"))
+            _weeks(self._history, snapshots)
+            .hint("rebalance", "week")
+            .selectExpr("*", "week AS week_start", f"{days} AS days", "inline(matches)")
+            .selectExpr(*self._MENTION, "days")
         )
-        weeks = self._mentions.write(batch_id, arrived)
+        weeks = self._mentions.write(batch_id, arrived, rebalance=False)
         mentions = self._mentions.read(weeks)
+        # A posting's skills stay side by side in this shuffle, where their shared key compresses.
         postings = (
-            mentions.groupBy("week_start", "skill", "posting_key")
+            mentions.repartition("week_start", "posting_key")
+            .groupBy("week_start", "skill", "posting_key")
             .agg(*exprs("bit_count(bit_or(days)) AS days"))
             .groupBy("week_start", "skill")
             .agg(*exprs("count(*) AS postings", "sum(days) AS posting_days"))

@@ -1,4 +1,4 @@
-from hiretide.streaming.postings import SnapshotFact
+from hiretide.streaming.postings import SkillDemand, SnapshotFact
 from hiretide.streaming.sinks import PartitionedLog
 from tests.measuring import DAYS, POSTINGS, calls_of, largest_shuffle, steady_history
 
@@ -11,3 +11,11 @@ def test_listings_reach_their_log_a_week_to_a_row(spark, workspace, monkeypatch)
     ((_, _, rows),) = logged
     assert largest_shuffle(rows) == 2 * POSTINGS
     assert fact.read().count() == DAYS * POSTINGS
+
+
+def test_mentions_are_multiplied_by_skills_after_their_shuffles(spark, workspace, monkeypatch):
+    history = steady_history(spark).parsed_once()
+    logged = calls_of(monkeypatch, PartitionedLog, "write")
+    SkillDemand(history, workspace.stream("job"))._update(history.snapshots, 0)
+    ((_, _, rows),) = logged
+    assert largest_shuffle(rows) == 2 * POSTINGS
