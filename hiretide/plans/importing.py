@@ -73,4 +73,4 @@ def import_store(source: Store, workspace: Workspace) -> Import:
 
 
 def _copy(rows: DataFrame, table: ParquetTable) -> None:
-    table.replace_dates(rows, distinct_dates(rows, table.partitioned_by))
+    table.replace_dates(rows, distinct_dates(rows, table.partitioned_by), table.is_scattered(rows))
