@@ -1,5 +1,8 @@
 """How much a job moves, read from the metrics of its executed plan."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hiretide import schemas
@@ -49,6 +52,18 @@ def largest_shuffle(rows: DataFrame) -> int:
     return records(rows._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def planned_as_large(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark broadcasts no table just because it is small."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def calls_of(monkeypatch, owner, name: str) -> list[tuple]:
     """A list that gains the positional arguments of every later call of a function."""
     calls, original = [], getattr(owner, name)
