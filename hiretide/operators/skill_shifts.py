@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from hiretide.functions.dates import week_start
 from hiretide.functions.sql import constant, exprs
-from hiretide.operators.grouping import join_summary
-from hiretide.sources.scratch import materialize
+from hiretide.sources.scratch import materialize, materialize_lookup
 from hiretide.sources.small import distinct_dates
 
-_ROLE = ["company_token", "job_family", "requisition_key"]
+_ROLE_KEY = ["company_token", "requisition_key"]
+_WEEK = week_start("snapshot_date") + " AS week"
 
 
 def explain_shifts(snapshot_fact: DataFrame, skill_fact: DataFrame) -> DataFrame:
@@ -20,19 +20,15 @@ def explain_shifts(snapshot_fact: DataFrame, skill_fact: DataFrame) -> DataFrame
     nothing. `share_expected` is what the share would be if every job family still asked for the
     skill as often as before. A family that is new is taken to ask for it as often as all did.
     """
-    counts = materialize(_roles_per_company(snapshot_fact, skill_fact))
-    weeks = distinct_dates(counts, "week")
-    following = constant({str(week): later for week, later in pairwise(weeks)}, "MAP<STRING, DATE>")
-    sides = counts.selectExpr(
-        "* EXCEPT (week, roles)",
-        f"stack(2, week, 0L, roles, {following}[string(week)], roles, 0L)"
-        " AS (week_start, before, after)",
+    listed = materialize(_by_week(snapshot_fact.dropna(subset=_ROLE_KEY)), "zstd")
+    sides = _roles(_compared(listed), skill_fact).selectExpr(
+        "job_family",
+        "skill",
+        "stack(2, as_later, 0L, roles, as_earlier, roles, 0L) AS (week_start, before, after)",
     )
     sums = exprs("sum(before) AS before", "sum(after) AS after")
-    company = ["week_start", "company_token"]
-    in_both = sides.groupBy(company).agg(*sums).where("before > 0 AND after > 0").select(company)
     families = (
-        join_summary(sides, in_both, company)
+        sides.where("week_start IS NOT NULL")
         .groupBy("week_start", "job_family", "skill")
         .agg(*sums)
     )
@@ -63,20 +59,76 @@ def explain_shifts(snapshot_fact: DataFrame, skill_fact: DataFrame) -> DataFrame
     )
 
 
-def _roles_per_company(snapshot_fact: DataFrame, skill_fact: DataFrame) -> DataFrame:
-    """Distinct `roles` per week, company, family and skill. A null skill stands for any."""
-    listed = materialize(_by_week(snapshot_fact, *_ROLE))
-    tagged = _by_week(skill_fact, "skill").withColumnRenamed("days", "tagged_days")
-    with_skills = listed.join(tagged, ["posting_key", "week"]).where("days & tagged_days != 0")
+def _compared(listed: DataFrame) -> DataFrame:
+    """The weekly listings that enter a comparison `as_later` or `as_earlier` week, or as both.
+
+    A comparison is named by its later week, and is null if the company lacks the other week.
+    """
+    present = materialize_lookup(
+        listed.select("company_token", "week")
+        .distinct()
+        .groupBy("company_token")
+        .agg(*exprs("collect_set(week) AS weeks"))
+    )
+    pairs = list(pairwise(distinct_dates(present.selectExpr("explode(weeks) AS week"), "week")))
+    previous, following = (
+        constant(neighbours, "MAP<STRING, DATE>") + "[string(week)]"
+        for neighbours in (
+            {str(later): earlier for earlier, later in pairs},
+            {str(earlier): later for earlier, later in pairs},
+        )
+    )
+    return (
+        listed.join(present, "company_token")
+        .selectExpr(
+            "* EXCEPT (weeks)",
+            f"IF(array_contains(weeks, {previous}), week, NULL) AS as_later",
+            f"IF(array_contains(weeks, {following}), {following}, NULL) AS as_earlier",
+        )
+        .dropna(how="all", subset=["as_later", "as_earlier"])
+    )
+
+
+def _roles(listed: DataFrame, skill_fact: DataFrame) -> DataFrame:
+    """Distinct `roles` per pair of comparisons, family and skill. A null skill stands for any.
+
+    Skills cross the shuffles as bits, 64 to a `block`. Every role has bit 0, which is no skill's.
+    """
+    # The taxonomy bounds this window. Common skills come first, so most postings need one block.
+    number = "row_number() OVER (ORDER BY count DESC, skill) AS number"
+    skills = skill_fact.where("skill IS NOT NULL").groupBy("skill").count()
+    numbers = materialize_lookup(skills.selectExpr("skill", number))
+    tagged = _skills_by_week(skill_fact.join(numbers, "skill"))
+    asked = " | ".join(f"IF(getbit(days, {day}) = 1, by_day[{day}], 0L)" for day in range(7))
+    group = ["as_later", "as_earlier", "job_family"]
+    blocks = f"stack(2, 0, 1L, nvl(block, 0), nvl({asked}, 0L)) AS (block, bits)"
     return (
-        with_skills.unionByName(listed, allowMissingColumns=True)
-        .groupBy("week", "company_token", "job_family", "skill")
-        .agg(*exprs("count(DISTINCT requisition_key) AS roles"))
+        listed.join(tagged, ["posting_key", "week"], "left")
+        .selectExpr(*group, *_ROLE_KEY, blocks)
+        .groupBy(*group, *_ROLE_KEY, "block")
+        .agg(*exprs("bit_or(bits) AS bits"))
+        .selectExpr(*group, "block", "bits", "explode(sequence(0, 63)) AS place")
+        .where("getbit(bits, place) = 1")
+        .groupBy(*group, *exprs("64 * block + place AS number"))
+        .agg(*exprs("count(*) AS roles"))
+        .join(numbers, "number", "left")
     )
 
 
-def _by_week(fact: DataFrame, *columns: str) -> DataFrame:
-    """Fold a daily fact to weeks before any join, keeping the weekdays as bits."""
-    return fact.groupBy("posting_key", *columns, *exprs(week_start("snapshot_date") + " week")).agg(
+def _by_week(snapshot_fact: DataFrame) -> DataFrame:
+    """Fold the daily listings to weeks before any join, keeping the weekdays as bits."""
+    return snapshot_fact.groupBy("posting_key", *_ROLE_KEY, "job_family", *exprs(_WEEK)).agg(
         *exprs("bit_or(shiftleft(1, weekday(snapshot_date))) AS days")
     )
+
+
+def _skills_by_week(numbered: DataFrame) -> DataFrame:
+    """Per posting, week and block of skills, the bits of those that it had on each weekday."""
+    bits = ", ".join(
+        f"bit_or(IF(weekday = {day}, shiftleft(1L, number % 64), 0L))" for day in range(7)
+    )
+    return (
+        numbered.selectExpr("*", _WEEK, "weekday(snapshot_date) AS weekday")
+        .groupBy("posting_key", "week", *exprs("int(number DIV 64) AS block"))
+        .agg(*exprs(f"array({bits}) AS by_day"))
+    )
