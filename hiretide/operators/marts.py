@@ -5,10 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hiretide.functions.dates import utc_date
+from hiretide.functions.dates import utc_date, week_start
 from hiretide.functions.numbers import percentage, rounded_ratio
 from hiretide.functions.sql import date_literal, exprs
-from hiretide.operators.grouping import join_summary, restore_days
+from hiretide.operators.grouping import join_summary, restore_days, unfold_days
 from hiretide.operators.history import SIGHTING_COLUMNS, History
 from hiretide.schemas import DIM_POSTING_COLUMNS, LISTING_COLUMNS, VERSION_KEY
 
@@ -85,7 +85,12 @@ def dim_posting(history: History) -> DataFrame:
 
 def dim_company(history: History) -> DataFrame:
     """Each company's hiring profile on the latest date. Companies absent then have no row."""
-    today = history.latest_day().narrowed().counted("company_name", "segment")
+    if history.folded is None:
+        today = history.latest_day().narrowed().counted("company_name", "segment")
+    else:
+        latest = date_literal(history.latest_date)
+        this_week = history.folded.where(f"week = {week_start(latest)}")
+        today = unfold_days(this_week).where(f"snapshot_date = {latest}")
     company = ["company_token", "company_name", "segment"]
     counted = today.groupBy(*company).agg(
         *exprs(

@@ -35,3 +35,13 @@ def test_only_scattered_dates_need_a_shuffle_before_they_are_stored(spark, works
     snapshots, table = steady_history(spark).snapshots, workspace.store.snapshots
     assert table.is_scattered(snapshots.repartition(8, "posting_key"))
     assert not table.is_scattered(snapshots.repartition(8, "snapshot_date"))
+
+
+def test_companies_come_from_the_folded_weeks_without_another_join(market):
+    market.lists(job(1), [0, 7, 9, 9], copies=2).lists(job(2, isRemote=True), [8, 9])
+    market.lists(job(3), [8]).lists(job(4), [9], token="bolt").lists(job(5), [7], token="gone")
+    market.lists(job(6), [10], copies=0)
+    history = market.history().parsed_once().folded_once()
+    companies = marts.dim_company(history)
+    assert set(companies.inputFiles()) == set(history.folded.inputFiles())
+    assert_same_rows(companies, marts.dim_company(market.history()))
