@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 
 from hiretide.functions.sql import substitute
 from hiretide.functions.text import lowered
+from hiretide.learning import surroundings
 from hiretide.learning.training import (
     IS_TEST,
     IS_TRAIN,
     Scored,
     fit_probability,
+    is_constant,
+    load_model,
     report_quality,
     split_by_digest,
     with_probability,
@@ -19,23 +22,14 @@ from hiretide.operators.labels import latest_labels, matched_descriptions
 from hiretide.operators.staging import DESCRIPTION
 from hiretide.schemas import VERSION_KEY
 from hiretide.sources.scratch import materialize
-
-# The words around a mention are features at several distances. The near ones catch the wording of
-# its sentence, the far ones the heading that it stands under.
-_SURROUNDINGS = (
-    "slice(before, 1, 3)",
-    "slice(before, 1, 10)",
-    "slice(before, 1, 30)",
-    "before",
-    "slice(after, 1, 4)",
-    "after",
-)
+from hiretide.sources.workers import prepare_workers
 
 
 def infer_required_skills(
     payloads: DataFrame, taxonomy: DataFrame, reviews: DataFrame, folder: str
 ) -> Scored:
     """For every version and skill found in it, the probability that the skill is required."""
+    prepare_workers(payloads.sparkSession)
     versions = materialize(
         matched_descriptions(payloads, taxonomy)
         .join(latest_labels(reviews), VERSION_KEY, "left")
@@ -43,7 +37,7 @@ def infer_required_skills(
         .transform(_with_word_positions)
     )
     mentions = (
-        versions.selectExpr("*", "explode(matched_skills) AS skill")
+        _mentions(versions)
         .selectExpr(
             "*",
             """CASE WHEN array_contains(required, skill) THEN true
@@ -51,15 +45,15 @@ def infer_required_skills(
         )
         .selectExpr("*", split_by_digest("payload_hash", "labelled_required IS NOT NULL"))
     )
-    examples = _with_surroundings(mentions).selectExpr("*", "double(labelled_required) AS label")
+    examples = mentions.where(IS_TRAIN).selectExpr("*", "double(labelled_required) AS label")
     fit_probability(
         [HashingTF(numFeatures=1 << 16, binary=True, inputCol="terms", outputCol="features")],
         LogisticRegression(regParam=0.003, standardization=False, maxIter=30),
-        examples.where(IS_TRAIN),
+        examples.withColumn("terms", surroundings.terms("words", "position")),
         folder,
     )
     scored = materialize(
-        with_probability(examples, folder).selectExpr(
+        _with_probability(mentions, folder).selectExpr(
             "posting_key",
             "payload_hash",
             "skill",
@@ -77,13 +71,13 @@ def infer_required_skills(
 
 def score_required_skills(payloads: DataFrame, taxonomy: DataFrame, folder: str) -> DataFrame:
     """For every version and skill found in it, `required_probability` from a saved model."""
+    prepare_workers(payloads.sparkSession)
     versions = materialize(
         matched_descriptions(payloads, taxonomy)
         .selectExpr(f"* EXCEPT ({DESCRIPTION})", lowered(DESCRIPTION) + " AS text")
         .transform(_with_word_positions)
     )
-    mentions = _with_surroundings(versions.selectExpr("*", "explode(matched_skills) AS skill"))
-    return with_probability(mentions, folder).selectExpr(
+    return _with_probability(_mentions(versions), folder).selectExpr(
         *VERSION_KEY, "skill", "probability AS required_probability"
     )
 
@@ -91,7 +85,7 @@ def score_required_skills(payloads: DataFrame, taxonomy: DataFrame, folder: str)
 def _with_word_positions(versions: DataFrame) -> DataFrame:
     """Replace the text by its hashed `words`, and each match's regex by the number of its word."""
     # Each separator becomes one space, so the spaces before a character count the words before it.
-    spaced = substitute("text", r"[^\p{L}\p{N}]", " ")
+    spaced = substitute("text", r"[^a-z \p{L}\p{N}]", " ")
     before = "left(spaced, regexp_instr(text, found.regex) - 1)"
     position = f"transform(array({before}), head -> length(head) - length(replace(head, ' ')))[0]"
     return versions.selectExpr("*", f"{spaced} AS spaced").selectExpr(
@@ -101,18 +95,16 @@ def _with_word_positions(versions: DataFrame) -> DataFrame:
     )
 
 
-def _with_surroundings(mentions: DataFrame) -> DataFrame:
+def _mentions(versions: DataFrame) -> DataFrame:
+    """One row per version and skill, with the `position` at which the skill is first named."""
     first = "array_min(filter(matches, found -> found.skill = skill).position)"
-    terms = ", ".join(
-        f"transform({near}, word -> hash({distance}, word))"
-        for distance, near in enumerate(_SURROUNDINGS)
-    )
-    return (
-        mentions.selectExpr("*", f"{first} AS position")
-        .selectExpr(
-            "*",
-            "reverse(array_remove(slice(words, 1, position), hash(''))) AS before",
-            "array_remove(slice(words, position + 1, array_size(words)), hash('')) AS after",
-        )
-        .selectExpr("*", f"concat({terms}) AS terms")
+    return versions.selectExpr("*", "explode(matched_skills) AS skill").selectExpr(
+        "* EXCEPT (matches)", f"{first} AS position"
     )
+
+
+def _with_probability(mentions: DataFrame, folder: str) -> DataFrame:
+    if is_constant(mentions.sparkSession, folder):
+        return with_probability(mentions, folder)
+    model = load_model(mentions.sparkSession, folder).stages[-1]
+    return mentions.withColumn("probability", surroundings.probability("words", "position", model))

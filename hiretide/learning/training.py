@@ -68,10 +68,15 @@ def fit_probability(
         fit_and_save(features, learner, train, folder)
 
 
+def is_constant(spark: SparkSession, folder: str) -> bool:
+    """Whether `fit_probability` had nothing to learn, and saved only a rate."""
+    return Location(spark, f"{folder}/model/rate").exists()
+
+
 def with_probability(rows: DataFrame, folder: str) -> DataFrame:
     """Add the `probability` of label 1, by a model that `fit_probability` has saved."""
-    constant = Location(rows.sparkSession, f"{folder}/model/rate")
-    if constant.exists():
+    if is_constant(rows.sparkSession, folder):
+        constant = Location(rows.sparkSession, f"{folder}/model/rate")
         return rows.withColumn("probability", F.lit(float(constant.read_text())))
     predicted = load_model(rows.sparkSession, folder).transform(rows)
     return predicted.withColumn("probability", vector_to_array("probability")[1])
