@@ -1,6 +1,7 @@
 """The streaming jobs by name, set up over a folder of input tables."""
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from hiretide.streaming.ingest import RawPostingLoader
 from hiretide.streaming.postings import PostingLifecycle, SkillDemand, SnapshotFact
 from hiretide.streaming.replay import replay
 from hiretide.streaming.sinks import drain
+from hiretide.streaming.state import small_splits
 
 # The tables that each job reads as streams. Others are taken as they stand when it starts.
 STREAMING_JOBS = {
@@ -23,22 +25,29 @@ STREAMING_JOBS = {
     "skill-demand": ["store_snapshots"],
     "search-alerts": ["store_snapshots"],
 }
+_TRACKING_KEYS = ("board-status", "lifecycle", "search-alerts")
 
 
 def catch_up(name: str, inputs: Inputs, root: str) -> DataFrame:
     """Process the files added since the job last ran in this folder, and return its table."""
     job = _set_up(name, inputs, root, parse_all=False)
-    drain(job.writer(*map(inputs.stream, STREAMING_JOBS[name])))
+    with _task_sizes(name, inputs):
+        drain(job.writer(*map(inputs.stream, STREAMING_JOBS[name])))
     return job.read()
 
 
 def replay_job(name: str, inputs: Inputs, root: str) -> DataFrame:
     """Feed whole tables to a job in several deliveries, and return its table."""
     job = _set_up(name, inputs, root, parse_all=True)
-    replay(job.writer, *map(inputs.read, STREAMING_JOBS[name]))
+    with _task_sizes(name, inputs):
+        replay(job.writer, *map(inputs.read, STREAMING_JOBS[name]))
     return job.read()
 
 
+def _task_sizes(name: str, inputs: Inputs) -> AbstractContextManager:
+    return small_splits(inputs.spark) if name in _TRACKING_KEYS else nullcontext()
+
+
 def _set_up(name: str, inputs: Inputs, root: str, parse_all: bool):
     """Unless all payloads are parsed ahead, each batch parses those that it names."""
 
